@@ -1,0 +1,61 @@
+"""Session defaults, the size limits that steer plans, and running independent jobs side by side."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+@dataclass(frozen=True)
+class Limit:
+    """A size limit that can be overridden like any Spark setting."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# A key or group with more rows than this is split over several tasks.
+HOT_KEY_ROWS = Limit("spark.rooftree.hotKeyRows", 100_000)
+# A lookup table is broadcast only if it was counted and has at most this many rows.
+BROADCAST_ROWS = Limit("spark.rooftree.broadcastRows", 500_000)
+# How many regions one task holds as a matrix when regions are compared with each other.
+BLOCK_REGIONS = Limit("spark.rooftree.blockRegions", 1024)
+# How many lines of a delivered file are parsed together.
+CHUNK_LINES = Limit("spark.rooftree.chunkLines", 256)
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Without `master`, the choice is left to spark-submit."""
+    builder = SparkSession.builder.appName("rooftree").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks share this machine's disk and this application's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once. All of them end before the first error is raised."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]

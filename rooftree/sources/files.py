@@ -1,0 +1,61 @@
+"""Small metadata files and folder listings on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store, reached with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        location = self._new_path(str(path))
+        self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._fs.makeQualified(location)
+        self.path: str = self._location.toString()
+
+    def contains(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if the folder is absent."""
+        if not self._fs.exists(self._location):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+
+    def fingerprint(self) -> str:
+        """Text that changes when the file or folder at this path is delivered anew."""
+        entries = self._fs.globStatus(self._location) or []
+        changed = max((entry.getModificationTime() for entry in entries), default=0)
+        size = sum(self._fs.getContentSummary(entry.getPath()).getLength() for entry in entries)
+        return f"{self.path}, {size} bytes, changed at {changed}"
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Add a file that readers see whole or not at all. An existing file is never overwritten."""
+        unfinished = self._child(f".{name}.{uuid.uuid4().hex}")
+        stream = self._fs.create(unfinished, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.contains(name) or not self._fs.rename(unfinished, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+
+    def create_temporary(self, prefix: str) -> str:
+        """Make a new, uniquely named subfolder that is removed when the application ends."""
+        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(child)
+        self._fs.deleteOnExit(child)
+        return child.toString()
+
+    def _child(self, name: str):
+        return self._new_path(self._location, name)

@@ -1,0 +1,36 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rooftree.session import runs_in_one_process
+from rooftree.sources.files import Folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that every executor can reach and that lasts as long as the application."""
+    return Folder(spark, _shared_root(spark)).create_temporary(f"rooftree-{purpose}")
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage, for results that are read repeatedly or iterated on.
+
+    A Parquet table is used rather than `checkpoint()` so that later passes read only the columns they
+    need, and so that the optimizer knows the table's true size.
+    """
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not runs_in_one_process(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rooftree-"))
+    return context.getCheckpointDir()
