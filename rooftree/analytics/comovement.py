@@ -9,9 +9,15 @@ from rooftree.operators.graphs import connected_components
 from rooftree.operators.series import as_arrays, months_earlier, with_month_ago
 from rooftree.operators.skew import lookup_join
 
+# Correlations closer than this differ only by rounding.
+_ROUNDING = 1e-12
+
 
 def lead_lag(paired: DataFrame, longest_lead: int = 12, least_pairs: int = 24) -> DataFrame:
-    """The correlation of each region's monthly home value changes with its rent changes some months later."""
+    """The correlation of each region's monthly home value changes with its rent changes some months later.
+
+    `is_best` marks the lead with the highest correlation, or the shortest of several equally good ones.
+    """
     aligned = paired.withColumns({"home_ago": months_earlier("home", 1), "rent_ago": months_earlier("rent", 1)})
     changes = aligned.select(
         "region_id",
@@ -30,9 +36,11 @@ def lead_lag(paired: DataFrame, longest_lead: int = 12, least_pairs: int = 24) -
         .groupBy("region_id", "lead_months")
         .agg(F.count("*").cast("int").alias("pair_count"), correlation.alias("correlation"))
     )
-    best_first = Window.partitionBy("region_id").orderBy(F.desc("correlation"), "lead_months")
+    region = Window.partitionBy("region_id")
     measured = leads.where((leads.pair_count >= least_pairs) & leads.correlation.isNotNull())
-    return measured.withColumn("is_best", F.row_number().over(best_first) == 1)
+    highest = measured.withColumn("highest", measured.correlation > F.max("correlation").over(region) - _ROUNDING)
+    best_lead = F.min(F.when(highest.highest, highest.lead_months)).over(region)
+    return highest.withColumn("is_best", highest.lead_months == best_lead).drop("highest")
 
 
 def pairs_within_metros(
