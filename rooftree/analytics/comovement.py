@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.money import relative_change
 from rooftree.operators.correlation import connecting_links, correlated_pairs
 from rooftree.operators.graphs import connected_components
-from rooftree.operators.series import as_arrays, months_earlier, with_month_ago
+from rooftree.operators.series import along_series, as_arrays, months_earlier, with_month_ago
 from rooftree.operators.skew import lookup_join
 
 # Correlations closer than this differ only by rounding.
@@ -18,8 +18,15 @@ def lead_lag(paired: DataFrame, longest_lead: int = 12, least_pairs: int = 24) -
 
     `is_best` marks the lead with the highest correlation, or the shortest of several equally good ones.
     """
-    aligned = paired.withColumns({"home_ago": months_earlier("home", 1), "rent_ago": months_earlier("rent", 1)})
-    changes = aligned.select(
+    whole_series = along_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    aligned = paired.withColumns(
+        {
+            "home_ago": months_earlier("home", 1),
+            "rent_ago": months_earlier("rent", 1),
+            "first_rent": F.min(F.when(paired.rent.isNotNull(), paired.month)).over(whole_series),
+        }
+    )
+    changes = aligned.where(aligned.month >= aligned.first_rent - longest_lead).select(
         "region_id",
         "month",
         relative_change("home", "home_ago").alias("home"),

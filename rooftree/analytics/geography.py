@@ -33,8 +33,8 @@ def once_per_area(rows: DataFrame, **levels: Column) -> DataFrame:
 def against_metro(monthly: DataFrame, directory: DataFrame) -> DataFrame:
     """Each ZIP area and city against its metro's own series, in level and in yearly growth."""
     members = directory.where(directory.region_type.isin("zip", "city") & directory.metro_id.isNotNull())
-    metro_values = monthly.join(members.select(members.metro_id.alias("region_id")).distinct(), "region_id", "semi")
-    metros = with_yearly_growth(metro_values).select(
+    metro_ids = members.select(members.metro_id.alias("region_id")).distinct()
+    metros = with_yearly_growth(monthly.join(metro_ids, "region_id")).select(
         F.col("region_id").alias("metro_id"),
         "month",
         F.col("cents").alias("metro_cents"),

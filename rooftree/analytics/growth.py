@@ -7,6 +7,7 @@ from rooftree.functions.money import annual_rate, from_cents, price_to_rent, quo
 from rooftree.functions.months import calendar_year, month_end
 from rooftree.operators.ordering import rank_descending
 from rooftree.operators.series import along_series, months_earlier, with_month_ago, with_yearly_growth
+from rooftree.sources.scratch import materialize
 
 # Ranking bands are 0.1% of growth wide; at most some 42,000 of them cover all possible quotients.
 _BANDS_PER_LOG_UNIT = 1000
@@ -31,15 +32,16 @@ def calendar_growth(monthly: DataFrame) -> DataFrame:
 
 def rank_by_growth(monthly: DataFrame, directory: DataFrame) -> DataFrame:
     """Each region's rank by yearly growth among all regions of its type, per metric and month."""
-    growths = _comparable_growths(with_yearly_growth(monthly, "metric"), directory.select("region_id", "region_type"))
+    growths = _typed_growths(with_yearly_growth(monthly, "metric"), directory.select("region_id", "region_type"))
+    stored = materialize(growths.select("metric", "region_id", "month", "region_type", "cents", "year_ago"))
     band = F.floor(F.log1p("coarse") * _BANDS_PER_LOG_UNIT)
-    ranked = rank_descending(growths, ["metric", "month", "region_type"], ["coarse", "fine"], band)
+    ranked = rank_descending(_with_exact_order(stored), ["month", "metric", "region_type"], ["coarse", "fine"], band)
     return ranked.select(
         "metric",
         "region_id",
         month_end("month").alias("date"),
         "region_type",
-        "growth",
+        relative_change("cents", "year_ago").alias("growth"),
         ranked.rank.alias("growth_rank"),
         ranked.group_size.alias("peer_count"),
         months_earlier("rank", 12, "metric").alias("rank_last_year"),
@@ -52,7 +54,7 @@ def fastest_and_slowest(monthly: DataFrame, directory: DataFrame, places: int =
     Spark applies the limit within each task before it shuffles, so no task receives a whole month.
     """
     regions = directory.select("region_id", "region_type", "region_name")
-    growths = _comparable_growths(with_yearly_growth(monthly), regions)
+    growths = _with_exact_order(_typed_growths(with_yearly_growth(monthly), regions))
     sided = growths.withColumn("side", F.explode(F.lit(["top", "bottom"])))
     sign = F.when(sided.side == "top", -1).otherwise(1)
     order = Window.partitionBy("month", "region_type", "side").orderBy(
@@ -64,11 +66,13 @@ def fastest_and_slowest(monthly: DataFrame, directory: DataFrame, places: int =
     )
 
 
-def _comparable_growths(series: DataFrame, regions: DataFrame) -> DataFrame:
-    """The growths of regions with a type, with `coarse` and `fine` to order them by exactly."""
+def _typed_growths(series: DataFrame, regions: DataFrame) -> DataFrame:
+    return series.where(series.year_ago.isNotNull()).join(regions.where(regions.region_type.isNotNull()), "region_id")
+
+
+def _with_exact_order(growths: DataFrame) -> DataFrame:
     coarse, fine = quotient_sort_key("cents", "year_ago")
-    typed = series.where(series.year_ago.isNotNull()).join(regions.dropna(subset="region_type"), "region_id")
-    return typed.withColumns({"coarse": coarse, "fine": fine})
+    return growths.withColumns({"coarse": coarse, "fine": fine})
 
 
 def long_run_growth(monthly: DataFrame) -> DataFrame:

@@ -13,6 +13,11 @@ def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def middle(ordered: Column, count: Column) -> Column:
+    """The median of the first `count` values of a sorted array; null if there are none."""
+    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
+
+
 def text_array(names: Sequence[str]) -> Column:
     """The named columns as one array of text, built in one call however many there are."""
     items = ", ".join(f"string({quoted(name)})" for name in names)

@@ -9,8 +9,10 @@ from rooftree.functions.money import MONEY
 MISSING_MARKERS = ("", "na", "n/a", "nan", "null")
 
 _MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"\A{_MANTISSA}\z"
-_SCIENTIFIC_NUMBER = rf"\A{_MANTISSA}[eE][+-]?+[0-9]++\z"
+_PLAIN_NUMBER = rf"\A *+{_MANTISSA} *+\z"
+_SCIENTIFIC_NUMBER = rf"\A *+{_MANTISSA}[eE][+-]?+[0-9]++ *+\z"
+# How nearly all cells are written. These are certain to fit, and so need no parsing to be judged.
+_ORDINARY_NUMBER = r"\A[0-9]{1,9}+(?:\z|\.[0-9]*+\z)"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
@@ -41,20 +43,22 @@ def is_missing(cell: Column) -> Column:
 
 def parse_amount(cell: Column) -> Column:
     """A cell's number, rounded half away from zero to cents; null if it is no number or too large."""
-    text = F.trim(cell)
-    amount = text.try_cast(MONEY)
+    amount = cell.try_cast(MONEY)
     # Extreme exponents are settled as doubles: the decimal cast would expand them digit by digit.
-    size = F.abs(text.try_cast("double"))
+    size = F.abs(cell.try_cast("double"))
     scientific = F.when(size < 1e-3, F.lit(0).cast(MONEY)).when(size < 1e11, amount)
-    return F.when(text.rlike(_PLAIN_NUMBER), amount).when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
+    return F.when(cell.rlike(_PLAIN_NUMBER), amount).when(cell.rlike(_SCIENTIFIC_NUMBER), scientific)
+
+
+def is_amount(cell: Column) -> Column:
+    """Whether `parse_amount` gives a value. Cheaper to filter by than its result, which Spark would parse twice."""
+    return cell.isNotNull() & (cell.rlike(_ORDINARY_NUMBER) | parse_amount(cell).isNotNull())
 
 
 def cell_fault(cell: Column) -> Column:
     """Why a cell can't be loaded: `overflow` or `not_a_number`. Null for amounts and missing values."""
-    text = F.trim(cell)
-    numeric = text.rlike(_PLAIN_NUMBER) | text.rlike(_SCIENTIFIC_NUMBER)
-    unreadable = ~is_missing(cell) & parse_amount(cell).isNull()
-    return F.when(unreadable, F.when(numeric, "overflow").otherwise("not_a_number"))
+    numeric = cell.rlike(_PLAIN_NUMBER) | cell.rlike(_SCIENTIFIC_NUMBER)
+    return F.when(~is_amount(cell) & ~is_missing(cell), F.when(numeric, "overflow").otherwise("not_a_number"))
 
 
 def parse_digits(cell: Column, data_type: str) -> Column:

@@ -14,8 +14,16 @@ STANDARD_NAMES = {
     "StateName": "state_name",
 }
 
-# How month headers are written, as Spark date patterns. An absent month or day is 1.
-MONTH_FORMATS = ("yyyy-MM-dd", "yyyy-MM", "yyyy/MM/dd", "yyyyMMdd", "M/d/yyyy", "yyyy")
+# How month headers are written: Spark date patterns, each with the exact shape that it is tried on.
+# An absent month or day is 1.
+MONTH_FORMATS = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy-MM": r"\d{4}-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "yyyyMMdd": r"\d{8}",
+    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "yyyy": r"\d{4}",
+}
 
 
 @dataclass(frozen=True)
@@ -38,7 +46,13 @@ class HeaderRules:
 
     def date(self, header: Column) -> Column:
         """The date of a month header; null for the other roles."""
-        parsed = F.coalesce(*[F.try_to_date(header, form) for form in (*MONTH_FORMATS, *self.extra_formats)])
+        parsed = F.coalesce(
+            *[
+                F.when(header.rlike(rf"\A{shape}\z"), F.try_to_date(header, form))
+                for form, shape in MONTH_FORMATS.items()
+            ],
+            *[F.try_to_date(header, form) for form in self.extra_formats],
+        )
         return F.when(~self._is_id(header) & F.year(parsed).between(1, 9999), parsed)
 
     def _is_id(self, header: Column) -> Column:

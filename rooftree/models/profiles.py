@@ -1,7 +1,9 @@
 """Regions described by the shape of their growth: kinds of market, and the patterns they have in common."""
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -9,23 +11,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.functions.months import calendar_year, month_of_year
+from rooftree.functions.months import month_number_of
+from rooftree.metrics import HOME
+from rooftree.operators.series import observations
 from rooftree.sources.tables import small_table
 
 _CLUSTERING_SEEDS = range(20)
 _PROFILES_PER_TASK = 100_000
 
 
-def growth_profiles(monthly: DataFrame, years: range) -> DataFrame:
-    """Each region's `profile`: its December-to-December log change in each year. All must be known."""
-    year = calendar_year("month")
-    decembers = monthly.where((month_of_year("month") == 12) & year.between(years[0] - 1, years[-1]))
-    closing = {each: F.max(F.when(year == each, monthly.cents)) for each in (years[0] - 1, *years)}
-    regions = decembers.groupBy("region_id").agg(
-        F.array(*[F.log(closing[each] / closing[each - 1]) for each in years]).alias("profile"),
-        (F.count("*") == len(closing)).alias("complete"),
-    )
-    return regions.where("complete").drop("complete")
+def growth_profiles(home: DataFrame, years: range) -> DataFrame:
+    """From raw home values, each region's `profile`: its December-to-December log change in every year."""
+    decembers = [month_number_of(dt.date(year, 12, 31)) for year in (years[0] - 1, *years)]
+    values = observations(home, HOME.value_column, HOME.name).where(F.col("month").isin(decembers))
+    closings = [F.max(F.when(values.month == month, values.cents)) for month in decembers]
+    changes = F.array(*[F.log(later / earlier) for earlier, later in pairwise(closings)])
+    return values.groupBy("region_id").agg(changes.alias("profile")).where(F.forall("profile", F.isnotnull))
 
 
 def segment(profiles: DataFrame, years: range, count: int) -> tuple[DataFrame, DataFrame]:

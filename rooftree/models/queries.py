@@ -76,4 +76,4 @@ def _homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(profiles.growth_profiles(_homes(spark, data_dir), PROFILE_YEARS))
+    return materialize(profiles.growth_profiles(read_table(spark, data_dir, "home_history"), PROFILE_YEARS))

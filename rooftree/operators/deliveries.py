@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.cells import cell_fault, csv_fields, csv_lines, empty_to_null, parse_amount, parse_digits
 from rooftree.functions.headers import BY_NAME, STANDARD_NAMES, HeaderRules, standard_name
-from rooftree.operators.reshape import RAW_ID_TYPES
-from rooftree.session import CHUNK_LINES, shuffle_partitions
+from rooftree.operators.reshape import RAW_ID_TYPES, raw_rows
+from rooftree.session import CHUNK_LINES
 
 
 def describe_headers(files: DataFrame, rules: HeaderRules = BY_NAME) -> DataFrame:
@@ -59,8 +59,7 @@ class Deliveries:
         """The long table: ids, `date` and `amount` of every valid month cell of the acceptable files."""
         records = self._records.where(F.col("record_no").isNotNull() & _is_loadable())
         cells = records.select(*self._carried, *self._ids, F.inline(_dated_fields()).alias("date", "cell"))
-        values = cells.withColumn("amount", parse_amount(F.col("cell"))).drop("cell")
-        return values.where(F.col("date").isNotNull() & F.col("amount").isNotNull())
+        return raw_rows(cells.where(cells.date.isNotNull()), "amount")
 
     def overlong_records(self) -> DataFrame:
         """Records with more fields than their header, in which no field's column can be trusted."""
@@ -124,7 +123,8 @@ def _chunks(files: DataFrame) -> DataFrame:
         ),
     )
     split = files.withColumn("all_lines", csv_lines(F.col("csv_text"))).select("*", F.inline(chunks))
-    return split.drop("csv_text", "all_lines").repartition(shuffle_partitions(spark), "file_id", "first_record")
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
+    return split.drop("csv_text", "all_lines").repartition(tasks, "file_id", "first_record")
 
 
 def _records(chunks: DataFrame, rules: HeaderRules, ids: Mapping[str, str]) -> DataFrame:

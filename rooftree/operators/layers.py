@@ -9,6 +9,8 @@ from rooftree.operators.ordering import in_sequence
 from rooftree.operators.skew import balanced_left_join
 from rooftree.session import concurrently
 
+# What is meant to identify a row in every layer, though nothing enforces it.
+ROW_KEY = ("region_id", "date")
 # The order of a region's rows. All but the date only break ties, so that input order never matters.
 _GROWTH_ORDER = ("date", "home_value", "state", "region_name")
 
@@ -29,8 +31,7 @@ def stage(raw: DataFrame, value_column: str) -> DataFrame:
 
 def align_rents(homes: DataFrame, rents: DataFrame) -> DataFrame:
     """Every staged home row with each rent of its region and exact date, or with a null rent."""
-    keys = ["region_id", "date"]
-    aligned = balanced_left_join(homes, rents.select(*keys, "rent_value"), keys)
+    aligned = balanced_left_join(homes, rents.select(*ROW_KEY, "rent_value"), ROW_KEY)
     return aligned.select(*homes.columns, "rent_value")
 
 

@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.skew import lookup_join
+from rooftree.functions.arrays import middle
+from rooftree.operators.skew import largest_group, lookup_join
 from rooftree.session import HOT_KEY_ROWS
 from rooftree.sources.scratch import materialize
 
@@ -27,9 +28,9 @@ def aggregate_with_medians(
     should be a stored table.
     """
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    largest = largest_group(rows, keys)
     if largest <= limit:
-        direct = [F.median(source).alias(name) for name, source in medians.items()]
+        direct = [_median_of_few(source).alias(name) for name, source in medians.items()]
         return rows.groupBy(*keys).agg(*direct, *others)
 
     brackets = _brackets(rows, keys, list(dict.fromkeys(medians.values())), limit, largest)
@@ -37,6 +38,11 @@ def aggregate_with_medians(
     return lookup_join(rows, brackets, keys, "left").groupBy(*keys).agg(*narrowed, *others)
 
 
+def _median_of_few(source: str) -> Column:
+    """For many small groups, sorting each one's values is several times faster than Spark's `median`."""
+    return middle(F.sort_array(F.collect_list(F.col(source).cast("double"))), F.count(source).cast("int"))
+
+
 def _brackets(rows: DataFrame, keys: Sequence[str], sources: list[str], limit: int, largest: int) -> DataFrame:
     """For groups with more than `limit` values, two of them between which the middle ones lie."""
     # At this accuracy, the sketch and the bracket's content both grow with the root of the group's size.

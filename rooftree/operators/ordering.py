@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.operators.skew import hot_keys, lookup_join, split_hot
+from rooftree.operators.skew import hot_keys, largest_group, lookup_join, split_hot
+from rooftree.session import HOT_KEY_ROWS
 from rooftree.sources.scratch import materialize
 from rooftree.sources.tables import small_table
 
@@ -90,10 +91,19 @@ def _by_position(
 def rank_descending(rows: DataFrame, keys: Sequence[str], order: Sequence[str], band: Column) -> DataFrame:
     """Add each row's `rank` within its group, highest first and shared by ties, and the `group_size`.
 
-    `band` cuts the order into a bounded number of narrow ranges and must never fall as the order rises.
-    Ties are counted before any sorting, so one window sees the distinct values of one band and the other
-    the bands of one group; neither sees a group's rows. Keys and order columns must not be null.
+    Large groups are ranked in bands: `band` cuts the order into a bounded number of narrow ranges, and must
+    never fall as the order rises. Keys and order columns must not be null. `rows` is read more than once,
+    so it should be a stored table.
     """
+    if largest_group(rows, keys) > HOT_KEY_ROWS.of(rows.sparkSession):
+        return _rank_in_bands(rows, keys, order, band)
+    group = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({"rank": F.rank().over(group).cast("long"), "group_size": F.count("*").over(whole_group)})
+
+
+def _rank_in_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[str], band: Column) -> DataFrame:
+    """Ties are counted first. One window then sees a band's distinct values, and the other a group's bands."""
     ties = rows.groupBy(*keys, *order).agg(F.count("*").alias("_tied")).withColumn("_band", band)
     in_band = Window.partitionBy(*keys, "_band").orderBy(*map(F.desc, order))
     values = ties.withColumn("_above_in_band", F.sum("_tied").over(in_band) - F.col("_tied"))

@@ -36,12 +36,12 @@ def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rent cells that hold anything other than nothing or a marker such as NA."""
-    return reshape.panel_cells(read_panel(spark, data_dir, RENT))
+    return reshape.drop_missing(standardize_columns(spark, data_dir))
 
 
 def conform_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rent cells the raw layer's seven typed columns, with amounts rounded to cents."""
-    return reshape.raw_rows(drop_missing_values(spark, data_dir), RENT.value_column)
+    return reshape.raw_rows(reshape.panel_cells(read_panel(spark, data_dir, RENT)), RENT.value_column)
 
 
 def stage_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.arrays import text_array
-from rooftree.functions.cells import cell_fault, empty_to_null, is_missing, parse_amount
+from rooftree.functions.cells import cell_fault, empty_to_null, is_amount, is_missing, parse_amount
 from rooftree.functions.headers import BY_NAME, STANDARD_NAMES, HeaderRules, quoted
 from rooftree.functions.money import from_cents
 from rooftree.functions.months import month_end
+from rooftree.operators.skew import use_all_cores
 from rooftree.sources.tables import small_table
 
 # The raw layer's id columns and their types.
@@ -37,15 +38,9 @@ def month_columns(panel: DataFrame, rules: HeaderRules = BY_NAME) -> dict[str, d
 
 
 def unpivot_months(panel: DataFrame, rules: HeaderRules = BY_NAME) -> DataFrame:
-    """One row per panel row and month column: the id columns, `date`, and the `cell` as text.
-
-    Exploding an array needs no shuffle and, unlike `unpivot`, no generated code per month.
-    """
+    """One row per panel row and month column: the id columns, `date`, and the `cell` as text."""
     months = month_columns(panel, rules)
-    ids = [quoted(name) for name in panel.columns if name not in months]
-    dates = F.expr("array({})".format(", ".join(f"date'{date}'" for date in months.values())))
-    cells = panel.select(*ids, F.posexplode(text_array(list(months))).alias("_month", "cell"))
-    return cells.select(*ids, dates.cast("array<date>")[F.col("_month")].alias("date"), "cell")
+    return _unpivot(panel, [F.col(quoted(name)) for name in panel.columns if name not in months], months)
 
 
 def standardize_columns(table: DataFrame) -> DataFrame:
@@ -53,30 +48,39 @@ def standardize_columns(table: DataFrame) -> DataFrame:
     return table.toDF(*[STANDARD_NAMES.get(name, name) for name in table.columns])
 
 
+def drop_missing(cells: DataFrame) -> DataFrame:
+    """The cells that hold anything other than nothing or a marker such as NA. Missing ids drop no row."""
+    return cells.where(~is_missing(cells.cell))
+
+
 def panel_cells(panel: DataFrame, rules: HeaderRules = BY_NAME) -> DataFrame:
-    """Every month cell of a panel that isn't missing, under the standard id names."""
-    return standardize_columns(unpivot_months(panel, rules)).where(~is_missing(F.col("cell")))
+    """Like `unpivot_months`, but with exactly the raw layer's id columns, typed once per panel row."""
+    headers = {STANDARD_NAMES.get(header, header): header for header in panel.columns}
+
+    def raw_id(name: str) -> Column:
+        source = F.col(quoted(headers[name])) if name in headers else F.lit(None)
+        return empty_to_null(source.cast("string")).try_cast(RAW_ID_TYPES[name]).alias(name)
+
+    return _unpivot(panel, [raw_id(name) for name in RAW_ID_TYPES], month_columns(panel, rules))
 
 
 def raw_rows(cells: DataFrame, value_column: str) -> DataFrame:
-    """The cells that hold a valid amount, in the raw layer's seven typed columns."""
-    amount = parse_amount(F.col("cell")).alias(value_column)
-    typed = cells.select(*[_raw_id(cells, name) for name in RAW_ID_TYPES], "date", amount)
-    return typed.where(F.col(value_column).isNotNull())
+    """The cells that hold a valid amount, with that amount in place of the text."""
+    return cells.where(is_amount(cells.cell)).withColumn(value_column, parse_amount(cells.cell)).drop("cell")
 
 
 def unreadable_cells(cells: DataFrame) -> DataFrame:
     """The cells that are neither missing nor valid amounts, untrimmed and with the `reason`."""
-    judged = cells.select(_raw_id(cells, "region_id"), "date", "cell", cell_fault(cells.cell).alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    judged = cells.select("region_id", "date", "cell", cell_fault(cells.cell).alias("reason"))
+    return judged.where(judged.reason.isNotNull())
 
 
-def _raw_id(cells: DataFrame, name: str) -> Column:
-    found = dict(cells.dtypes).get(name)
-    column = F.col(name) if found else F.lit(None)
-    if found == "string":
-        column = empty_to_null(column)
-    return column.try_cast(RAW_ID_TYPES[name]).alias(name)
+def _unpivot(panel: DataFrame, ids: list[Column], months: dict[str, dt.date]) -> DataFrame:
+    """Exploding an array needs, unlike `DataFrame.unpivot`, no generated code per month."""
+    rows = use_all_cores(panel.select(*ids, text_array(list(months)).alias("_cells")), "_cells")
+    cells = rows.select("*", F.posexplode("_cells").alias("_month", "cell"))
+    dates = F.expr("array({})".format(", ".join(f"date'{date}'" for date in months.values()))).cast("array<date>")
+    return cells.select(*map(quoted, rows.columns[:-1]), dates[F.col("_month")].alias("date"), "cell")
 
 
 def as_text(table: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rooftree.functions.money import relative_change, to_cents
-from rooftree.functions.months import month_number
+from rooftree.functions.headers import quoted
+from rooftree.functions.money import from_cents, relative_change, to_cents
+from rooftree.functions.months import month_end, month_number
 from rooftree.metrics import HOME, RENT
 
 
@@ -47,21 +48,18 @@ def tier_observations(tiers: DataFrame) -> DataFrame:
 
 def monthly_home_values(home: DataFrame) -> DataFrame:
     """One row per region and month, with its greatest value as `cents`."""
-    usable = observations(home, HOME.value_column, HOME.name)
-    return usable.groupBy("region_id", "month").agg(F.max("cents").alias("cents"))
+    return _greatest_per_month(observations(home, HOME.value_column, HOME.name), ["region_id"], ["cents"])
 
 
 def monthly_by_metric(observed: DataFrame) -> DataFrame:
-    """One row per metric, region and month: its greatest value as `cents`, and its `source_rows`."""
-    return observed.groupBy("metric", "region_id", "month").agg(
-        F.max("cents").alias("cents"), F.count("*").alias("source_rows")
-    )
+    """One row per metric, region and month, with its greatest value as `cents`."""
+    return _greatest_per_month(observed, ["metric", "region_id"], ["cents"])
 
 
 def monthly_side_by_side(observed: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One row per region and month, with a column of cents per metric. This aligns them without a join."""
-    greatest = [F.max(F.when(F.col("metric") == name, F.col("cents"))).alias(name) for name in metrics]
-    return observed.groupBy("region_id", "month").agg(*greatest)
+    apart = observed.withColumns({name: F.when(observed.metric == name, observed.cents) for name in metrics})
+    return _greatest_per_month(apart, ["region_id"], metrics)
 
 
 def monthly_home_and_rent(home: DataFrame, rent: DataFrame) -> DataFrame:
@@ -69,6 +67,31 @@ def monthly_home_and_rent(home: DataFrame, rent: DataFrame) -> DataFrame:
     return monthly_side_by_side(home_and_rent_observations(home, rent), [HOME.name, RENT.name])
 
 
+def monthly_table(observed: DataFrame) -> DataFrame:
+    """The monthly values in the form in which they are published, with the `source_rows` behind each."""
+    return observed.groupBy("metric", "region_id", month_end("month").alias("date")).agg(
+        from_cents(F.max("cents")).alias("amount"), F.count("*").alias("source_rows")
+    )
+
+
+def _greatest_per_month(observed: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Reduce to one row per series and month, partitioned by region for the windows and joins that follow.
+
+    The twelve months of a year travel side by side in one row, which makes both shuffles far smaller.
+    """
+    slots = {slot: {name: quoted(f"{name}_{slot}") for name in amounts} for slot in range(12)}
+    greatest = [
+        F.expr(f"max(if(slot = {slot}, {quoted(name)}, NULL)) AS {column}")
+        for slot, columns in slots.items()
+        for name, column in columns.items()
+    ]
+    slotted = observed.withColumn("slot", F.pmod("month", F.lit(12)))
+    years = slotted.groupBy(*keys, (slotted.month - slotted.slot).alias("january")).agg(*greatest)
+    rows = ", ".join(f"january + {slot}, {', '.join(columns.values())}" for slot, columns in slots.items())
+    months = years.repartition("region_id").select(*keys, F.expr(f"stack(12, {rows})").alias("month", *amounts))
+    return months.where(F.coalesce(*amounts).isNotNull())
+
+
 def along_series(*further_keys: str) -> WindowSpec:
     """The months of one region in order; `further_keys` tell its series apart."""
     return Window.partitionBy("region_id", *further_keys).orderBy("month")

@@ -1,10 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of a table."""
+"""Keeping tasks balanced: when one key holds a large share of a table, or a table comes in few files."""
 
 import math
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.session import BROADCAST_ROWS, HOT_KEY_ROWS, concurrently, shuffle_partitions
@@ -13,6 +13,23 @@ from rooftree.sources.tables import small_table
 # Bounds what is collected and broadcast. Any further key holds under a ten-thousandth of the rows, and
 # takes the ordinary route with the same result.
 _MOST_HOT_KEYS = 10_000
+# Slices are hashed to partitions, so it takes several for each to even out.
+_SLICES_PER_PARTITION = 4
+
+
+def use_all_cores(scanned: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread rows read from files by `keys`, if their few splits would leave cores idle for costly work.
+
+    An input that is large enough for the shuffle to matter has splits to spare, and is returned as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if len(scanned.inputFiles()) >= cores or scanned.rdd.getNumPartitions() > cores:
+        return scanned
+    return scanned.repartition(cores, *keys)
+
+
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] or 0
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
@@ -55,7 +72,8 @@ def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     Adaptive execution can split only the left side of such a join, so hot keys are salted here.
     """
     key, spark = keys[0], left.sparkSession
-    right = right.dropna(subset=list(keys))
+    # Long tables compress so well that their size on disk would mislead Spark into a large broadcast.
+    right = right.dropna(subset=list(keys)).hint("merge")
     left_hot, right_hot = concurrently(spark, lambda: hot_keys(left, key), lambda: hot_keys(right, key))
     if not right_hot:
         return _join_salting_left(left, right, keys, "left", left_hot)
@@ -84,11 +102,11 @@ def _salt(
     divided: DataFrame, copied: DataFrame, key: str, hot: dict[Any, int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal each hot key's rows in `divided` into slices, and repeat its rows in `copied` for every slice."""
-    most = shuffle_partitions(divided.sparkSession)
+    most = _SLICES_PER_PARTITION * shuffle_partitions(divided.sparkSession)
     slices = {value: min(tasks, most) for value, tasks in hot.items()}
-    # Unlike a random salt, this one is the same when a lost task is rerun. The partition id in it
-    # separates identical rows.
-    draw = F.xxhash64(*divided.columns, F.spark_partition_id())
+    # Unlike a random salt, this one is the same when a lost task is rerun. Adding the partition id
+    # deals identical rows out in turn.
+    draw = F.hash(*divided.columns).cast("long") + F.spark_partition_id()
     divided = _with_slice_count(divided.withColumn(salt, draw), key, slices)
     copied = _with_slice_count(copied, key, slices)
     return (

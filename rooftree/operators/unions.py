@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.metrics import METRICS
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
@@ -14,3 +16,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all frames, led by a column that holds each frame's name."""
     return union_all(frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
+
+
+def stack_histories(home: DataFrame, rent: DataFrame | None = None) -> DataFrame:
+    """All raw rows in the shape of an update: `metric`, `region_id`, `state_name`, `date` and `amount`."""
+    histories = {
+        metric.name: history.select("region_id", "state_name", "date", F.col(metric.value_column).alias("amount"))
+        for metric, history in zip(METRICS, (home, rent))
+        if history is not None
+    }
+    return union_labelled("metric", histories)

@@ -1,24 +1,29 @@
 """Keeping stored values and marts current as updates arrive, without a full reload.
 
-Each job applies a batch in one commit. Batches may come in any order, overlap, or be applied again.
+Each job applies a batch in one commit. Batches may come in any order, overlap, or be applied again: beside
+each mart a ledger keeps the winning update of every value, against which new ones are judged.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.metrics import HOME, RENT, Metric
-from rooftree.operators.layers import growth_mart, stage, time_series_mart
-from rooftree.operators.versions import PRECEDENCE, invalid_updates, valid_updates
+from rooftree.metrics import HOME, METRICS, RENT, Metric
+from rooftree.operators.layers import ROW_KEY, complete_rows, growth_mart, time_series_mart
+from rooftree.operators.unions import stack_histories
+from rooftree.operators.versions import PRECEDENCE, VALUE_KEY, invalid_updates, valid_updates
 from rooftree.plans.merging import (
-    TouchedKeys,
+    Batch,
     merge_latest,
     read_years,
-    replace_keys,
-    replace_years,
+    replace_by_year,
+    replace_touched,
     spanning_years,
     unseen,
 )
 from rooftree.session import concurrently
+from rooftree.sources.scratch import materialize
 from rooftree.sources.warehouse import Warehouse
 
 CURRENT_VALUES = "current_values"
@@ -26,32 +31,50 @@ UPDATE_QUARANTINE = "update_quarantine"
 CURRENT_TIME_SERIES = "current_time_series"
 CURRENT_GROWTH = "current_growth"
 
-_VERSION_COLUMNS = ("metric", "region_id", "date", "amount", "update_id", "published_at")
+_STARTED_FROM_NOTE = "current.started_from"
 
 
-def start_current_values(warehouse: Warehouse, home: DataFrame, rent: DataFrame) -> int:
-    """Store the histories as the table that updates are merged into, with the greatest value per key."""
+def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Apply a batch to the current values and both current marts, starting them from the raw tables if new."""
+    home, rent = warehouse.read(HOME.raw_table), warehouse.read(RENT.raw_table)
+    with warehouse.draft() as draft:
+        # A full reload supersedes the updates applied so far, so everything starts afresh after one.
+        loads = [draft.tables[metric.raw_table]["folders"] for metric in METRICS]
+        if draft.notes.get(_STARTED_FROM_NOTE) != loads:
+            concurrently(
+                draft.spark,
+                lambda: start_current_values(draft, home, rent),
+                lambda: start_time_series(draft, home, rent),
+                lambda: start_growth(draft, home),
+            )
+            draft.commit(notes={_STARTED_FROM_NOTE: loads})
+        concurrently(
+            draft.spark,
+            lambda: merge_updates(draft, updates),
+            lambda: update_time_series(draft, home, rent, updates),
+            lambda: update_growth(draft, updates),
+        )
 
-    def keyed(history: DataFrame, metric: Metric) -> DataFrame:
-        amount = history[metric.value_column].alias("amount")
-        return history.select(F.lit(metric.name).alias("metric"), "region_id", "date", amount).dropna()
 
-    values = keyed(home, HOME).unionByName(keyed(rent, RENT))
-    unpublished = values.groupBy("metric", "region_id", "date").agg(
+def start_current_values(warehouse: Warehouse, home: DataFrame, rent: DataFrame) -> int:
+    """Store the histories as the table that updates are merged into, with the greatest value per key."""
+    values = stack_histories(home, rent).dropna(subset=[*VALUE_KEY, "amount"])
+    unpublished = values.groupBy("metric", *ROW_KEY).agg(
         F.max("amount").alias("amount"),
         F.lit(None).cast("bigint").alias("update_id"),
         F.lit(None).cast("timestamp").alias("published_at"),
     )
-    return replace_years(warehouse, CURRENT_VALUES, unpublished)
+    return replace_by_year(warehouse, CURRENT_VALUES, unpublished)
 
 
 def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Merge new, revised and withdrawn values, and quarantine updates that name no valid value."""
+    versions = valid_updates(updates).select("metric", *ROW_KEY, "amount", "update_id", "published_at")
     with warehouse.draft() as draft:
         rejected = unseen(draft, UPDATE_QUARANTINE, invalid_updates(updates), ["update_id"])
         concurrently(
             draft.spark,
-            lambda: merge_latest(draft, CURRENT_VALUES, valid_updates(updates).select(*_VERSION_COLUMNS)),
+            lambda: merge_latest(draft, CURRENT_VALUES, Batch.of(versions)),
             lambda: draft.append(UPDATE_QUARANTINE, rejected),
         )
 
@@ -68,9 +91,8 @@ def standing_values(warehouse: Warehouse) -> DataFrame:
 
 def start_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame) -> int:
     """Store the price-to-rent mart of the histories, as the start for `update_time_series`."""
-    _require_absent(warehouse, CURRENT_TIME_SERIES)
-    mart = time_series_mart(_staged(home, HOME), _staged(rent, RENT))
-    return replace_years(warehouse, CURRENT_TIME_SERIES, mart)
+    values = stack_histories(home, rent)
+    return _start_mart(warehouse, CURRENT_TIME_SERIES, time_series_mart(_staged(values, HOME), _staged(values, RENT)))
 
 
 def update_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame, updates: DataFrame) -> None:
@@ -79,28 +101,21 @@ def update_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame, u
     `home` and `rent` are the histories that the mart was started from. They supply the side of a touched
     key that has never been updated.
     """
-    batch = valid_updates(updates)
+    batch = _mart_batch(updates)
+    if not batch.years:
+        return
     with warehouse.draft() as draft:
-        (years, winners), touched = concurrently(
-            draft.spark,
-            lambda: _record_winners(draft, CURRENT_TIME_SERIES, batch),
-            lambda: TouchedKeys(batch, "region_id", "date"),
-        )
-        if not years:
-            return
-
-        def current(history: DataFrame, metric: Metric) -> DataFrame:
-            staged = _staged(spanning_years(history, years), metric)
-            return _overlay(touched.within(staged), touched.within(winners), metric)
-
-        homes, rents = concurrently(draft.spark, lambda: current(home, HOME), lambda: current(rent, RENT))
-        replace_keys(draft, CURRENT_TIME_SERIES, touched, time_series_mart(homes, rents), years)
+        ledger = _judge(draft, CURRENT_TIME_SERIES, batch)
+        winners = Batch(batch.touched(ledger, ROW_KEY), batch.years, len(METRICS) * batch.most_rows)
+        history = batch.touched(spanning_years(stack_histories(home, rent), batch.years), ROW_KEY)
+        values = materialize(winners.untouched(history, VALUE_KEY).unionByName(winners.rows))
+        recomputed = time_series_mart(_staged(values, HOME), _staged(values, RENT))
+        replace_touched(draft, CURRENT_TIME_SERIES, batch, ROW_KEY, recomputed)
 
 
 def start_growth(warehouse: Warehouse, home: DataFrame) -> int:
     """Store the growth mart of the history, as the start for `update_growth`."""
-    _require_absent(warehouse, CURRENT_GROWTH)
-    return replace_years(warehouse, CURRENT_GROWTH, growth_mart(_staged(home, HOME)))
+    return _start_mart(warehouse, CURRENT_GROWTH, growth_mart(_staged(stack_histories(home), HOME)))
 
 
 def update_growth(warehouse: Warehouse, updates: DataFrame) -> None:
@@ -109,41 +124,38 @@ def update_growth(warehouse: Warehouse, updates: DataFrame) -> None:
     A month that is added or withdrawn shifts the twelve-row lag of later months, so all years from the
     first one touched are rewritten. The mart holds every staged row, so the history isn't needed again.
     """
-    batch = valid_updates(updates).where(F.col("metric") == HOME.name)
+    batch = _mart_batch(updates.where(updates.metric == HOME.name))
+    if not batch.years:
+        return
+    first_year, region = min(batch.years), ["region_id"]
     with warehouse.draft() as draft:
-        (years, winners), touched = concurrently(
-            draft.spark,
-            lambda: _record_winners(draft, CURRENT_GROWTH, batch),
-            lambda: TouchedKeys(batch, "region_id"),
-        )
-        if not years:
-            return
-        staged = read_years(draft, CURRENT_GROWTH).select("region_id", "state", "date", HOME.value_column)
-        recomputed = growth_mart(_overlay(touched.within(staged), touched.within(winners), HOME))
-        affected = {year for year in years | draft.partitions(CURRENT_GROWTH) if year >= min(years)}
-        replace_keys(draft, CURRENT_GROWTH, touched, recomputed.where(F.year("date") >= min(years)), affected)
+        changed = _staged(batch.touched(_judge(draft, CURRENT_GROWTH, batch), ROW_KEY), HOME)
+        stored = batch.touched(read_years(draft, CURRENT_GROWTH).select(*changed.columns), region)
+        recomputed = growth_mart(batch.untouched(stored, ROW_KEY).unionByName(changed))
+        later_years = {year for year in draft.partitions(CURRENT_GROWTH) if year > first_year}
+        reach = replace(batch, years=batch.years | later_years)
+        replace_touched(draft, CURRENT_GROWTH, reach, region, recomputed.where(F.year("date") >= first_year))
 
 
-def _require_absent(warehouse: Warehouse, mart: str) -> None:
-    if mart in warehouse.tables:
-        raise ValueError(f"{mart} was already started in {warehouse.root}; starting again would lose its updates")
+def _start_mart(warehouse: Warehouse, mart: str, rows: DataFrame) -> int:
+    with warehouse.draft() as draft:
+        draft.drop(f"{mart}_ledger")
+        return replace_by_year(draft, mart, rows)
 
 
-def _staged(raw: DataFrame, metric: Metric) -> DataFrame:
-    """Updates carry no region name, so the marts that they keep current have none."""
-    return stage(raw.withColumn("region_name", F.lit(None)), metric.value_column).drop("region_name")
+def _mart_batch(updates: DataFrame) -> Batch:
+    return Batch.of(valid_updates(updates).select(*VALUE_KEY, *PRECEDENCE, "state_name", "amount"))
 
 
-def _record_winners(warehouse: Warehouse, mart: str, batch: DataFrame) -> tuple[set[int], DataFrame]:
-    """Judge a batch against all earlier ones. Returns the years it touches and those years' winners."""
-    ledger = f"{mart}_updates"
-    years = merge_latest(
-        warehouse, ledger, batch.select("metric", "region_id", "state_name", "date", "amount", *PRECEDENCE)
-    )
-    return years, read_years(warehouse, ledger, years)
+def _judge(warehouse: Warehouse, mart: str, batch: Batch) -> DataFrame:
+    """Enter a batch in a mart's ledger, and return the winning values of the years that it touches."""
+    merge_latest(warehouse, f"{mart}_ledger", batch)
+    return read_years(warehouse, f"{mart}_ledger", batch.years).drop(*PRECEDENCE)
 
 
-def _overlay(staged: DataFrame, winners: DataFrame, metric: Metric) -> DataFrame:
-    """Each winner replaces all staged rows of its key: by one row, or by none if it is incomplete."""
-    winners = winners.where(F.col("metric") == metric.name).withColumnRenamed("amount", metric.value_column)
-    return _staged(winners, metric).unionByName(TouchedKeys(winners, "region_id", "date").outside(staged))
+def _staged(values: DataFrame, metric: Metric) -> DataFrame:
+    """One metric's staged rows. Updates carry no region name, so the marts they keep current have none."""
+    complete = complete_rows(values.where(values.metric == metric.name), "amount")
+    return complete.select(
+        "region_id", F.col("state_name").alias("state"), "date", F.col("amount").alias(metric.value_column)
+    )

@@ -1,11 +1,13 @@
 """Building the stored raw, staging and mart tables, and checking them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rooftree.functions.headers import BY_NAME, HeaderRules
 from rooftree.metrics import GROWTH_MART, HOME, LAYER_TABLES, RENT, TIME_SERIES_MART, Metric
 from rooftree.operators.layers import growth_mart, stage, time_series_mart
 from rooftree.operators.reshape import panel_cells, raw_rows, unreadable_cells
+from rooftree.operators.skew import use_all_cores
 from rooftree.quality.checks import run_checks
 from rooftree.quality.suites import LAYER_SUITE
 from rooftree.session import concurrently
@@ -37,7 +39,8 @@ def load_raw_layer(warehouse: Warehouse, home_panel: DataFrame, rent_panel: Data
 
 
 def build_staging(warehouse: Warehouse, raw: DataFrame, metric: Metric) -> int:
-    return replace_clustered(warehouse, metric.staging_table, stage(raw, metric.value_column))
+    staged = use_all_cores(stage(raw, metric.value_column), "state", F.year("date"))
+    return replace_clustered(warehouse, metric.staging_table, staged)
 
 
 def build_time_series_mart(warehouse: Warehouse, homes: DataFrame, rents: DataFrame) -> int:

@@ -1,36 +1,41 @@
 """Changing stored tables by key. They are partitioned by year, and only the years touched are rewritten."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.operators.skew import lookup_join
 from rooftree.operators.versions import VALUE_KEY, latest_versions
-from rooftree.sources.scratch import materialize
 from rooftree.sources.warehouse import Warehouse
 
 _YEAR = "calendar_year"
 
 
-class TouchedKeys:
-    """The distinct keys of a batch, stored and counted once so that every join can judge their size."""
+@dataclass(frozen=True)
+class Batch:
+    """Dated rows that change a table. Their years prune what is read, and their number steers the joins."""
 
-    def __init__(self, batch: DataFrame, *columns: str):
-        self._keys = materialize(batch.select(*columns).distinct())
-        self._count = self._keys.count()
+    rows: DataFrame
+    years: set[int]
+    most_rows: int
 
-    def within(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys."""
-        return lookup_join(rows, self._keys, self._keys.columns, "left_semi", self._count)
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Batch":
+        per_year = dict(rows.groupBy(F.year("date")).count().collect())
+        return cls(rows, set(per_year), sum(per_year.values()))
 
-    def outside(self, rows: DataFrame) -> DataFrame:
-        """All other rows, those with null keys included."""
-        return lookup_join(rows, self._keys, self._keys.columns, "left_anti", self._count)
+    def touched(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The table's rows that agree in `keys` with some row of the batch."""
+        return self._join(table, keys, "left_semi")
 
+    def untouched(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All other rows, those with null keys included."""
+        return self._join(table, keys, "left_anti")
 
-def years_of(rows: DataFrame) -> set[int]:
-    return {year for (year,) in rows.select(F.year("date")).distinct().collect()}
+    def _join(self, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        return lookup_join(table, self.rows.select(*keys).distinct(), keys, how, self.most_rows).select(*table.columns)
 
 
 def spanning_years(history: DataFrame, years: Collection[int]) -> DataFrame:
@@ -47,36 +52,28 @@ def read_years(warehouse: Warehouse, name: str, years: Collection[int] | None =
     return (rows if years is None else rows.where(F.col(_YEAR).isin(*years))).drop(_YEAR)
 
 
-def replace_years(warehouse: Warehouse, name: str, rows: DataFrame, years: Collection[int] | None = None) -> int:
-    """Replace the given years of a table, or all of it, by rows with non-null dates."""
-    arranged = rows.withColumn(_YEAR, F.year("date")).hint("rebalance", _YEAR)
-    if years is None:
-        return warehouse.replace(name, arranged, [_YEAR])
-    return warehouse.replace_partitions(name, arranged, _YEAR, years)
+def replace_by_year(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
+    """Replace a whole table by rows with non-null dates. Rebalancing gives each year files of a good size."""
+    return warehouse.replace(name, _with_year(rows).hint("rebalance", _YEAR), [_YEAR])
 
 
-def replace_keys(
-    warehouse: Warehouse, name: str, touched: TouchedKeys, rows: DataFrame, years: Collection[int]
-) -> int:
-    """Within the given years, delete the rows of the touched keys and insert `rows`."""
+def replace_touched(warehouse: Warehouse, name: str, batch: Batch, keys: Sequence[str], rows: DataFrame) -> None:
+    """Within the batch's years, delete the rows that it touches and insert `rows`."""
     if name in warehouse.tables:
-        rows = rows.unionByName(touched.outside(read_years(warehouse, name, years)))
-    return replace_years(warehouse, name, rows, years)
+        rows = rows.unionByName(batch.untouched(read_years(warehouse, name, batch.years), keys))
+    warehouse.replace_partitions(name, _with_year(rows), _YEAR, batch.years)
 
 
-def merge_latest(
-    warehouse: Warehouse, name: str, versions: DataFrame, keys: Sequence[str] = VALUE_KEY
-) -> set[int]:
-    """Merge versions into a table of the latest one per key, and return the years they touch.
+def merge_latest(warehouse: Warehouse, name: str, batch: Batch, keys: Sequence[str] = VALUE_KEY) -> None:
+    """Merge a batch of versions into a table of the latest one per key.
 
     Withdrawals stay in the table as null amounts, so that a late older update can't revive a value. That
     makes merging indifferent to order, grouping and repetition.
     """
-    years = years_of(versions)
+    versions = batch.rows
     if name in warehouse.tables:
-        versions = versions.unionByName(read_years(warehouse, name, years))
-    replace_years(warehouse, name, latest_versions(versions, keys), years)
-    return years
+        versions = versions.unionByName(read_years(warehouse, name, batch.years))
+    warehouse.replace_partitions(name, _with_year(latest_versions(versions, keys)), _YEAR, batch.years)
 
 
 def unseen(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,3 +82,7 @@ def unseen(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]
     if name not in warehouse.tables:
         return rows
     return rows.join(warehouse.read(name), list(keys), "left_anti").select(*rows.columns)
+
+
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_YEAR, F.year("date"))

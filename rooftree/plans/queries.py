@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.functions.headers import STANDARD_NAMES, HeaderRules
-from rooftree.functions.money import from_cents
-from rooftree.functions.months import month_end, utc_midnight
+from rooftree.functions.months import utc_midnight
 from rooftree.metrics import GROWTH_MART, HOME, METRICS, RENT, TIME_SERIES_MART, Metric
 from rooftree.operators import reshape, series
 from rooftree.operators.layers import stage
@@ -154,10 +153,7 @@ def stack_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring home values, rents and price tiers into one table with one row per metric, region and month."""
     tiers = series.tier_observations(read_table(spark, data_dir, "tier_history"))
     observed = series.home_and_rent_observations(*read_histories(spark, data_dir)).unionByName(tiers)
-    stacked = series.monthly_by_metric(observed).select(
-        "metric", "region_id", month_end("month").alias("date"), from_cents("cents").alias("amount"), "source_rows"
-    )
-    return Warehouse.scratch(spark).store("monthly_metrics", stacked)
+    return Warehouse.scratch(spark).store("monthly_metrics", series.monthly_table(observed))
 
 
 def normalize_panel(spark: SparkSession, data_dir: str) -> DataFrame:

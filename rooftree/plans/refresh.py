@@ -9,10 +9,10 @@ next one carries on from there. Starting it each month is left to whatever sched
 """
 
 import logging
-import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,7 +131,7 @@ class Refresh:
                 if isinstance(error, RefreshStopped) or not retries_left:
                     raise
                 log.warning("Task %s failed; retrying in %g s", task.name, self.retry_wait, exc_info=True)
-                time.sleep(self.retry_wait)
+                sleep(self.retry_wait)
 
     def _write(self, draft: Warehouse, task: Task, table: str) -> None:
         written = task.writers[table](draft)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftree.functions.arrays import middle
 from rooftree.functions.money import from_cents
 from rooftree.functions.months import month_end
 from rooftree.operators.series import along_series
@@ -68,11 +69,12 @@ def spikes(monthly: DataFrame, above: float = 1.5, below: float = 0.5) -> DataFr
 
     near = {f"near_{back}": neighbour(back) for back in range(-_NEIGHBOUR_MONTHS, _NEIGHBOUR_MONTHS + 1) if back}
     count = sum(F.col(name).isNotNull().cast("int") for name in near)
-    judged = monthly.withColumns(near).select(
+    # Few values lie beyond the multiples of any neighbour, and only for those is the median worked out.
+    suspect = (monthly.cents > above * F.least(*near)) | (monthly.cents < below * F.greatest(*near))
+    judged = monthly.withColumns(near).where(suspect).select(
         "metric", "region_id", "month", "cents", count.alias("n"), F.sort_array(F.array(*near), False).alias("near")
     )
-    middle = F.get("near", F.shiftright(judged.n - 1, 1)) + F.get("near", F.shiftright("n", 1))
-    judged = judged.where(judged.n >= _LEAST_NEIGHBOURS).withColumn("median", middle / 2)
+    judged = judged.where(judged.n >= _LEAST_NEIGHBOURS).withColumn("median", middle(judged.near, judged.n))
     return judged.where((judged.cents > above * judged.median) | (judged.cents < below * judged.median)).select(
         "metric",
         "region_id",

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.metrics import HOME, RENT, Metric
 from rooftree.operators.deliveries import Deliveries
-from rooftree.operators.unions import union_all, union_labelled
+from rooftree.operators.layers import ROW_KEY
+from rooftree.operators.unions import stack_histories, union_all, union_labelled
 from rooftree.quality.checks import run_checks
-from rooftree.quality.suites import RAW_KEY, raw_column_suite
+from rooftree.quality.suites import raw_column_suite
 
 
 def shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,8 +34,8 @@ def repeated_keys(raw: DataFrame, value_column: str) -> DataFrame:
 
     Such keys multiply rows in the price-to-rent mart and shift the twelve-row lag of the growth mart.
     """
-    values = raw.dropna(subset=list(RAW_KEY)).groupBy(*RAW_KEY, value_column).count()
-    keys = values.groupBy(*RAW_KEY).agg(
+    values = raw.dropna(subset=list(ROW_KEY)).groupBy(*ROW_KEY, value_column).count()
+    keys = values.groupBy(*ROW_KEY).agg(
         F.sum("count").alias("row_count"),
         F.count(value_column).alias("distinct_values"),
         F.min(value_column).alias("min_value"),
@@ -57,27 +57,18 @@ def judge_deliveries(files: DataFrame) -> DataFrame:
 
 def reconcile_layers(home: DataFrame, rent: DataFrame) -> DataFrame:
     """What becomes of the raw rows: why staging drops them, or how often the other metric matches them."""
-
-    def labelled(raw: DataFrame, metric: Metric) -> DataFrame:
-        value = raw[metric.value_column]
-        dropped_for = (
-            F.when(raw.state_name.isNull(), "null_state")
-            .when(value.isNull(), "null_value")
-            .when(raw.date.isNull(), "null_date")
-        )
-        return raw.select(
-            *RAW_KEY, F.lit(metric.name).alias("metric"), dropped_for.alias("dropped_for"), value.alias("value")
-        )
-
+    raw = stack_histories(home, rent)
+    dropped_for = (
+        F.when(raw.state_name.isNull(), "null_state")
+        .when(raw.amount.isNull(), "null_value")
+        .when(raw.date.isNull(), "null_date")
+    )
     # Partners are counted rather than joined, so repeated keys don't multiply: a key has at most six tallies.
-    tallies = (
-        labelled(home, HOME)
-        .unionByName(labelled(rent, RENT))
-        .groupBy(*RAW_KEY, "metric", "dropped_for")
-        .agg(F.count("*").alias("rows"), F.sum("value").alias("value"))
+    tallies = raw.groupBy(*ROW_KEY, "metric", dropped_for.alias("dropped_for")).agg(
+        F.count("*").alias("rows"), F.sum("amount").alias("value")
     )
     staged = F.when(tallies.dropped_for.isNull(), tallies.rows)
-    partners = F.sum(staged).over(Window.partitionBy(*RAW_KEY)) - staged
+    partners = F.sum(staged).over(Window.partitionBy(*ROW_KEY)) - staged
     outcome = F.coalesce(
         "dropped_for",
         F.when(F.col("region_id").isNull() | (F.col("partners") == 0), "unmatched")

@@ -10,9 +10,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from rooftree.session import runs_in_one_process
+from rooftree.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+_SETTINGS = "spark.rooftree.jdbc."
+URL_SETTING = f"{_SETTINGS}url"
+
 _BATCH_ROWS = 10_000
 _LOAD_ATTEMPTS = 3
 
@@ -37,7 +41,7 @@ class Database:
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new database in this application's memory, for trying jobs out in local mode."""
         if not runs_in_one_process(spark):
-            raise RuntimeError("Executors can't see an embedded database; set spark.rooftree.jdbc.url")
+            raise RuntimeError(f"Executors can't see an embedded database; set {URL_SETTING}")
         system_properties = spark._jvm.java.lang.System.getProperties()
         system_properties.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, f"jdbc:derby:memory:rooftree_{uuid.uuid4().hex};create=true")
@@ -48,9 +52,8 @@ class Database:
 
         All other settings under `spark.rooftree.jdbc.` become connection properties.
         """
-        prefix = "spark.rooftree.jdbc."
         settings = {
-            key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)
+            key.removeprefix(_SETTINGS): value for key, value in spark.conf.getAll.items() if key.startswith(_SETTINGS)
         }
         url = settings.pop("url", None)
         return cls(spark, url, settings) if url else cls.embedded(spark)
@@ -66,7 +69,7 @@ class Database:
         """Add rows by column name, creating the table if it is absent. Returns the number of rows written."""
         if not self.has_table(table):
             return self.replace(table, rows)
-        columns = ", ".join(map(_quoted, rows.columns))
+        columns = ", ".join(map(_sql_identifier, rows.columns))
         with self._side_table(table, rows) as (side, written):
             self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side}", f"DROP TABLE {side}")
         return written
@@ -75,7 +78,8 @@ class Database:
         """Read a table, in parallel ranges of the number or date column `split_by` if one is given."""
         reader = self._reader().option("dbtable", _checked(table))
         if split_by:
-            span = f"SELECT MIN({_quoted(split_by)}) AS low, MAX({_quoted(split_by)}) AS high FROM {table}"
+            column = _sql_identifier(split_by)
+            span = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}"
             low, high = self._reader().option("query", span).load().first()
             if low is not None:
                 reader = reader.options(
@@ -105,9 +109,12 @@ class Database:
     def _load_once_each(self, side: str, rows: DataFrame) -> int:
         """A task whose executor is lost just after its commit inserts twice, so the load is counted."""
         expected = rows.count()
+        # Left to itself, Spark declares NOT NULL wherever these rows allow it, which later appends may not.
+        blank = small_table(self._spark, [], rows.schema.toNullable())
         for _ in range(_LOAD_ATTEMPTS):
+            blank.write.jdbc(self._url, side, "overwrite", self._properties)
             writer = rows.write.options(numPartitions=self._connections, batchsize=_BATCH_ROWS)
-            writer.jdbc(self._url, side, "overwrite", self._properties)
+            writer.jdbc(self._url, side, "append", self._properties)
             loaded = self._count(side)
             if loaded == expected:
                 return loaded
@@ -151,5 +158,5 @@ def _checked(table: str) -> str:
     return table
 
 
-def _quoted(column: str) -> str:
+def _sql_identifier(column: str) -> str:
     return '"' + column.replace('"', '""') + '"'

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from rooftree.sources.warehouse import Warehouse
 
 _FOLDER_COLUMNS = ("state_bucket", "period")
+_ROW_ORDER = ("state", "date", "region_id")
 
 
 def replace_clustered(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
-    """Store a table sorted by state and date, so that plain filters on them skip row groups and pages.
+    """Store a table with each file sorted by state and date, so that plain filters on them skip most pages.
 
-    A large state is divided by year, and rebalancing splits whatever is still too large for one task.
+    Each task sorts just its own rows. That takes no shuffle, and so the size of a state doesn't matter.
     """
-    spread = rows.withColumn("_year", F.year("date")).hint("rebalance", "state", "_year").drop("_year")
-    return warehouse.replace(name, spread, sort_by=["state", "date", "region_id"])
+    return warehouse.replace(name, rows, sort_by=_ROW_ORDER)
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ def replace_gridded(warehouse: Warehouse, name: str, rows: DataFrame, grid: Fold
     spread = placed.hint("rebalance", *_FOLDER_COLUMNS)
     with warehouse.draft() as draft:
         draft.commit(notes={f"grid.{name}": asdict(grid)})
-        return draft.replace(name, spread, _FOLDER_COLUMNS, sort_by=["state", "date", "region_id"])
+        return draft.replace(name, spread, _FOLDER_COLUMNS, sort_by=_ROW_ORDER)
 
 
 def look_up(

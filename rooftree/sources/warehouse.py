@@ -52,7 +52,7 @@ class Warehouse:
 
     @property
     def tables(self) -> Mapping[str, StoredTable]:
-        return self._state()["tables"]
+        return {name: table for name, table in self._state()["tables"].items() if table}
 
     @property
     def notes(self) -> Mapping[str, Any]:
@@ -81,6 +81,13 @@ class Warehouse:
         for name in names:
             self.read(name).createOrReplaceTempView(name)
 
+    def expose(self, database: str, *names: str) -> None:
+        """Point permanent views in a catalog database at unpartitioned tables, for other sessions to read."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+        for name in names:
+            scans = " UNION ALL ".join(f"TABLE parquet.{quoted(folder)}" for folder in self.tables[name]["folders"])
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {scans}")
+
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> int:
@@ -114,6 +121,10 @@ class Warehouse:
         replaced = tuple(f"/{column}={value}" for value in values)
         return self._extend(name, rows, [path for path in table["folders"] if not path.endswith(replaced)])
 
+    def drop(self, name: str) -> None:
+        """Forget a table, if there is one. Its files stay."""
+        self.commit({name: None})
+
     @contextmanager
     def draft(self) -> Iterator["Warehouse"]:
         """A warehouse whose changes all become visible at the end of the block, or none after an error."""
@@ -122,7 +133,7 @@ class Warehouse:
         self.commit(**draft.changes)
 
     def commit(
-        self, tables: Mapping[str, StoredTable] | None = None, notes: Mapping[str, Any] | None = None
+        self, tables: Mapping[str, StoredTable | None] | None = None, notes: Mapping[str, Any] | None = None
     ) -> None:
         """Point readers at tables that are completely written, and update notes, in one step."""
         with self._lock:
@@ -182,7 +193,7 @@ class _Draft(Warehouse):
         self.changes: dict[str, dict] = {"tables": {}, "notes": {}}
 
     def commit(
-        self, tables: Mapping[str, StoredTable] | None = None, notes: Mapping[str, Any] | None = None
+        self, tables: Mapping[str, StoredTable | None] | None = None, notes: Mapping[str, Any] | None = None
     ) -> None:
         with self._lock:
             self.changes = _merged(self.changes, tables, notes)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.functions.headers import STANDARD_NAMES
 from rooftree.metrics import METRICS, Metric
+from rooftree.operators.skew import use_all_cores
 from rooftree.session import concurrently
 from rooftree.sources.scratch import scratch_folder
 from rooftree.sources.tables import read_table
@@ -65,6 +66,7 @@ def land_panels(spark: SparkSession, data_dir: str) -> list[CsvSource]:
     landing = scratch_folder(spark, "landing")
 
     def land(metric: Metric) -> CsvSource:
-        return write_csv(read_panel(spark, data_dir, metric), f"{landing}/{metric.name}")
+        panel = use_all_cores(read_panel(spark, data_dir, metric), *STANDARD_NAMES)
+        return write_csv(panel, f"{landing}/{metric.name}")
 
     return concurrently(spark, *[partial(land, metric) for metric in METRICS])

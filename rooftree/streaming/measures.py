@@ -1,38 +1,40 @@
-"""Price-to-rent ratios and growth, kept current from the feed of updates."""
+"""Price-to-rent ratios and growth, kept current from the feed of updates.
+
+Each job keeps a ledger of the winning update of every value, and from it corrects the rows a batch touches.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.money import price_to_rent, relative_change
 from rooftree.metrics import HOME, RENT
+from rooftree.operators.layers import ROW_KEY, complete_rows
 from rooftree.operators.versions import PRECEDENCE, VALUE_KEY, valid_updates
-from rooftree.plans.merging import TouchedKeys, merge_latest, read_years, replace_keys, spanning_years
-from rooftree.session import concurrently
+from rooftree.plans.merging import Batch, merge_latest, read_years, replace_touched, spanning_years
 from rooftree.sources.warehouse import Warehouse
 
 STREAMED_RATIOS = "streamed_ratios"
 STREAMED_GROWTH = "streamed_growth"
 
-_ROW_KEY = ["region_id", "date"]
-
 
 def update_ratios(warehouse: Warehouse, updates: DataFrame) -> None:
     """Correct the ratio of each region and date for which either metric was published or withdrawn."""
-    ledger = f"{STREAMED_RATIOS}_updates"
-    batch = valid_updates(updates).select(*VALUE_KEY, *PRECEDENCE, "state_name", "amount")
+
+    def of_metric(metric: str, column: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col(column)))
+
+    ledger = f"{STREAMED_RATIOS}_ledger"
+    batch = Batch.of(valid_updates(updates).select(*VALUE_KEY, *PRECEDENCE, "state_name", "amount"))
     with warehouse.draft() as draft:
-        years, touched = concurrently(
-            draft.spark, lambda: merge_latest(draft, ledger, batch), lambda: TouchedKeys(batch, *_ROW_KEY)
+        merge_latest(draft, ledger, batch)
+        standing = batch.touched(complete_rows(read_years(draft, ledger, batch.years), "amount"), ROW_KEY)
+        aligned = standing.groupBy(*ROW_KEY).agg(
+            of_metric(HOME.name, "state_name").alias("state"),
+            of_metric(HOME.name, "amount").alias("home_value"),
+            of_metric(RENT.name, "amount").alias("rent_value"),
         )
-        standing = touched.within(read_years(draft, ledger, years).dropna(subset=["state_name", "amount"]))
-        homes = standing.where(standing.metric == HOME.name).select(
-            *_ROW_KEY, standing.state_name.alias("state"), standing.amount.alias("home_value")
-        )
-        rents = standing.where(standing.metric == RENT.name).select(*_ROW_KEY, standing.amount.alias("rent_value"))
-        ratios = homes.join(rents, _ROW_KEY, "left").withColumn(
-            "price_to_rent_ratio", price_to_rent("home_value", "rent_value")
-        )
-        replace_keys(draft, STREAMED_RATIOS, touched, ratios, years)
+        ratios = aligned.withColumn("price_to_rent_ratio", price_to_rent("home_value", "rent_value"))
+        replace_touched(draft, STREAMED_RATIOS, batch, ROW_KEY, ratios.where(ratios.home_value.isNotNull()))
 
 
 def update_growth(warehouse: Warehouse, updates: DataFrame, home: DataFrame) -> None:
@@ -40,23 +42,22 @@ def update_growth(warehouse: Warehouse, updates: DataFrame, home: DataFrame) ->
 
     The earlier value is the latest one streamed for its month, even if withdrawn, or else the history's.
     """
-    ledger = f"{STREAMED_GROWTH}_updates"
+    ledger = f"{STREAMED_GROWTH}_ledger"
     homes = valid_updates(updates).where(F.col("metric") == HOME.name)
-    batch = homes.select("region_id", F.last_day("date").alias("date"), *PRECEDENCE, "amount")
-    affected = batch.select("region_id", F.explode(F.array("date", _a_year_later())).alias("date"))
+    batch = Batch.of(homes.select("region_id", F.last_day("date").alias("date"), *PRECEDENCE, "amount"))
+    reach = Batch(
+        batch.rows.select("region_id", F.explode(F.array("date", _a_year_later())).alias("date")),
+        batch.years | {year + 1 for year in batch.years},
+        2 * batch.most_rows,
+    )
+    earlier_years = {year - 1 for year in reach.years}
     with warehouse.draft() as draft:
-        updated_years, touched = concurrently(
-            draft.spark,
-            lambda: merge_latest(draft, ledger, batch, _ROW_KEY),
-            lambda: TouchedKeys(affected, *_ROW_KEY),
-        )
-        years = updated_years | {year + 1 for year in updated_years}
-        earlier_years = {year - 1 for year in years}
+        merge_latest(draft, ledger, batch, ROW_KEY)
         earlier = _earlier_values(read_years(draft, ledger, earlier_years), spanning_years(home, earlier_years))
-        current = read_years(draft, ledger, years).select(*_ROW_KEY, F.col("amount").alias("home_value"))
-        growth = touched.within(current.dropna()).join(earlier, _ROW_KEY, "left")
-        growth = growth.withColumn("home_value_yoy", relative_change("home_value", "home_value_last_year"))
-        replace_keys(draft, STREAMED_GROWTH, touched, growth, years)
+        current = read_years(draft, ledger, reach.years).select(*ROW_KEY, F.col("amount").alias("home_value"))
+        aligned = reach.touched(current.dropna(), ROW_KEY).join(reach.touched(earlier, ROW_KEY), list(ROW_KEY), "left")
+        growth = aligned.withColumn("home_value_yoy", relative_change("home_value", "home_value_last_year"))
+        replace_touched(draft, STREAMED_GROWTH, reach, ROW_KEY, growth)
 
 
 def _earlier_values(streamed: DataFrame, history: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def _earlier_values(streamed: DataFrame, history: DataFrame) -> DataFrame:
         history.select("region_id", later, "home_value"), allowMissingColumns=True
     )
     value = F.when(F.count("update_id") > 0, F.max("amount")).otherwise(F.max("home_value"))
-    return both.groupBy(*_ROW_KEY).agg(value.alias("home_value_last_year"))
+    return both.groupBy(*ROW_KEY).agg(value.alias("home_value_last_year"))
 
 
 def _a_year_later() -> Column:

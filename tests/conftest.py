@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # The tests run thousands of tiny jobs, for which the optimizing compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
@@ -42,6 +45,25 @@ def data_dirs(tmp_path_factory):
     }
 
 
+@pytest.fixture
+def release(tmp_path):
+    """A tiny, sound release: the paths of its home value and rent files."""
+    home, rent = tmp_path / "home.csv", tmp_path / "rent.csv"
+    home.write_text(
+        "RegionID,SizeRank,RegionName,RegionType,StateName,2020-01-31,2020-02-29,2020-03-31\n"
+        "1,0,Alpha,state,AA,240000,252000,264000\n"
+        "2,1,Beta,state,BB,120000,,180000.005\n"
+        "3,2,Gamma,state,,90000,91000,NaN\n"
+    )
+    rent.write_text(
+        "RegionID,SizeRank,RegionName,RegionType,StateName,2020-01-31,2020-02-29\n"
+        "1,0,Alpha Rent,state,AA,1000,0\n"
+        "2,1,Beta,state,BB,500,600\n"
+        "4,3,Delta,state,DD,700,abc\n"
+    )
+    return home, rent
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

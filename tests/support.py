@@ -56,6 +56,11 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scan_metric(frame, name):
+    """A metric of the file scan of a frame that has been collected and needs no shuffle."""
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect(config={"threads": 2}) as connection:
         for file in Path(data_dir).glob("*.parquet"):
