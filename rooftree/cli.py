@@ -126,6 +126,12 @@ def _to_database(args: argparse.Namespace) -> None:
         print(f"{table}: {load(table, warehouse.read(table))} rows")
 
 
+def _unused(args: argparse.Namespace) -> None:
+    """List the folders that no stored table uses any more. Nothing is deleted."""
+    for folder in _warehouse(args).unused_folders():
+        print(folder)
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and store its result or show the first rows."""
     spark = _session(args)
@@ -194,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     to_database = add("to-database", _to_database, stored)
     to_database.add_argument("tables", nargs="+")
     to_database.add_argument("--append", action="store_true", help="add the rows instead of replacing the tables")
+    add("unused", _unused, stored)
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of input tables")

@@ -1,6 +1,6 @@
 """Helpers for array columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def middle(ordered: Column, count: Column) -> Column:
-    """The median of the first `count` values of a sorted array; null if there are none."""
-    return (F.get(ordered, F.shiftright(count - 1, 1)) + F.get(ordered, F.shiftright(count, 1))) / 2
+def middle(value_at: Callable[[Column], Column], count: Column) -> Column:
+    """The median of `count` values, given a way to get one by its rank from 0. Null if there are none."""
+    return F.when(count > 0, (value_at(F.shiftright(count - 1, 1)) + value_at(F.shiftright(count, 1))) / 2)
 
 
 def text_array(names: Sequence[str]) -> Column:

@@ -22,8 +22,9 @@ _PLAUSIBLE_CHANGE = 0.25
 def year_ends(monthly: DataFrame, cutoff: dt.date) -> DataFrame:
     """One row per region and year whose last month has a value; `years_back` is 0 at the cutoff.
 
-    Besides `MOMENTUM` it has the `closing` value in cents, the year's twelve plausible `changes` (null where
-    unknown), and `next_closing` and `next_changes` of the following year. Nothing after the cutoff is read.
+    Besides `MOMENTUM` it has the `closing` value in cents, the same as `level` unless it is a spike, the year's
+    twelve plausible `changes` (null where unknown), and `next_closing` and `next_changes` of the following year.
+    Nothing after the cutoff is used.
     """
     last = month_number_of(cutoff)
     known = with_month_ago(monthly.where(monthly.month <= last))
@@ -40,8 +41,10 @@ def year_ends(monthly: DataFrame, cutoff: dt.date) -> DataFrame:
         return F.max(F.when(steps.step == step, steps[column]))
 
     quarter = F.avg(F.when(steps.step > 9, steps.change))
+    ends_in_spike = at(12, "change").isNull() & at(11, "change").isNotNull()
     years = steps.groupBy("region_id", "years_back").agg(
         at(12, "cents").alias("closing"),
+        F.when(ends_in_spike, at(11, "cents")).otherwise(at(12, "cents")).alias("level"),
         F.array(*[at(step, "change") for step in range(1, 13)]).alias("changes"),
         F.coalesce(at(12, "change"), quarter, F.avg("change"), F.lit(0.0)).alias("last_month"),
         F.coalesce(quarter, F.avg("change"), F.lit(0.0)).alias("last_quarter"),

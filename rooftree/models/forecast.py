@@ -21,6 +21,8 @@ HORIZONS = range(1, 13)
 _PREDICTORS = ("constant", *MOMENTUM, "same_season")
 # Draws the weights towards "no change" where there is little to learn from.
 _RIDGE = 1e-4
+# In logs. Weights fitted to a handful of erratic series could otherwise extrapolate without limit.
+_LARGEST_GROWTH = 3.0
 # Distributed sums differ in their last bits from run to run; rounded weights don't.
 _WEIGHT_DECIMALS = 6
 
@@ -33,6 +35,7 @@ def forecast(monthly: DataFrame, cutoff: dt.date) -> DataFrame:
     cases = _by_horizon(materialize(year_ends(monthly, cutoff)))
     weights = F.broadcast(_fit(cases.where(cases.outcome.isNotNull())))
     growth = sum(F.col(name) * F.col("weights")[index] for index, name in enumerate(_PREDICTORS))
+    bounded = F.greatest(F.lit(-_LARGEST_GROWTH), F.least(F.lit(_LARGEST_GROWTH), growth))
     predicted = (
         cases.where(cases.years_back == 0)
         .join(weights, "horizon")
@@ -43,7 +46,7 @@ def forecast(monthly: DataFrame, cutoff: dt.date) -> DataFrame:
         "region_id",
         "horizon",
         month_end("month").alias("date"),
-        (F.col("closing") / 100 * F.exp(growth)).alias("forecast"),
+        (F.col("level") / 100 * F.exp(bounded)).alias("forecast"),
         from_cents("cents").alias("actual"),
         from_cents("closing").alias("no_change"),
     )

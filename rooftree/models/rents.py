@@ -36,9 +36,11 @@ def estimate_rents(paired: DataFrame, directory: DataFrame) -> DataFrame:
     """A `rent_estimate` for every home value, in the months in which any region has both metrics."""
     places = directory.select("region_id", "state_name", "metro_id")
     homes = materialize(_with_terms(paired.where(paired.home.isNotNull())).join(places, "region_id", "left"))
-    with_rent, rows = homes.where(homes.rent.isNotNull()), homes
+    with_rent = homes.where(homes.rent.isNotNull())
+    finest = materialize(with_rent.groupBy(*_LEVEL_KEYS["metro"]).agg(*[F.sum(term).alias(term) for term in _TERMS]))
+    rows = homes
     for level, keys in _LEVEL_KEYS.items():
-        totals = with_rent.groupBy(*keys).agg(*[F.sum(term).alias(f"{level}_{term}") for term in _TERMS])
+        totals = finest.groupBy(*keys).agg(*[F.sum(term).alias(f"{level}_{term}") for term in _TERMS])
         rows = lookup_join(rows, totals, keys, "inner" if level == "nation" else "left")
     return _with_estimated_yield(rows).select(
         "region_id",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.money import price_to_rent, relative_change
 from rooftree.metrics import GROWTH_MART, HOME, RENT, TIME_SERIES_MART
 from rooftree.operators.ordering import in_sequence
-from rooftree.operators.skew import balanced_left_join
+from rooftree.operators.skew import HotKeys, balanced_left_join
 from rooftree.session import concurrently
 
 # What is meant to identify a row in every layer, though nothing enforces it.
@@ -40,19 +40,21 @@ def time_series_mart(homes: DataFrame, rents: DataFrame) -> DataFrame:
     return align_rents(homes, rents).withColumn("price_to_rent_ratio", price_to_rent("home_value", "rent_value"))
 
 
-def with_twelfth_earlier(homes: DataFrame) -> DataFrame:
+def with_twelfth_earlier(homes: DataFrame, hot_regions: HotKeys | None = None) -> DataFrame:
     """Add `home_value_last_year`, the value twelve rows earlier in the region.
 
     It counts rows, so after a gap it reaches back more than a year. Rows without an id form one region.
     """
     order = [name for name in _GROWTH_ORDER if name in homes.columns]
-    return in_sequence(homes, ["region_id"], order, {"home_value_last_year": ("home_value", 12)})
+    if hot_regions is None:
+        hot_regions = HotKeys.of(homes, "region_id")
+    return in_sequence(homes, ["region_id"], order, hot_regions, {"home_value_last_year": ("home_value", 12)})
 
 
-def growth_mart(homes: DataFrame) -> DataFrame:
+def growth_mart(homes: DataFrame, hot_regions: HotKeys | None = None) -> DataFrame:
     """Home value, the value twelve rows earlier and the growth between them, per region and month."""
     growth = relative_change("home_value", "home_value_last_year")
-    return with_twelfth_earlier(homes).withColumn("home_value_yoy", growth)
+    return with_twelfth_earlier(homes, hot_regions).withColumn("home_value_yoy", growth)
 
 
 def derive_layers(raw_homes: DataFrame, raw_rents: DataFrame) -> dict[str, DataFrame]:

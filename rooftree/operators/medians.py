@@ -1,8 +1,8 @@
 """Exact medians of groups of any size.
 
-Spark's `median` holds all of a group's different values in one task. For large groups, a quantile sketch
-first finds a narrow bracket around the middle. Moving every value outside the bracket to its nearer end
-leaves the median as it is, and leaves only the few values inside to be held.
+Spark's `median` holds all of a group's different values in one task. Here that happens only to groups that
+were counted and found small. For a large group, a quantile sketch first finds a narrow bracket around the
+middle. The values outside it are then merely counted, and only the few inside are gathered and sorted.
 """
 
 import math
@@ -27,20 +27,17 @@ def aggregate_with_medians(
     Nulls are ignored and an even count averages the middle two. `rows` is read up to three times, so it
     should be a stored table.
     """
-    limit = HOT_KEY_ROWS.of(rows.sparkSession)
-    largest = largest_group(rows, keys)
-    if largest <= limit:
-        direct = [_median_of_few(source).alias(name) for name, source in medians.items()]
-        return rows.groupBy(*keys).agg(*direct, *others)
-
-    brackets = _brackets(rows, keys, list(dict.fromkeys(medians.values())), limit, largest)
-    narrowed = [_median_in_bracket(source).alias(name) for name, source in medians.items()]
-    return lookup_join(rows, brackets, keys, "left").groupBy(*keys).agg(*narrowed, *others)
+    limit, largest = HOT_KEY_ROWS.of(rows.sparkSession), largest_group(rows, keys)
+    median = _median_of_few
+    if largest > limit:
+        brackets = _brackets(rows, keys, list(dict.fromkeys(medians.values())), limit, largest)
+        rows, median = lookup_join(rows, brackets, keys, "left"), _median_in_bracket
+    return rows.groupBy(*keys).agg(*[median(source).alias(name) for name, source in medians.items()], *others)
 
 
 def _median_of_few(source: str) -> Column:
-    """For many small groups, sorting each one's values is several times faster than Spark's `median`."""
-    return middle(F.sort_array(F.collect_list(F.col(source).cast("double"))), F.count(source).cast("int"))
+    ordered = F.sort_array(F.collect_list(F.col(source).cast("double")))
+    return middle(lambda rank: F.get(ordered, rank.cast("int")), F.count(source))
 
 
 def _brackets(rows: DataFrame, keys: Sequence[str], sources: list[str], limit: int, largest: int) -> DataFrame:
@@ -58,9 +55,18 @@ def _brackets(rows: DataFrame, keys: Sequence[str], sources: list[str], limit: i
 
 
 def _median_in_bracket(source: str) -> Column:
+    """A small group has no bracket, so all its values count as inside."""
     value, bracket = F.col(source).cast("double"), F.col(f"_around_{source}")
     low, high = bracket[0], bracket[1]
-    moved = F.when(value < low, low).when(value > high, high).otherwise(value)
-    outside = F.greatest(F.count_if(value < low), F.count_if(value > high))
-    missed = (outside > 0) & (2 * outside >= F.count(value))
-    return F.when(missed, F.raise_error(f"The bracket misses the median of {source}")).otherwise(F.median(moved))
+    inside = F.sort_array(F.collect_list(F.when(bracket.isNull() | ((value > low) & (value < high)), value)))
+    up_to_low = F.count_if(value <= low)
+
+    def at(rank: Column) -> Column:
+        missed = (rank < F.count_if(value < low)) | (rank >= F.count(value) - F.count_if(value > high))
+        return (
+            F.when(missed, F.raise_error(f"The bracket misses the median of {source}"))
+            .when(rank < up_to_low, F.max(low))
+            .otherwise(F.coalesce(F.get(inside, (rank - up_to_low).try_cast("int")), F.max(high)))
+        )
+
+    return middle(at, F.count(value))

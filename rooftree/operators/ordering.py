@@ -6,20 +6,24 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.operators.skew import hot_keys, largest_group, lookup_join, split_hot
+from rooftree.operators.skew import HotKeys, largest_group, lookup_join
 from rooftree.session import HOT_KEY_ROWS
 from rooftree.sources.scratch import materialize
 from rooftree.sources.tables import small_table
 
+# New columns, each with its source column and how many rows back to look. A negative number looks ahead.
+Lags = Mapping[str, tuple[str, int]]
+
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in ascending order, with no task sorting more than its share.
 
     Each range of the order is numbered on its own; only the ranges' sizes are collected.
     """
+    # The serial number lets a range end amid equal rows. Storing it keeps it the same when a task is rerun.
+    serials = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
     ranges = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        serials.repartitionByRange(*order, "_serial")
         .sortWithinPartitions(*order)
         .select(*rows.columns, F.spark_partition_id().alias("_range"))
         .withColumn(name, F.monotonically_increasing_id())
@@ -35,30 +39,25 @@ def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    lags: Mapping[str, tuple[str, int]],
+    hot: HotKeys,
+    lags: Lags,
     row_number: str | None = None,
 ) -> DataFrame:
     """Add `lag` columns, and optionally `row_number`, over each group in ascending order, nulls first.
 
-    `lags` maps each new column to (source column, rows back); a negative distance looks ahead. Null keys
-    form a group, as in a window. Groups under a hot first key are sorted by many tasks and look their
-    neighbours up by position; all others go through an ordinary window.
+    Null keys form a group, as in a window. `hot` concerns some of the keys. The groups under it are sorted by
+    many tasks and look their neighbours up by position; all others go through an ordinary window.
     """
-    hot = hot_keys(rows, keys[0])
     if not hot:
         return _by_window(rows, keys, order, lags, row_number)
-    ordinary, large = split_hot(rows, keys[0], hot)
+    ordinary, large = hot.split(rows)
     return _by_window(ordinary, keys, order, lags, row_number).unionByName(
         _by_position(large, keys, order, lags, row_number)
     )
 
 
 def _by_window(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    lags: Mapping[str, tuple[str, int]],
-    row_number: str | None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Lags, row_number: str | None
 ) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     added = {name: F.lag(source, back).over(window) for name, (source, back) in lags.items()}
@@ -68,23 +67,19 @@ def _by_window(
 
 
 def _by_position(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    lags: Mapping[str, tuple[str, int]],
-    row_number: str | None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Lags, row_number: str | None
 ) -> DataFrame:
     # Structs are equal even where their fields are null, which keeps null keys together in the joins.
     placed = with_position(rows, [*keys, *order], "_position").withColumn("_group", F.struct(*keys))
     result = placed
+    if row_number:
+        starts = placed.groupBy("_group").agg(F.min("_position").alias("_start"))
+        number = F.col("_position") - F.col("_start") + 1
+        result = lookup_join(placed, starts, ["_group"]).withColumn(row_number, number)
     for name, (source, back) in lags.items():
         moved = (F.col("_position") + back).alias("_position")
         neighbours = placed.select("_group", moved, F.col(source).alias(name))
         result = result.join(neighbours, ["_group", "_position"], "left")
-    if row_number:
-        starts = placed.groupBy("_group").agg(F.min("_position").alias("_start"))
-        result = lookup_join(result, starts, ["_group"])
-        result = result.withColumn(row_number, F.col("_position") - F.col("_start") + 1)
     return result.drop("_group", "_position", "_start")
 
 

@@ -27,14 +27,20 @@ class HeaderError(ValueError):
     """A header that should name a month is not a date."""
 
 
-def month_columns(panel: DataFrame, rules: HeaderRules = BY_NAME) -> dict[str, dt.date]:
-    """The panel's month headers and their dates. A bad one is an error, even over an empty column."""
+def header_dates(panel: DataFrame, rules: HeaderRules = BY_NAME) -> dict[str, dt.date | None]:
+    """The panel's headers that are expected to name months, each with its date if it has one."""
     headers = small_table(panel.sparkSession, [(name,) for name in panel.columns], "header string")
     described = headers.select("header", rules.role(headers.header), rules.date(headers.header)).collect()
-    bad = [header for header, role, _ in described if role == "bad_month"]
+    return {header: date for header, role, date in described if role != "id"}
+
+
+def month_columns(panel: DataFrame, rules: HeaderRules = BY_NAME) -> dict[str, dt.date]:
+    """The panel's month headers and their dates. A bad one is an error, even over an empty column."""
+    dates = header_dates(panel, rules)
+    bad = [header for header, date in dates.items() if date is None]
     if bad:
         raise HeaderError(f"These headers are neither id columns nor dates: {', '.join(bad)}")
-    return {header: date for header, role, date in described if role == "month"}
+    return dates
 
 
 def unpivot_months(panel: DataFrame, rules: HeaderRules = BY_NAME) -> DataFrame:

@@ -1,8 +1,8 @@
 """Keeping tasks balanced: when one key holds a large share of a table, or a table comes in few files."""
 
 import math
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,59 @@ _MOST_HOT_KEYS = 10_000
 _SLICES_PER_PARTITION = 4
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of some columns, nulls included, that are too frequent for one task. False if there are none.
+
+    `slices` says into how many parts each is to be cut. Hot keys only steer plans and never change results,
+    so those of a stored table can stand in for those of anything costly that is derived from it.
+    """
+
+    columns: Sequence[str]
+    slices: Mapping[tuple, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
+        limit = HOT_KEY_ROWS.of(rows.sparkSession)
+        most = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        sizes = _group_sizes(rows, columns).where(F.col("_rows") > limit)
+        largest = sizes.orderBy(F.desc("_rows")).limit(_MOST_HOT_KEYS).collect()
+        return cls(columns, {tuple(key): min(math.ceil(size / limit), most) for *key, size in largest})
+
+    def __bool__(self) -> bool:
+        return bool(self.slices)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with ordinary keys, and those with hot keys."""
+        marked = self._with_slice_count(rows)
+        return marked.where("_slices = 1").drop("_slices"), marked.where("_slices > 1").drop("_slices")
+
+    def salt(self, divided: DataFrame, copied: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Deal each hot key's rows in `divided` into slices, and repeat its rows in `copied` for every slice."""
+        # Unlike a random salt, this one is the same when a lost task is rerun. Adding the partition id
+        # deals identical rows out in turn.
+        draw = F.hash(*divided.columns).cast("long") + F.spark_partition_id()
+        divided, copied = self._with_slice_count(divided.withColumn(name, draw)), self._with_slice_count(copied)
+        return (
+            divided.withColumn(name, F.pmod(name, "_slices").cast("int")).drop("_slices"),
+            copied.withColumn(name, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))).drop("_slices"),
+        )
+
+    def _with_slice_count(self, rows: DataFrame) -> DataFrame:
+        names = [f"_hot_{column}" for column in self.columns]
+        schema = rows.select(*self.columns).toDF(*names).schema.toNullable().add("_slices", "integer")
+        counts = small_table(rows.sparkSession, [(*key, count) for key, count in self.slices.items()], schema)
+        same_key = [F.col(column).eqNullSafe(F.col(name)) for column, name in zip(self.columns, names)]
+        return rows.join(F.broadcast(counts), same_key, "left").drop(*names).fillna({"_slices": 1})
+
+
+NO_HOT_KEYS = HotKeys((), {})
+
+
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    return _group_sizes(rows, keys).agg(F.max("_rows")).first()[0] or 0
+
+
 def use_all_cores(scanned: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows read from files by `keys`, if their few splits would leave cores idle for costly work.
 
@@ -28,42 +81,25 @@ def use_all_cores(scanned: DataFrame, *keys: Column | str) -> DataFrame:
     return scanned.repartition(cores, *keys)
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0] or 0
-
-
-def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
-    """The values of `key`, null included, that are too frequent for one task, with the tasks each needs."""
-    limit = HOT_KEY_ROWS.of(rows.sparkSession)
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    largest = sizes.orderBy(F.desc("_rows")).limit(_MOST_HOT_KEYS).collect()
-    return {value: math.ceil(size / limit) for value, size in largest}
-
-
-def split_hot(rows: DataFrame, key: str, hot: dict[Any, int]) -> tuple[DataFrame, DataFrame]:
-    """The rows with ordinary keys, and those with hot keys."""
-    marked = _with_slice_count(rows, key, hot)
-    return marked.where("_slices = 1").drop("_slices"), marked.where("_slices > 1").drop("_slices")
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     lookup_rows: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join facts, whose first key may be hot, to a narrow table with few rows per key.
+    """Join facts, whose keys may be hot, to a narrow table with few rows per key.
 
-    The lookup is broadcast if it is small; otherwise the hot facts are salted. `lookup_rows` is an upper
-    bound on its size that the caller already knows; without it the lookup is counted. `how` is any join
-    type that keeps no unmatched lookup rows.
+    The lookup is broadcast if it is small; otherwise the hot facts are salted. `how` is any join type that
+    keeps no unmatched lookup rows. An upper bound on the lookup's rows and the facts' hot keys are measured
+    here unless the caller already knows them.
     """
     if lookup_rows is None:
         lookup_rows = lookup.count()
     if lookup_rows <= BROADCAST_ROWS.of(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return _join_salting_left(facts, lookup, keys, how, hot_keys(facts, keys[0]))
+    return _join_salting_left(facts, lookup, keys, how, HotKeys.of(facts, *keys) if hot is None else hot)
 
 
 def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,52 +107,30 @@ def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
 
     Adaptive execution can split only the left side of such a join, so hot keys are salted here.
     """
-    key, spark = keys[0], left.sparkSession
+    spark = left.sparkSession
     # Long tables compress so well that their size on disk would mislead Spark into a large broadcast.
     right = right.dropna(subset=list(keys)).hint("merge")
-    left_hot, right_hot = concurrently(spark, lambda: hot_keys(left, key), lambda: hot_keys(right, key))
+    left_hot, right_hot = concurrently(spark, lambda: HotKeys.of(left, keys[0]), lambda: HotKeys.of(right, keys[0]))
     if not right_hot:
         return _join_salting_left(left, right, keys, "left", left_hot)
 
     # A key that is hot on both sides gets a square grid of tasks, which copies the fewest rows.
     side = math.ceil(math.sqrt(shuffle_partitions(spark)))
-    square = dict.fromkeys(left_hot.keys() & right_hot.keys(), side)
-    grid_left, grid_right = _salt(left, right, key, left_hot | square, "_left_slice")
-    grid_right, grid_left = _salt(grid_right, grid_left, key, right_hot | square, "_right_slice")
-    salts = ["_left_slice", "_right_slice"]
-    matched = grid_left.join(grid_right, [*keys, *salts]).drop(*salts)
+    square = dict.fromkeys(left_hot.slices.keys() & right_hot.slices.keys(), side)
+    down, across = (HotKeys(hot.columns, {**hot.slices, **square}) for hot in (left_hot, right_hot))
+    grid_left, grid_right = down.salt(left, right, "_down")
+    grid_right, grid_left = across.salt(grid_right, grid_left, "_across")
+    matched = grid_left.join(grid_right, [*keys, "_down", "_across"]).drop("_down", "_across")
     unmatched = _join_salting_left(left, right.select(*keys).distinct(), keys, "left_anti", left_hot)
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _join_salting_left(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: dict[Any, int]
-) -> DataFrame:
+def _join_salting_left(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return left.join(right, list(keys), how)
-    left, right = _salt(left, right, keys[0], hot, "_slice")
+    left, right = hot.salt(left, right, "_slice")
     return left.join(right, [*keys, "_slice"], how).drop("_slice")
 
 
-def _salt(
-    divided: DataFrame, copied: DataFrame, key: str, hot: dict[Any, int], salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Deal each hot key's rows in `divided` into slices, and repeat its rows in `copied` for every slice."""
-    most = _SLICES_PER_PARTITION * shuffle_partitions(divided.sparkSession)
-    slices = {value: min(tasks, most) for value, tasks in hot.items()}
-    # Unlike a random salt, this one is the same when a lost task is rerun. Adding the partition id
-    # deals identical rows out in turn.
-    draw = F.hash(*divided.columns).cast("long") + F.spark_partition_id()
-    divided = _with_slice_count(divided.withColumn(salt, draw), key, slices)
-    copied = _with_slice_count(copied, key, slices)
-    return (
-        divided.withColumn(salt, F.pmod(salt, "_slices").cast("int")).drop("_slices"),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))).drop("_slices"),
-    )
-
-
-def _with_slice_count(rows: DataFrame, key: str, slices: dict[Any, int]) -> DataFrame:
-    schema = f"_hot_key {rows.schema[key].dataType.simpleString()}, _slices int"
-    counts = F.broadcast(small_table(rows.sparkSession, slices.items(), schema))
-    joined = rows.join(counts, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-    return joined.drop("_hot_key").fillna({"_slices": 1})
+def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.arrays import text_array
 from rooftree.functions.cells import is_missing
-from rooftree.operators.reshape import month_columns
+from rooftree.operators.reshape import header_dates
 from rooftree.session import concurrently
 from rooftree.sources.snapshots import read_snapshot, write_snapshot
 from rooftree.sources.tables import small_table
@@ -32,14 +32,15 @@ def extract(spark: SparkSession, sources: Mapping[str, CsvSource], folder: str)
 
 def describe_panel(panel: DataFrame) -> DataFrame:
     """One row with a panel's size, the span of its month headers and the number of cells not missing."""
-    months = month_columns(panel)
+    months = header_dates(panel)
+    dates = [date for date in months.values() if date]
     filled = F.array_size(F.filter(text_array(list(months)), lambda cell: ~is_missing(cell)))
     return panel.agg(
         F.count("*").alias("row_count"),
         F.lit(len(panel.columns)).alias("column_count"),
         F.lit(len(months)).alias("month_count"),
-        F.lit(min(months.values(), default=None)).cast("date").alias("first_month"),
-        F.lit(max(months.values(), default=None)).cast("date").alias("last_month"),
+        F.lit(min(dates, default=None)).cast("date").alias("first_month"),
+        F.lit(max(dates, default=None)).cast("date").alias("last_month"),
         F.coalesce(F.sum(filled), F.lit(0)).alias("filled_cells"),
     )
 

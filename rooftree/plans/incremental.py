@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftree.metrics import HOME, METRICS, RENT, Metric
 from rooftree.operators.layers import ROW_KEY, complete_rows, growth_mart, time_series_mart
+from rooftree.operators.skew import HotKeys
 from rooftree.operators.unions import stack_histories
 from rooftree.operators.versions import PRECEDENCE, VALUE_KEY, invalid_updates, valid_updates
 from rooftree.plans.merging import (
@@ -104,11 +105,12 @@ def update_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame, u
     batch = _mart_batch(updates)
     if not batch.years:
         return
+    history = spanning_years(stack_histories(home, rent), batch.years)
     with warehouse.draft() as draft:
-        ledger = _judge(draft, CURRENT_TIME_SERIES, batch)
-        winners = Batch(batch.touched(ledger, ROW_KEY), batch.years, len(METRICS) * batch.most_rows)
-        history = batch.touched(spanning_years(stack_histories(home, rent), batch.years), ROW_KEY)
-        values = materialize(winners.untouched(history, VALUE_KEY).unionByName(winners.rows))
+        ledger, batch = _prepare(draft, CURRENT_TIME_SERIES, batch, history)
+        winners = replace(batch, rows=batch.touched(ledger, ROW_KEY), most_rows=len(METRICS) * batch.most_rows)
+        never_updated = winners.untouched(batch.touched(history, ROW_KEY), VALUE_KEY)
+        values = materialize(never_updated.unionByName(winners.rows))
         recomputed = time_series_mart(_staged(values, HOME), _staged(values, RENT))
         replace_touched(draft, CURRENT_TIME_SERIES, batch, ROW_KEY, recomputed)
 
@@ -128,10 +130,12 @@ def update_growth(warehouse: Warehouse, updates: DataFrame) -> None:
     if not batch.years:
         return
     first_year, region = min(batch.years), ["region_id"]
+    mart = read_years(warehouse, CURRENT_GROWTH)
     with warehouse.draft() as draft:
-        changed = _staged(batch.touched(_judge(draft, CURRENT_GROWTH, batch), ROW_KEY), HOME)
-        stored = batch.touched(read_years(draft, CURRENT_GROWTH).select(*changed.columns), region)
-        recomputed = growth_mart(batch.untouched(stored, ROW_KEY).unionByName(changed))
+        ledger, batch = _prepare(draft, CURRENT_GROWTH, batch, mart)
+        changed = _staged(batch.touched(ledger, ROW_KEY), HOME)
+        unchanged = batch.untouched(batch.touched(mart.select(*changed.columns), region), ROW_KEY)
+        recomputed = growth_mart(unchanged.unionByName(changed), batch.hot_regions)
         later_years = {year for year in draft.partitions(CURRENT_GROWTH) if year > first_year}
         reach = replace(batch, years=batch.years | later_years)
         replace_touched(draft, CURRENT_GROWTH, reach, region, recomputed.where(F.year("date") >= first_year))
@@ -139,7 +143,7 @@ def update_growth(warehouse: Warehouse, updates: DataFrame) -> None:
 
 def _start_mart(warehouse: Warehouse, mart: str, rows: DataFrame) -> int:
     with warehouse.draft() as draft:
-        draft.drop(f"{mart}_ledger")
+        draft.drop(_ledger(mart))
         return replace_by_year(draft, mart, rows)
 
 
@@ -147,10 +151,20 @@ def _mart_batch(updates: DataFrame) -> Batch:
     return Batch.of(valid_updates(updates).select(*VALUE_KEY, *PRECEDENCE, "state_name", "amount"))
 
 
-def _judge(warehouse: Warehouse, mart: str, batch: Batch) -> DataFrame:
-    """Enter a batch in a mart's ledger, and return the winning values of the years that it touches."""
-    merge_latest(warehouse, f"{mart}_ledger", batch)
-    return read_years(warehouse, f"{mart}_ledger", batch.years).drop(*PRECEDENCE)
+def _prepare(warehouse: Warehouse, mart: str, batch: Batch, source: DataFrame) -> tuple[DataFrame, Batch]:
+    """Enter a batch in a mart's ledger.
+
+    Returns the winning values of the years that it touches, and the batch with the hot regions of `source`.
+    """
+    ledger = _ledger(mart)
+    _, hot_regions = concurrently(
+        warehouse.spark, lambda: merge_latest(warehouse, ledger, batch), lambda: HotKeys.of(source, "region_id")
+    )
+    return read_years(warehouse, ledger, batch.years).drop(*PRECEDENCE), replace(batch, hot_regions=hot_regions)
+
+
+def _ledger(mart: str) -> str:
+    return f"{mart}_ledger"
 
 
 def _staged(values: DataFrame, metric: Metric) -> DataFrame:

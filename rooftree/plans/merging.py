@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.skew import lookup_join
+from rooftree.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join
 from rooftree.operators.versions import VALUE_KEY, latest_versions
 from rooftree.sources.warehouse import Warehouse
 
@@ -15,11 +15,16 @@ _YEAR = "calendar_year"
 
 @dataclass(frozen=True)
 class Batch:
-    """Dated rows that change a table. Their years prune what is read, and their number steers the joins."""
+    """Rows with a region and a date that change a table.
+
+    Their years prune what is read, and their number decides whether their keys are broadcast. If they aren't,
+    the table's `hot_regions` are salted. Only a table that can repeat a region and date has any.
+    """
 
     rows: DataFrame
     years: set[int]
     most_rows: int
+    hot_regions: HotKeys = NO_HOT_KEYS
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Batch":
@@ -35,7 +40,8 @@ class Batch:
         return self._join(table, keys, "left_anti")
 
     def _join(self, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        return lookup_join(table, self.rows.select(*keys).distinct(), keys, how, self.most_rows).select(*table.columns)
+        own_keys = self.rows.select(*keys).distinct()
+        return lookup_join(table, own_keys, keys, how, self.most_rows, self.hot_regions).select(*table.columns)
 
 
 def spanning_years(history: DataFrame, years: Collection[int]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.money import relative_change
 from rooftree.functions.months import utc_midnight
 from rooftree.operators.ordering import in_sequence
+from rooftree.operators.skew import HotKeys
 from rooftree.operators.versions import PRECEDENCE, VALUE_KEY, latest_versions, valid_updates
 
 
@@ -44,10 +45,11 @@ def version_periods(updates: DataFrame) -> DataFrame:
     An update that repeats the amount before it starts no version. A withdrawal is a version too.
     """
     valid = valid_updates(updates).select(*VALUE_KEY, *PRECEDENCE, "amount")
-    published = latest_versions(valid, [*VALUE_KEY, "published_at"]).withColumn("content", F.struct("amount"))
-    compared = in_sequence(published, VALUE_KEY, ["published_at"], {"previous": ("content", 1)})
+    order, hot = ["published_at"], HotKeys.of(valid, "region_id")
+    published = latest_versions(valid, [*VALUE_KEY, *order]).withColumn("content", F.struct("amount"))
+    compared = in_sequence(published, VALUE_KEY, order, hot, {"previous": ("content", 1)})
     changes = compared.where(~compared.content.eqNullSafe(compared.previous)).drop("content", "previous")
-    versions = in_sequence(changes, VALUE_KEY, ["published_at"], {"valid_to": ("published_at", -1)}, "version_no")
+    versions = in_sequence(changes, VALUE_KEY, order, hot, {"valid_to": ("published_at", -1)}, "version_no")
     return versions.select(
         "metric",
         "region_id",

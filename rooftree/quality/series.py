@@ -74,7 +74,8 @@ def spikes(monthly: DataFrame, above: float = 1.5, below: float = 0.5) -> DataFr
     judged = monthly.withColumns(near).where(suspect).select(
         "metric", "region_id", "month", "cents", count.alias("n"), F.sort_array(F.array(*near), False).alias("near")
     )
-    judged = judged.where(judged.n >= _LEAST_NEIGHBOURS).withColumn("median", middle(judged.near, judged.n))
+    median = middle(lambda rank: F.get("near", rank), judged.n)
+    judged = judged.where(judged.n >= _LEAST_NEIGHBOURS).withColumn("median", median)
     return judged.where((judged.cents > above * judged.median) | (judged.cents < below * judged.median)).select(
         "metric",
         "region_id",

@@ -25,6 +25,9 @@ from rooftree.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+# Named like a partition column, so that Spark can discover partitions across the folders of several writes.
+_WRITE_ID = "write_id"
+
 
 class StoredTable(TypedDict):
     schema: dict
@@ -76,6 +79,18 @@ class Warehouse:
         """The values that the first, integer partition column of a table has, without reading it."""
         return {int(folder.rpartition("=")[2]) for folder in self.tables[name]["folders"]}
 
+    def unused_folders(self) -> list[str]:
+        """What earlier and failed writes have left behind, for the site's retention job to remove."""
+        used = {folder for table in self.tables.values() for folder in table["folders"]}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def children(path: str) -> list[str]:
+            return [f"{path}/{name}" for name in Folder(self.spark, path).names() if not name.startswith("_")]
+
+        writes = [path for table in children(self.root) for path in children(table) if f"/{_WRITE_ID}=" in path]
+        candidates = [folder for path in writes for folder in (children(path) if path in partly_used else [path])]
+        return [folder for folder in candidates if folder not in used]
+
     def register(self, *names: str) -> None:
         """Let this session's SQL read the tables by name."""
         for name in names:
@@ -166,7 +181,7 @@ class Warehouse:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
             raise ValueError(f"{name!r} is not a valid table name")
         base = f"{self.root}/{name}"
-        path = f"{base}/write_id=w{uuid.uuid4().hex}"
+        path = f"{base}/{_WRITE_ID}=w{uuid.uuid4().hex}"
         observation = Observation()
         counted = rows.observe(observation, F.count("*").alias("rows"))
         if sort_by:

@@ -6,7 +6,7 @@ import pytest
 from rooftree.session import build_session
 from rooftree.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import TIGHT_LIMITS, session_with
+from tests.support import FAST_START, TIGHT_LIMITS, session_with
 
 
 @pytest.fixture(scope="session")
@@ -14,12 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "6g",
-        "spark.buffer.pageSize": "2m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
-        # The tests run thousands of tiny jobs, for which the optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        **FAST_START,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

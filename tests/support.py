@@ -13,6 +13,15 @@ import pyarrow.compute as pc
 from rooftree.session import BLOCK_REGIONS, BROADCAST_ROWS, CHUNK_LINES, HOT_KEY_ROWS
 from rooftree.sources.tables import small_table
 
+# The tests run thousands of tiny jobs, so large buffers and repeated compiling cost more than they gain.
+FAST_START = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g",
+    "spark.buffer.pageSize": "2m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 TIGHT_LIMITS = {
     HOT_KEY_ROWS.key: "8",
     BROADCAST_ROWS.key: "0",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rooftree.operators.graphs import ancestor_paths, connected_components
 from rooftree.operators.medians import aggregate_with_medians
 from rooftree.operators.ordering import in_sequence, rank_descending, with_position
-from rooftree.operators.skew import balanced_left_join, hot_keys, lookup_join
+from rooftree.operators.skew import HotKeys, balanced_left_join, lookup_join
 from rooftree.session import BROADCAST_ROWS, HOT_KEY_ROWS
 from rooftree.sources.tables import small_table
 from tests.support import TIGHT_LIMITS, bag, executed_plan, session_with
@@ -40,7 +40,7 @@ def largest_share(frame):
 
 
 def test_hot_keys_include_null(cluster):
-    assert hot_keys(skewed(cluster, "NULL"), "key") == {None: 15}
+    assert HotKeys.of(skewed(cluster, "NULL"), "key").slices == {(None,): 15}
 
 
 @pytest.mark.parametrize("hot_key", ["1", "NULL"])
@@ -71,7 +71,7 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark):
 
 
 def test_positions_follow_the_order_and_copies_are_shared_between_tasks(cluster):
-    placed = with_position(skewed(cluster, "1"), ["key", "value"], "position")
+    placed = with_position(skewed(cluster, "1").coalesce(1), ["key", "value"], "position")
     rows = sorted(placed.collect(), key=lambda row: row.position)
     assert [row.position for row in rows] == list(range(6000))
     assert rows == sorted(rows)
@@ -84,7 +84,7 @@ def test_lags_and_row_numbers_equal_a_window(cluster, hot_key):
     window = Window.partitionBy("key", "part").orderBy("value")
     expected = rows.select("*", *[each.over(window) for each in (F.lag("value", 12), F.lead("value"), F.row_number())])
     lags = {"before": ("value", 12), "after": ("value", -1)}
-    assert bag(in_sequence(rows, ["key", "part"], ["value"], lags, "number")) == bag(expected)
+    assert bag(in_sequence(rows, ["key", "part"], ["value"], HotKeys.of(rows, "key"), lags, "number")) == bag(expected)
 
 
 def test_ranks_in_bands_equal_a_window(cluster):

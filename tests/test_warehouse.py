@@ -71,6 +71,20 @@ def test_replacing_partitions_rewrites_only_those(spark, warehouse):
     assert len(untouched) == 2 and untouched < set(warehouse.read("t").inputFiles())
 
 
+def test_unused_folders_hold_exactly_the_files_that_no_table_reads(spark, warehouse):
+    warehouse.replace("plain", spark.range(2))
+    warehouse.replace("plain", spark.range(3))
+    warehouse.replace("split", spark.sql("SELECT 'old' AS v, explode(array(1, 2)) AS part"), ["part"])
+    warehouse.replace_partitions("split", spark.sql("SELECT 'new' AS v, 1 AS part"), "part", [1])
+
+    def files_below(*folders):
+        return {file for folder in folders for file in Path(folder.removeprefix("file:")).rglob("*.parquet")}
+
+    read = {Path(file.removeprefix("file:")) for name in warehouse.tables for file in warehouse.read(name).inputFiles()}
+    assert len(warehouse.unused_folders()) == 2
+    assert files_below(*warehouse.unused_folders()) == files_below(warehouse.root) - read
+
+
 def test_other_sessions_read_exposed_tables_by_name(spark, warehouse):
     for rows in (3, 5):
         warehouse.replace("t", spark.range(rows))
