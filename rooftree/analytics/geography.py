@@ -9,7 +9,7 @@ from rooftree.operators.graphs import ancestor_paths
 from rooftree.operators.medians import aggregate_with_medians
 from rooftree.operators.series import with_yearly_growth
 from rooftree.operators.skew import lookup_join
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
 
 
 def region_states(directory: DataFrame, *carried: str) -> DataFrame:

@@ -7,7 +7,7 @@ from rooftree.functions.money import annual_rate, from_cents, price_to_rent, quo
 from rooftree.functions.months import calendar_year, month_end
 from rooftree.operators.ordering import rank_descending
 from rooftree.operators.series import along_series, months_earlier, with_month_ago, with_yearly_growth
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
 
 # Ranking bands are 0.1% of growth wide; at most some 42,000 of them cover all possible quotients.
 _BANDS_PER_LOG_UNIT = 1000

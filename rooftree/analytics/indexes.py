@@ -9,7 +9,7 @@ from rooftree.analytics.geography import region_states, zip_areas
 from rooftree.functions.arrays import array_sum
 from rooftree.functions.months import month_end
 from rooftree.operators.series import as_arrays, with_month_ago
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
 
 
 def chained_index(monthly: DataFrame, directory: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from rooftree.metrics import HOME, RENT, Metric
 from rooftree.operators.layers import stage
 from rooftree.operators.medians import aggregate_with_medians
 from rooftree.operators.unions import union_labelled
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
 
 _DASHBOARD_MEDIANS = {
     "median_home_value": "home_value",

@@ -8,7 +8,7 @@ from rooftree.functions.money import annual_rate, compare_quotients, from_cents,
 from rooftree.functions.months import calendar_year, month_end, month_of_year
 from rooftree.operators.medians import aggregate_with_medians
 from rooftree.operators.series import months_earlier
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
 
 TOP, BOTTOM = TIERS = ("home_top", "home_bottom")
 

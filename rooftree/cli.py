@@ -15,7 +15,7 @@ from rooftree.plans.refresh import Refresh
 from rooftree.plans.sql_layer import build_sql_layer, read_statements
 from rooftree.quality.checks import QualityError, enforce
 from rooftree.quality.suites import LAYER_SUITE
-from rooftree.session import build_session
+from rooftree.runtime.session import build_session
 from rooftree.sources.database import URL_SETTING, Database
 from rooftree.sources.landing import read_landing_folder, watch_landing_folder
 from rooftree.sources.tables import SCHEMAS
@@ -134,12 +134,13 @@ def _unused(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and store its result or show the first rows."""
-    spark = _session(args)
-    result = QUERIES[args.name](spark, args.data)
-    if args.warehouse:
-        Warehouse(spark, args.warehouse).replace(args.name, result)
-    else:
-        _print(result)
+    query = partial(QUERIES[args.name], _session(args), args.data)
+    if not args.warehouse:
+        _print(query())
+        return
+    warehouse = _warehouse(args)
+    stores_more = "warehouse" in inspect.signature(query).parameters
+    warehouse.replace(args.name, query(warehouse=warehouse) if stores_more else query())
 
 
 def _list(_args: argparse.Namespace) -> None:

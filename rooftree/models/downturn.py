@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.models.features import MOMENTUM
-from rooftree.sources.tables import small_table
+from rooftree.runtime.session import small_table
 
 _INTERCEPT = "intercept"
 # Distributed sums differ in their last bits from run to run; rounded weights don't.

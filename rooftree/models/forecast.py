@@ -1,19 +1,18 @@
 """Twelve-month home value forecasts from one regression per horizon, pooled over all regions and years."""
 
 import datetime as dt
-from itertools import combinations_with_replacement
+from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.arrays import array_sum
 from rooftree.functions.money import from_cents
 from rooftree.functions.months import month_end, month_number_of
 from rooftree.models.features import MOMENTUM, year_ends
 from rooftree.operators.medians import aggregate_with_medians
-from rooftree.sources.scratch import materialize
-from rooftree.sources.tables import small_table
+from rooftree.runtime.scratch import materialize
+from rooftree.runtime.session import small_table
 
 HORIZONS = range(1, 13)
 
@@ -65,13 +64,11 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _by_horizon(years: DataFrame) -> DataFrame:
-    def until_horizon(changes: Column | str) -> Column:
-        return array_sum(F.slice(changes, 1, F.col("horizon")))
-
-    filled = years.withColumn("changes", F.transform("changes", lambda change: F.coalesce(change, "last_year")))
-    return filled.withColumn("horizon", F.explode(F.lit(list(HORIZONS)))).withColumns(
-        {"constant": F.lit(1.0), "same_season": until_horizon("changes"), "outcome": until_horizon("next_changes")}
-    )
+    """One case per year end and horizon. Its `outcome` is null unless every change up to there is known."""
+    last_year = accumulate(F.coalesce(years.changes[horizon - 1], "last_year") for horizon in HORIZONS)
+    next_year = accumulate(years.next_changes[horizon - 1] for horizon in HORIZONS)
+    paths = F.arrays_zip(F.lit(list(HORIZONS)), F.array(*last_year), F.array(*next_year))
+    return years.select("*", F.lit(1.0).alias("constant"), F.inline(paths).alias("horizon", "same_season", "outcome"))
 
 
 def _fit(cases: DataFrame) -> DataFrame:

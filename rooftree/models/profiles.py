@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.months import month_number_of
 from rooftree.metrics import HOME
 from rooftree.operators.series import observations
-from rooftree.sources.tables import small_table
+from rooftree.runtime.session import small_table
 
 _CLUSTERING_SEEDS = range(20)
 _PROFILES_PER_TASK = 100_000

@@ -13,7 +13,7 @@ from rooftree.models import downturn, forecast, profiles, rents
 from rooftree.models.features import year_ends
 from rooftree.operators.neighbours import nearest_neighbours
 from rooftree.operators.series import monthly_home_and_rent, monthly_home_values
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
 from rooftree.sources.tables import read_histories, read_table
 from rooftree.sources.warehouse import Warehouse
 

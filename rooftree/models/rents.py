@@ -17,7 +17,7 @@ from rooftree.functions.money import from_cents
 from rooftree.functions.months import month_end
 from rooftree.operators.medians import aggregate_with_medians
 from rooftree.operators.skew import lookup_join
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
 
 # Logarithms are held in thousandths, and home values are measured from a typical one to keep sums small.
 _UNITS = 1000

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rooftree.operators.skew import lookup_join
-from rooftree.session import BLOCK_REGIONS
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
+from rooftree.runtime.session import BLOCK_REGIONS
 
 # Below this share of the sum of squares, a variance has lost too many digits to be used.
 _RELIABLE_VARIANCE = 1e-4

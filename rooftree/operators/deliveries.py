@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.cells import cell_fault, csv_fields, csv_lines, empty_to_null, parse_amount, parse_digits
 from rooftree.functions.headers import BY_NAME, STANDARD_NAMES, HeaderRules, standard_name
 from rooftree.operators.reshape import RAW_ID_TYPES, raw_rows
-from rooftree.session import CHUNK_LINES
+from rooftree.runtime.session import CHUNK_LINES
 
 
 def describe_headers(files: DataFrame, rules: HeaderRules = BY_NAME) -> DataFrame:

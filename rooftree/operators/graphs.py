@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.operators.skew import lookup_join
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
 
 
 def ancestor_paths(directory: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from rooftree.functions.money import price_to_rent, relative_change
 from rooftree.metrics import GROWTH_MART, HOME, RENT, TIME_SERIES_MART
 from rooftree.operators.ordering import in_sequence
 from rooftree.operators.skew import HotKeys, balanced_left_join
-from rooftree.session import concurrently
+from rooftree.runtime.session import concurrently
 
 # What is meant to identify a row in every layer, though nothing enforces it.
 ROW_KEY = ("region_id", "date")

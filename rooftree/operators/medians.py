@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.arrays import middle
 from rooftree.operators.skew import largest_group, lookup_join
-from rooftree.session import HOT_KEY_ROWS
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
+from rooftree.runtime.session import HOT_KEY_ROWS
 
 _LEAST_ACCURACY = 1000
 

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.operators.ordering import with_position
-from rooftree.session import BLOCK_REGIONS
+from rooftree.runtime.session import BLOCK_REGIONS
 
 
-def nearest_neighbours(points: DataFrame, vector: str, count: int, curves: int = 24) -> DataFrame:
+def nearest_neighbours(points: DataFrame, vector: str, count: int, curves: int = 16) -> DataFrame:
     """For each `region_id`, `count` others (or all) by `place`, as `similar_id` with the true `distance`.
 
     More curves find more of the true neighbours. `points` is read more than once and should be stored.

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.operators.skew import HotKeys, largest_group, lookup_join
-from rooftree.session import HOT_KEY_ROWS
-from rooftree.sources.scratch import materialize
-from rooftree.sources.tables import small_table
+from rooftree.runtime.scratch import materialize
+from rooftree.runtime.session import HOT_KEY_ROWS, small_table
 
 # New columns, each with its source column and how many rows back to look. A negative number looks ahead.
 Lags = Mapping[str, tuple[str, int]]
@@ -113,4 +112,5 @@ def _rank_in_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[str], b
     )
     rank = F.col("_above_band") + F.col("_above_in_band") + 1
     ranks = values.join(bands, [*keys, "_band"]).select(*keys, *order, rank.alias("rank"), "group_size")
+    # Only tied rows share a key here, and adaptive execution splits a tie that is too large for one task.
     return rows.join(ranks, [*keys, *order])

@@ -11,7 +11,7 @@ from rooftree.functions.headers import BY_NAME, STANDARD_NAMES, HeaderRules, quo
 from rooftree.functions.money import from_cents
 from rooftree.functions.months import month_end
 from rooftree.operators.skew import use_all_cores
-from rooftree.sources.tables import small_table
+from rooftree.runtime.session import small_table
 
 # The raw layer's id columns and their types.
 RAW_ID_TYPES = {

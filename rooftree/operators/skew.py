@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.session import BROADCAST_ROWS, HOT_KEY_ROWS, concurrently, shuffle_partitions
-from rooftree.sources.tables import small_table
+from rooftree.runtime.session import BROADCAST_ROWS, HOT_KEY_ROWS, concurrently, shuffle_partitions, small_table
 
 # Bounds what is collected and broadcast. Any further key holds under a ten-thousandth of the rows, and
 # takes the ordinary route with the same result.

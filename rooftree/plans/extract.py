@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from rooftree.functions.arrays import text_array
 from rooftree.functions.cells import is_missing
 from rooftree.operators.reshape import header_dates
-from rooftree.session import concurrently
+from rooftree.runtime.session import concurrently, small_table
 from rooftree.sources.snapshots import read_snapshot, write_snapshot
-from rooftree.sources.tables import small_table
 from rooftree.sources.wide_csv import CsvSource
 
 

@@ -23,8 +23,8 @@ from rooftree.plans.merging import (
     spanning_years,
     unseen,
 )
-from rooftree.session import concurrently
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
+from rooftree.runtime.session import concurrently
 from rooftree.sources.warehouse import Warehouse
 
 CURRENT_VALUES = "current_values"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.headers import BY_NAME, STANDARD_NAMES, HeaderRules
 from rooftree.operators.deliveries import Deliveries
-from rooftree.session import concurrently
+from rooftree.runtime.session import concurrently
 from rooftree.sources.warehouse import Warehouse
 
 LANDED_VALUES = "landed_values"

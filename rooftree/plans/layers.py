@@ -10,7 +10,7 @@ from rooftree.operators.reshape import panel_cells, raw_rows, unreadable_cells
 from rooftree.operators.skew import use_all_cores
 from rooftree.quality.checks import run_checks
 from rooftree.quality.suites import LAYER_SUITE
-from rooftree.session import concurrently
+from rooftree.runtime.session import concurrently
 from rooftree.sources.layout import replace_clustered
 from rooftree.sources.warehouse import Warehouse
 

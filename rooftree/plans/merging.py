@@ -54,8 +54,7 @@ def spanning_years(history: DataFrame, years: Collection[int]) -> DataFrame:
 
 def read_years(warehouse: Warehouse, name: str, years: Collection[int] | None = None) -> DataFrame:
     """A table that is stored by year: the given years of it, or all."""
-    rows = warehouse.read(name)
-    return (rows if years is None else rows.where(F.col(_YEAR).isin(*years))).drop(_YEAR)
+    return warehouse.read(name, years).drop(_YEAR)
 
 
 def replace_by_year(warehouse: Warehouse, name: str, rows: DataFrame) -> int:

@@ -21,8 +21,9 @@ from rooftree.plans import extract, incremental, landing, layers, publish, revis
 from rooftree.plans.merging import read_years
 from rooftree.plans.refresh import Refresh, RefreshStopped
 from rooftree.plans.sql_layer import EXAMPLE_LAYER, build_sql_layer, read_statements
-from rooftree.sources.scratch import scratch_folder
-from rooftree.sources.tables import read_histories, read_table, small_table
+from rooftree.runtime.scratch import scratch_folder
+from rooftree.runtime.session import small_table
+from rooftree.sources.tables import read_histories, read_table
 from rooftree.sources.warehouse import Warehouse
 from rooftree.sources.wide_csv import land_panels, read_panel
 

@@ -22,8 +22,8 @@ from rooftree.operators.unions import union_all
 from rooftree.plans import layers
 from rooftree.quality.checks import failures
 from rooftree.quality.suites import LAYER_SUITE
-from rooftree.session import concurrently
-from rooftree.sources.files import Folder
+from rooftree.runtime.files import Folder
+from rooftree.runtime.session import concurrently
 from rooftree.sources.warehouse import Warehouse
 from rooftree.sources.wide_csv import CsvSource
 

@@ -61,21 +61,19 @@ def spikes(monthly: DataFrame, above: float = 1.5, below: float = 0.5) -> DataFr
 
     Neighbours are the values of the three calendar months on either side; at least four are needed.
     """
-    series = along_series("metric")
+    around = along_series("metric").rangeBetween(-_NEIGHBOUR_MONTHS, _NEIGHBOUR_MONTHS)
+    framed = monthly.withColumn("around", F.collect_list("cents").over(around))
+    neighbours = F.array_size("around") - 1
+    # Few values lie beyond the multiples of any neighbour, and only for those is the median worked out.
+    suspect = (framed.cents > above * F.array_min("around")) | (framed.cents < below * F.array_max("around"))
 
-    def neighbour(rows_back: int) -> Column:
-        distance = F.abs(F.col("month") - F.lag("month", rows_back).over(series))
-        return F.when(distance <= _NEIGHBOUR_MONTHS, F.lag("cents", rows_back).over(series))
+    def neighbour_at(rank: Column) -> Column:
+        """The frame includes the value itself, which is stepped over."""
+        ordered = F.sort_array("around")
+        return F.when(F.get(ordered, rank) < framed.cents, F.get(ordered, rank)).otherwise(F.get(ordered, rank + 1))
 
-    near = {f"near_{back}": neighbour(back) for back in range(-_NEIGHBOUR_MONTHS, _NEIGHBOUR_MONTHS + 1) if back}
-    count = sum(F.col(name).isNotNull().cast("int") for name in near)
-    # Few values lie beyond the multiples of any neighbour, and only for those is the median worked out.
-    suspect = (monthly.cents > above * F.least(*near)) | (monthly.cents < below * F.greatest(*near))
-    judged = monthly.withColumns(near).where(suspect).select(
-        "metric", "region_id", "month", "cents", count.alias("n"), F.sort_array(F.array(*near), False).alias("near")
-    )
-    median = middle(lambda rank: F.get("near", rank), judged.n)
-    judged = judged.where(judged.n >= _LEAST_NEIGHBOURS).withColumn("median", median)
+    judged = framed.where(suspect & (neighbours >= _LEAST_NEIGHBOURS))
+    judged = judged.withColumn("median", middle(neighbour_at, neighbours))
     return judged.where((judged.cents > above * judged.median) | (judged.cents < below * judged.median)).select(
         "metric",
         "region_id",

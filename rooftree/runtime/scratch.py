@@ -4,8 +4,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftree.session import runs_in_one_process
-from rooftree.sources.files import Folder
+from rooftree.runtime.files import Folder
+from rooftree.runtime.session import runs_in_one_process
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -9,8 +9,8 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from rooftree.session import runs_in_one_process
-from rooftree.sources.tables import small_table
+from rooftree.runtime.scratch import scratch_folder
+from rooftree.runtime.session import runs_in_one_process, small_table
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +39,13 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A new database in this application's memory, for trying jobs out in local mode."""
+        """A new Derby database inside this application, for trying jobs out in local mode."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"Executors can't see an embedded database; set {URL_SETTING}")
         system_properties = spark._jvm.java.lang.System.getProperties()
         system_properties.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:memory:rooftree_{uuid.uuid4().hex};create=true")
+        scheme, _, folder = scratch_folder(spark, "database").partition(":")
+        return cls(spark, f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{folder}/db;create=true")
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":

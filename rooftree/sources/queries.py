@@ -14,12 +14,12 @@ from rooftree.operators.layers import ROW_KEY, stage
 from rooftree.operators.series import monthly_home_values
 from rooftree.operators.skew import use_all_cores
 from rooftree.operators.unions import union_labelled
+from rooftree.runtime.scratch import scratch_folder
 from rooftree.sources.database import Database
 from rooftree.sources.layout import look_up, replace_gridded
-from rooftree.sources.scratch import scratch_folder
 from rooftree.sources.tables import read_table
 from rooftree.sources.warehouse import Warehouse
-from rooftree.sources.wide_csv import land_panels, write_csv
+from rooftree.sources.wide_csv import land_panels, read_panel, write_csv
 
 LOOKUP_RANGE = (dt.date(2020, 1, 1), dt.date(2022, 12, 31))
 LOOKUP_DATE = dt.date(2024, 12, 31)
@@ -46,10 +46,10 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a table of rents that was landed as text with the typed rows: its schema changes too."""
-    warehouse, rents = Warehouse.scratch(spark), read_table(spark, data_dir, "rent_history")
-    warehouse.replace(RENT.raw_table, reshape.as_text(rents))
-    warehouse.replace(RENT.raw_table, rents)
+    """Store the older release of rents as the raw table, and replace it with the newest in one step."""
+    warehouse, newest = Warehouse.scratch(spark), reshape.panel_cells(read_panel(spark, data_dir, RENT))
+    warehouse.replace(RENT.raw_table, read_table(spark, data_dir, "rent_history"))
+    warehouse.replace(RENT.raw_table, reshape.raw_rows(newest, RENT.value_column))
     return warehouse.read(RENT.raw_table)
 
 

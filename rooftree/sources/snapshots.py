@@ -5,7 +5,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rooftree.sources.files import Folder
+from rooftree.runtime.files import Folder
 
 _SCHEMA_FILE = "_schema.json"
 _MICROSECOND_FORMATS = {

@@ -1,11 +1,6 @@
 """The input tables: one Parquet file or folder per table, all in one data folder."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 _REGION = "region_id bigint, size_rank int, region_name string, region_type string, state_name string"
 
@@ -38,11 +33,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_histories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The stored raw layer: home values and rents, in long form."""
     return read_table(spark, data_dir, "home_history"), read_table(spark, data_dir, "rent_history")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows of parameters or results as a frame that needs no Python worker to be read."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

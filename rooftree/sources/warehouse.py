@@ -10,7 +10,7 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, TypedDict
 
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftree.functions.headers import quoted
-from rooftree.sources.files import Folder
-from rooftree.sources.scratch import scratch_folder
-from rooftree.sources.tables import small_table
+from rooftree.runtime.files import Folder
+from rooftree.runtime.scratch import scratch_folder
+from rooftree.runtime.session import small_table
 
 log = logging.getLogger(__name__)
 
@@ -61,23 +61,24 @@ class Warehouse:
     def notes(self) -> Mapping[str, Any]:
         return self._state()["notes"]
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later changes don't affect the returned frame."""
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table as it is now, or some of its `partitions`. Later changes don't affect the returned frame."""
         table = self.tables.get(name)
         if table is None:
             raise LookupError(f"There is no table {name} in {self.root}")
         schema = StructType.fromJson(table["schema"])
-        if not table["folders"]:
+        folders = [path for path in table["folders"] if partitions is None or _partition(path) in partitions]
+        if not folders:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
         if not table["partition_by"]:
-            return reader.parquet(*table["folders"])
-        rows = reader.option("basePath", table["base"]).parquet(*table["folders"])
+            return reader.parquet(*folders)
+        rows = reader.option("basePath", table["base"]).parquet(*folders)
         return rows.select(*map(quoted, schema.names))
 
     def partitions(self, name: str) -> set[int]:
         """The values that the first, integer partition column of a table has, without reading it."""
-        return {int(folder.rpartition("=")[2]) for folder in self.tables[name]["folders"]}
+        return set(map(_partition, self.tables[name]["folders"]))
 
     def unused_folders(self) -> list[str]:
         """What earlier and failed writes have left behind, for the site's retention job to remove."""
@@ -126,15 +127,14 @@ class Warehouse:
             return self.replace(name, rows, partition_by)
         return self._extend(name, rows, self.tables[name]["folders"])
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable[int]) -> int:
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[int]) -> int:
         """Replace the partitions with the given values by `rows`, and leave all others' files in place."""
         if name not in self.tables:
             return self.replace(name, rows, [column])
         table = self.tables[name]
         if table["partition_by"] != [column]:
             raise ValueError(f"{name} is not partitioned by {column}")
-        replaced = tuple(f"/{column}={value}" for value in values)
-        return self._extend(name, rows, [path for path in table["folders"] if not path.endswith(replaced)])
+        return self._extend(name, rows, [path for path in table["folders"] if _partition(path) not in values])
 
     def drop(self, name: str) -> None:
         """Forget a table, if there is one. Its files stay."""
@@ -217,5 +217,9 @@ class _Draft(Warehouse):
         return _merged(self._parent._state(), **self.changes)
 
 
+def _partition(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _merged(state: dict[str, dict], tables: Mapping | None, notes: Mapping | None) -> dict[str, dict]:
     return {"tables": {**state["tables"], **(tables or {})}, "notes": {**state["notes"], **(notes or {})}}

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftree.functions.headers import STANDARD_NAMES
 from rooftree.metrics import METRICS, Metric
 from rooftree.operators.skew import use_all_cores
-from rooftree.session import concurrently
-from rooftree.sources.scratch import scratch_folder
+from rooftree.runtime.scratch import scratch_folder
+from rooftree.runtime.session import concurrently
 from rooftree.sources.tables import read_table
 
 # The publisher's header for each id column of a stored panel.

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rooftree.operators.deliveries import Deliveries
 from rooftree.plans.merging import unseen
-from rooftree.session import concurrently
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.scratch import materialize
+from rooftree.runtime.session import concurrently
 from rooftree.sources.warehouse import Warehouse
 
 INGESTED_VALUES = "ingested_values"

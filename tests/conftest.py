@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from rooftree.session import build_session
+from rooftree.runtime.session import build_session
 from rooftree.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import FAST_START, TIGHT_LIMITS, session_with

@@ -10,8 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rooftree.session import BLOCK_REGIONS, BROADCAST_ROWS, CHUNK_LINES, HOT_KEY_ROWS
-from rooftree.sources.tables import small_table
+from rooftree.runtime.session import BLOCK_REGIONS, BROADCAST_ROWS, CHUNK_LINES, HOT_KEY_ROWS, small_table
 
 # The tests run thousands of tiny jobs, so large buffers and repeated compiling cost more than they gain.
 FAST_START = {

@@ -55,8 +55,10 @@ def test_a_landing_folder_is_loaded_whole_or_as_it_grows(run, warehouse, tmp_pat
 def test_queries_are_listed_and_their_results_stored(run, warehouse, data_dirs, capsys):
     assert main(["list"]) == 0
     assert "series_gaps                   Find the missing months" in capsys.readouterr().out
-    assert run("query", "series_gaps", "--data", data_dirs["awkward"]) == 0
-    assert not warehouse.read("series_gaps").isEmpty()
+    for name in ("series_gaps", "common_factors"):
+        assert run("query", name, "--data", data_dirs["awkward"]) == 0
+    assert set(warehouse.tables) == {"series_gaps", "common_factors", "factor_scores"}
+    assert not any(warehouse.read(name).isEmpty() for name in warehouse.tables)
 
 
 def test_copying_to_a_database_needs_its_address(run):

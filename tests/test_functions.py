@@ -15,7 +15,7 @@ from rooftree.functions.cells import cell_fault, csv_fields, csv_lines, is_amoun
 from rooftree.functions.headers import BY_NAME, HeaderRules
 from rooftree.functions.money import from_cents, quotient_sort_key, to_cents
 from rooftree.functions.months import calendar_year, month_end, month_number, month_number_of, month_of_year
-from rooftree.sources.tables import small_table
+from rooftree.runtime.session import small_table
 from tests import support
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)

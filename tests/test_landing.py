@@ -4,7 +4,7 @@ import datetime as dt
 
 from rooftree.operators.deliveries import Deliveries
 from rooftree.plans import landing
-from rooftree.sources.tables import small_table
+from rooftree.runtime.session import small_table
 from rooftree.sources.warehouse import Warehouse
 from tests.support import bag
 

@@ -11,8 +11,7 @@ from rooftree.operators.graphs import ancestor_paths, connected_components
 from rooftree.operators.medians import aggregate_with_medians
 from rooftree.operators.ordering import in_sequence, rank_descending, with_position
 from rooftree.operators.skew import HotKeys, balanced_left_join, lookup_join
-from rooftree.session import BROADCAST_ROWS, HOT_KEY_ROWS
-from rooftree.sources.tables import small_table
+from rooftree.runtime.session import BROADCAST_ROWS, HOT_KEY_ROWS, small_table
 from tests.support import TIGHT_LIMITS, bag, executed_plan, session_with
 
 
@@ -43,6 +42,13 @@ def test_hot_keys_include_null(cluster):
     assert HotKeys.of(skewed(cluster, "NULL"), "key").slices == {(None,): 15}
 
 
+def test_a_rerun_task_salts_its_rows_alike_in_whatever_order_they_come(cluster):
+    rows = cluster.range(3000, numPartitions=3).selectExpr("0 AS key", "id % 500 AS value")
+    hot = HotKeys.of(rows, "key")
+    first, rerun = (hot.salt(each, rows, "slice")[0] for each in (rows, rows.sortWithinPartitions(F.desc("value"))))
+    assert bag(first) == bag(rerun)
+
+
 @pytest.mark.parametrize("hot_key", ["1", "NULL"])
 def test_a_hot_left_side_is_spread(cluster, hot_key):
     left, right = skewed(cluster, hot_key), cluster.range(50).selectExpr("id AS key", "-id AS extra")

@@ -10,7 +10,8 @@ import pytest
 from rooftree.analytics import indexes, queries, summaries, trends
 from rooftree.functions.months import month_number_of
 from rooftree.operators.series import monthly_home_values
-from rooftree.sources.tables import read_table, small_table
+from rooftree.runtime.session import small_table
+from rooftree.sources.tables import read_table
 from tests.support import run_sql, series_frame
 
 

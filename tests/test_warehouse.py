@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rooftree.sources.files import Folder
-from rooftree.sources.scratch import materialize
+from rooftree.runtime.files import Folder
+from rooftree.runtime.scratch import materialize
 from rooftree.sources.warehouse import Warehouse
 from tests.support import bag
 
