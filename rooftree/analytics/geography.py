@@ -113,12 +113,16 @@ def ancestors(directory: DataFrame) -> DataFrame:
 def roll_up_hierarchy(monthly: DataFrame, directory: DataFrame) -> DataFrame:
     """The mean of the ZIP areas below each region, set against the value published for that region."""
     zip_paths = ancestor_paths(directory).join(zip_areas(directory), "region_id", "semi")
-    means = (
-        monthly.join(zip_paths, "region_id")
-        .groupBy(F.col("ancestor_id").alias("region_id"), "month")
-        .agg(F.count("*").alias("zip_count"), F.avg("cents").alias("mean_cents"))
+    # Giving each ancestor a path to itself brings its own value into the same aggregate, without another join.
+    own_paths = zip_paths.select(zip_paths.ancestor_id.alias("region_id"), "ancestor_id", F.lit(0).alias("distance"))
+    values = monthly.join(zip_paths.unionByName(own_paths.distinct()), "region_id")
+    below = F.when(values.distance > 0, values.cents)
+    means = values.groupBy(F.col("ancestor_id").alias("region_id"), "month").agg(
+        F.count(below).alias("zip_count"),
+        F.avg(below).alias("mean_cents"),
+        F.max(F.when(values.distance == 0, values.cents)).alias("cents"),
     )
-    return means.join(monthly, ["region_id", "month"], "left").select(
+    return means.where(means.zip_count > 0).select(
         "region_id",
         month_end("month").alias("date"),
         "zip_count",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftree.analytics.geography import region_states, zip_areas
 from rooftree.functions.arrays import array_sum
-from rooftree.functions.months import month_end
+from rooftree.functions.months import month_end, month_number
 from rooftree.operators.series import as_arrays, with_month_ago
 from rooftree.runtime.scratch import materialize
 
@@ -28,6 +28,18 @@ def chained_index(monthly: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+def rank_states(index: DataFrame) -> DataFrame:
+    """From a state index, each state's yearly growth and its rank among the states in that month."""
+    a_year_ago = Window.partitionBy("state").orderBy(month_number("date")).rangeBetween(-12, -12)
+    growth = index.index_value / F.first("index_value").over(a_year_ago) - 1
+    # Rounding lets states tie whose indexes differ only by the order in which they were summed.
+    fastest_first = Window.partitionBy("date").orderBy(F.round("growth", 9).desc())
+    growths = index.select("state", "date", growth.alias("growth")).dropna()
+    return growths.withColumns(
+        {"growth_rank": F.rank().over(fastest_first), "state_count": F.count("*").over(Window.partitionBy("date"))}
+    )
+
+
 def panel_index(monthly: DataFrame, directory: DataFrame) -> DataFrame:
     """An index, 100 in a state's last month, from a least-squares fit of log value on region and month.
 

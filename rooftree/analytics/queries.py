@@ -112,6 +112,11 @@ def chained_state_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexes.chained_index(_homes(spark, data_dir), _directory(spark, data_dir))
 
 
+def state_growth_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the states by the yearly growth of their chained home value index, month by month."""
+    return indexes.rank_states(chained_state_index(spark, data_dir))
+
+
 def panel_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a constant-mix home value index per state to all its ZIP areas, whichever months they cover."""
     return indexes.panel_index(_homes(spark, data_dir), _directory(spark, data_dir))
@@ -158,6 +163,11 @@ def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.seasonal_factors(_by_metric(spark, data_dir))
 
 
+def seasonally_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each series' own seasonal pattern out of its values, so that adjacent months can be compared."""
+    return trends.seasonally_adjusted(_by_metric(spark, data_dir))
+
+
 def trend_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each region's long-term home value trend from its booms and slumps."""
     return trends.trend_and_cycle(_homes(spark, data_dir))

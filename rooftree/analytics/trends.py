@@ -30,6 +30,25 @@ def seasonal_factors(monthly: DataFrame) -> DataFrame:
     return factors.where("complete").drop("ratio", "complete")
 
 
+def seasonally_adjusted(monthly: DataFrame) -> DataFrame:
+    """Each value divided by its series' factor for that month of the year; null for series without factors."""
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_of_year", "seasonal_factor")))
+    patterns = seasonal_factors(monthly).groupBy("metric", "region_id").agg(by_month.alias("factors"))
+    # One row per region keeps the join on the key by which the series are already partitioned.
+    regions = patterns.groupBy("region_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("metric", "factors"))).alias("patterns")
+    )
+    factor = F.col("patterns")[F.col("metric")][month_of_year("month")]
+    return monthly.join(regions, "region_id", "left").select(
+        "metric",
+        "region_id",
+        month_end("month").alias("date"),
+        from_cents("cents").alias("amount"),
+        factor.alias("seasonal_factor"),
+        (F.col("cents") / 100 / factor).alias("adjusted_amount"),
+    )
+
+
 def trend_and_cycle(monthly: DataFrame, stiffness: float = MONTHLY_STIFFNESS) -> DataFrame:
     """The smooth trend of each region with at least three values, and each value's ratio to it."""
     series = as_arrays(monthly, "cents").where(F.array_size("months") >= 3)

@@ -126,6 +126,13 @@ def _to_database(args: argparse.Namespace) -> None:
         print(f"{table}: {load(table, warehouse.read(table))} rows")
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite tables that many appends have left in small files."""
+    warehouse = _warehouse(args)
+    for table in args.tables:
+        warehouse.compact(table)
+
+
 def _unused(args: argparse.Namespace) -> None:
     """List the folders that no stored table uses any more. Nothing is deleted."""
     for folder in _warehouse(args).unused_folders():
@@ -201,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     to_database = add("to-database", _to_database, stored)
     to_database.add_argument("tables", nargs="+")
     to_database.add_argument("--append", action="store_true", help="add the rows instead of replacing the tables")
+    add("compact", _compact, stored).add_argument("tables", nargs="+")
     add("unused", _unused, stored)
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")

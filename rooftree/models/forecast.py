@@ -29,28 +29,28 @@ _WEIGHT_DECIMALS = 6
 def forecast(monthly: DataFrame, cutoff: dt.date) -> DataFrame:
     """For each region with a value in the cutoff month, a `forecast` per horizon, learned up to that month.
 
-    Beside it stand the `actual` value, where the series has one, and the cutoff's value as `no_change`.
+    Beside it stands the cutoff's own value, as the forecast of `no_change`.
     """
     cases = _by_horizon(materialize(year_ends(monthly, cutoff)))
     weights = F.broadcast(_fit(cases.where(cases.outcome.isNotNull())))
     growth = sum(F.col(name) * F.col("weights")[index] for index, name in enumerate(_PREDICTORS))
     bounded = F.greatest(F.lit(-_LARGEST_GROWTH), F.least(F.lit(_LARGEST_GROWTH), growth))
-    predicted = (
-        cases.where(cases.years_back == 0)
-        .join(weights, "horizon")
-        .withColumn("month", F.col("horizon") + month_number_of(cutoff))
-    )
-    actual = monthly.where((monthly.month - month_number_of(cutoff)).between(HORIZONS[0], HORIZONS[-1]))
-    return predicted.join(actual, ["region_id", "month"], "left").select(
+    at_cutoff = cases.where(cases.years_back == 0).join(weights, "horizon")
+    return at_cutoff.select(
         "region_id",
         "horizon",
-        month_end("month").alias("date"),
+        month_end(F.col("horizon") + month_number_of(cutoff)).alias("date"),
         (F.col("level") / 100 * F.exp(bounded)).alias("forecast"),
-        from_cents("cents").alias("actual"),
         from_cents("closing").alias("no_change"),
     )
 
 
+def with_actuals(forecasts: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Add the `actual` value, where the series has one."""
+    actuals = monthly.select("region_id", month_end("month").alias("date"), from_cents("cents").alias("actual"))
+    return forecasts.join(actuals, ["region_id", "date"], "left").select(*forecasts.columns, "actual")
+
+
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """Per horizon, the median relative error of the forecasts and that of assuming no change."""
     actual = forecasts.actual.cast("double")

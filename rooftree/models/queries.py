@@ -7,6 +7,7 @@ can then be read by name in the session.
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftree.functions.months import month_number_of
 from rooftree.models import downturn, forecast, profiles, rents
@@ -26,7 +27,8 @@ def forecast_home_values(
 ) -> DataFrame:
     """Forecast every region's home value twelve months past a cutoff, and store `forecast_errors`."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    forecasts = materialize(forecast.forecast(_homes(spark, data_dir), cutoff))
+    known, held_out = _homes_split_at(spark, data_dir, cutoff)
+    forecasts = materialize(forecast.with_actuals(forecast.forecast(known, cutoff), held_out))
     warehouse.store("forecast_errors", forecast.forecast_errors(forecasts))
     return forecasts.drop("no_change")
 
@@ -35,10 +37,11 @@ def downturn_risk(
     spark: SparkSession, data_dir: str, cutoff: dt.date = BACKTEST_CUTOFF, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Learn how likely each market is to be lower a year after a cutoff, and store the `downturn_model`."""
-    warehouse, homes = warehouse or Warehouse.scratch(spark), _homes(spark, data_dir)
-    years = materialize(year_ends(homes, cutoff).drop("changes", "next_changes"))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    known, held_out = _homes_split_at(spark, data_dir, cutoff)
+    years = materialize(year_ends(known, cutoff).drop("changes", "next_changes"))
     model = warehouse.store("downturn_model", downturn.fit(years))
-    return downturn.with_outcome(downturn.score(years, model), homes, month_number_of(cutoff) + 12)
+    return downturn.with_outcome(downturn.score(years, model), held_out, month_number_of(cutoff) + 12)
 
 
 def estimate_missing_rents(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -71,8 +74,11 @@ def common_factors(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     return factors.loadings(spark)
 
 
-def _homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_home_values(read_table(spark, data_dir, "home_history"))
+def _homes_split_at(spark: SparkSession, data_dir: str, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The monthly home values through the cutoff's month, and those after it."""
+    history = read_table(spark, data_dir, "home_history")
+    known = history.date <= F.last_day(F.lit(cutoff))
+    return monthly_home_values(history.where(known)), monthly_home_values(history.where(~known))
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def use_all_cores(scanned: DataFrame, *keys: Column | str) -> DataFrame:
     An input that is large enough for the shuffle to matter has splits to spare, and is returned as it is.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    if len(scanned.inputFiles()) >= cores or scanned.rdd.getNumPartitions() > cores:
+    if scanned.rdd.getNumPartitions() > cores or len(scanned.inputFiles()) >= cores:
         return scanned
     return scanned.repartition(cores, *keys)
 

@@ -23,7 +23,7 @@ from rooftree.plans.merging import (
     spanning_years,
     unseen,
 )
-from rooftree.runtime.scratch import materialize
+from rooftree.runtime.scratch import materialized
 from rooftree.runtime.session import concurrently
 from rooftree.sources.warehouse import Warehouse
 
@@ -110,9 +110,9 @@ def update_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame, u
         ledger, batch = _prepare(draft, CURRENT_TIME_SERIES, batch, history)
         winners = replace(batch, rows=batch.touched(ledger, ROW_KEY), most_rows=len(METRICS) * batch.most_rows)
         never_updated = winners.untouched(batch.touched(history, ROW_KEY), VALUE_KEY)
-        values = materialize(never_updated.unionByName(winners.rows))
-        recomputed = time_series_mart(_staged(values, HOME), _staged(values, RENT))
-        replace_touched(draft, CURRENT_TIME_SERIES, batch, ROW_KEY, recomputed)
+        with materialized(never_updated.unionByName(winners.rows)) as values:
+            recomputed = time_series_mart(_staged(values, HOME), _staged(values, RENT))
+            replace_touched(draft, CURRENT_TIME_SERIES, batch, ROW_KEY, recomputed)
 
 
 def start_growth(warehouse: Warehouse, home: DataFrame) -> int:

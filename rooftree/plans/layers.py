@@ -40,15 +40,15 @@ def load_raw_layer(warehouse: Warehouse, home_panel: DataFrame, rent_panel: Data
 
 def build_staging(warehouse: Warehouse, raw: DataFrame, metric: Metric) -> int:
     staged = use_all_cores(stage(raw, metric.value_column), "state", F.year("date"))
-    return replace_clustered(warehouse, metric.staging_table, staged)
+    return replace_clustered(warehouse, metric.staging_table, staged, source=raw)
 
 
 def build_time_series_mart(warehouse: Warehouse, homes: DataFrame, rents: DataFrame) -> int:
-    return replace_clustered(warehouse, TIME_SERIES_MART, time_series_mart(homes, rents))
+    return replace_clustered(warehouse, TIME_SERIES_MART, time_series_mart(homes, rents), source=homes)
 
 
 def build_growth_mart(warehouse: Warehouse, homes: DataFrame) -> int:
-    return replace_clustered(warehouse, GROWTH_MART, growth_mart(homes))
+    return replace_clustered(warehouse, GROWTH_MART, growth_mart(homes), source=homes)
 
 
 def rebuild_from_raw(warehouse: Warehouse) -> None:

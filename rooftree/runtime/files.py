@@ -1,6 +1,8 @@
 """Small metadata files and folder listings on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,5 +59,15 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Like `create_temporary`, but removed at the end of the block."""
+        own_folder = self._new_path(self.create_temporary(prefix))
+        try:
+            yield own_folder.toString()
+        finally:
+            self._fs.delete(own_folder, True)
+            self._fs.cancelDeleteOnExit(own_folder)
+
     def _child(self, name: str):
         return self._new_path(self._location, name)

@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +21,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     A Parquet table is used rather than `checkpoint()` so that later passes read only the columns they
     need, and so that the optimizer knows the table's true size.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _through_parquet(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a job that runs batch after batch piles nothing up."""
+    with Folder(frame.sparkSession, _shared_root(frame.sparkSession)).temporary("rooftree-step") as folder:
+        yield _through_parquet(frame, folder)
+
+
+def _through_parquet(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def _shared_root(spark: SparkSession) -> str:

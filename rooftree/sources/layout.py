@@ -6,23 +6,28 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.runtime.session import FLAT_TABLE_SPLITS
 from rooftree.sources.warehouse import Warehouse
 
 _FOLDER_COLUMNS = ("state_bucket", "period")
 _ROW_ORDER = ("state", "date", "region_id")
 
 
-def replace_clustered(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
-    """Store a table with each file sorted by state and date, so that plain filters on them skip most pages.
+def replace_clustered(warehouse: Warehouse, name: str, rows: DataFrame, source: DataFrame) -> int:
+    """Store a table so that plain SQL filters on state and date read little. `source` shows how large it is.
 
-    Each task sorts just its own rows. That takes no shuffle, and so the size of a state doesn't matter.
+    Every file is sorted by state and date, which lets readers skip most of its pages. For a table of few files
+    that is enough, and takes no shuffle. A larger one also gets a folder per date, so that most files are never
+    opened; rebalancing divides each date between as many tasks as it needs.
     """
-    return warehouse.replace(name, rows, sort_by=_ROW_ORDER)
+    if source.rdd.getNumPartitions() <= FLAT_TABLE_SPLITS.of(warehouse.spark):
+        return warehouse.replace(name, rows, sort_by=_ROW_ORDER)
+    return warehouse.replace(name, rows.hint("rebalance", "date"), ["date"], sort_by=_ROW_ORDER)
 
 
 @dataclass(frozen=True)
 class FolderGrid:
-    """Folders by state and period, so that either kind of lookup opens only a few of them.
+    """Folders by state and period, so that even a lookup by state alone opens only a few of them.
 
     Folders are named by a checksum of the state, because Spark would read an empty state back from a
     folder name as null and some file systems ignore case. Choose a finer grid for a larger table.

@@ -98,11 +98,10 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
 
     def expose(self, database: str, *names: str) -> None:
-        """Point permanent views in a catalog database at unpartitioned tables, for other sessions to read."""
+        """Point permanent views in a catalog database at the tables as they are now, for other sessions."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         for name in names:
-            scans = " UNION ALL ".join(f"TABLE parquet.{quoted(folder)}" for folder in self.tables[name]["folders"])
-            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {scans}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {_as_sql(self.tables[name])}")
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
@@ -136,6 +135,11 @@ class Warehouse:
             raise ValueError(f"{name} is not partitioned by {column}")
         return self._extend(name, rows, [path for path in table["folders"] if _partition(path) not in values])
 
+    def compact(self, name: str) -> int:
+        """Rewrite a table that many appends have left in small files. Returns its number of rows."""
+        partition_by = self.tables[name]["partition_by"]
+        return self.replace(name, self.read(name).hint("rebalance", *partition_by), partition_by)
+
     def drop(self, name: str) -> None:
         """Forget a table, if there is one. Its files stay."""
         self.commit({name: None})
@@ -172,7 +176,7 @@ class Warehouse:
         if unknown:
             raise ValueError(f"{name} has no column {', '.join(unknown)}")
         added, written = self._write(name, rows.to(schema), table["partition_by"], ())
-        self.commit({name: {**table, "folders": kept_folders + added["folders"]}})
+        self.commit({name: {**table, "folders": kept_folders + (added["folders"] if written else [])}})
         return written
 
     def _write(
@@ -217,6 +221,16 @@ class _Draft(Warehouse):
         return _merged(self._parent._state(), **self.changes)
 
 
+def _as_sql(table: StoredTable) -> str:
+    folders = table["folders"]
+    if table["partition_by"]:
+        folders = {folder.rpartition("/")[0] for folder in folders}
+        if len(folders) != 1:
+            raise ValueError(f"A view can't show {table['base']}: its partitions are not those of a single write")
+    columns = ", ".join(quoted(field["name"]) for field in table["schema"]["fields"])
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{quoted(folder)}" for folder in folders)
+
+
 def _partition(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 

@@ -5,7 +5,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from rooftree.functions.cells import csv_fields
 from rooftree.functions.headers import STANDARD_NAMES
 from rooftree.metrics import METRICS, Metric
 from rooftree.operators.skew import use_all_cores
@@ -22,6 +25,7 @@ SOURCE_HEADERS = {
 
 _STORED_MONTH = re.compile(r"\Am_([0-9]{4})_([0-9]{2})_([0-9]{2})\Z")
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_MALFORMED = "_malformed_record"
 _RECORDS_PER_FILE = 50_000
 
 
@@ -38,9 +42,16 @@ class CsvSource:
     def read(self, spark: SparkSession) -> DataFrame:
         """All columns that the header names, as text.
 
-        A file with another header fails the read, where Spark by default would misdate its values.
+        Fields that a short record lacks are null. A file with another header, or a record with too many fields,
+        fails the read, where Spark by default would put its values under the wrong months.
         """
-        return spark.read.csv(self.path, enforceSchema=False, multiLine=self.multiline, **_DIALECT)
+        options = {**_DIALECT, "enforceSchema": False, "multiLine": self.multiline}
+        header = spark.read.csv(self.path, **options).schema
+        schema = StructType([*header, StructField(_MALFORMED, StringType())])
+        rows = spark.read.csv(self.path, schema, columnNameOfCorruptRecord=_MALFORMED, **options)
+        overlong = F.array_size(csv_fields(rows[_MALFORMED])) > len(header)
+        complaint = F.format_string("The record that starts with %s has more fields than the header", rows[0])
+        return rows.where(F.when(overlong, F.raise_error(complaint)).otherwise(True)).drop(_MALFORMED)
 
 
 def write_csv(panel: DataFrame, path: str) -> CsvSource:

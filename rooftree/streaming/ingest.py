@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftree.operators.deliveries import Deliveries
 from rooftree.plans.merging import unseen
-from rooftree.runtime.scratch import materialize
+from rooftree.runtime.scratch import materialized
 from rooftree.runtime.session import concurrently
 from rooftree.sources.warehouse import Warehouse
 
@@ -22,9 +22,9 @@ def ingest_files(warehouse: Warehouse, deliveries: DataFrame) -> None:
     A file that is sent again has the same name, metric and text. Only a digest of the text is remembered.
     """
     identified = deliveries.withColumn("sha256", F.sha2("csv_text", 256))
-    files = materialize(unseen(warehouse, INGESTED_FILES, identified, _FILE_IDENTITY))
-    parsed = Deliveries(files.select("file_id", "file_name", "metric", "csv_text"))
-    with warehouse.draft() as draft:
+    new_files = unseen(warehouse, INGESTED_FILES, identified, _FILE_IDENTITY)
+    with materialized(new_files) as files, warehouse.draft() as draft:
+        parsed = Deliveries(files.select("file_id", "file_name", "metric", "csv_text"))
         concurrently(
             draft.spark,
             lambda: draft.append(INGESTED_FILES, files.drop("csv_text")),

@@ -10,12 +10,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rooftree.runtime.session import BLOCK_REGIONS, BROADCAST_ROWS, CHUNK_LINES, HOT_KEY_ROWS, small_table
-
-# The tests run thousands of tiny jobs, so large buffers and repeated compiling cost more than they gain.
+from rooftree.runtime.session import (
+    BLOCK_REGIONS,
+    BROADCAST_ROWS,
+    CHUNK_LINES,
+    FLAT_TABLE_SPLITS,
+    HOT_KEY_ROWS,
+    small_table,
+)
+
+# The tests run thousands of tiny jobs, which gain nothing from many tasks, large buffers or compiling anew.
 FAST_START = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g",
+    "spark.driver.extraJavaOptions": "-Xms3g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.default.parallelism": "3",
     "spark.buffer.pageSize": "2m",
     "spark.shuffle.sort.bypassMergeThreshold": "0",
     "spark.sql.codegen.cache.maxEntries": "5000",
@@ -26,6 +34,7 @@ TIGHT_LIMITS = {
     BROADCAST_ROWS.key: "0",
     BLOCK_REGIONS.key: "6",
     CHUNK_LINES.key: "2",
+    FLAT_TABLE_SPLITS.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
     "spark.sql.shuffle.partitions": "3",

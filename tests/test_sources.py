@@ -20,6 +20,7 @@ from rooftree.sources.database import URL_SETTING, Database
 from rooftree.sources.layout import FolderGrid, look_up, replace_clustered, replace_gridded
 from rooftree.sources.snapshots import read_snapshot, write_snapshot
 from rooftree.sources.tables import read_table
+from rooftree.sources.warehouse import Warehouse
 from rooftree.sources.wide_csv import CsvSource, read_panel, write_csv
 from tests.support import bag, scan_metric, session_with
 
@@ -43,6 +44,15 @@ def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
         CsvSource(str(tmp_path)).read(spark).collect()
 
 
+def test_short_records_are_padded_but_overlong_ones_are_refused(spark, tmp_path):
+    (tmp_path / "short.csv").write_text('\ufeffRegionID,RegionName,2020-01-31\n1,"Alpha, A, A"\n')
+    (tmp_path / "long.csv").write_text("RegionID,RegionName,2020-01-31\n7,Alpha, 12,100\n")
+    short = CsvSource(str(tmp_path / "short.csv")).read(spark)
+    assert (short.columns[0], short.count(), bag(short)) == ("RegionID", 1, {("1", "Alpha, A, A", None): 1})
+    with pytest.raises(PySparkException, match="starts with 7 has more fields"):
+        CsvSource(str(tmp_path / "long.csv")).read(spark).collect()
+
+
 def test_an_exported_panel_loads_as_the_same_monthly_values(spark, history, tmp_path):
     monthly = monthly_home_values(history)
     source = write_csv(reshape.pivot_months(monthly).repartition(3), str(tmp_path / "export"))
@@ -83,12 +93,25 @@ def test_plain_filters_on_a_clustered_table_skip_most_rows(spark, warehouse):
     rows = spark.range(400_000, numPartitions=1).selectExpr(
         "id AS region_id", "string(id % 50) AS state", "add_months(date'2000-01-31', int(id % 299)) AS date"
     )
-    replace_clustered(warehouse, "homes", rows)
+    replace_clustered(warehouse, "homes", rows, source=rows)
     one_state = warehouse.read("homes").where("state = '7'")
     assert len(one_state.collect()) == 8_000
     assert scan_metric(one_state, "numOutputRows") <= 40_000
 
 
+def test_plain_filters_on_a_large_clustered_table_open_only_their_dates(tight_spark, tmp_path):
+    warehouse = Warehouse(tight_spark, str(tmp_path))
+    rows = tight_spark.range(200, numPartitions=1).selectExpr(
+        "id AS region_id", "add_months(date'2000-01-31', int(id % 20)) AS date", "if(id < 100, '', 'AA') AS state"
+    )
+    replace_clustered(warehouse, "homes", rows, source=rows)
+    warehouse.expose("clustered", "homes")
+    condition = "state = '' AND date BETWEEN '2000-03-01' AND '2000-04-30'"
+    found = tight_spark.table("clustered.homes").where(condition)
+    assert bag(found) == bag(rows.where(condition))
+    assert scan_metric(found, "numFiles") == 2
+
+
 class TestDatabase:
     @pytest.fixture
     def database(self, spark):

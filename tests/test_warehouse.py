@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rooftree.runtime.files import Folder
-from rooftree.runtime.scratch import materialize
+from rooftree.runtime.scratch import materialize, materialized
 from rooftree.sources.warehouse import Warehouse
 from tests.support import bag
 
@@ -62,6 +62,13 @@ def test_append_matches_columns_by_name_and_keeps_earlier_files(spark, warehouse
         warehouse.append("t", spark.sql("SELECT 3 AS id, 'red' AS colour"))
 
 
+def test_compacting_merges_files_and_keeps_rows(spark, warehouse):
+    for _ in range(3):
+        warehouse.append("t", spark.range(2))
+    assert warehouse.compact("t") == 6
+    assert (len(warehouse.read("t").inputFiles()), bag(warehouse.read("t"))) == (1, {(0,): 3, (1,): 3})
+
+
 def test_replacing_partitions_rewrites_only_those(spark, warehouse):
     warehouse.replace("t", spark.sql("SELECT 'old' AS v, explode(array(1, 2, 3, 11)) AS part"), ["part"])
     untouched = {path for path in warehouse.read("t").inputFiles() if "/part=3/" in path or "/part=11/" in path}
@@ -113,3 +120,10 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert stored.count() == 3
     assert Path(stored.inputFiles()[0].removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
+
+
+def test_a_result_materialized_for_a_block_is_gone_after_it(spark):
+    with materialized(spark.range(3)) as stored:
+        file = Path(stored.inputFiles()[0].removeprefix("file:"))
+        assert file.exists() and stored.count() == 3
+    assert not file.exists()
