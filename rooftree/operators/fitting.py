@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SERIES_AT_ONCE = 128
+# Series times months in one batch: about what stays in a core's cache.
+_BATCH_CELLS = 40_000
 
 
 def smooth_trend(months: Column | str, values: Column | str, stiffness: float) -> Column:
@@ -51,9 +52,10 @@ def level_shifts(values: Column | str, shortest: int, penalty: float) -> Column:
 
 
 def _alike_in_length(lengths: list[int]) -> Iterator[np.ndarray]:
-    order = np.argsort(lengths)
-    for start in range(0, len(order), _SERIES_AT_ONCE):
-        yield order[start : start + _SERIES_AT_ONCE]
+    longest_first = np.argsort(lengths)[::-1]
+    while len(longest_first):
+        batch, longest_first = np.split(longest_first, [1 + _BATCH_CELLS // lengths[longest_first[0]]])
+        yield batch
 
 
 def _trends(months: pd.Series, values: pd.Series, stiffness: float) -> list[np.ndarray]:

@@ -1,10 +1,12 @@
 """What the staging and mart layers compute."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.money import price_to_rent, relative_change
-from rooftree.metrics import GROWTH_MART, HOME, RENT, TIME_SERIES_MART
+from rooftree.metrics import GROWTH_MART, HOME, LAYER_TABLES, RENT, TIME_SERIES_MART
 from rooftree.operators.ordering import in_sequence
 from rooftree.operators.skew import HotKeys, balanced_left_join
 from rooftree.runtime.session import concurrently
@@ -57,17 +59,17 @@ def growth_mart(homes: DataFrame, hot_regions: HotKeys | None = None) -> DataFra
     return with_twelfth_earlier(homes, hot_regions).withColumn("home_value_yoy", growth)
 
 
-def derive_layers(raw_homes: DataFrame, raw_rents: DataFrame) -> dict[str, DataFrame]:
-    """All six layer tables by name, as frames over the two raw tables, without storing any."""
+def derive_layers(
+    raw_homes: DataFrame, raw_rents: DataFrame, names: Collection[str] = LAYER_TABLES
+) -> dict[str, DataFrame]:
+    """The named layer tables as frames over the two raw tables, without storing any."""
     homes, rents = stage(raw_homes, HOME.value_column), stage(raw_rents, RENT.value_column)
-    time_series, growth = concurrently(
-        homes.sparkSession, lambda: time_series_mart(homes, rents), lambda: growth_mart(homes)
-    )
-    return {
-        HOME.raw_table: raw_homes,
-        RENT.raw_table: raw_rents,
-        HOME.staging_table: homes,
-        RENT.staging_table: rents,
-        TIME_SERIES_MART: time_series,
-        GROWTH_MART: growth,
+    derive = {
+        HOME.raw_table: lambda: raw_homes,
+        RENT.raw_table: lambda: raw_rents,
+        HOME.staging_table: lambda: homes,
+        RENT.staging_table: lambda: rents,
+        TIME_SERIES_MART: lambda: time_series_mart(homes, rents),
+        GROWTH_MART: lambda: growth_mart(homes),
     }
+    return dict(zip(names, concurrently(homes.sparkSession, *[derive[name] for name in names])))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.arrays import middle
-from rooftree.operators.skew import largest_group, lookup_join
+from rooftree.operators.skew import large_groups, lookup_join
 from rooftree.runtime.scratch import materialize
 from rooftree.runtime.session import HOT_KEY_ROWS
 
@@ -24,14 +24,15 @@ def aggregate_with_medians(
 ) -> DataFrame:
     """Group by non-null `keys`, giving `medians` (result name to source column) and any `others`.
 
-    Nulls are ignored and an even count averages the middle two. `rows` is read up to three times, so it
+    Nulls are ignored and an even count averages the middle two. `rows` is read several times, so it
     should be a stored table.
     """
-    limit, largest = HOT_KEY_ROWS.of(rows.sparkSession), largest_group(rows, keys)
-    median = _median_of_few
-    if largest > limit:
-        brackets = _brackets(rows, keys, list(dict.fromkeys(medians.values())), limit, largest)
-        rows, median = lookup_join(rows, brackets, keys, "left"), _median_in_bracket
+    large, median = large_groups(rows, keys), _median_of_few
+    large_count, largest = large.agg(F.count("*"), F.max("_rows")).first()
+    if large_count:
+        in_large_groups = lookup_join(rows, large, keys, "left_semi", large_count)
+        brackets = _brackets(in_large_groups, keys, list(dict.fromkeys(medians.values())), largest)
+        rows, median = lookup_join(rows, brackets, keys, "left", large_count), _median_in_bracket
     return rows.groupBy(*keys).agg(*[median(source).alias(name) for name, source in medians.items()], *others)
 
 
@@ -40,18 +41,18 @@ def _median_of_few(source: str) -> Column:
     return middle(lambda rank: F.get(ordered, rank.cast("int")), F.count(source))
 
 
-def _brackets(rows: DataFrame, keys: Sequence[str], sources: list[str], limit: int, largest: int) -> DataFrame:
+def _brackets(rows: DataFrame, keys: Sequence[str], sources: list[str], largest: int) -> DataFrame:
     """For groups with more than `limit` values, two of them between which the middle ones lie."""
     # At this accuracy, the sketch and the bracket's content both grow with the root of the group's size.
     accuracy = max(_LEAST_ACCURACY, math.isqrt(largest))
+    limit = HOT_KEY_ROWS.of(rows.sparkSession)
     margin = min(0.5, 2 / accuracy + 2 / limit)
 
     def bracket(source: str) -> Column:
         ends = F.percentile_approx(F.col(source).cast("double"), [0.5 - margin, 0.5 + margin], accuracy)
         return F.when(F.count(source) > limit, ends).alias(f"_around_{source}")
 
-    brackets = rows.groupBy(*keys).agg(*map(bracket, sources))
-    return materialize(brackets.dropna(how="all", subset=brackets.columns[len(keys) :]))
+    return materialize(rows.groupBy(*keys).agg(*map(bracket, sources)))
 
 
 def _median_in_bracket(source: str) -> Column:

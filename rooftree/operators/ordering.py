@@ -6,9 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.operators.skew import HotKeys, largest_group, lookup_join
+from rooftree.operators.skew import HotKeys, large_groups, lookup_join
 from rooftree.runtime.scratch import materialize
-from rooftree.runtime.session import HOT_KEY_ROWS, small_table
+from rooftree.runtime.session import small_table
 
 # New columns, each with its source column and how many rows back to look. A negative number looks ahead.
 Lags = Mapping[str, tuple[str, int]]
@@ -89,7 +89,7 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     never fall as the order rises. Keys and order columns must not be null. `rows` is read more than once,
     so it should be a stored table.
     """
-    if largest_group(rows, keys) > HOT_KEY_ROWS.of(rows.sparkSession):
+    if large_groups(rows, keys).count():
         return _rank_in_bands(rows, keys, order, band)
     group = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

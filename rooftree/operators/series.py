@@ -77,7 +77,8 @@ def monthly_table(observed: DataFrame) -> DataFrame:
 def _greatest_per_month(observed: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Reduce to one row per series and month, partitioned by region for the windows and joins that follow.
 
-    The twelve months of a year travel side by side in one row, which makes both shuffles far smaller.
+    The twelve months of a year travel side by side in one row. As a raw table keeps each region's months
+    together, that leaves both shuffles a twelfth of the rows.
     """
     slots = {slot: {name: quoted(f"{name}_{slot}") for name in amounts} for slot in range(12)}
     greatest = [
@@ -123,6 +124,4 @@ def as_arrays(monthly: DataFrame, column: str) -> DataFrame:
     """One row per region, with its `months` in order and the column's non-null `values` beside them."""
     points = F.sort_array(F.collect_list(F.struct("month", column)))
     series = monthly.where(F.col(column).isNotNull()).groupBy("region_id").agg(points.alias("points"))
-    return series.select(
-        "region_id", F.col("points.month").alias("months"), F.col("points")[column].alias("values")
-    )
+    return series.select("region_id", series.points["month"].alias("months"), series.points[column].alias("values"))

@@ -20,8 +20,7 @@ _SLICES_PER_PARTITION = 4
 class HotKeys:
     """The values of some columns, nulls included, that are too frequent for one task. False if there are none.
 
-    `slices` says into how many parts each is to be cut. Hot keys only steer plans and never change results,
-    so those of a stored table can stand in for those of anything costly that is derived from it.
+    `slices` says into how many parts each is to be cut.
     """
 
     columns: Sequence[str]
@@ -31,27 +30,33 @@ class HotKeys:
     def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
         limit = HOT_KEY_ROWS.of(rows.sparkSession)
         most = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        sizes = _group_sizes(rows, columns).where(F.col("_rows") > limit)
-        largest = sizes.orderBy(F.desc("_rows")).limit(_MOST_HOT_KEYS).collect()
+        largest = large_groups(rows, columns).orderBy(F.desc("_rows")).limit(_MOST_HOT_KEYS).collect()
         return cls(columns, {tuple(key): min(math.ceil(size / limit), most) for *key, size in largest})
 
     def __bool__(self) -> bool:
         return bool(self.slices)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows with ordinary keys, and those with hot keys."""
-        marked = self._with_slice_count(rows)
-        return marked.where("_slices = 1").drop("_slices"), marked.where("_slices > 1").drop("_slices")
+        """The ordinary rows, and those whose first key column is that of a hot key. Both filters reach the scan."""
+        column, values = F.col(self.columns[0]), {key[0] for key in self.slices}
+        listed = column.isin(*values - {None})
+        if None in values:
+            return rows.where(column.isNotNull() & ~listed), rows.where(column.isNull() | listed)
+        return rows.where(column.isNull() | ~listed), rows.where(listed)
 
     def salt(self, divided: DataFrame, copied: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """Deal each hot key's rows in `divided` into slices, and repeat its rows in `copied` for every slice."""
+        """Deal each hot key's rows in `divided` into slices, and repeat its rows in `copied` for every slice.
+
+        The new column numbers the slices from 1, and is 0 for ordinary keys.
+        """
         # Unlike a random salt, this one is the same when a lost task is rerun. Adding the partition id
         # deals identical rows out in turn.
         draw = F.hash(*divided.columns).cast("long") + F.spark_partition_id()
-        divided, copied = self._with_slice_count(divided.withColumn(name, draw)), self._with_slice_count(copied)
+        own_slice = F.coalesce(F.pmod(name, "_slices").cast("int") + 1, F.lit(0))
+        every_slice = F.explode(F.coalesce(F.sequence(F.lit(1), "_slices"), F.lit([0])))
         return (
-            divided.withColumn(name, F.pmod(name, "_slices").cast("int")).drop("_slices"),
-            copied.withColumn(name, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))).drop("_slices"),
+            self._with_slice_count(divided.withColumn(name, draw)).withColumn(name, own_slice).drop("_slices"),
+            self._with_slice_count(copied).withColumn(name, every_slice).drop("_slices"),
         )
 
     def _with_slice_count(self, rows: DataFrame) -> DataFrame:
@@ -59,14 +64,16 @@ class HotKeys:
         schema = rows.select(*self.columns).toDF(*names).schema.toNullable().add("_slices", "integer")
         counts = small_table(rows.sparkSession, [(*key, count) for key, count in self.slices.items()], schema)
         same_key = [F.col(column).eqNullSafe(F.col(name)) for column, name in zip(self.columns, names)]
-        return rows.join(F.broadcast(counts), same_key, "left").drop(*names).fillna({"_slices": 1})
+        return rows.join(F.broadcast(counts), same_key, "left").drop(*names)
 
 
 NO_HOT_KEYS = HotKeys((), {})
 
 
-def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    return _group_sizes(rows, keys).agg(F.max("_rows")).first()[0] or 0
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the groups that are too large for one task, with their number of `_rows`."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return sizes.where(F.col("_rows") > HOT_KEY_ROWS.of(rows.sparkSession))
 
 
 def use_all_cores(scanned: DataFrame, *keys: Column | str) -> DataFrame:
@@ -92,44 +99,44 @@ def lookup_join(
 
     The lookup is broadcast if it is small; otherwise the hot facts are salted. `how` is any join type that
     keeps no unmatched lookup rows. An upper bound on the lookup's rows and the facts' hot keys are measured
-    here unless the caller already knows them.
+    here unless the caller gives them. As `hot` only steers the plan, it may be that of the facts' source.
     """
     if lookup_rows is None:
         lookup_rows = lookup.count()
     if lookup_rows <= BROADCAST_ROWS.of(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return _join_salting_left(facts, lookup, keys, how, HotKeys.of(facts, *keys) if hot is None else hot)
+    if hot is None:
+        hot = HotKeys.of(facts, *keys)
+    if not hot:
+        return facts.join(lookup, list(keys), how)
+    facts, lookup = hot.salt(facts, lookup, "_slice")
+    return facts.join(lookup, [*keys, "_slice"], how).drop("_slice")
 
 
 def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left outer join of two large tables, in either of which the first key may be hot.
+    """A left outer join of two large tables, in either of which keys may be hot.
 
     Adaptive execution can split only the left side of such a join, so hot keys are salted here.
     """
     spark = left.sparkSession
     # Long tables compress so well that their size on disk would mislead Spark into a large broadcast.
     right = right.dropna(subset=list(keys)).hint("merge")
-    left_hot, right_hot = concurrently(spark, lambda: HotKeys.of(left, keys[0]), lambda: HotKeys.of(right, keys[0]))
-    if not right_hot:
-        return _join_salting_left(left, right, keys, "left", left_hot)
+    left_hot, right_hot = concurrently(spark, lambda: _hot_join_keys(left, keys), lambda: _hot_join_keys(right, keys))
+    if not left_hot and not right_hot:
+        return left.join(right, list(keys), "left")
 
     # A key that is hot on both sides gets a square grid of tasks, which copies the fewest rows.
     side = math.ceil(math.sqrt(shuffle_partitions(spark)))
     square = dict.fromkeys(left_hot.slices.keys() & right_hot.slices.keys(), side)
-    down, across = (HotKeys(hot.columns, {**hot.slices, **square}) for hot in (left_hot, right_hot))
-    grid_left, grid_right = down.salt(left, right, "_down")
-    grid_right, grid_left = across.salt(grid_right, grid_left, "_across")
-    matched = grid_left.join(grid_right, [*keys, "_down", "_across"]).drop("_down", "_across")
-    unmatched = _join_salting_left(left, right.select(*keys).distinct(), keys, "left_anti", left_hot)
-    return matched.unionByName(unmatched, allowMissingColumns=True)
-
-
-def _join_salting_left(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
-    if not hot:
-        return left.join(right, list(keys), how)
-    left, right = hot.salt(left, right, "_slice")
-    return left.join(right, [*keys, "_slice"], how).drop("_slice")
-
-
-def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    down, across = (HotKeys(keys, {**hot.slices, **square}) for hot in (left_hot, right_hot))
+    left, right = down.salt(left, right, "_down")
+    right, left = across.salt(right, left, "_across")
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, "_down", "_across"], "left")
+    # A left row that was copied has partners for certain, so a copy that met an empty slice is no outer row.
+    return joined.where("_across = 0 OR _matched").drop("_down", "_across", "_matched")
+
+
+def _hot_join_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Counting whole keys would shuffle as much as the join, so only those under a hot first key are counted."""
+    coarse = HotKeys.of(rows, keys[0])
+    return HotKeys.of(coarse.split(rows)[1], *keys) if coarse else NO_HOT_KEYS

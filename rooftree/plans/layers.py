@@ -39,15 +39,18 @@ def load_raw_layer(warehouse: Warehouse, home_panel: DataFrame, rent_panel: Data
 
 
 def build_staging(warehouse: Warehouse, raw: DataFrame, metric: Metric) -> int:
+    """Replace a metric's staging table from its raw rows. Returns the rows written."""
     staged = use_all_cores(stage(raw, metric.value_column), "state", F.year("date"))
     return replace_clustered(warehouse, metric.staging_table, staged, source=raw)
 
 
 def build_time_series_mart(warehouse: Warehouse, homes: DataFrame, rents: DataFrame) -> int:
+    """Replace the price-to-rent mart from the two staging tables. Returns the rows written."""
     return replace_clustered(warehouse, TIME_SERIES_MART, time_series_mart(homes, rents), source=homes)
 
 
 def build_growth_mart(warehouse: Warehouse, homes: DataFrame) -> int:
+    """Replace the growth mart from the staged home values. Returns the rows written."""
     return replace_clustered(warehouse, GROWTH_MART, growth_mart(homes), source=homes)
 
 

@@ -22,7 +22,7 @@ from rooftree.plans.merging import read_years
 from rooftree.plans.refresh import Refresh, RefreshStopped
 from rooftree.plans.sql_layer import EXAMPLE_LAYER, build_sql_layer, read_statements
 from rooftree.runtime.scratch import scratch_folder
-from rooftree.runtime.session import small_table
+from rooftree.runtime.session import concurrently, small_table
 from rooftree.sources.tables import read_histories, read_table
 from rooftree.sources.warehouse import Warehouse
 from rooftree.sources.wide_csv import land_panels, read_panel
@@ -136,17 +136,23 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the new release and then the stored histories for publication; only sound ones go live."""
     live = Warehouse.scratch(spark)
     release, stored = publish.candidate_warehouse(live, 1), publish.candidate_warehouse(live, 2)
-    layers.load_raw_layer(release, *[read_panel(spark, data_dir, metric) for metric in METRICS])
-    for metric, history in zip(METRICS, read_histories(spark, data_dir)):
-        stored.replace(metric.raw_table, history)
+
+    def build_release() -> None:
+        layers.load_raw_layer(release, *[read_panel(spark, data_dir, metric) for metric in METRICS])
+        layers.rebuild_from_raw(release)
+
+    def build_stored() -> None:
+        for metric, history in zip(METRICS, read_histories(spark, data_dir)):
+            stored.replace(metric.raw_table, history)
+        layers.rebuild_from_raw(stored)
 
     def offer(candidate: int) -> tuple:
-        layers.rebuild_from_raw(publish.candidate_warehouse(live, candidate))
         failed = publish.publish_if_sound(live, candidate)
         first = (failed[0].check_name, failed[0].table_name, failed[0].column_name) if failed else (None,) * 3
         live_rows = live.read(TIME_SERIES_MART).count() if TIME_SERIES_MART in live.tables else None
         return candidate, not failed, len(failed), *first, publish.live_candidate(live), live_rows
 
+    concurrently(spark, build_release, build_stored)
     return small_table(spark, [offer(1), offer(2)], _OFFER_SCHEMA)
 
 

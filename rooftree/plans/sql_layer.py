@@ -16,6 +16,8 @@ class StatementError(RuntimeError):
 
 @dataclass(frozen=True)
 class Statement:
+    """A SQL query, and the table that its result replaces."""
+
     table: str
     query: str
 

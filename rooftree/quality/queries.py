@@ -102,7 +102,7 @@ def value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_part_of_suite(spark: SparkSession, data_dir: str, check_name: str) -> DataFrame:
     checks = [check for check in LAYER_SUITE if check.name == check_name]
-    return run_checks(derive_layers(*read_histories(spark, data_dir)), checks)
+    return run_checks(derive_layers(*read_histories(spark, data_dir), {check.table for check in checks}), checks)
 
 
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ _WRITE_ID = "write_id"
 
 
 class StoredTable(TypedDict):
+    """Where a table's files are. With `partition_by`, each of the `folders` holds one value of its first column."""
+
     schema: dict
     base: str
     folders: list[str]

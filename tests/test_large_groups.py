@@ -64,9 +64,10 @@ def test_a_hot_right_side_is_spread(cluster):
     assert largest_share(joined) < 0.25
 
 
-def test_keys_hot_on_both_sides_pair_up_exactly_once(tight_spark):
-    left = tight_spark.range(90).selectExpr("nullif(id % 3, 2) AS key", "id % 5 AS day", "id AS a")
-    right = tight_spark.range(60).selectExpr("nullif(id % 4, 1) AS key", "id % 3 AS day", "id % 2 AS b")
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(90, 60), (300, 60), (90, 240), (300, 240)])
+def test_rows_pair_up_exactly_once_on_whichever_side_keys_are_hot(tight_spark, left_rows, right_rows):
+    left = tight_spark.range(left_rows).selectExpr("nullif(id % 3, 2) AS key", "id % 5 AS day", "id AS a")
+    right = tight_spark.range(right_rows).selectExpr("nullif(id % 4, 1) AS key", "id % 3 AS day", "id % 2 AS b")
     assert bag(balanced_left_join(left, right, ["key", "day"])) == bag(left.join(right, ["key", "day"], "left"))
 
 

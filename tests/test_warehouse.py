@@ -2,13 +2,14 @@
 
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rooftree.runtime.files import Folder
-from rooftree.runtime.scratch import materialize, materialized
+from rooftree.runtime.scratch import materialize, materialized, scratch_folder
 from rooftree.sources.warehouse import Warehouse
 from tests.support import bag
 
@@ -122,6 +123,12 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     assert Path(stored.inputFiles()[0].removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
 def test_a_result_materialized_for_a_block_is_gone_after_it(spark):
     with materialized(spark.range(3)) as stored:
         file = Path(stored.inputFiles()[0].removeprefix("file:"))
