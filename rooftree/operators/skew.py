@@ -116,14 +116,14 @@ def lookup_join(
 def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left outer join of two large tables, in either of which keys may be hot.
 
-    Adaptive execution can split only the left side of such a join, so hot keys are salted here.
+    Adaptive execution can split only the left side of such a join, so hot keys are salted here. Neither side is
+    broadcast: long tables compress so well that their size on disk would mislead Spark into trying.
     """
     spark = left.sparkSession
-    # Long tables compress so well that their size on disk would mislead Spark into a large broadcast.
-    right = right.dropna(subset=list(keys)).hint("merge")
+    right = right.dropna(subset=list(keys))
     left_hot, right_hot = concurrently(spark, lambda: _hot_join_keys(left, keys), lambda: _hot_join_keys(right, keys))
     if not left_hot and not right_hot:
-        return left.join(right, list(keys), "left")
+        return left.join(right.hint("merge"), list(keys), "left")
 
     # A key that is hot on both sides gets a square grid of tasks, which copies the fewest rows.
     side = math.ceil(math.sqrt(shuffle_partitions(spark)))
@@ -131,7 +131,7 @@ def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
     down, across = (HotKeys(keys, {**hot.slices, **square}) for hot in (left_hot, right_hot))
     left, right = down.salt(left, right, "_down")
     right, left = across.salt(right, left, "_across")
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, "_down", "_across"], "left")
+    joined = left.join(right.withColumn("_matched", F.lit(True)).hint("merge"), [*keys, "_down", "_across"], "left")
     # A left row that was copied has partners for certain, so a copy that met an empty slice is no outer row.
     return joined.where("_across = 0 OR _matched").drop("_down", "_across", "_matched")
 

@@ -83,7 +83,7 @@ class Warehouse:
         return set(map(_partition, self.tables[name]["folders"]))
 
     def unused_folders(self) -> list[str]:
-        """What earlier and failed writes have left behind, for the site's retention job to remove."""
+        """The folders that no table uses: those of earlier and failed writes, and of any still under way."""
         used = {folder for table in self.tables.values() for folder in table["folders"]}
         partly_used = {folder.rpartition("/")[0] for folder in used}
 
