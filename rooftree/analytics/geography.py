@@ -8,7 +8,7 @@ from rooftree.functions.months import calendar_year, month_end
 from rooftree.operators.graphs import ancestor_paths
 from rooftree.operators.medians import aggregate_with_medians
 from rooftree.operators.series import with_yearly_growth
-from rooftree.operators.skew import lookup_join
+from rooftree.operators.skew import HotKeys, lookup_join, salted_join
 from rooftree.runtime.scratch import materialize
 
 
@@ -40,9 +40,9 @@ def against_metro(monthly: DataFrame, directory: DataFrame) -> DataFrame:
         F.col("cents").alias("metro_cents"),
         F.col("growth").alias("metro_growth"),
     )
-    # A large metro is divided by month in this join, and adaptive execution splits what remains too large.
     local = with_yearly_growth(monthly).join(members.select("region_id", "metro_id"), "region_id")
-    return local.join(metros, ["metro_id", "month"]).select(
+    # A metro has at most one row per member in a month, so the directory alone tells which keys are hot.
+    return salted_join(local, metros, ["metro_id", "month"], "inner", HotKeys.of(members, "metro_id")).select(
         "region_id",
         month_end("month").alias("date"),
         "metro_id",

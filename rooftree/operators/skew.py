@@ -99,14 +99,20 @@ def lookup_join(
 
     The lookup is broadcast if it is small; otherwise the hot facts are salted. `how` is any join type that
     keeps no unmatched lookup rows. An upper bound on the lookup's rows and the facts' hot keys are measured
-    here unless the caller gives them. As `hot` only steers the plan, it may be that of the facts' source.
+    here unless the caller gives them.
     """
     if lookup_rows is None:
         lookup_rows = lookup.count()
     if lookup_rows <= BROADCAST_ROWS.of(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    if hot is None:
-        hot = HotKeys.of(facts, *keys)
+    return salted_join(facts, lookup, keys, how, HotKeys.of(facts, *keys) if hot is None else hot)
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    """`lookup_join` for a lookup that is known to be large. `hot` concerns some or all of the keys.
+
+    It only steers the plan, so it may be measured on whatever the facts are derived from.
+    """
     if not hot:
         return facts.join(lookup, list(keys), how)
     facts, lookup = hot.salt(facts, lookup, "_slice")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rooftree.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join
 from rooftree.operators.versions import VALUE_KEY, latest_versions
+from rooftree.runtime.session import BROADCAST_ROWS
 from rooftree.sources.warehouse import Warehouse
 
 _YEAR = "calendar_year"
@@ -75,10 +76,16 @@ def merge_latest(warehouse: Warehouse, name: str, batch: Batch, keys: Sequence[s
     Withdrawals stay in the table as null amounts, so that a late older update can't revive a value. That
     makes merging indifferent to order, grouping and repetition.
     """
-    versions = batch.rows
-    if name in warehouse.tables:
-        versions = versions.unionByName(read_years(warehouse, name, batch.years))
-    warehouse.replace_partitions(name, _with_year(latest_versions(versions, keys)), _YEAR, batch.years)
+    if name not in warehouse.tables:
+        merged = latest_versions(batch.rows, keys)
+    elif batch.most_rows > BROADCAST_ROWS.of(warehouse.spark):
+        merged = latest_versions(batch.rows.unionByName(read_years(warehouse, name, batch.years)), keys)
+    else:
+        # A small batch is broadcast, so the stored rows that it doesn't touch are copied without a shuffle.
+        stored = read_years(warehouse, name, batch.years)
+        contested = batch.rows.unionByName(batch.touched(stored, keys))
+        merged = latest_versions(contested, keys).unionByName(batch.untouched(stored, keys))
+    warehouse.replace_partitions(name, _with_year(merged), _YEAR, batch.years)
 
 
 def unseen(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

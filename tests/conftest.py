@@ -42,7 +42,7 @@ def data_dirs(tmp_path_factory):
 
 @pytest.fixture
 def release(tmp_path):
-    """A tiny, sound release: the paths of its home value and rent files."""
+    """A tiny, made-up release that passes the checks: the paths of its home value and rent files."""
     home, rent = tmp_path / "home.csv", tmp_path / "rent.csv"
     home.write_text(
         "RegionID,SizeRank,RegionName,RegionType,StateName,2020-01-31,2020-02-29,2020-03-31\n"
