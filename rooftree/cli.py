@@ -212,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     add("unused", _unused, stored)
     query = add("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--data", required=True, help="the folder of input tables")
+    query.add_argument("--data", required=True, help="a folder of input tables, or a refreshed warehouse")
     query.add_argument("--warehouse", help="where to store the result, under the query's name")
     add("list", _list)
     return parser

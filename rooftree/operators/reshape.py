@@ -83,7 +83,7 @@ def unreadable_cells(cells: DataFrame) -> DataFrame:
 
 def _unpivot(panel: DataFrame, ids: list[Column], months: dict[str, dt.date]) -> DataFrame:
     """Exploding an array needs, unlike `DataFrame.unpivot`, no generated code per month."""
-    rows = use_all_cores(panel.select(*ids, text_array(list(months)).alias("_cells")), "_cells")
+    rows = use_all_cores(panel.select(*ids, text_array(list(months)).alias("_cells")))
     cells = rows.select("*", F.posexplode("_cells").alias("_month", "cell"))
     dates = F.expr("array({})".format(", ".join(f"date'{date}'" for date in months.values()))).cast("array<date>")
     return cells.select(*map(quoted, rows.columns[:-1]), dates[F.col("_month")].alias("date"), "cell")

@@ -4,7 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.runtime.session import BROADCAST_ROWS, HOT_KEY_ROWS, concurrently, shuffle_partitions, small_table
@@ -76,15 +76,15 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizes.where(F.col("_rows") > HOT_KEY_ROWS.of(rows.sparkSession))
 
 
-def use_all_cores(scanned: DataFrame, *keys: Column | str) -> DataFrame:
-    """Spread rows read from files by `keys`, if their few splits would leave cores idle for costly work.
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread rows read from files evenly, if their few splits would leave cores idle for costly work.
 
     An input that is large enough for the shuffle to matter has splits to spare, and is returned as it is.
     """
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     if scanned.rdd.getNumPartitions() > cores or len(scanned.inputFiles()) >= cores:
         return scanned
-    return scanned.repartition(cores, *keys)
+    return scanned.repartition(cores)
 
 
 def lookup_join(

@@ -1,7 +1,6 @@
 """Building the stored raw, staging and mart tables, and checking them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rooftree.functions.headers import BY_NAME, HeaderRules
 from rooftree.metrics import GROWTH_MART, HOME, LAYER_TABLES, RENT, TIME_SERIES_MART, Metric
@@ -40,7 +39,7 @@ def load_raw_layer(warehouse: Warehouse, home_panel: DataFrame, rent_panel: Data
 
 def build_staging(warehouse: Warehouse, raw: DataFrame, metric: Metric) -> int:
     """Replace a metric's staging table from its raw rows. Returns the rows written."""
-    staged = use_all_cores(stage(raw, metric.value_column), "state", F.year("date"))
+    staged = use_all_cores(stage(raw, metric.value_column))
     return replace_clustered(warehouse, metric.staging_table, staged, source=raw)
 
 

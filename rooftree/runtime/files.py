@@ -50,7 +50,8 @@ class Folder:
         finally:
             stream.close()
         if self.contains(name) or not self._fs.rename(unfinished, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+            error = FileExistsError if self.contains(name) else OSError
+            raise error(f"Could not create {self.path}/{name}")
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""

@@ -10,7 +10,7 @@ from rooftree.functions.headers import STANDARD_NAMES
 from rooftree.metrics import HOME, METRICS, RENT
 from rooftree.operators import reshape
 from rooftree.operators.deliveries import Deliveries
-from rooftree.operators.layers import ROW_KEY, stage
+from rooftree.operators.layers import stage
 from rooftree.operators.series import monthly_home_values
 from rooftree.operators.skew import use_all_cores
 from rooftree.operators.unions import union_labelled
@@ -74,14 +74,14 @@ def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw home values with every column as text, and null still null."""
-    text = reshape.as_text(use_all_cores(read_table(spark, data_dir, "home_history"), *ROW_KEY))
+    text = reshape.as_text(use_all_cores(read_table(spark, data_dir, "home_history")))
     return Warehouse.scratch(spark).store("home_values_as_text", text)
 
 
 def sink_jdbc(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the staged rents into a relational database, load them again as a rerun would, and read back."""
     database = database or Database.from_session(spark)
-    rents = use_all_cores(stage(read_table(spark, data_dir, "rent_history"), RENT.value_column), *ROW_KEY)
+    rents = use_all_cores(stage(read_table(spark, data_dir, "rent_history"), RENT.value_column))
     database.replace(RENT.staging_table, rents)
     database.replace(RENT.staging_table, rents)
     return database.read(RENT.staging_table, split_by="date")

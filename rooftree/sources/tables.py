@@ -1,7 +1,10 @@
-"""The input tables: one Parquet file or folder per table, all in one data folder."""
+"""The input tables: one Parquet file or folder per table in a data folder, or the tables of a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftree.metrics import HOME, RENT
+from rooftree.sources.warehouse import Warehouse
+
 _REGION = "region_id bigint, size_rank int, region_name string, region_type string, state_name string"
 
 SCHEMAS = {
@@ -23,9 +26,14 @@ SCHEMAS = {
     "market_events": "event_id bigint, event_name string, state_name string, start_date date",
 }
 
+# In a warehouse, the histories are the raw tables of the last refresh.
+_WAREHOUSE_NAMES = {"home_history": HOME.raw_table, "rent_history": RENT.raw_table}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table. The wide panels gain a column each month, so their schema comes from the files."""
+    if Warehouse.exists(spark, data_dir):
+        return Warehouse(spark, data_dir).read(_WAREHOUSE_NAMES.get(name, name))
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 

@@ -2,7 +2,10 @@
 
 Spark's overwrite mode deletes a table before it writes the new one, so a failure loses both. Here every
 write goes to a new folder, and a small JSON file then says which folders make up each table. Readers see
-the old state or the new one. Nothing is ever deleted. One application writes to a location at a time.
+the old state or the new one. Nothing is ever deleted.
+
+A table has one writer at a time. Applications that write different tables can share a location if its file
+system refuses to rename onto an existing file, as HDFS does.
 """
 
 import json
@@ -11,7 +14,7 @@ import re
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +28,7 @@ from rooftree.runtime.session import small_table
 
 log = logging.getLogger(__name__)
 
+_COMMITS = "_commits"
 # Named like a partition column, so that Spark can discover partitions across the folders of several writes.
 _WRITE_ID = "write_id"
 
@@ -44,12 +48,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root).path
-        self._commits = Folder(spark, f"{self.root}/_commits")
+        self._commits = Folder(spark, f"{self.root}/{_COMMITS}")
         self._lock = threading.RLock()
         numbers = [int(name[:-5]) for name in self._commits.names() if name.endswith(".json")]
         self._next_commit = max(numbers, default=0)
         self._latest: dict[str, dict] = {"tables": {}, "notes": {}}
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether anything has been committed at this location."""
+        return Folder(spark, root).contains(_COMMITS)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse that lasts as long as the application."""
@@ -158,8 +167,11 @@ class Warehouse:
     ) -> None:
         """Point readers at tables that are completely written, and update notes, in one step."""
         with self._lock:
-            state = _merged(self._state(), tables, notes)
-            self._commits.create_text(self._next_commit_name(), json.dumps(state))
+            while True:
+                state = _merged(self._state(), tables, notes)
+                # If another application took this number first, the change is laid over its commit instead.
+                with suppress(FileExistsError):
+                    return self._commits.create_text(self._next_commit_name(), json.dumps(state))
 
     def _state(self) -> dict[str, dict]:
         with self._lock:

@@ -77,7 +77,7 @@ def land_panels(spark: SparkSession, data_dir: str) -> list[CsvSource]:
     landing = scratch_folder(spark, "landing")
 
     def land(metric: Metric) -> CsvSource:
-        panel = use_all_cores(read_panel(spark, data_dir, metric), *STANDARD_NAMES)
+        panel = use_all_cores(read_panel(spark, data_dir, metric))
         return write_csv(panel, f"{landing}/{metric.name}")
 
     return concurrently(spark, *[partial(land, metric) for metric in METRICS])

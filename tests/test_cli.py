@@ -24,6 +24,9 @@ def test_layers_can_be_built_one_command_at_a_time(run, sources, warehouse, data
     assert TIME_SERIES_MART not in warehouse.tables
     assert run("rebuild") == run("check") == 0
 
+    assert run("query", "series_gaps", "--data", warehouse.root) == 0
+    assert [(row.region_id, row.missing_months) for row in warehouse.read("series_gaps").collect()] == [(2, 1)]
+
     (tmp_path / "1_dear.sql").write_text(f"SELECT * FROM {TIME_SERIES_MART} WHERE home_value > 250000")
     assert run("sql-layer", "--sql", tmp_path) == 0
     assert warehouse.read("dear").count() == 2

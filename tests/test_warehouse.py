@@ -53,6 +53,19 @@ def test_a_draft_is_seen_whole_or_not_at_all(spark, warehouse):
     assert (set(reader.tables), reader.notes) == ({"first", "second"}, {"done": True})
 
 
+def test_a_commit_that_loses_a_race_keeps_both_changes(spark, warehouse, monkeypatch):
+    create, rivals = Folder.create_text, [Warehouse(spark, warehouse.root)]
+
+    def create_after_a_rival(folder, name, text):
+        if rivals:
+            rivals.pop().commit(notes={"rival": 1})
+        create(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", create_after_a_rival)
+    warehouse.commit(notes={"own": 2})
+    assert Warehouse(spark, warehouse.root).notes == {"rival": 1, "own": 2}
+
+
 def test_append_matches_columns_by_name_and_keeps_earlier_files(spark, warehouse):
     assert warehouse.append("t", spark.sql("SELECT 1 AS id, 'a' AS name, 1.50 AS amount")) == 1
     first_files = set(warehouse.read("t").inputFiles())
