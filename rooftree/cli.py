@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.catalog import QUERIES
+from rooftree.functions.headers import HeaderRules
 from rooftree.metrics import HOME, LAYER_TABLES, METRICS, RENT
 from rooftree.plans import incremental, landing, layers, publish
 from rooftree.plans.refresh import Refresh
@@ -92,7 +93,8 @@ def _sql_layer(args: argparse.Namespace) -> None:
 def _load_files(args: argparse.Namespace) -> None:
     """Load all CSV files of a landing folder into one long table, whatever their headers."""
     warehouse = _warehouse(args)
-    landing.load_deliveries(warehouse, read_landing_folder(warehouse.spark, args.landing, args.metric))
+    rules = HeaderRules(tuple(args.id_column) or None, tuple(args.date_format))
+    landing.load_deliveries(warehouse, read_landing_folder(warehouse.spark, args.landing, args.metric), rules)
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -201,7 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     add("rebuild", _rebuild, stored)
     add("check", _check, stored)
     add("sql-layer", _sql_layer, stored).add_argument("--sql", required=True, help="a folder of <number>_<table>.sql")
-    add("load-files", _load_files, folder, stored)
+    load_files = add("load-files", _load_files, folder, stored)
+    load_files.add_argument("--id-column", action="append", default=[], help="an id header; all others are months")
+    load_files.add_argument("--date-format", action="append", default=[], help='a further format, such as "MMM yyyy"')
     add("ingest", _ingest, folder, stored, stream)
     add("apply-updates", _apply_updates, updates, stored)
     add("follow", _follow, updates, stored, stream).add_argument("job", choices=_FOLLOWERS)

@@ -6,7 +6,6 @@ from rooftree.functions.headers import BY_NAME, HeaderRules
 from rooftree.metrics import GROWTH_MART, HOME, LAYER_TABLES, RENT, TIME_SERIES_MART, Metric
 from rooftree.operators.layers import growth_mart, stage, time_series_mart
 from rooftree.operators.reshape import panel_cells, raw_rows, unreadable_cells
-from rooftree.operators.skew import use_all_cores
 from rooftree.quality.checks import run_checks
 from rooftree.quality.suites import LAYER_SUITE
 from rooftree.runtime.session import concurrently
@@ -39,34 +38,32 @@ def load_raw_layer(warehouse: Warehouse, home_panel: DataFrame, rent_panel: Data
 
 def build_staging(warehouse: Warehouse, raw: DataFrame, metric: Metric) -> int:
     """Replace a metric's staging table from its raw rows. Returns the rows written."""
-    staged = use_all_cores(stage(raw, metric.value_column))
-    return replace_clustered(warehouse, metric.staging_table, staged, source=raw)
+    return replace_clustered(warehouse, metric.staging_table, stage(raw, metric.value_column), source=raw)
 
 
-def build_time_series_mart(warehouse: Warehouse, homes: DataFrame, rents: DataFrame) -> int:
+def build_staging_layer(warehouse: Warehouse, home: DataFrame, rent: DataFrame) -> None:
+    """Replace both staging tables together, from the raw rows of both metrics."""
+    with warehouse.draft() as draft:
+        concurrently(draft.spark, lambda: build_staging(draft, home, HOME), lambda: build_staging(draft, rent, RENT))
+
+
+def build_time_series_mart(warehouse: Warehouse) -> int:
     """Replace the price-to-rent mart from the two staging tables. Returns the rows written."""
+    homes, rents = warehouse.read(HOME.staging_table), warehouse.read(RENT.staging_table)
     return replace_clustered(warehouse, TIME_SERIES_MART, time_series_mart(homes, rents), source=homes)
 
 
-def build_growth_mart(warehouse: Warehouse, homes: DataFrame) -> int:
-    """Replace the growth mart from the staged home values. Returns the rows written."""
+def build_growth_mart(warehouse: Warehouse) -> int:
+    """Replace the growth mart from the staging table of home values. Returns the rows written."""
+    homes = warehouse.read(HOME.staging_table)
     return replace_clustered(warehouse, GROWTH_MART, growth_mart(homes), source=homes)
 
 
 def rebuild_from_raw(warehouse: Warehouse) -> None:
     """Replace both staging tables and both marts together, from the stored raw tables."""
     with warehouse.draft() as draft:
-        concurrently(
-            draft.spark,
-            lambda: build_staging(draft, draft.read(HOME.raw_table), HOME),
-            lambda: build_staging(draft, draft.read(RENT.raw_table), RENT),
-        )
-        homes, rents = draft.read(HOME.staging_table), draft.read(RENT.staging_table)
-        concurrently(
-            draft.spark,
-            lambda: build_time_series_mart(draft, homes, rents),
-            lambda: build_growth_mart(draft, homes),
-        )
+        build_staging_layer(draft, draft.read(HOME.raw_table), draft.read(RENT.raw_table))
+        concurrently(draft.spark, lambda: build_time_series_mart(draft), lambda: build_growth_mart(draft))
 
 
 def build_report(warehouse: Warehouse) -> int:

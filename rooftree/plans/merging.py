@@ -76,15 +76,15 @@ def merge_latest(warehouse: Warehouse, name: str, batch: Batch, keys: Sequence[s
     Withdrawals stay in the table as null amounts, so that a late older update can't revive a value. That
     makes merging indifferent to order, grouping and repetition.
     """
-    if name not in warehouse.tables:
+    stored = read_years(warehouse, name, batch.years) if name in warehouse.tables else None
+    if stored is None:
         merged = latest_versions(batch.rows, keys)
-    elif batch.most_rows > BROADCAST_ROWS.of(warehouse.spark):
-        merged = latest_versions(batch.rows.unionByName(read_years(warehouse, name, batch.years)), keys)
-    else:
-        # A small batch is broadcast, so the stored rows that it doesn't touch are copied without a shuffle.
-        stored = read_years(warehouse, name, batch.years)
+    elif batch.most_rows <= BROADCAST_ROWS.of(warehouse.spark) < stored.count():
+        # A small batch is broadcast to a large table, whose untouched rows are then copied without a shuffle.
         contested = batch.rows.unionByName(batch.touched(stored, keys))
         merged = latest_versions(contested, keys).unionByName(batch.untouched(stored, keys))
+    else:
+        merged = latest_versions(batch.rows.unionByName(stored), keys)
     warehouse.replace_partitions(name, _with_year(merged), _YEAR, batch.years)
 
 

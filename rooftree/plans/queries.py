@@ -5,6 +5,7 @@ jobs with a `Warehouse` of your own, or use the command line.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
 
@@ -15,8 +16,7 @@ from rooftree.functions.headers import STANDARD_NAMES, HeaderRules
 from rooftree.functions.months import utc_midnight
 from rooftree.metrics import GROWTH_MART, HOME, METRICS, RENT, TIME_SERIES_MART, Metric
 from rooftree.operators import reshape, series
-from rooftree.operators.layers import stage
-from rooftree.operators.unions import union_labelled
+from rooftree.operators.unions import union_all, union_labelled
 from rooftree.plans import extract, incremental, landing, layers, publish, revisions
 from rooftree.plans.merging import read_years
 from rooftree.plans.refresh import Refresh, RefreshStopped
@@ -111,15 +111,17 @@ def stg_rents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart of home value, rent and price-to-rent ratio per region and month."""
-    warehouse, (home, rent) = Warehouse.scratch(spark), read_histories(spark, data_dir)
-    layers.build_time_series_mart(warehouse, stage(home, HOME.value_column), stage(rent, RENT.value_column))
+    warehouse = Warehouse.scratch(spark)
+    layers.build_staging_layer(warehouse, *read_histories(spark, data_dir))
+    layers.build_time_series_mart(warehouse)
     return _by_name(warehouse, TIME_SERIES_MART)
 
 
 def mart_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart of year-over-year home value growth per region and month."""
     warehouse = Warehouse.scratch(spark)
-    layers.build_growth_mart(warehouse, stage(read_table(spark, data_dir, "home_history"), HOME.value_column))
+    layers.build_staging(warehouse, read_table(spark, data_dir, "home_history"), HOME)
+    layers.build_growth_mart(warehouse)
     return _by_name(warehouse, GROWTH_MART)
 
 
@@ -156,10 +158,13 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [offer(1), offer(2)], _OFFER_SCHEMA)
 
 
-def stack_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring home values, rents and price tiers into one table with one row per metric, region and month."""
+def stack_metrics(spark: SparkSession, data_dir: str, further: Sequence[DataFrame] = ()) -> DataFrame:
+    """Bring home values, rents and price tiers into one table with one row per metric, region and month.
+
+    Any other dataset becomes one more metric by passing its `series.observations` in `further`.
+    """
     tiers = series.tier_observations(read_table(spark, data_dir, "tier_history"))
-    observed = series.home_and_rent_observations(*read_histories(spark, data_dir)).unionByName(tiers)
+    observed = union_all([series.home_and_rent_observations(*read_histories(spark, data_dir)), tiers, *further])
     return Warehouse.scratch(spark).store("monthly_metrics", series.monthly_table(observed))
 
 

@@ -97,7 +97,7 @@ class Refresh:
     def _chains(self) -> list[list[Task]]:
         """The two independent branches, and then the tasks that need both."""
         staging = {metric.staging_table: partial(_write_staging, metric) for metric in METRICS}
-        marts = {TIME_SERIES_MART: _write_time_series_mart, GROWTH_MART: _write_growth_mart}
+        marts = {TIME_SERIES_MART: layers.build_time_series_mart, GROWTH_MART: layers.build_growth_mart}
         quality = {layers.REPORT_TABLE: layers.build_report}
         trunk = [Task("staging", staging), Task("marts", marts), Task("quality", quality)]
         return [_branch(HOME, self.home), _branch(RENT, self.rent), trunk]
@@ -161,12 +161,3 @@ def _branch(metric: Metric, source: CsvSource) -> list[Task]:
 
 def _write_staging(metric: Metric, warehouse: Warehouse) -> int:
     return layers.build_staging(warehouse, warehouse.read(metric.raw_table), metric)
-
-
-def _write_time_series_mart(warehouse: Warehouse) -> int:
-    homes, rents = warehouse.read(HOME.staging_table), warehouse.read(RENT.staging_table)
-    return layers.build_time_series_mart(warehouse, homes, rents)
-
-
-def _write_growth_mart(warehouse: Warehouse) -> int:
-    return layers.build_growth_mart(warehouse, warehouse.read(HOME.staging_table))

@@ -55,6 +55,14 @@ def test_a_landing_folder_is_loaded_whole_or_as_it_grows(run, warehouse, tmp_pat
     assert sorted(row.amount for row in warehouse.read(landing.LANDED_VALUES).collect()) == [5, 5, 6, 7]
 
 
+def test_misleading_headers_load_with_named_ids_and_formats(run, warehouse, tmp_path):
+    (tmp_path / "homes.csv").write_text("RegionID,Area-Code,Jan 2020\n1,020,5")
+    rules = "--id-column", "RegionID", "--id-column", "Area-Code", "--date-format", "MMM yyyy"
+    assert run("load-files", "--landing", tmp_path, "--metric", "home", *rules) == 0
+    (row,) = warehouse.read(landing.LANDED_VALUES).collect()
+    assert (row.region_id, str(row.date), row.amount) == (1, "2020-01-01", 5)
+
+
 def test_queries_are_listed_and_their_results_stored(run, warehouse, data_dirs, capsys):
     assert main(["list"]) == 0
     assert "series_gaps                   Find the missing months" in capsys.readouterr().out

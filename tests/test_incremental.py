@@ -4,12 +4,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rooftree.catalog import QUERIES
 from rooftree.definitions import sql_definitions
 from rooftree.metrics import HOME, METRICS
 from rooftree.plans import incremental
 from rooftree.plans.merging import read_years
+from rooftree.runtime.session import BROADCAST_ROWS
 from rooftree.sources.tables import read_histories, read_table
-from tests.support import assert_same_rows, bag, run_sql
+from tests.support import assert_same_rows, bag, run_sql, session_with
 
 MAINTAINED = (incremental.CURRENT_VALUES, incremental.CURRENT_TIME_SERIES, incremental.CURRENT_GROWTH)
 
@@ -42,6 +44,12 @@ def test_late_and_repeated_batches_change_nothing(loaded, updates, data_dirs):
     assert bag(loaded.read(incremental.UPDATE_QUARANTINE).drop("reason")) == bag(invalid.distinct())
 
 
+def test_a_small_batch_merges_into_a_large_table(spark, data_dirs):
+    session = session_with(spark, {BROADCAST_ROWS.key: "500"})
+    merged = QUERIES["upsert_updates"](session, data_dirs["awkward"])
+    assert_same_rows(merged.toArrow(), run_sql(sql_definitions()["upsert_updates"], data_dirs["awkward"]))
+
+
 def test_earlier_years_keep_their_files_and_a_failed_batch_keeps_all(loaded, updates):
     incremental.apply_updates(loaded, updates.limit(0))
     started = loaded.tables
