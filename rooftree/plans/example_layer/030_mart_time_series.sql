@@ -1,9 +1,10 @@
 -- A left join, written as its matched and unmatched halves: adaptive execution can split a hot key on
--- either side of an inner join, but only on the left side of an outer one.
+-- either side of an inner join, but only on the left side of an outer one. Both tables grow together, so
+-- the hints keep either from being broadcast.
 WITH rents AS (SELECT region_id, date, rent_value FROM stg_rents)
-SELECT region_id, region_name, state, date, home_value, rent_value,
+SELECT /*+ MERGE(stg_home_values) */ region_id, region_name, state, date, home_value, rent_value,
        if(rent_value > 0, double(home_value) / double(rent_value * 12), NULL) AS price_to_rent_ratio
 FROM stg_home_values JOIN rents USING (region_id, date)
 UNION ALL
-SELECT region_id, region_name, state, date, home_value, NULL, NULL
+SELECT /*+ MERGE(stg_home_values) */ region_id, region_name, state, date, home_value, NULL, NULL
 FROM stg_home_values LEFT ANTI JOIN (SELECT DISTINCT region_id, date FROM rents) USING (region_id, date);

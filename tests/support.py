@@ -22,7 +22,7 @@ from rooftree.runtime.session import (
 # The tests run thousands of tiny jobs, which gain nothing from many tasks, large buffers or compiling anew.
 FAST_START = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-Xms3g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:InitialRAMPercentage=10 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.default.parallelism": "3",
     "spark.buffer.pageSize": "2m",
     "spark.shuffle.sort.bypassMergeThreshold": "0",
