@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.llm.expressions import count_of, let, or_empty, running_totals, total
+from rooftree.llm.expressions import count_of, let, or_empty, running, total
 from rooftree.llm.frames import with_offsets
 
 # Turn numbers that differ only in these low bits are summed up by one task.
@@ -186,7 +186,7 @@ def _loss_spans(pieces: Column, n_repeated: Column, footer_chars: int) -> Column
 
     lengths = F.transform(pieces, lambda piece: F.length(piece.header) + F.length(piece.body) + footer_chars)
     return let(
-        running_totals(lengths),
+        running(lengths),
         lambda starts: F.array_compact(F.transform(pieces, lambda piece, position: span(starts, piece, position))),
     )
 

@@ -1,6 +1,8 @@
 """Column expressions over texts and arrays of words, all built from Spark's own functions."""
 
+import operator
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 # A word is whatever stands between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_TOTALS_PER_STEP = 256
+_STRETCH = 256
 
 
 def or_empty(text: Column | str) -> Column:
@@ -47,20 +49,55 @@ def total(values: Column, kind: str = "long") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)
 
 
-def running_totals(values: Column) -> Column:
-    """The sums of the first 0, 1, ..., n values. They are appended in stretches, as each append copies the array."""
+def running(values: Column, combine: Callable[[Column, Column], Column] = operator.add) -> Column:
+    """The sums, or other folds from 0, of the first 0, 1, ..., n values.
 
-    def extend(sums: Column, stretch: Column) -> Column:
+    They are appended in stretches, because each append copies the array.
+    """
+
+    def extend(folds: Column, stretch: Column) -> Column:
         added = F.aggregate(
-            stretch, F.array(F.element_at(sums, -1)), lambda own, n: F.array_append(own, F.element_at(own, -1) + n)
+            stretch,
+            F.array(F.element_at(folds, -1)),
+            lambda own, value: F.concat(own, F.array(combine(F.element_at(own, -1), value))),
         )
-        return F.concat(sums, F.slice(added, 2, _TOTALS_PER_STEP))
+        return F.concat(folds, F.slice(added, 2, _STRETCH))
 
     return let(
         values,
         lambda bound: F.aggregate(
-            indexes(F.size(bound), _TOTALS_PER_STEP),
+            indexes(F.size(bound), _STRETCH),
             F.array(F.lit(0)).cast("array<bigint>"),
-            lambda sums, first: extend(sums, F.slice(bound, first + 1, _TOTALS_PER_STEP)),
+            lambda folds, first: extend(folds, F.slice(bound, first + 1, _STRETCH)),
         ),
     )
+
+
+def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """`body(excerpt)`, where `excerpt(start, end)` gives those code points of the text, as far as it has them.
+
+    `substring` walks a text from its beginning, so many excerpts of a long text would take quadratic time.
+    """
+
+    def excerpt(pages: Column, start: Column, end: Column) -> Column:
+        start = F.greatest(start, F.lit(0))
+        numbers = F.sequence((start / _STRETCH).cast("int"), (end / _STRETCH).cast("int"))
+        opened = F.array_join(F.transform(numbers, lambda number: F.get(pages, number)), "")
+        return opened.substr((start % _STRETCH + 1).cast("int"), (end - start).cast("int"))
+
+    return let(words_of(text, f"(?s).{{1,{_STRETCH}}}"), lambda pages: body(partial(excerpt, pages)))
+
+
+def edited(text: Column, edits: Column) -> Column:
+    """The text after edits (`start`, `end`, `replacement`) that are in order and don't overlap."""
+
+    def rewrite(bound: Column, excerpt: Callable[[Column, Column], Column]) -> Column:
+        def up_to_end_of(edit: Column, number: Column) -> Column:
+            return F.concat(excerpt(F.zeroifnull(F.get(bound, number - 1).end), edit.start), edit.replacement)
+
+        rest = excerpt(F.element_at(bound, -1).end, F.length(text))
+        return F.concat(F.array_join(F.transform(bound, up_to_end_of), ""), rest)
+
+    return let(
+        edits, lambda bound: F.when(F.size(bound) > 0, with_excerpts(text, partial(rewrite, bound))).otherwise(text)
+    )

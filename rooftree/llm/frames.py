@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftree.llm.expressions import or_empty
+from rooftree.runtime.scratch import materialize
+from rooftree.runtime.session import shuffle_partitions
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -19,6 +23,22 @@ def literal_table(spark: SparkSession, records: Sequence[Mapping], fields: str)
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")))
 
 
+def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
+    """Enough buckets that each stays small at any size of the data, and that every shuffle partition has work."""
+    return max(amount // per_bucket + 1, 2 * shuffle_partitions(spark))
+
+
+def materialize_and_release(frame: DataFrame) -> DataFrame:
+    """`materialize`, having Spark free the step's shuffle files at once and not at some later garbage collection."""
+    settings = frame.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(frame)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def with_offsets(
     rows: DataFrame, group: Sequence[str], band: str, order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:

@@ -4,9 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.llm.decontamination import find_leaks
+from rooftree.llm.entities import PERSONAL_DATA, as_edits, recognized_spans
 from rooftree.llm.licenses import FAMILY_NOTICES, LicenseIndex
 from rooftree.llm.mixing import Mix, mix_sources, repeating_weights
+from rooftree.llm.pii import Bootstrap
 from rooftree.llm.quality_rules import judge_quality
+from rooftree.llm.repeats import remove_repeats
+from rooftree.llm.simhash import fingerprints, group_fingerprints
+from rooftree.llm.token_counts import TokenCounter
+from rooftree.llm.toxicity import ToxicityLearner
 from rooftree.sources.tables import read_table
 
 
@@ -40,6 +46,62 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.documents.select("doc_id", "n_words").join(found, "doc_id", "left").fillna(nothing)
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens as it is and with its personal data redacted, and how much had to be encoded twice."""
+    counter = TokenCounter.from_file()
+    counted = counter.count(read_table(spark, data_dir, "documents")).withColumn("before", F.col("n_tokens"))
+    redacted = counter.edit(counted, as_edits(recognized_spans("text")))
+    return redacted.select(
+        "doc_id", F.col("before").alias("n_tokens"), F.col("n_tokens").alias("n_tokens_redacted"), "encoded_chars"
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier documents, and a digest of what it keeps."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of them are held out, so that the scores can be judged."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = ToxicityLearner().fit(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the personal data known by its form, and the `spans` of all finds."""
+    docs, bootstrap = read_table(spark, data_dir, "documents"), Bootstrap()
+    base_kinds = [recognizer.kind for recognizer in PERSONAL_DATA]
+    rank = F.array_position(F.lit([recognizer.kind for recognizer in bootstrap.seeds]), F.col("kind"))
+    entry = F.struct(rank, "start", F.concat_ws(":", "kind", "start", "end").alias("written"))
+
+    def listed(entries: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(entries))["written"], ",")
+
+    counts = {f"n_{kind}": F.count_if(F.col("seed") & (F.col("kind") == kind)) for kind in base_kinds}
+    found = bootstrap.extract(docs).spans.groupBy("doc_id").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        listed(F.when(F.col("seed") & F.col("kind").isin(base_kinds), entry)).alias("base"),
+        listed(entry).alias("spans"),
+    )
+    every = docs.select("doc_id").join(found, "doc_id", "left").fillna(0, list(counts)).fillna("", ["base", "spans"])
+    return every.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash over four-word shingles, and its group under links of at most four differing bits."""
+    grouped = group_fingerprints(fingerprints(read_table(spark, data_dir, "documents")))
+    return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main statistics, whether it is kept, and the number of the rule that rejected it."""
     verdicts = judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
