@@ -130,7 +130,9 @@ class Restorer:
 def _lattice(observed: str) -> Iterator[list[tuple[str, bytes, float]]]:
     """For each character, and then for the end, its readings with their symbols and channel scores."""
     for previous, character in zip(" " + observed, observed):
-        options = [(character, _symbols(character.encode()), 0.0)]
+        # Next to letters, a sign other than the exclamation mark is no likelier to be meant than to be a disguise.
+        literal = _ALTERED if character in STAND_INS and character != "!" else 0.0
+        options = [(character, _symbols(character.encode()), literal)]
         options += [(letter, _symbols(letter.encode()), _ALTERED) for letter in STAND_INS.get(character, "")]
         if character == previous or character in SEPARATORS:
             options.append(("", b"", _ALTERED))

@@ -23,6 +23,15 @@ def literal_table(spark: SparkSession, records: Sequence[Mapping], fields: str)
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")))
 
 
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows, those with the smallest hashes of their `doc_id`. `rows` is read twice.
+
+    A filter on the hash comes first. Without it, every partition would send its own best `limit` rows to one place.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    return rows.where(draw * rows.count() <= 1.2 * limit + 100).orderBy(draw, *rows.columns).limit(limit)
+
+
 def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
     """Enough buckets that each stays small at any size of the data, and that every shuffle partition has work."""
     return max(amount // per_bucket + 1, 2 * shuffle_partitions(spark))

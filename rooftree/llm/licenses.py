@@ -23,7 +23,7 @@ from rooftree.runtime.scratch import materialize
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _POSTINGS = "array<struct<offset: int, term: string, weight: double>>"
 _ENTRY_FIELDS = (
-    f"anchor: string, label: string, lead: int, postings: {_POSTINGS}, "
+    f"anchor: string, label: string, postings: {_POSTINGS}, "
     f"phrases: array<struct<slack: int, postings: {_POSTINGS}>>"
 )
 
@@ -115,7 +115,7 @@ class LicenseIndex:
         return cls(documents, notices, idf)
 
     def matches(self, least_score: float = 0.5, slack: int = 3) -> DataFrame:
-        """One row per place where a notice stands: `doc_id`, `label`, `position` of its rarest key phrase, `score`.
+        """One row per place where a notice stands: `doc_id`, `label`, `position` of its first key phrase, `score`.
 
         The score is the share of the notice's words, weighted by rarity, that stand within `slack` words of where
         they belong. Overlapping places all count; repeated rows add none.
@@ -133,9 +133,10 @@ class LicenseIndex:
         def stands(expected: Column, shift: Column) -> Column:
             return F.array_contains("nearby", _posting(F.col("at") + expected.offset + shift, expected.term))
 
-        def holds(phrase: Column) -> Column:
-            shifts = F.sequence(-phrase.slack, phrase.slack)
-            return F.exists(shifts, lambda shift: F.forall(phrase.postings, lambda word: stands(word, shift)))
+        def start_of(phrase: Column) -> Column:
+            allowed = F.sequence(-phrase.slack, phrase.slack)
+            fitting = F.filter(allowed, lambda shift: F.forall(phrase.postings, lambda word: stands(word, shift)))
+            return (F.col("at") + phrase.postings[0].offset + F.get(fitting, 0)).cast("long")
 
         shifts = F.lit(sorted(range(-slack, slack + 1), key=abs))
         shared = F.filter(postings, lambda word: F.exists(shifts, lambda shift: stands(word, shift)))
@@ -143,8 +144,8 @@ class LicenseIndex:
         hits = self.documents.select("doc_id", F.inline(F.array_compact(F.transform(postings, hit))))
         return (
             hits.join(F.broadcast(literal_table(hits.sparkSession, entries, _ENTRY_FIELDS)), "anchor")
-            .where(F.forall("phrases", holds))
-            .groupBy("doc_id", "label", (F.col("at") - F.col("lead")).cast("long").alias("position"))
+            .where(F.forall("phrases", lambda phrase: start_of(phrase).isNotNull()))
+            .groupBy("doc_id", "label", start_of(F.col("phrases")[0]).alias("position"))
             .agg(F.max(score).alias("score"))
             .where(F.col("score") >= least_score)
         )
@@ -160,7 +161,6 @@ class LicenseIndex:
         return {
             "anchor": terms[anchor],
             "label": notice.label,
-            "lead": next(anchor - phrase.start for phrase in notice.key_phrases if anchor in phrase),
             "postings": postings(range(len(terms))),
             "phrases": [
                 {"slack": 0 if anchor in phrase else slack, "postings": postings(phrase)}

@@ -135,7 +135,7 @@ def _apportion(targets: DataFrame, block_words: int, max_epochs: int) -> DataFra
         claims.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_QUOTIENTS_PER_ROW))))
         .repartition(partitions, "source_key", "first")
         .select("source_key", "target", F.explode(F.sequence("first", last_in_row)).alias("block"))
-        .withColumn("quotient", F.col("target") / (2 * F.col("block") + 1))
+        .withColumn("quotient", F.round(F.col("target") / (2 * F.col("block") + 1), 9))
         # The last seat goes at a quotient of about half a block, so these bands hold equally many seats.
         .withColumn("band", F.floor(block_words / 2 * partitions * _BANDS_PER_PARTITION / F.col("quotient")))
     )

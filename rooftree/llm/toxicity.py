@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.deobfuscation import Restorer
-from rooftree.llm.frames import identified_texts
+from rooftree.llm.frames import bounded_sample, identified_texts
 from rooftree.runtime.scratch import materialize
 
 _STEM_LETTERS, _STEM_MARK = 5, "-"
@@ -95,7 +95,7 @@ class ToxicityLearner:
 
         texts = identified_texts(docs)
         verdicts = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")).dropna()
-        sample = verdicts.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(self.max_examples)
+        sample = bounded_sample(verdicts.join(texts, "doc_id", "left_semi"), self.max_examples)
         distinct = texts.join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
         worded = distinct.select(F.xxhash64("text").alias("example"), "toxic", distinct_words("text").alias("words"))
         stems = F.transform("words", lambda word: F.concat(word.substr(1, _STEM_LETTERS), F.lit(_STEM_MARK)))
