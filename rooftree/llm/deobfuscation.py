@@ -26,8 +26,9 @@ STAND_INS = {
 }
 SEPARATORS = " *-./_"
 
-# The channel's log probability of one altered character, and that of a character in a code that is no word at all.
-_ALTERED, _VERBATIM = -1.0, -5.0
+# The channel's log probabilities: of an altered character, of a letter written twice for once, which ordinary
+# spelling explains more often, and of each character in a code that is no word at all.
+_ALTERED, _DOUBLED, _VERBATIM = -1.0, -7.0, -5.0
 # A doubled letter is suspect if the corpus doubles it less often than this.
 _RARE_DOUBLE = 0.002
 
@@ -129,13 +130,16 @@ class Restorer:
 
 def _lattice(observed: str) -> Iterator[list[tuple[str, bytes, float]]]:
     """For each character, and then for the end, its readings with their symbols and channel scores."""
-    for previous, character in zip(" " + observed, observed):
+    for position, character in enumerate(observed):
         # Next to letters, a sign other than the exclamation mark is no likelier to be meant than to be a disguise.
         literal = _ALTERED if character in STAND_INS and character != "!" else 0.0
         options = [(character, _symbols(character.encode()), literal)]
         options += [(letter, _symbols(letter.encode()), _ALTERED) for letter in STAND_INS.get(character, "")]
-        if character == previous or character in SEPARATORS:
+        if character in SEPARATORS:
             options.append(("", b"", _ALTERED))
+        elif character == observed[position - 1 : position]:
+            stretched = 3 * character in observed[max(position - 2, 0) : position + 2]
+            options.append(("", b"", _ALTERED if stretched else _DOUBLED))
         yield options
     yield [("", _symbols(b" "), 0.0)]
 

@@ -53,14 +53,17 @@ class ToxicityModel:
 class ToxicityLearner:
     """Learns from at most `max_examples` labelled documents, chosen by a hash of their ids.
 
-    The `max_features` words and stems that lean most to the toxic side are weighted by logistic regression.
-    The penalty `l1` drops those that add nothing, and `l2` spreads the weight over the rest.
+    Up to `max_features` words and stems that lean to the toxic side by `least_leaning` standard deviations are
+    weighted by logistic regression. The penalty `l1` drops those that add nothing, and `l2` spreads the weight over
+    the rest. Any text may be labelled toxic at the rate `label_noise`, so that no innocent word is blamed for that.
     """
 
     max_examples: int = 20_000
     max_features: int = 2_000
+    least_leaning: float = 2.5
     l1: float = 0.1
-    l2: float = 0.05
+    l2: float = 0.3
+    label_noise: float = 0.01
     steps: int = 400
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -78,7 +81,7 @@ class ToxicityLearner:
 
         chosen = F.broadcast(self._leaning_features(examples))
         held = examples.select("example", F.explode("features").alias("feature")).join(chosen, "feature")
-        counts = held.groupBy("feature", "example").count().toArrow().sort_by([("feature", "ascending"), ("example", "ascending")])
+        counts = held.groupBy("feature", "example").count().toArrow().sort_by("example").sort_by("feature")
         features = counts["feature"].combine_chunks().dictionary_encode()
         rows = np.searchsorted(list(toxic_by_id), counts["example"].to_numpy())
         *weights, bias = self._regress(rows, features.indices.to_numpy(), counts["count"].to_numpy(), toxic).tolist()
@@ -102,12 +105,13 @@ class ToxicityLearner:
         return worded.select("example", "toxic", F.concat("words", stems).alias("features"))
 
     def _leaning_features(self, examples: DataFrame) -> DataFrame:
-        """The features whose documents are toxic most often beyond chance, in standard deviations."""
-        chance = examples.agg(F.sum(F.size("features") * F.col("toxic").cast("int")) / F.greatest(F.sum(F.size("features")), F.lit(1))).first()[0]
+        """Long texts hold more features, so what chance would give is measured on features, not on documents."""
+        sizes = dict(examples.groupBy("toxic").agg(F.sum(F.size("features")) + 1).collect())
+        chance = sizes[True] / sum(sizes.values())
         held = examples.select("toxic", F.explode(F.array_distinct("features")).alias("feature"))
         counts = held.groupBy("feature").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("all"))
-        leaning = (F.col("toxic") - chance * F.col("all")) / F.sqrt(F.col("all") + 2)
-        frequent = counts.where((F.col("toxic") >= 2) & (leaning > 0))
+        leaning = (F.col("toxic") - chance * F.col("all")) / F.sqrt((F.col("all") + 2) * chance * (1 - chance))
+        frequent = counts.where((F.col("toxic") >= 2) & (leaning >= self.least_leaning))
         return frequent.orderBy(leaning.desc(), "feature").limit(self.max_features).select("feature")
 
     def _regress(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -115,9 +119,10 @@ class ToxicityLearner:
         width = columns.max(initial=-1) + 1
         weights, squares = np.zeros(width + 1), np.full(width + 1, 1e-9)
         for _ in range(self.steps):
-            errors = _sigmoid(weights[-1] + np.bincount(rows, values * weights[columns], len(toxic))) - toxic
-            slopes = np.bincount(columns, values * errors[rows], width) + self.l1 + self.l2 * weights[:-1]
-            gradient = np.append(slopes, errors.sum())
+            scores = _sigmoid(weights[-1] + np.bincount(rows, values * weights[columns], len(toxic)))
+            errors = scores - toxic * scores / (scores + self.label_noise * (1 - scores))
+            slopes = np.bincount(columns, values * errors[rows], width) + self.l1
+            gradient = np.append(slopes, errors.sum()) + self.l2 * weights
             squares += gradient**2
             weights -= gradient / np.sqrt(squares)
             weights[:-1] = np.maximum(weights[:-1], 0)
