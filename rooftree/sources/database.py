@@ -19,6 +19,8 @@ URL_SETTING = f"{_SETTINGS}url"
 
 _BATCH_ROWS = 10_000
 _LOAD_ATTEMPTS = 3
+# The SQL states for an unknown table: those of PostgreSQL, the X/Open standard and Derby.
+_NO_SUCH_TABLE = ("42P01", "42S02", "42X05")
 
 
 class Database:
@@ -68,11 +70,13 @@ class Database:
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add rows by column name, creating the table if it is absent. Returns the number of rows written."""
-        if not self.has_table(table):
-            return self.replace(table, rows)
         columns = ", ".join(map(_sql_identifier, rows.columns))
         with self._side_table(table, rows) as (side, written):
-            self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side}", f"DROP TABLE {side}")
+            if self.has_table(table):
+                self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side}", f"DROP TABLE {side}")
+            else:
+                # Should the table exist after all, the rename fails and its rows stay.
+                self._execute(self._rename(side, table))
         return written
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
@@ -89,11 +93,14 @@ class Database:
         return reader.load()
 
     def has_table(self, table: str) -> bool:
+        """Whether the table exists. Any other reason why it can't be read, such as a lock timeout, is raised."""
         with self._connect() as connection:
             try:
                 connection.createStatement().execute(f"SELECT 1 FROM {_checked(table)} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                    return False
+                raise
             return True
 
     @contextmanager
