@@ -1,5 +1,6 @@
 """Small metadata files and folder listings on any file system that Spark can reach."""
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,11 +29,14 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._location))
 
     def fingerprint(self) -> str:
-        """Text that changes when the file or folder at this path is delivered anew."""
-        entries = self._fs.globStatus(self._location) or []
-        changed = max((entry.getModificationTime() for entry in entries), default=0)
-        size = sum(self._fs.getContentSummary(entry.getPath()).getLength() for entry in entries)
-        return f"{self.path}, {size} bytes, changed at {changed}"
+        """A digest of the name, size and time of every file at or below this path, which may be a pattern."""
+        described = []
+        for entry in self._fs.globStatus(self._location) or []:
+            files = self._fs.listFiles(entry.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                described.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr((self.path, sorted(described))).encode()).hexdigest()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
