@@ -104,12 +104,14 @@ def fit_factors(profiles: DataFrame, years: range, count: int) -> Factors:
     """
     changes = [profiles.profile[index] for index in range(len(years))]
     lower = np.tril_indices(len(years))
-    region_count, center, covariances = profiles.agg(
+    region_count, all_equal, center, covariances = profiles.agg(
         F.count("*"),
+        # Merging partial covariances leaves rounding noise, so they can't show that nothing varies.
+        F.array(*map(F.min, changes)) == F.array(*map(F.max, changes)),
         F.array(*map(F.avg, changes)),
         F.array(*[F.covar_pop(changes[row], changes[column]) for row, column in zip(*lower)]),
     ).first()
-    if region_count <= count or not any(covariances):
+    if region_count <= count or all_equal:
         return Factors(years, region_count)
 
     matrix = np.zeros((len(years), len(years)))

@@ -22,15 +22,12 @@ def nearest_neighbours(points: DataFrame, vector: str, count: int, curves: int =
     More curves find more of the true neighbours. `points` is read more than once and should be stored.
     """
     total, extent = points.agg(F.count("*"), F.max(F.array_max(F.transform(vector, F.abs)))).first()
-    blocks = total // max(BLOCK_REGIONS.of(points.sparkSession), count + 1)
-    if blocks <= 1:
-        blocked = points.withColumn("block", F.lit(0))
-    else:
-        keys = F.posexplode(_curve_keys(vector, extent or 1.0, curves)).alias("curve", "key")
-        placed = with_position(points.select("region_id", vector, keys), ["curve", "key", "region_id"], "position")
-        # Every curve has `total` positions, so no block spans two curves.
-        block = F.call_function("div", placed.position.cast("decimal(19,0)") * blocks, F.lit(total))
-        blocked = placed.withColumn("block", block)
+    blocks = max(total // max(BLOCK_REGIONS.of(points.sparkSession), count + 1), 1)
+    keys = F.posexplode(_curve_keys(vector, extent or 1.0, curves)).alias("curve", "key")
+    placed = with_position(points.select("region_id", vector, keys), ["curve", "key", "region_id"], "position")
+    # Every curve has `total` positions, so no block spans two curves.
+    number = F.call_function("div", placed.position.cast("decimal(19,0)") * blocks, F.lit(total))
+    blocked = placed.withColumn("block", number)
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("region_id")
