@@ -22,6 +22,11 @@ def csv_lines(text: Column) -> Column:
     return F.array_remove(F.split(body, r"\r?\n"), "")
 
 
+def csv_header(text: Column) -> Column:
+    """The first of `csv_lines`, found without splitting the others."""
+    return empty_to_null(F.regexp_extract(text, r"\A\uFEFF?+(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)", 1))
+
+
 def csv_fields(line: Column) -> Column:
     """A line's fields, unquoted, however many there are. `from_csv` would need their number up front."""
 

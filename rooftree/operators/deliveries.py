@@ -5,21 +5,31 @@ the whole file as `csv_text`, and are taken apart by column expressions. Their o
 along, so nothing has to be joined back.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.cells import cell_fault, csv_fields, csv_lines, empty_to_null, parse_amount, parse_digits
+from rooftree.functions.cells import (
+    cell_fault,
+    csv_fields,
+    csv_header,
+    csv_lines,
+    empty_to_null,
+    parse_amount,
+    parse_digits,
+)
 from rooftree.functions.headers import BY_NAME, STANDARD_NAMES, HeaderRules, standard_name
 from rooftree.operators.reshape import RAW_ID_TYPES, raw_rows
+from rooftree.runtime.scratch import materialized
 from rooftree.runtime.session import CHUNK_LINES
 
 
 def describe_headers(files: DataFrame, rules: HeaderRules = BY_NAME) -> DataFrame:
     """One row per file and header field, with its role, and its standard name or date."""
     headers = csv_fields(F.col("header_line"))
-    first_lines = files.select("file_id", F.get(csv_lines(F.col("csv_text")), 0).alias("header_line"))
+    first_lines = files.select("file_id", csv_header(F.col("csv_text")).alias("header_line"))
     fields = first_lines.select("file_id", F.posexplode(headers).alias("index", "header"))
     header = F.col("header")
     return fields.withColumn("role", rules.role(header)).select(
@@ -35,13 +45,29 @@ def describe_headers(files: DataFrame, rules: HeaderRules = BY_NAME) -> DataFram
 class Deliveries:
     """Delivered files, seen as records, fields, values and faults.
 
-    `ids` maps the id headers to keep to the names of their columns.
+    `ids` maps the id headers to keep to the names of their columns. Whoever takes more than one view passes a
+    function to `store` the split files, so that they are split and shuffled only once.
     """
 
-    def __init__(self, files: DataFrame, rules: HeaderRules = BY_NAME, ids: Mapping[str, str] = STANDARD_NAMES):
+    def __init__(
+        self,
+        files: DataFrame,
+        rules: HeaderRules = BY_NAME,
+        ids: Mapping[str, str] = STANDARD_NAMES,
+        store: Callable[[DataFrame], DataFrame] = lambda chunks: chunks,
+    ):
         self._carried = [name for name in files.columns if name != "csv_text"]
         self._ids = list(ids.values())
-        self._records = _records(_chunks(files), rules, ids)
+        self._records = _records(store(_chunks(files)), rules, ids)
+
+    @classmethod
+    @contextmanager
+    def stored(
+        cls, files: DataFrame, rules: HeaderRules = BY_NAME, ids: Mapping[str, str] = STANDARD_NAMES
+    ) -> Iterator["Deliveries"]:
+        """Deliveries whose split files are stored for the length of a block."""
+        with ExitStack() as cleanup:
+            yield cls(files, rules, ids, lambda chunks: cleanup.enter_context(materialized(chunks)))
 
     def fields(self) -> DataFrame:
         """Every field under its own file's header, as text. Overlong records are left out."""

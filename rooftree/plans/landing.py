@@ -19,14 +19,14 @@ def load_deliveries(
     warehouse: Warehouse, files: DataFrame, rules: HeaderRules = BY_NAME, ids: Mapping[str, str] = STANDARD_NAMES
 ) -> int:
     """Replace one long table with the values of all files, and quarantine what can't be loaded."""
-    deliveries = Deliveries(files, rules, ids)
-    return _replace_with_quarantine(warehouse, LANDED_VALUES, deliveries.values(), deliveries)
+    with Deliveries.stored(files, rules, ids) as deliveries:
+        return _replace_with_quarantine(warehouse, LANDED_VALUES, deliveries.values(), deliveries)
 
 
 def merge_deliveries(warehouse: Warehouse, files: DataFrame) -> int:
     """Replace the table of each value's newest release, and quarantine what can't be loaded."""
-    deliveries = Deliveries(files.select("file_id", "metric", "released_on", "csv_text"))
-    return _replace_with_quarantine(warehouse, MERGED_VALUES, newest_releases(deliveries.values()), deliveries)
+    with Deliveries.stored(files.select("file_id", "metric", "released_on", "csv_text")) as deliveries:
+        return _replace_with_quarantine(warehouse, MERGED_VALUES, newest_releases(deliveries.values()), deliveries)
 
 
 def newest_releases(values: DataFrame) -> DataFrame:

@@ -23,8 +23,11 @@ def ingest_files(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """
     identified = deliveries.withColumn("sha256", F.sha2("csv_text", 256))
     new_files = unseen(warehouse, INGESTED_FILES, identified, _FILE_IDENTITY)
-    with materialized(new_files) as files, warehouse.draft() as draft:
-        parsed = Deliveries(files.select("file_id", "file_name", "metric", "csv_text"))
+    with (
+        materialized(new_files) as files,
+        Deliveries.stored(files.select("file_id", "file_name", "metric", "csv_text")) as parsed,
+        warehouse.draft() as draft,
+    ):
         concurrently(
             draft.spark,
             lambda: draft.append(INGESTED_FILES, files.drop("csv_text")),
