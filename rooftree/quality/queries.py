@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.metrics import HOME, METRICS, RENT
-from rooftree.operators.layers import derive_layers
 from rooftree.operators.reshape import panel_cells, raw_rows
 from rooftree.operators.series import home_and_rent_observations, monthly_by_metric
 from rooftree.operators.unions import union_labelled
 from rooftree.quality import series, tables
-from rooftree.quality.checks import run_checks
 from rooftree.quality.suites import LAYER_SUITE
+from rooftree.quality.tallies import layer_report
 from rooftree.sources.tables import read_histories, read_table
 from rooftree.sources.wide_csv import read_panel
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all six layer tables for row counts, emptiness, nulls, negative values and date ranges."""
-    return run_checks(derive_layers(*read_histories(spark, data_dir)), LAYER_SUITE)
+    return layer_report(*read_histories(spark, data_dir))
 
 
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,7 @@ def value_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _run_part_of_suite(spark: SparkSession, data_dir: str, check_name: str) -> DataFrame:
     checks = [check for check in LAYER_SUITE if check.name == check_name]
-    return run_checks(derive_layers(*read_histories(spark, data_dir), {check.table for check in checks}), checks)
+    return layer_report(*read_histories(spark, data_dir), checks)
 
 
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
