@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.analytics import comovement, cycles, geography, growth, indexes, summaries, tiers, trends, valuation
+from rooftree.analytics.inequality import theil_decomposition
 from rooftree.metrics import GROWTH_MART, TIME_SERIES_MART
 from rooftree.operators import series
 from rooftree.operators.layers import derive_layers
@@ -55,6 +56,11 @@ def valuation_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.ratio_against_history(_paired(spark, data_dir))
 
 
+def valuation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how home values and rents went on to move in markets that were cheap or dear by their ratio."""
+    return valuation.backtest(_paired(spark, data_dir))
+
+
 def ratio_with_latest_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give price-to-rent ratios that fall back on a recent rent when a month's own is missing."""
     return valuation.ratio_with_latest_rent(_paired(spark, data_dir))
@@ -90,6 +96,11 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.roll_up_hierarchy(_homes(spark, data_dir), _directory(spark, data_dir))
 
 
+def value_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each month how unequal local home values are: between states, between metros and within them."""
+    return theil_decomposition(_homes(spark, data_dir), _directory(spark, data_dir))
+
+
 def state_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the two marts by state and month for dashboards."""
     layers = derive_layers(*read_histories(spark, data_dir))

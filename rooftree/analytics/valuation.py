@@ -1,11 +1,18 @@
 """Home values against rents: which grows faster, and how dear a market is by its price-to-rent ratio."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.money import compare_quotients, from_cents, price_to_rent, relative_change
+from rooftree.functions.money import compare_quotients, from_cents, price_to_rent, quotient_sort_key, relative_change
 from rooftree.functions.months import month_end
+from rooftree.operators.ordering import rank_descending
 from rooftree.operators.series import along_series, months_earlier, with_run
+from rooftree.runtime.scratch import materialize
+
+# A large month is ranked in bands of ratios that lie within a thousandth of each other.
+_BANDS_PER_LOG_UNIT = 1000
 
 
 def home_vs_rent_growth(paired: DataFrame) -> DataFrame:
@@ -92,3 +99,33 @@ def ratio_with_latest_rent(paired: DataFrame, oldest_months: int = 3) -> DataFra
         from_cents("latest_rent").alias("rent_value"),
         price_to_rent("home", "latest_rent").alias("price_to_rent_ratio"),
     )
+
+
+def backtest(paired: DataFrame, horizons: Sequence[int] = (12, 36, 60)) -> DataFrame:
+    """Sort each month's markets into quintiles by price-to-rent ratio, and follow them over the horizons, in months.
+
+    Quintile 1 is the cheapest, and equal ratios share one. Quintiles use only what was known in that month, so markets
+    that can't be followed still count for them. The factors are geometric means of later over starting values.
+    """
+
+    def outcome(horizon: int) -> Column:
+        later = [months_earlier(metric, -horizon).alias(f"later_{metric}") for metric in ("home", "rent")]
+        return F.struct(F.lit(horizon).alias("horizon_months"), *later)
+
+    def factor(metric: str) -> Column:
+        return F.exp(F.avg(F.log(F.col(f"later_{metric}") / F.col(metric)))).alias(f"{metric}_factor")
+
+    markets = materialize(paired.dropna().withColumn("outcomes", F.array(*map(outcome, horizons))))
+    coarse, fine = quotient_sort_key("home", "rent")
+    cheapness = markets.withColumns({"coarse": -coarse, "fine": -fine})
+    band = -F.floor(F.log1p(-F.col("coarse")) * _BANDS_PER_LOG_UNIT)
+    ranked = rank_descending(cheapness, ["month"], ["coarse", "fine"], band)
+    quintile = (F.call_function("div", 5 * (ranked.rank - 1), ranked.group_size) + 1).cast("int").alias("quintile")
+    followed = ranked.select("month", quintile, "home", "rent", F.inline("outcomes")).dropna()
+    return followed.groupBy(month_end("month").alias("date"), "quintile", "horizon_months").agg(
+        F.count("*").alias("region_count"),
+        F.avg(price_to_rent("home", "rent")).alias("mean_ratio"),
+        factor("home"),
+        factor("rent"),
+        F.avg((F.col("later_home") < F.col("home")).cast("double")).alias("fell_share"),
+    )
