@@ -15,7 +15,7 @@ from rooftree.plans import incremental, landing, layers, publish
 from rooftree.plans.refresh import Refresh
 from rooftree.plans.sql_layer import build_sql_layer, read_statements
 from rooftree.quality.checks import QualityError, enforce
-from rooftree.quality.suites import LAYER_SUITE
+from rooftree.quality.suites import LAYER_SUITE, RAW_RULES
 from rooftree.runtime.session import build_session
 from rooftree.sources.database import URL_SETTING, Database
 from rooftree.sources.landing import read_landing_folder, watch_landing_folder
@@ -53,13 +53,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(args: argparse.Namespace) -> None:
     """Run or resume the monthly refresh, from two wide CSV sources to checked marts."""
+    if args.candidate is None and (args.raw_rules or args.least_coverage):
+        raise SystemExit("Only a --candidate can be held back by --raw-rules or --least-coverage")
     live = _warehouse(args)
     target = live if args.candidate is None else publish.candidate_warehouse(live, args.candidate)
-    report = Refresh(target, *_sources(args), retry_wait=args.retry_wait).run()
-    _print(report)
-    enforce(report, LAYER_SUITE)
+    Refresh(target, *_sources(args), retry_wait=args.retry_wait, **_header_rules(args)).run()
+    added_checks, decision = RAW_RULES if args.raw_rules else (), None
     if args.candidate is not None:
-        publish.publish_if_sound(live, args.candidate)
+        drift = publish.DriftLimit(*args.least_coverage) if args.least_coverage else None
+        decision = publish.offer(live, args.candidate, added_checks, drift)
+    _print(target.read(layers.REPORT_TABLE))
+    enforce(target.read(layers.REPORT_TABLE), (*LAYER_SUITE, *added_checks))
+    if decision and decision.outcome == "held":
+        raise QualityError(f"Held back: the release has {decision.coverage}, the live one {decision.live_coverage}")
     if args.database:
         live.expose(args.database, *LAYER_TABLES)
 
@@ -68,7 +74,7 @@ def _load_raw(args: argparse.Namespace) -> None:
     """Load two wide CSV sources into the raw tables, and build nothing further."""
     warehouse = _warehouse(args)
     panels = [source.read(warehouse.spark) for source in _sources(args)]
-    for table, rows in layers.load_raw_layer(warehouse, *panels).items():
+    for table, rows in layers.load_raw_layer(warehouse, *panels, **_header_rules(args)).items():
         print(f"{table}: {rows} rows")
 
 
@@ -129,7 +135,7 @@ def _to_database(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite tables that many appends have left in small files."""
+    """Rewrite tables that lie in many small files, keeping their folders and order."""
     warehouse = _warehouse(args)
     for table in args.tables:
         warehouse.compact(table)
@@ -170,6 +176,11 @@ def _sources(args: argparse.Namespace) -> list[CsvSource]:
     return [CsvSource(path, args.multiline) for path in (args.home, args.rent)]
 
 
+def _header_rules(args: argparse.Namespace) -> dict[str, HeaderRules]:
+    named = {"home_rules": args.home_id, "rent_rules": args.rent_id}
+    return {key: HeaderRules(tuple(ids) or None, keep_extra_ids=args.keep_extra_ids) for key, ids in named.items()}
+
+
 def _print(rows: DataFrame) -> None:
     rows.show(50, truncate=False)
 
@@ -184,6 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--home", required=True, help="the wide CSV file or folder of home values")
     sources.add_argument("--rent", required=True, help="the wide CSV file or folder of rents")
     sources.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+    sources.add_argument("--home-id", nargs="+", default=[], help="the home source's ids; all other headers are months")
+    sources.add_argument("--rent-id", nargs="+", default=[], help="the rent source's ids; all other headers are months")
+    sources.add_argument("--keep-extra-ids", action="store_true", help="keep further id columns in the raw tables")
     folder.add_argument("--landing", required=True, help="the folder of delivered CSV files")
     folder.add_argument("--metric", required=True, choices=[metric.name for metric in METRICS])
     updates.add_argument("--updates", required=True, help="the Parquet files of updates")
@@ -198,6 +212,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add("refresh", _refresh, sources, stored)
     refresh.add_argument("--retry-wait", type=float, default=Refresh.retry_wait, help="seconds before a retry")
     refresh.add_argument("--candidate", type=int, help="build apart under this number, and publish only if sound")
+    refresh.add_argument("--raw-rules", action="store_true", help="also fail on null or repeated keys and overlong text")
+    refresh.add_argument(
+        "--least-coverage",
+        nargs=2,
+        type=float,
+        metavar=("REGIONS", "MONTHS"),
+        help="hold the candidate back below these shares of the live regions and months, such as 0.9 0.9",
+    )
     refresh.add_argument("--database", help="a catalog database in which to expose the tables if they are sound")
     add("load-raw", _load_raw, sources, stored)
     add("rebuild", _rebuild, stored)

@@ -1,5 +1,6 @@
 """What the headers of a wide panel mean: which name a region's attributes and which name months."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -32,10 +33,12 @@ class HeaderRules:
 
     By default a header is expected to be a month if it looks like one. That misjudges headers such as
     `Area-Code` and `Jan 2020`; with `id_columns`, every other header is expected to be a month instead.
+    With `keep_extra_ids`, a raw table also keeps the ids that have no standard name.
     """
 
     id_columns: tuple[str, ...] | None = None
     extra_formats: tuple[str, ...] = ()
+    keep_extra_ids: bool = False
 
     def role(self, header: Column) -> Column:
         return (
@@ -75,6 +78,11 @@ def standard_name(header: Column) -> Column:
     return F.coalesce(names[header], header)
 
 
+def snake_case(header: str) -> str:
+    """The column name for an extra id: `county_name` for CountyName, `area_code` for Area-Code."""
+    return re.sub(r"\W+|(?<=[a-z0-9])(?=[A-Z])", "_", header).lower()
+
+
 def quoted(name: str) -> str:
     """A column or table name as a SQL identifier, so that dots, dashes and backticks mean nothing."""
     return "`" + name.replace("`", "``") + "`"

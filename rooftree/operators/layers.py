@@ -1,15 +1,13 @@
 """What the staging and mart layers compute."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.money import price_to_rent, relative_change
-from rooftree.metrics import GROWTH_MART, HOME, LAYER_TABLES, RENT, TIME_SERIES_MART
+from rooftree.metrics import GROWTH_MART, HOME, RENT, TIME_SERIES_MART
+from rooftree.operators.joins import HeavyKeys, balanced_left_join
 from rooftree.operators.ordering import in_sequence
-from rooftree.operators.skew import HotKeys, balanced_left_join
-from rooftree.runtime.session import concurrently
+from rooftree.operators.skew import HotKeys
 
 # What is meant to identify a row in every layer, though nothing enforces it.
 ROW_KEY = ("region_id", "date")
@@ -31,15 +29,16 @@ def stage(raw: DataFrame, value_column: str) -> DataFrame:
     return staging_columns(complete_rows(raw, value_column), value_column)
 
 
-def align_rents(homes: DataFrame, rents: DataFrame) -> DataFrame:
+def align_rents(homes: DataFrame, rents: DataFrame, heavy_regions: HeavyKeys | None = None) -> DataFrame:
     """Every staged home row with each rent of its region and exact date, or with a null rent."""
-    aligned = balanced_left_join(homes, rents.select(*ROW_KEY, "rent_value"), ROW_KEY)
+    aligned = balanced_left_join(homes, rents.select(*ROW_KEY, "rent_value"), ROW_KEY, heavy_regions)
     return aligned.select(*homes.columns, "rent_value")
 
 
-def time_series_mart(homes: DataFrame, rents: DataFrame) -> DataFrame:
+def time_series_mart(homes: DataFrame, rents: DataFrame, heavy_regions: HeavyKeys | None = None) -> DataFrame:
     """Home value, rent and price-to-rent ratio per region and month."""
-    return align_rents(homes, rents).withColumn("price_to_rent_ratio", price_to_rent("home_value", "rent_value"))
+    aligned = align_rents(homes, rents, heavy_regions)
+    return aligned.withColumn("price_to_rent_ratio", price_to_rent("home_value", "rent_value"))
 
 
 def with_twelfth_earlier(homes: DataFrame, hot_regions: HotKeys | None = None) -> DataFrame:
@@ -59,17 +58,23 @@ def growth_mart(homes: DataFrame, hot_regions: HotKeys | None = None) -> DataFra
     return with_twelfth_earlier(homes, hot_regions).withColumn("home_value_yoy", growth)
 
 
-def derive_layers(
-    raw_homes: DataFrame, raw_rents: DataFrame, names: Collection[str] = LAYER_TABLES
-) -> dict[str, DataFrame]:
-    """The named layer tables as frames over the two raw tables, without storing any."""
+def both_marts(homes: DataFrame, rents: DataFrame, heavy_regions: HeavyKeys) -> dict[str, DataFrame]:
+    """The two marts by name, planned from one count of the regions' rows.
+
+    The count only steers the plans. It is cheapest on the raw tables, where a region's rows lie together.
+    """
+    home_rows = {region: rows for region, (rows, _) in heavy_regions.sizes.items()}
+    hot_regions = HotKeys.from_sizes(homes.sparkSession, heavy_regions.columns, home_rows)
+    return {TIME_SERIES_MART: time_series_mart(homes, rents, heavy_regions), GROWTH_MART: growth_mart(homes, hot_regions)}
+
+
+def derive_layers(raw_homes: DataFrame, raw_rents: DataFrame) -> dict[str, DataFrame]:
+    """All six layer tables as frames over the two raw tables, without storing any."""
     homes, rents = stage(raw_homes, HOME.value_column), stage(raw_rents, RENT.value_column)
-    derive = {
-        HOME.raw_table: lambda: raw_homes,
-        RENT.raw_table: lambda: raw_rents,
-        HOME.staging_table: lambda: homes,
-        RENT.staging_table: lambda: rents,
-        TIME_SERIES_MART: lambda: time_series_mart(homes, rents),
-        GROWTH_MART: lambda: growth_mart(homes),
+    return {
+        HOME.raw_table: raw_homes,
+        RENT.raw_table: raw_rents,
+        HOME.staging_table: homes,
+        RENT.staging_table: rents,
+        **both_marts(homes, rents, HeavyKeys.of(raw_homes, raw_rents, "region_id")),
     }
-    return dict(zip(names, concurrently(homes.sparkSession, *[derive[name] for name in names])))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.arrays import text_array
 from rooftree.functions.cells import cell_fault, empty_to_null, is_amount, is_missing, parse_amount
-from rooftree.functions.headers import BY_NAME, STANDARD_NAMES, HeaderRules, quoted
+from rooftree.functions.headers import BY_NAME, STANDARD_NAMES, HeaderRules, quoted, snake_case
 from rooftree.functions.money import from_cents
 from rooftree.functions.months import month_end
+from rooftree.metrics import METRICS
 from rooftree.operators.skew import use_all_cores
 from rooftree.runtime.session import small_table
 
@@ -24,7 +25,7 @@ RAW_ID_TYPES = {
 
 
 class HeaderError(ValueError):
-    """A header that should name a month is not a date."""
+    """A header that should name a month is not a date, or an id's name is taken."""
 
 
 def header_dates(panel: DataFrame, rules: HeaderRules = BY_NAME) -> dict[str, dt.date | None]:
@@ -60,14 +61,12 @@ def drop_missing(cells: DataFrame) -> DataFrame:
 
 
 def panel_cells(panel: DataFrame, rules: HeaderRules = BY_NAME) -> DataFrame:
-    """Like `unpivot_months`, but with exactly the raw layer's id columns, typed once per panel row."""
-    headers = {STANDARD_NAMES.get(header, header): header for header in panel.columns}
-
-    def raw_id(name: str) -> Column:
-        source = F.col(quoted(headers[name])) if name in headers else F.lit(None)
-        return empty_to_null(source.cast("string")).try_cast(RAW_ID_TYPES[name]).alias(name)
-
-    return _unpivot(panel, [raw_id(name) for name in RAW_ID_TYPES], month_columns(panel, rules))
+    """Like `unpivot_months`, but with the raw layer's id columns, typed once per panel row."""
+    months = month_columns(panel, rules)
+    ids = [_raw_id(panel, name) for name in RAW_ID_TYPES]
+    if rules.keep_extra_ids:
+        ids += _extra_ids([header for header in panel.columns if header not in months])
+    return _unpivot(panel, ids, months)
 
 
 def raw_rows(cells: DataFrame, value_column: str) -> DataFrame:
@@ -75,18 +74,52 @@ def raw_rows(cells: DataFrame, value_column: str) -> DataFrame:
     return cells.where(is_amount(cells.cell)).withColumn(value_column, parse_amount(cells.cell)).drop("cell")
 
 
-def unreadable_cells(cells: DataFrame) -> DataFrame:
-    """The cells that are neither missing nor valid amounts, untrimmed and with the `reason`."""
-    judged = cells.select("region_id", "date", "cell", cell_fault(cells.cell).alias("reason"))
-    return judged.where(judged.reason.isNotNull())
+def unreadable_cells(panel: DataFrame, rules: HeaderRules = BY_NAME) -> DataFrame:
+    """A panel's cells that are neither missing nor valid amounts, untrimmed and with the `reason`.
+
+    They are few, so they are picked out within each panel row, and only they become rows.
+    """
+    months = month_columns(panel, rules)
+    rows = _cell_arrays(panel, [_raw_id(panel, "region_id")], months)
+
+    def fault(cell: Column, month: Column) -> Column:
+        described = F.struct(_dates(months)[month].alias("date"), cell.alias("cell"), cell_fault(cell).alias("reason"))
+        return F.when(cell_fault(cell).isNotNull(), described)
+
+    return rows.select("region_id", F.inline(F.array_compact(F.transform("_cells", fault))))
+
+
+def _raw_id(panel: DataFrame, name: str) -> Column:
+    headers = {STANDARD_NAMES.get(header, header): header for header in panel.columns}
+    source = F.col(quoted(headers[name])) if name in headers else F.lit(None)
+    return empty_to_null(source.cast("string")).try_cast(RAW_ID_TYPES[name]).alias(name)
+
+
+def _extra_ids(id_headers: list[str]) -> list[Column]:
+    taken, columns = {*RAW_ID_TYPES, "date", "cell", *(metric.value_column for metric in METRICS)}, []
+    for header in id_headers:
+        if STANDARD_NAMES.get(header, header) in RAW_ID_TYPES:
+            continue
+        if (name := snake_case(header)) in taken:
+            raise HeaderError(f"The id column {header} can't be kept, because the name {name} is taken")
+        taken.add(name)
+        columns.append(empty_to_null(F.col(quoted(header)).cast("string")).alias(name))
+    return columns
 
 
 def _unpivot(panel: DataFrame, ids: list[Column], months: dict[str, dt.date]) -> DataFrame:
     """Exploding an array needs, unlike `DataFrame.unpivot`, no generated code per month."""
-    rows = use_all_cores(panel.select(*ids, text_array(list(months)).alias("_cells")))
+    rows = _cell_arrays(panel, ids, months)
     cells = rows.select("*", F.posexplode("_cells").alias("_month", "cell"))
-    dates = F.expr("array({})".format(", ".join(f"date'{date}'" for date in months.values()))).cast("array<date>")
-    return cells.select(*map(quoted, rows.columns[:-1]), dates[F.col("_month")].alias("date"), "cell")
+    return cells.select(*map(quoted, rows.columns[:-1]), _dates(months)[F.col("_month")].alias("date"), "cell")
+
+
+def _cell_arrays(panel: DataFrame, ids: list[Column], months: dict[str, dt.date]) -> DataFrame:
+    return use_all_cores(panel.select(*ids, text_array(list(months)).alias("_cells")))
+
+
+def _dates(months: dict[str, dt.date]) -> Column:
+    return F.expr("array({})".format(", ".join(f"date'{date}'" for date in months.values()))).cast("array<date>")
 
 
 def as_text(table: DataFrame) -> DataFrame:

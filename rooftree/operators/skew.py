@@ -4,16 +4,16 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.runtime.session import BROADCAST_ROWS, HOT_KEY_ROWS, concurrently, shuffle_partitions, small_table
+from rooftree.runtime.session import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions, small_table
 
 # Bounds what is collected and broadcast. Any further key holds under a ten-thousandth of the rows, and
 # takes the ordinary route with the same result.
-_MOST_HOT_KEYS = 10_000
+MOST_HOT_KEYS = 10_000
 # Slices are hashed to partitions, so it takes several for each to even out.
-_SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,13 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
-        limit = HOT_KEY_ROWS.of(rows.sparkSession)
-        most = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        largest = large_groups(rows, columns).orderBy(F.desc("_rows")).limit(_MOST_HOT_KEYS).collect()
-        return cls(columns, {tuple(key): min(math.ceil(size / limit), most) for *key, size in largest})
+        largest = large_groups(rows, columns).orderBy(F.desc("_rows")).limit(MOST_HOT_KEYS).collect()
+        return cls.from_sizes(rows.sparkSession, columns, {tuple(key): size for *key, size in largest})
+
+    @classmethod
+    def from_sizes(cls, spark: SparkSession, columns: Sequence[str], sizes: Mapping[tuple, int]) -> "HotKeys":
+        limit, most = HOT_KEY_ROWS.of(spark), SLICES_PER_PARTITION * shuffle_partitions(spark)
+        return cls(columns, {key: min(math.ceil(size / limit), most) for key, size in sizes.items() if size > limit})
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -53,13 +56,17 @@ class HotKeys:
         # deals identical rows out in turn.
         draw = F.hash(*divided.columns).cast("long") + F.spark_partition_id()
         own_slice = F.coalesce(F.pmod(name, "_slices").cast("int") + 1, F.lit(0))
-        every_slice = F.explode(F.coalesce(F.sequence(F.lit(1), "_slices"), F.lit([0])))
         return (
-            self._with_slice_count(divided.withColumn(name, draw)).withColumn(name, own_slice).drop("_slices"),
-            self._with_slice_count(copied).withColumn(name, every_slice).drop("_slices"),
+            self.with_slice_count(divided.withColumn(name, draw)).withColumn(name, own_slice).drop("_slices"),
+            self.copy_to_slices(copied, name),
         )
 
-    def _with_slice_count(self, rows: DataFrame) -> DataFrame:
+    def copy_to_slices(self, rows: DataFrame, name: str) -> DataFrame:
+        every_slice = F.explode(F.coalesce(F.sequence(F.lit(1), "_slices"), F.lit([0])))
+        return self.with_slice_count(rows).withColumn(name, every_slice).drop("_slices")
+
+    def with_slice_count(self, rows: DataFrame) -> DataFrame:
+        """Add `_slices`, which is null for ordinary keys."""
         names = [f"_hot_{column}" for column in self.columns]
         schema = rows.select(*self.columns).toDF(*names).schema.toNullable().add("_slices", "integer")
         counts = small_table(rows.sparkSession, [(*key, count) for key, count in self.slices.items()], schema)
@@ -117,32 +124,3 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return facts.join(lookup, list(keys), how)
     facts, lookup = hot.salt(facts, lookup, "_slice")
     return facts.join(lookup, [*keys, "_slice"], how).drop("_slice")
-
-
-def balanced_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left outer join of two large tables, in either of which keys may be hot.
-
-    Adaptive execution can split only the left side of such a join, so hot keys are salted here. Neither side is
-    broadcast: long tables compress so well that their size on disk would mislead Spark into trying.
-    """
-    spark = left.sparkSession
-    right = right.dropna(subset=list(keys))
-    left_hot, right_hot = concurrently(spark, lambda: _hot_join_keys(left, keys), lambda: _hot_join_keys(right, keys))
-    if not left_hot and not right_hot:
-        return left.join(right.hint("merge"), list(keys), "left")
-
-    # A key that is hot on both sides gets a square grid of tasks, which copies the fewest rows.
-    side = math.ceil(math.sqrt(shuffle_partitions(spark)))
-    square = dict.fromkeys(left_hot.slices.keys() & right_hot.slices.keys(), side)
-    down, across = (HotKeys(keys, {**hot.slices, **square}) for hot in (left_hot, right_hot))
-    left, right = down.salt(left, right, "_down")
-    right, left = across.salt(right, left, "_across")
-    joined = left.join(right.withColumn("_matched", F.lit(True)).hint("merge"), [*keys, "_down", "_across"], "left")
-    # A left row that was copied has partners for certain, so a copy that met an empty slice is no outer row.
-    return joined.where("_across = 0 OR _matched").drop("_down", "_across", "_matched")
-
-
-def _hot_join_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Counting whole keys would shuffle as much as the join, so only those under a hot first key are counted."""
-    coarse = HotKeys.of(rows, keys[0])
-    return HotKeys.of(coarse.split(rows)[1], *keys) if coarse else NO_HOT_KEYS

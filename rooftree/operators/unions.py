@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from rooftree.metrics import METRICS
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """With `fill_missing`, a column that a frame lacks is null in its rows; otherwise that is an error."""
+    return reduce(lambda first, second: first.unionByName(second, fill_missing), frames)
 
 
-def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(column: str, frames: Mapping[str, DataFrame], fill_missing: bool = False) -> DataFrame:
     """The rows of all frames, led by a column that holds each frame's name."""
-    return union_all(frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
+    return union_all((frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items()), fill_missing)
 
 
 def stack_histories(home: DataFrame, rent: DataFrame | None = None) -> DataFrame:

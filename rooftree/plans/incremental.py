@@ -1,27 +1,31 @@
 """Keeping stored values and marts current as updates arrive, without a full reload.
 
 Each job applies a batch in one commit. Batches may come in any order, overlap, or be applied again: beside
-each mart a ledger keeps the winning update of every value, against which new ones are judged.
+each mart a ledger keeps the winning update of every value, and only updates that beat it change anything.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.functions.months import month_number
 from rooftree.metrics import HOME, METRICS, RENT, Metric
+from rooftree.operators.joins import HeavyKeys
 from rooftree.operators.layers import ROW_KEY, complete_rows, growth_mart, time_series_mart
 from rooftree.operators.skew import HotKeys
 from rooftree.operators.unions import stack_histories
-from rooftree.operators.versions import PRECEDENCE, VALUE_KEY, invalid_updates, valid_updates
+from rooftree.operators.versions import PRECEDENCE, VALUE_KEY, invalid_updates, latest_versions, valid_updates
 from rooftree.plans.merging import (
     Batch,
-    merge_latest,
-    read_years,
-    replace_by_year,
+    merge_winners,
+    replace_by_month,
     replace_touched,
-    spanning_years,
+    spanning_months,
     unseen,
+    winning_versions,
 )
 from rooftree.runtime.scratch import materialized
 from rooftree.runtime.session import concurrently
@@ -32,23 +36,13 @@ UPDATE_QUARANTINE = "update_quarantine"
 CURRENT_TIME_SERIES = "current_time_series"
 CURRENT_GROWTH = "current_growth"
 
-_STARTED_FROM_NOTE = "current.started_from"
-
 
 def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Apply a batch to the current values and both current marts, starting them from the raw tables if new."""
     home, rent = warehouse.read(HOME.raw_table), warehouse.read(RENT.raw_table)
     with warehouse.draft() as draft:
-        # A full reload supersedes the updates applied so far, so everything starts afresh after one.
-        loads = [draft.tables[metric.raw_table]["folders"] for metric in METRICS]
-        if draft.notes.get(_STARTED_FROM_NOTE) != loads:
-            concurrently(
-                draft.spark,
-                lambda: start_current_values(draft, home, rent),
-                lambda: start_time_series(draft, home, rent),
-                lambda: start_growth(draft, home),
-            )
-            draft.commit(notes={_STARTED_FROM_NOTE: loads})
+        if _note_new_load(draft, "current_marts"):
+            concurrently(draft.spark, lambda: start_time_series(draft, home, rent), lambda: start_growth(draft, home))
         concurrently(
             draft.spark,
             lambda: merge_updates(draft, updates),
@@ -57,114 +51,144 @@ def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
         )
 
 
-def start_current_values(warehouse: Warehouse, home: DataFrame, rent: DataFrame) -> int:
+def start_current_values(warehouse: Warehouse, home: DataFrame, rent: DataFrame, keep_updates: bool = False) -> int:
     """Store the histories as the table that updates are merged into, with the greatest value per key."""
     values = stack_histories(home, rent).dropna(subset=[*VALUE_KEY, "amount"])
-    unpublished = values.groupBy("metric", *ROW_KEY).agg(
+    versions = values.groupBy("metric", *ROW_KEY).agg(
         F.max("amount").alias("amount"),
         F.lit(None).cast("bigint").alias("update_id"),
         F.lit(None).cast("timestamp").alias("published_at"),
     )
-    return replace_by_year(warehouse, CURRENT_VALUES, unpublished)
+    if keep_updates and CURRENT_VALUES in warehouse.tables:
+        versions = latest_versions(versions.unionByName(warehouse.read(CURRENT_VALUES).dropna(subset="update_id")))
+    return replace_by_month(warehouse, CURRENT_VALUES, versions)
 
 
 def merge_updates(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Merge new, revised and withdrawn values, and quarantine updates that name no valid value."""
+    """Merge new, revised and withdrawn values, and quarantine updates that name no valid value.
+
+    Batches and streams share this way in. If the warehouse has raw tables, the values start from them, keeping any
+    updates that came before. A later full reload supersedes the updates merged so far.
+    """
     versions = valid_updates(updates).select("metric", *ROW_KEY, "amount", "update_id", "published_at")
+
+    def merge(draft: Warehouse) -> None:
+        first_load = _load_note(CURRENT_VALUES) not in draft.notes
+        if _note_new_load(draft, CURRENT_VALUES):
+            start_current_values(draft, draft.read(HOME.raw_table), draft.read(RENT.raw_table), first_load)
+        with winning_versions(draft, CURRENT_VALUES, versions) as winners:
+            merge_winners(draft, CURRENT_VALUES, winners)
+
     with warehouse.draft() as draft:
         rejected = unseen(draft, UPDATE_QUARANTINE, invalid_updates(updates), ["update_id"])
-        concurrently(
-            draft.spark,
-            lambda: merge_latest(draft, CURRENT_VALUES, Batch.of(versions)),
-            lambda: draft.append(UPDATE_QUARANTINE, rejected),
-        )
+        concurrently(draft.spark, lambda: merge(draft), lambda: draft.append(UPDATE_QUARANTINE, rejected))
 
 
 def latest_values(warehouse: Warehouse) -> DataFrame:
     """The latest version of every value, withdrawn ones included."""
-    return read_years(warehouse, CURRENT_VALUES).withColumn("withdrawn", F.col("amount").isNull())
+    return warehouse.read(CURRENT_VALUES).withColumn("withdrawn", F.col("amount").isNull())
 
 
 def standing_values(warehouse: Warehouse) -> DataFrame:
     """The values that hold now. `update_id` is null for those that no update has touched."""
-    return read_years(warehouse, CURRENT_VALUES).where(F.col("amount").isNotNull()).drop("published_at")
+    return warehouse.read(CURRENT_VALUES).where(F.col("amount").isNotNull()).drop("published_at")
 
 
 def start_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame) -> int:
     """Store the price-to-rent mart of the histories, as the start for `update_time_series`."""
-    values = stack_histories(home, rent)
-    return _start_mart(warehouse, CURRENT_TIME_SERIES, time_series_mart(_staged(values, HOME), _staged(values, RENT)))
+    values, heavy = stack_histories(home, rent), HeavyKeys.of(home, rent, "region_id")
+    most_rows = {region: max(homes, 1) * max(rents, 1) for region, (homes, rents) in heavy.sizes.items()}
+    mart = time_series_mart(_staged(values, HOME), _staged(values, RENT), heavy)
+    return _start_mart(warehouse, CURRENT_TIME_SERIES, mart, HotKeys.from_sizes(warehouse.spark, heavy.columns, most_rows))
 
 
 def update_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame, updates: DataFrame) -> None:
-    """Recompute the mart for the regions and dates that a batch touches.
+    """Recompute the mart for the regions and dates whose winning update a batch changes.
 
     `home` and `rent` are the histories that the mart was started from. They supply the side of a touched
     key that has never been updated.
     """
-    batch = _mart_batch(updates)
-    if not batch.years:
-        return
-    history = spanning_years(stack_histories(home, rent), batch.years)
-    with warehouse.draft() as draft:
-        ledger, batch = _prepare(draft, CURRENT_TIME_SERIES, batch, history)
-        winners = replace(batch, rows=batch.touched(ledger, ROW_KEY), most_rows=len(METRICS) * batch.most_rows)
-        never_updated = winners.untouched(batch.touched(history, ROW_KEY), VALUE_KEY)
-        with materialized(never_updated.unionByName(winners.rows)) as values:
+    with warehouse.draft() as draft, _entered_in_ledger(draft, CURRENT_TIME_SERIES, updates) as batch:
+        if not batch.months:
+            return
+        history = spanning_months(stack_histories(home, rent), batch.months)
+        ledger = draft.read(_ledger(CURRENT_TIME_SERIES), batch.months).drop(*PRECEDENCE)
+        updated = replace(batch, rows=batch.touched(ledger, ROW_KEY), most_rows=len(METRICS) * batch.most_rows)
+        never_updated = updated.untouched(batch.touched(history, ROW_KEY), VALUE_KEY)
+        with materialized(never_updated.unionByName(updated.rows)) as values:
             recomputed = time_series_mart(_staged(values, HOME), _staged(values, RENT))
             replace_touched(draft, CURRENT_TIME_SERIES, batch, ROW_KEY, recomputed)
 
 
 def start_growth(warehouse: Warehouse, home: DataFrame) -> int:
     """Store the growth mart of the history, as the start for `update_growth`."""
-    return _start_mart(warehouse, CURRENT_GROWTH, growth_mart(_staged(stack_histories(home), HOME)))
+    homes, hot_regions = _staged(stack_histories(home), HOME), HotKeys.of(home, "region_id")
+    return _start_mart(warehouse, CURRENT_GROWTH, growth_mart(homes, hot_regions), hot_regions)
 
 
 def update_growth(warehouse: Warehouse, updates: DataFrame) -> None:
-    """Recompute the mart for the regions that a batch touches.
+    """Recompute the mart for the regions in which a batch changes a winning update.
 
-    A month that is added or withdrawn shifts the twelve-row lag of later months, so all years from the
-    first one touched are rewritten. The mart holds every staged row, so the history isn't needed again.
+    The lag counts rows, so gaps and repeats decide which later months a change reaches. The months to rewrite are
+    therefore found by comparing. The mart holds every staged row, so the history isn't needed again.
     """
-    batch = _mart_batch(updates.where(updates.metric == HOME.name))
-    if not batch.years:
-        return
-    first_year, region = min(batch.years), ["region_id"]
-    mart = read_years(warehouse, CURRENT_GROWTH)
-    with warehouse.draft() as draft:
-        ledger, batch = _prepare(draft, CURRENT_GROWTH, batch, mart)
-        changed = _staged(batch.touched(ledger, ROW_KEY), HOME)
-        unchanged = batch.untouched(batch.touched(mart.select(*changed.columns), region), ROW_KEY)
-        recomputed = growth_mart(unchanged.unionByName(changed), batch.hot_regions)
-        later_years = {year for year in draft.partitions(CURRENT_GROWTH) if year > first_year}
-        reach = replace(batch, years=batch.years | later_years)
-        replace_touched(draft, CURRENT_GROWTH, reach, region, recomputed.where(F.year("date") >= first_year))
-
-
-def _start_mart(warehouse: Warehouse, mart: str, rows: DataFrame) -> int:
+    homes, region = updates.where(updates.metric == HOME.name), ["region_id"]
+    with warehouse.draft() as draft, _entered_in_ledger(draft, CURRENT_GROWTH, homes) as batch:
+        if not batch.months:
+            return
+        in_reach = month_number("date") >= min(batch.months)
+        with materialized(batch.touched(draft.read(CURRENT_GROWTH), region)) as before:
+            changed = _staged(batch.rows, HOME)
+            unchanged = batch.untouched(before.select(*changed.columns), ROW_KEY)
+            with materialized(growth_mart(unchanged.unionByName(changed), batch.hot_regions).where(in_reach)) as after:
+                reach = replace(batch, months=_differing_months(before.where(in_reach), after))
+                rewritten = after.where(month_number("date").isin(list(reach.months)))
+                replace_touched(draft, CURRENT_GROWTH, reach, region, rewritten)
+
+
+def _differing_months(before: DataFrame, after: DataFrame) -> set[int]:
+    signed = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    balances = signed.groupBy(*before.columns).agg(F.sum("_sign").alias("_balance"))
+    return Batch.of(balances.where("_balance != 0")).months
+
+
+def _note_new_load(draft: Warehouse, follower: str) -> bool:
+    """Whether both raw tables exist and differ from those noted for `follower`. They are noted if so."""
+    load = [draft.tables.get(metric.raw_table, {}).get("folders") for metric in METRICS]
+    is_new = None not in load and draft.notes.get(_load_note(follower)) != load
+    if is_new:
+        draft.commit(notes={_load_note(follower): load})
+    return is_new
+
+
+def _start_mart(warehouse: Warehouse, mart: str, rows: DataFrame, hot_regions: HotKeys) -> int:
+    """An update leaves one row for its key, so no region turns hot later, and no batch has to count them again."""
     with warehouse.draft() as draft:
         draft.drop(_ledger(mart))
-        return replace_by_year(draft, mart, rows)
+        draft.commit(notes={_hot_note(mart): list(hot_regions.slices.items())})
+        return replace_by_month(draft, mart, rows)
 
 
-def _mart_batch(updates: DataFrame) -> Batch:
-    return Batch.of(valid_updates(updates).select(*VALUE_KEY, *PRECEDENCE, "state_name", "amount"))
+@contextmanager
+def _entered_in_ledger(draft: Warehouse, mart: str, updates: DataFrame) -> Iterator[Batch]:
+    """Enter updates in a mart's ledger, and give those that won."""
+    versions = valid_updates(updates).select(*VALUE_KEY, *PRECEDENCE, "state_name", "amount")
+    hot_regions = HotKeys(["region_id"], {tuple(key): slices for key, slices in draft.notes[_hot_note(mart)]})
+    with winning_versions(draft, _ledger(mart), versions) as winners:
+        merge_winners(draft, _ledger(mart), winners)
+        yield replace(winners, hot_regions=hot_regions)
 
 
-def _prepare(warehouse: Warehouse, mart: str, batch: Batch, source: DataFrame) -> tuple[DataFrame, Batch]:
-    """Enter a batch in a mart's ledger.
+def _ledger(mart: str) -> str:
+    return f"{mart}_ledger"
 
-    Returns the winning values of the years that it touches, and the batch with the hot regions of `source`.
-    """
-    ledger = _ledger(mart)
-    _, hot_regions = concurrently(
-        warehouse.spark, lambda: merge_latest(warehouse, ledger, batch), lambda: HotKeys.of(source, "region_id")
-    )
-    return read_years(warehouse, ledger, batch.years).drop(*PRECEDENCE), replace(batch, hot_regions=hot_regions)
 
+def _hot_note(mart: str) -> str:
+    return f"{mart}.hot_regions"
 
-def _ledger(mart: str) -> str:
-    return f"{mart}_ledger"
+
+def _load_note(follower: str) -> str:
+    return f"{follower}.started_from"
 
 
 def _staged(values: DataFrame, metric: Metric) -> DataFrame:

@@ -1,15 +1,19 @@
 """Building the stored raw, staging and mart tables, and checking them."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from rooftree.functions.headers import BY_NAME, HeaderRules
 from rooftree.metrics import GROWTH_MART, HOME, LAYER_TABLES, RENT, TIME_SERIES_MART, Metric
-from rooftree.operators.layers import growth_mart, stage, time_series_mart
+from rooftree.operators.joins import HeavyKeys
+from rooftree.operators.layers import both_marts, growth_mart, stage, time_series_mart
 from rooftree.operators.reshape import panel_cells, raw_rows, unreadable_cells
-from rooftree.quality.checks import run_checks
+from rooftree.quality.checks import Check, run_checks
 from rooftree.quality.suites import LAYER_SUITE
 from rooftree.runtime.session import concurrently
-from rooftree.sources.layout import replace_clustered
+from rooftree.sources.layout import replace_clustered, replace_raw
 from rooftree.sources.warehouse import Warehouse
 
 REPORT_TABLE = "dq_report"
@@ -21,24 +25,32 @@ def load_raw(warehouse: Warehouse, panel: DataFrame, metric: Metric, rules: Head
     with warehouse.draft() as draft:
         loaded, _ = concurrently(
             warehouse.spark,
-            lambda: draft.replace(metric.raw_table, raw_rows(cells, metric.value_column)),
-            lambda: draft.replace(metric.quarantine_table, unreadable_cells(cells)),
+            lambda: replace_raw(draft, metric.raw_table, raw_rows(cells, metric.value_column)),
+            lambda: draft.replace(metric.quarantine_table, unreadable_cells(panel, rules)),
         )
     return loaded
 
 
-def load_raw_layer(warehouse: Warehouse, home_panel: DataFrame, rent_panel: DataFrame) -> dict[str, int]:
+def load_raw_layer(
+    warehouse: Warehouse,
+    home_panel: DataFrame,
+    rent_panel: DataFrame,
+    home_rules: HeaderRules = BY_NAME,
+    rent_rules: HeaderRules = BY_NAME,
+) -> dict[str, int]:
     """Replace both raw tables together, and nothing beyond them. Returns the rows loaded per table."""
     with warehouse.draft() as draft:
         homes, rents = concurrently(
-            warehouse.spark, lambda: load_raw(draft, home_panel, HOME), lambda: load_raw(draft, rent_panel, RENT)
+            warehouse.spark,
+            lambda: load_raw(draft, home_panel, HOME, home_rules),
+            lambda: load_raw(draft, rent_panel, RENT, rent_rules),
         )
     return {HOME.raw_table: homes, RENT.raw_table: rents}
 
 
 def build_staging(warehouse: Warehouse, raw: DataFrame, metric: Metric) -> int:
     """Replace a metric's staging table from its raw rows. Returns the rows written."""
-    return replace_clustered(warehouse, metric.staging_table, stage(raw, metric.value_column), source=raw)
+    return replace_clustered(warehouse, metric.staging_table, stage(raw, metric.value_column))
 
 
 def build_staging_layer(warehouse: Warehouse, home: DataFrame, rent: DataFrame) -> None:
@@ -50,23 +62,29 @@ def build_staging_layer(warehouse: Warehouse, home: DataFrame, rent: DataFrame)
 def build_time_series_mart(warehouse: Warehouse) -> int:
     """Replace the price-to-rent mart from the two staging tables. Returns the rows written."""
     homes, rents = warehouse.read(HOME.staging_table), warehouse.read(RENT.staging_table)
-    return replace_clustered(warehouse, TIME_SERIES_MART, time_series_mart(homes, rents), source=homes)
+    return replace_clustered(warehouse, TIME_SERIES_MART, time_series_mart(homes, rents))
 
 
 def build_growth_mart(warehouse: Warehouse) -> int:
     """Replace the growth mart from the staging table of home values. Returns the rows written."""
     homes = warehouse.read(HOME.staging_table)
-    return replace_clustered(warehouse, GROWTH_MART, growth_mart(homes), source=homes)
+    return replace_clustered(warehouse, GROWTH_MART, growth_mart(homes))
+
+
+def planned_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The rows of both marts, over the stored staging tables. The regions are counted once for both."""
+    heavy_regions = HeavyKeys.of(warehouse.read(HOME.raw_table), warehouse.read(RENT.raw_table), "region_id")
+    return both_marts(warehouse.read(HOME.staging_table), warehouse.read(RENT.staging_table), heavy_regions)
 
 
 def rebuild_from_raw(warehouse: Warehouse) -> None:
     """Replace both staging tables and both marts together, from the stored raw tables."""
     with warehouse.draft() as draft:
         build_staging_layer(draft, draft.read(HOME.raw_table), draft.read(RENT.raw_table))
-        concurrently(draft.spark, lambda: build_time_series_mart(draft), lambda: build_growth_mart(draft))
+        concurrently(draft.spark, *[partial(replace_clustered, draft, *mart) for mart in planned_marts(draft).items()])
 
 
-def build_report(warehouse: Warehouse) -> int:
-    """Run the standard suite on the six tables as stored, and keep its report beside them."""
-    report = run_checks({name: warehouse.read(name) for name in LAYER_TABLES}, LAYER_SUITE)
+def build_report(warehouse: Warehouse, checks: Sequence[Check] = LAYER_SUITE) -> int:
+    """Run checks on the six tables as stored, and keep the report beside them."""
+    report = run_checks({name: warehouse.read(name) for name in LAYER_TABLES}, checks)
     return warehouse.replace(REPORT_TABLE, report)

@@ -1,36 +1,36 @@
-"""Changing stored tables by key. They are partitioned by year, and only the years touched are rewritten."""
+"""Changing stored tables by key. They have a folder per month, and only months in which a row changes are rewritten."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.functions.months import month_end, month_number
 from rooftree.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join
-from rooftree.operators.versions import VALUE_KEY, latest_versions
-from rooftree.runtime.session import BROADCAST_ROWS
-from rooftree.sources.warehouse import Warehouse
-
-_YEAR = "calendar_year"
+from rooftree.operators.versions import PRECEDENCE, VALUE_KEY, latest_versions
+from rooftree.runtime.scratch import materialized
+from rooftree.sources.warehouse import BY_MONTH, Warehouse, gathered
 
 
 @dataclass(frozen=True)
 class Batch:
     """Rows with a region and a date that change a table.
 
-    Their years prune what is read, and their number decides whether their keys are broadcast. If they aren't,
+    Their months prune what is read, and their number decides whether their keys are broadcast. If they aren't,
     the table's `hot_regions` are salted. Only a table that can repeat a region and date has any.
     """
 
     rows: DataFrame
-    years: set[int]
+    months: set[int]
     most_rows: int
     hot_regions: HotKeys = NO_HOT_KEYS
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Batch":
-        per_year = dict(rows.groupBy(F.year("date")).count().collect())
-        return cls(rows, set(per_year), sum(per_year.values()))
+        per_month = dict(rows.groupBy(month_number("date")).count().collect())
+        return cls(rows, set(per_month), sum(per_month.values()))
 
     def touched(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The table's rows that agree in `keys` with some row of the batch."""
@@ -45,47 +45,50 @@ class Batch:
         return lookup_join(table, own_keys, keys, how, self.most_rows, self.hot_regions).select(*table.columns)
 
 
-def spanning_years(history: DataFrame, years: Collection[int]) -> DataFrame:
-    """A history's rows from the first to the last of the years, by a filter that reaches its files."""
-    if not years:
+def spanning_months(history: DataFrame, months: Collection[int]) -> DataFrame:
+    """A history's rows from the first to the last of the months, by a filter that reaches its files."""
+    if not months:
         return history.where(F.lit(False))
-    start, end = (F.make_date(F.lit(year), F.lit(1), F.lit(1)) for year in (min(years), max(years) + 1))
-    return history.where((history.date >= start) & (history.date < end))
-
-
-def read_years(warehouse: Warehouse, name: str, years: Collection[int] | None = None) -> DataFrame:
-    """A table that is stored by year: the given years of it, or all."""
-    return warehouse.read(name, years).drop(_YEAR)
+    before, last = (month_end(F.lit(month)) for month in (min(months) - 1, max(months)))
+    return history.where((history.date > before) & (history.date <= last))
 
 
-def replace_by_year(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
-    """Replace a whole table by rows with non-null dates. Rebalancing gives each year files of a good size."""
-    return warehouse.replace(name, _with_year(rows).hint("rebalance", _YEAR), [_YEAR])
+def replace_by_month(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
+    """Replace a whole table by rows with non-null dates, giving each month files of a good size."""
+    return warehouse.replace(name, gathered(rows, [BY_MONTH]), [BY_MONTH])
 
 
 def replace_touched(warehouse: Warehouse, name: str, batch: Batch, keys: Sequence[str], rows: DataFrame) -> None:
-    """Within the batch's years, delete the rows that it touches and insert `rows`."""
+    """Within the batch's months, delete the rows that it touches and insert `rows`. The others aren't shuffled."""
+    if name not in warehouse.tables:
+        replace_by_month(warehouse, name, rows)
+    elif batch.months:
+        kept = batch.untouched(warehouse.read(name, batch.months), keys)
+        warehouse.replace_partitions(name, kept.unionByName(gathered(rows, [BY_MONTH])), BY_MONTH, batch.months)
+
+
+@contextmanager
+def winning_versions(
+    warehouse: Warehouse, name: str, versions: DataFrame, keys: Sequence[str] = VALUE_KEY
+) -> Iterator[Batch]:
+    """For the length of a block, the versions that beat the others of their key, both offered and stored."""
+    winners = latest_versions(versions, keys)
     if name in warehouse.tables:
-        rows = rows.unionByName(batch.untouched(read_years(warehouse, name, batch.years), keys))
-    warehouse.replace_partitions(name, _with_year(rows), _YEAR, batch.years)
+        offered, held = Batch.of(versions), [f"_held_{column}" for column in PRECEDENCE]
+        stored = warehouse.read(name, offered.months).select(*keys, *PRECEDENCE).toDF(*keys, *held)
+        contests = winners.join(offered.touched(stored, keys).hint("merge"), list(keys), "left")
+        winners = contests.where(F.struct(*PRECEDENCE) > F.struct(*held)).select(*versions.columns)
+    with materialized(winners) as rows:
+        yield Batch.of(rows)
 
 
-def merge_latest(warehouse: Warehouse, name: str, batch: Batch, keys: Sequence[str] = VALUE_KEY) -> None:
-    """Merge a batch of versions into a table of the latest one per key.
+def merge_winners(warehouse: Warehouse, name: str, winners: Batch, keys: Sequence[str] = VALUE_KEY) -> None:
+    """Enter `winning_versions` in their table of the latest version per key. Without any, nothing is written.
 
     Withdrawals stay in the table as null amounts, so that a late older update can't revive a value. That
     makes merging indifferent to order, grouping and repetition.
     """
-    stored = read_years(warehouse, name, batch.years) if name in warehouse.tables else None
-    if stored is None:
-        merged = latest_versions(batch.rows, keys)
-    elif batch.most_rows <= BROADCAST_ROWS.of(warehouse.spark) < stored.count():
-        # A small batch is broadcast to a large table, whose untouched rows are then copied without a shuffle.
-        contested = batch.rows.unionByName(batch.touched(stored, keys))
-        merged = latest_versions(contested, keys).unionByName(batch.untouched(stored, keys))
-    else:
-        merged = latest_versions(batch.rows.unionByName(stored), keys)
-    warehouse.replace_partitions(name, _with_year(merged), _YEAR, batch.years)
+    replace_touched(warehouse, name, winners, keys, winners.rows)
 
 
 def unseen(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,7 +97,3 @@ def unseen(warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]
     if name not in warehouse.tables:
         return rows
     return rows.join(warehouse.read(name), list(keys), "left_anti").select(*rows.columns)
-
-
-def _with_year(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(_YEAR, F.year("date"))

@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.headers import STANDARD_NAMES, HeaderRules
 from rooftree.functions.months import utc_midnight
-from rooftree.metrics import GROWTH_MART, HOME, METRICS, RENT, TIME_SERIES_MART, Metric
+from rooftree.metrics import GROWTH_MART, HOME, LAYER_TABLES, METRICS, RENT, TIME_SERIES_MART, Metric
 from rooftree.operators import reshape, series
 from rooftree.operators.unions import union_all, union_labelled
-from rooftree.plans import extract, incremental, landing, layers, publish, revisions
-from rooftree.plans.merging import read_years
+from rooftree.plans import extract, incremental, landing, layers, publish, regions, releases, revisions
 from rooftree.plans.refresh import Refresh, RefreshStopped
 from rooftree.plans.sql_layer import EXAMPLE_LAYER, build_sql_layer, read_statements
 from rooftree.runtime.scratch import scratch_folder
 from rooftree.runtime.session import concurrently, small_table
+from rooftree.sources.layout import latest_date, look_up_dates, replace_raw
 from rooftree.sources.tables import read_histories, read_table
 from rooftree.sources.warehouse import Warehouse
-from rooftree.sources.wide_csv import land_panels, read_panel
+from rooftree.sources.wide_csv import SOURCE_HEADERS, land_panels, read_panel
 
 SECOND_BATCH_FROM = dt.date(2025, 8, 1)
 AUDIT_CUTOFFS = (dt.date(2025, 4, 1), dt.date(2025, 7, 1), dt.date(2025, 10, 1), dt.date(2026, 1, 1))
+RAW_LOOKUP_DATES = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+RAW_LOOKUP_STATE_DATES = (dt.date(2019, 7, 1), dt.date(2020, 6, 30))
 
 _OFFER_SCHEMA = (
     "candidate int, published boolean, failed_checks int, first_check string, first_table string, "
@@ -56,6 +58,22 @@ def full_refresh_restart(spark: SparkSession, data_dir: str, stop_after: str = H
     return resumed.task_summary()
 
 
+def refresh_with_own_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the monthly job on sources with an id headed Area-Code, keep the extra ids, and describe each table."""
+    ids = (*STANDARD_NAMES, "Area-Code")
+    home_rules, rent_rules = (HeaderRules(named, keep_extra_ids=True) for named in ((*ids, "CountyName"), ids))
+    warehouse = Warehouse.scratch(spark)
+    sources = land_panels(spark, data_dir, headers=SOURCE_HEADERS | {"metro": "Area-Code"})
+    Refresh(warehouse, *sources, home_rules=home_rules, rent_rules=rent_rules).run()
+    stored = union_labelled("table_name", {name: warehouse.read(name) for name in LAYER_TABLES}, fill_missing=True)
+    return stored.groupBy("table_name", "region_id", "area_code", "county_name").agg(
+        F.count("*").alias("row_count"),
+        F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+        F.sum(F.coalesce(HOME.value_column, RENT.value_column)).cast("decimal(38,2)").alias("value_sum"),
+    )
+
+
 def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read both wide CSV sources, hand them off as JSON, and report the shape of each."""
     sources = {metric.name: source for metric, source in zip(METRICS, land_panels(spark, data_dir))}
@@ -88,10 +106,29 @@ def raw_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_raw(spark, data_dir, RENT)
 
 
+def raw_layer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both raw tables; look up each one's latest date, a year, and twelve months of its largest state."""
+    warehouse = Warehouse.scratch(spark)
+    layers.load_raw_layer(warehouse, *[read_panel(spark, data_dir, metric) for metric in METRICS])
+
+    def lookups(metric: Metric) -> DataFrame:
+        name = metric.raw_table
+        raw, latest = warehouse.read(name), latest_date(warehouse, name)
+        largest = raw.groupBy("state_name").count().dropna().orderBy(F.desc("count"), "state_name").first()
+        found = {"date_range": look_up_dates(warehouse, name, *RAW_LOOKUP_DATES)}
+        if latest:
+            found["latest_date"] = look_up_dates(warehouse, name, latest, latest)
+        if largest:
+            found["state_range"] = look_up_dates(warehouse, name, *RAW_LOOKUP_STATE_DATES, largest.state_name)
+        return union_labelled("lookup", found).withColumnRenamed(metric.value_column, "amount")
+
+    return union_labelled("metric", {metric.name: lookups(metric) for metric in METRICS})
+
+
 def quarantine_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the wide cells that the raw layer can't take, with reasons, so the source can be corrected."""
     panels = {metric.name: read_panel(spark, data_dir, metric) for metric in METRICS}
-    cells = {name: reshape.unreadable_cells(reshape.panel_cells(panel)) for name, panel in panels.items()}
+    cells = {name: reshape.unreadable_cells(panel) for name, panel in panels.items()}
     return Warehouse.scratch(spark).store("bad_cells", union_labelled("metric", cells))
 
 
@@ -145,19 +182,34 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build_stored() -> None:
         for metric, history in zip(METRICS, read_histories(spark, data_dir)):
-            stored.replace(metric.raw_table, history)
+            replace_raw(stored, metric.raw_table, history)
         layers.rebuild_from_raw(stored)
 
     def offer(candidate: int) -> tuple:
-        failed = publish.publish_if_sound(live, candidate)
+        failed = publish.offer(live, candidate).failed_checks
         first = (failed[0].check_name, failed[0].table_name, failed[0].column_name) if failed else (None,) * 3
-        live_rows = live.read(TIME_SERIES_MART).count() if TIME_SERIES_MART in live.tables else None
-        return candidate, not failed, len(failed), *first, publish.live_candidate(live), live_rows
+        return candidate, not failed, len(failed), *first, publish.live_candidate(live), publish.live_mart_rows(live)
 
     concurrently(spark, build_release, build_stored)
     return small_table(spark, [offer(1), offer(2)], _OFFER_SCHEMA)
 
 
+def release_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the archived releases in turn; hold back any with far fewer regions or months than the live one."""
+    return releases.replay_with_drift_limit(Warehouse.scratch(spark), read_table(spark, data_dir, "release_archive"))
+
+
+def release_rule_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the archived releases in turn; hold back any that breaks the raw tables' key and length rules."""
+    return releases.replay_with_raw_rules(Warehouse.scratch(spark), read_table(spark, data_dir, "release_archive"))
+
+
+def region_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the region table: every name, type and state that a region has had, with the period in which it held."""
+    periods = regions.label_periods(*read_histories(spark, data_dir))
+    return Warehouse.scratch(spark).store(regions.REGION_DIMENSION, periods)
+
+
 def stack_metrics(spark: SparkSession, data_dir: str, further: Sequence[DataFrame] = ()) -> DataFrame:
     """Bring home values, rents and price tiers into one table with one row per metric, region and month.
 
@@ -205,7 +257,7 @@ def incremental_mart_time_series(spark: SparkSession, data_dir: str) -> DataFram
     incremental.start_time_series(warehouse, home, rent)
     for batch in _two_batches(spark, data_dir):
         incremental.update_time_series(warehouse, home, rent, batch)
-    return read_years(warehouse, incremental.CURRENT_TIME_SERIES)
+    return warehouse.read(incremental.CURRENT_TIME_SERIES)
 
 
 def incremental_mart_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +266,7 @@ def incremental_mart_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.start_growth(warehouse, read_table(spark, data_dir, "home_history"))
     for batch in _two_batches(spark, data_dir):
         incremental.update_growth(warehouse, batch)
-    return read_years(warehouse, incremental.CURRENT_GROWTH)
+    return warehouse.read(incremental.CURRENT_GROWTH)
 
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ next one carries on from there. Starting it each month is left to whatever sched
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from time import sleep
@@ -17,6 +17,7 @@ from time import sleep
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.functions.headers import BY_NAME, HeaderRules
 from rooftree.metrics import GROWTH_MART, HOME, LAYER_TABLES, METRICS, RENT, TIME_SERIES_MART, Metric
 from rooftree.operators.unions import union_all
 from rooftree.plans import layers
@@ -24,6 +25,7 @@ from rooftree.quality.checks import failures
 from rooftree.quality.suites import LAYER_SUITE
 from rooftree.runtime.files import Folder
 from rooftree.runtime.session import concurrently
+from rooftree.sources.layout import replace_clustered
 from rooftree.sources.warehouse import Warehouse
 from rooftree.sources.wide_csv import CsvSource
 
@@ -31,6 +33,8 @@ log = logging.getLogger(__name__)
 
 _RUN_NOTE = "refresh"
 
+Writer = Callable[[str], int]
+
 
 class RefreshStopped(Exception):
     """Raise this from `on_table` to end a run at once, without a retry. The next run resumes it."""
@@ -38,10 +42,14 @@ class RefreshStopped(Exception):
 
 @dataclass(frozen=True)
 class Task:
-    """Tables that are replaced together, each with the function that writes it and counts its rows."""
+    """Tables that are replaced together.
+
+    `prepare` does what they have in common, and returns the function that writes one of them and counts its rows.
+    """
 
     name: str
-    writers: Mapping[str, Callable[[Warehouse], int]]
+    tables: Sequence[str]
+    prepare: Callable[[Warehouse], Writer]
 
     @property
     def note(self) -> str:
@@ -55,6 +63,7 @@ class Refresh:
 
     A failed task is tried `retries` more times, `retry_wait` seconds apart. Independent tables are written
     at once unless `parallel` is off. `on_table` hears of each table written, with its number of rows.
+    Each source's rules can name its id columns, and have its raw table keep the extra ones.
     """
 
     warehouse: Warehouse
@@ -64,6 +73,8 @@ class Refresh:
     retry_wait: float = 300
     parallel: bool = True
     on_table: Callable[[str, int], None] | None = None
+    home_rules: HeaderRules = BY_NAME
+    rent_rules: HeaderRules = BY_NAME
 
     def run(self) -> DataFrame:
         """Do all unfinished tasks and return the quality report, also when it has failures."""
@@ -86,7 +97,7 @@ class Refresh:
         """For each task of a finished refresh, the run that finished it and the rows its tables hold."""
 
         def summary(task: Task) -> DataFrame:
-            return union_all([self.warehouse.read(table).select() for table in task.writers]).agg(
+            return union_all([self.warehouse.read(table).select() for table in task.tables]).agg(
                 F.lit(task.name).alias("task"),
                 F.lit(self.warehouse.notes[task.note]).cast("int").alias("finished_in_run"),
                 F.count("*").alias("row_count"),
@@ -96,15 +107,17 @@ class Refresh:
 
     def _chains(self) -> list[list[Task]]:
         """The two independent branches, and then the tasks that need both."""
-        staging = {metric.staging_table: partial(_write_staging, metric) for metric in METRICS}
-        marts = {TIME_SERIES_MART: layers.build_time_series_mart, GROWTH_MART: layers.build_growth_mart}
-        quality = {layers.REPORT_TABLE: layers.build_report}
-        trunk = [Task("staging", staging), Task("marts", marts), Task("quality", quality)]
-        return [_branch(HOME, self.home), _branch(RENT, self.rent), trunk]
+        trunk = [
+            Task("staging", [metric.staging_table for metric in METRICS], _staging_writer),
+            Task("marts", [TIME_SERIES_MART, GROWTH_MART], _mart_writer),
+            Task("quality", [layers.REPORT_TABLE], _report_writer),
+        ]
+        return [_branch(HOME, self.home, self.home_rules), _branch(RENT, self.rent, self.rent_rules), trunk]
 
     def _begin(self) -> dict:
-        """Resume an unfinished refresh, unless a source has changed since; otherwise start a new one."""
+        """Resume an unfinished refresh, unless a source or how it is read has changed; otherwise start anew."""
         sources = [Folder(self.warehouse.spark, source.path).fingerprint() for source in (self.home, self.rent)]
+        sources += map(repr, (self.home.multiline, self.rent.multiline, self.home_rules, self.rent_rules))
         record = {"sources": sources, "run": 1, "status": "unfinished"}
         last = self.warehouse.notes.get(_RUN_NOTE)
         if self.status == "unfinished" and last["sources"] == sources:
@@ -124,7 +137,8 @@ class Refresh:
         for retries_left in range(self.retries, -1, -1):
             try:
                 with self.warehouse.draft() as draft:
-                    self._run_all([partial(self._write, draft, task, table) for table in task.writers])
+                    writer = task.prepare(draft)
+                    self._run_all([partial(self._write, writer, table) for table in task.tables])
                     draft.commit(notes={task.note: run})
                 return
             except Exception as error:
@@ -133,8 +147,8 @@ class Refresh:
                 log.warning("Task %s failed; retrying in %g s", task.name, self.retry_wait, exc_info=True)
                 sleep(self.retry_wait)
 
-    def _write(self, draft: Warehouse, task: Task, table: str) -> None:
-        written = task.writers[table](draft)
+    def _write(self, writer: Writer, table: str) -> None:
+        written = writer(table)
         if self.on_table:
             self.on_table(table, written)
 
@@ -146,18 +160,28 @@ class Refresh:
                 job()
 
 
-def _branch(metric: Metric, source: CsvSource) -> list[Task]:
-    def extract(warehouse: Warehouse) -> int:
-        return warehouse.replace(metric.panel_table, source.read(warehouse.spark))
+def _branch(metric: Metric, source: CsvSource, rules: HeaderRules) -> list[Task]:
+    def extract(warehouse: Warehouse) -> Writer:
+        return lambda table: warehouse.replace(table, source.read(warehouse.spark))
 
-    def load(warehouse: Warehouse) -> int:
-        return layers.load_raw(warehouse, warehouse.read(metric.panel_table), metric)
+    def load(warehouse: Warehouse) -> Writer:
+        return lambda _: layers.load_raw(warehouse, warehouse.read(metric.panel_table), metric, rules)
 
     return [
-        Task(f"extract_{metric.name}", {metric.panel_table: extract}),
-        Task(f"load_{metric.name}", {metric.raw_table: load}),
+        Task(f"extract_{metric.name}", [metric.panel_table], extract),
+        Task(f"load_{metric.name}", [metric.raw_table], load),
     ]
 
 
-def _write_staging(metric: Metric, warehouse: Warehouse) -> int:
-    return layers.build_staging(warehouse, warehouse.read(metric.raw_table), metric)
+def _staging_writer(warehouse: Warehouse) -> Writer:
+    metrics = {metric.staging_table: metric for metric in METRICS}
+    return lambda table: layers.build_staging(warehouse, warehouse.read(metrics[table].raw_table), metrics[table])
+
+
+def _mart_writer(warehouse: Warehouse) -> Writer:
+    marts = layers.planned_marts(warehouse)
+    return lambda table: replace_clustered(warehouse, table, marts[table])
+
+
+def _report_writer(warehouse: Warehouse) -> Writer:
+    return lambda _: layers.build_report(warehouse)

@@ -42,8 +42,6 @@ class Limit:
 HOT_KEY_ROWS = Limit("spark.rooftree.hotKeyRows", 100_000)
 # A lookup table is broadcast only if it was counted and has at most this many rows.
 BROADCAST_ROWS = Limit("spark.rooftree.broadcastRows", 500_000)
-# A staging table or mart whose source has more splits than this is stored with a folder per date.
-FLAT_TABLE_SPLITS = Limit("spark.rooftree.flatTableSplits", 256)
 # How many regions one task holds as a matrix when regions are compared with each other.
 BLOCK_REGIONS = Limit("spark.rooftree.blockRegions", 1024)
 # How many lines of a delivered file are parsed together.

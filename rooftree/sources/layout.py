@@ -6,23 +6,43 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.runtime.session import FLAT_TABLE_SPLITS
-from rooftree.sources.warehouse import Warehouse
+from rooftree.sources.warehouse import BY_YEAR, Warehouse, gathered
 
 _FOLDER_COLUMNS = ("state_bucket", "period")
 _ROW_ORDER = ("state", "date", "region_id")
 
 
-def replace_clustered(warehouse: Warehouse, name: str, rows: DataFrame, source: DataFrame) -> int:
-    """Store a table so that plain SQL filters on state and date read little. `source` shows how large it is.
+def replace_raw(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
+    """Store a raw table with a folder per year, in files of a good size that are sorted by state.
 
-    Every file is sorted by state and date, which lets readers skip most of its pages. For a table of few files
-    that is enough, and takes no shuffle. A larger one also gets a folder per date, so that most files are never
-    opened; rebalancing divides each date between as many tasks as it needs.
+    Within a state, a region's months stay together, which lets the analyses combine them before they shuffle.
     """
-    if source.rdd.getNumPartitions() <= FLAT_TABLE_SPLITS.of(warehouse.spark):
-        return warehouse.replace(name, rows, sort_by=_ROW_ORDER)
-    return warehouse.replace(name, rows.hint("rebalance", "date"), ["date"], sort_by=_ROW_ORDER)
+    return warehouse.replace(name, gathered(rows, [BY_YEAR]), [BY_YEAR], sort_by=("state_name", "region_id", "date"))
+
+
+def replace_clustered(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
+    """Store a staging table or mart with a folder per year, each file sorted by date and state.
+
+    Plain filters on a date, with or without a state, then skip the other years' files and most pages of the rest.
+    This takes no shuffle: a task writes one file for each year among its rows. `Warehouse.compact` merges them.
+    """
+    return warehouse.replace(name, rows, [BY_YEAR], sort_by=("date", "state", "region_id"))
+
+
+def look_up_dates(
+    warehouse: Warehouse, name: str, first_date: dt.date, last_date: dt.date, state: str | None = None
+) -> DataFrame:
+    """The rows of a layer table in a range of dates (both ends included). Other years' folders aren't even listed."""
+    rows = warehouse.read(name, range(first_date.year, last_date.year + 1))
+    if state is not None:
+        rows = rows.where(F.col("state_name" if "state_name" in rows.columns else "state") == state)
+    return rows.where(rows.date.between(first_date, last_date))
+
+
+def latest_date(warehouse: Warehouse, name: str) -> dt.date | None:
+    """The latest date of a layer table, from its last year alone."""
+    last_year = sorted(warehouse.partitions(name) - {None})[-1:]
+    return warehouse.read(name, last_year).agg(F.max("date")).first()[0]
 
 
 @dataclass(frozen=True)

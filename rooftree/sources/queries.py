@@ -1,19 +1,19 @@
 """The readers and writers, each run on the tables of a data folder and returning what it reads back."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.functions.arrays import text_array
-from rooftree.functions.headers import STANDARD_NAMES
-from rooftree.metrics import HOME, METRICS, RENT
+from rooftree.metrics import HOME, METRICS, RENT, Metric
 from rooftree.operators import reshape
 from rooftree.operators.deliveries import Deliveries
 from rooftree.operators.layers import stage
 from rooftree.operators.series import monthly_home_values
 from rooftree.operators.unions import union_labelled
-from rooftree.runtime.scratch import scratch_folder
+from rooftree.runtime.scratch import materialize, scratch_folder
 from rooftree.sources.database import Database
 from rooftree.sources.layout import look_up, replace_gridded
 from rooftree.sources.tables import read_table
@@ -26,17 +26,17 @@ LOOKUP_DATE = dt.date(2024, 12, 31)
 
 def scan_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read delivered CSV files whose headers differ, each field under its own file's header."""
-    deliveries = Deliveries(read_table(spark, data_dir, "landed_files").select("file_id", "csv_text"))
+    files = read_table(spark, data_dir, "landed_files").select("file_id", "csv_text")
+    deliveries = Deliveries(files, store=materialize)
     Warehouse.scratch(spark).store("overlong_records", deliveries.overlong_records())
     return deliveries.fields()
 
 
-def scan_metric_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the home value and rent CSV sources, and list the regions of each as the files describe them."""
-    sources = zip(METRICS, land_panels(spark, data_dir))
-    return union_labelled(
-        "metric", {metric.name: source.read(spark).select(*STANDARD_NAMES) for metric, source in sources}
-    )
+def scan_metric_sources(spark: SparkSession, data_dir: str, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+    """Read the home value source, the rent source or both: every month cell as published, with its row's ids."""
+    sources = zip(metrics, land_panels(spark, data_dir, metrics))
+    panels = {metric.name: reshape.unpivot_months(source.read(spark)) for metric, source in sources}
+    return union_labelled("metric", panels, fill_missing=True)
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 SELECT metric, region_id::VARCHAR AS "RegionID", size_rank::VARCHAR AS "SizeRank",
        nullif(region_name, '') AS "RegionName", nullif(region_type, '') AS "RegionType",
-       nullif(state_name, '') AS "StateName"
-FROM (SELECT 'home' AS metric, * FROM home_wide UNION ALL BY NAME SELECT 'rent' AS metric, * FROM rent_wide)
+       nullif(state_name, '') AS "StateName", nullif(metro, '') AS "Metro", nullif(county_name, '') AS "CountyName",
+       date, nullif(cell, '') AS cell
+FROM ($wide_cells)

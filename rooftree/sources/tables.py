@@ -24,6 +24,7 @@ SCHEMAS = {
         "parent_id bigint, metro_id bigint"
     ),
     "market_events": "event_id bigint, event_name string, state_name string, start_date date",
+    "release_archive": f"{_REGION}, date date, amount decimal(12,2), metric string, released_on date",
 }
 
 # In a warehouse, the histories are the raw tables of the last refresh.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftree.functions.headers import quoted
+from rooftree.functions.months import month_number
 from rooftree.runtime.files import Folder
 from rooftree.runtime.scratch import scratch_folder
 from rooftree.runtime.session import small_table
@@ -31,6 +32,12 @@ log = logging.getLogger(__name__)
 _COMMITS = "_commits"
 # Named like a partition column, so that Spark can discover partitions across the folders of several writes.
 _WRITE_ID = "write_id"
+# Readers skip whole pages by their least and greatest values, so sorted tables get small ones.
+_SORTED_FILES = {"parquet.page.row.count.limit": 2000}
+
+# Tables can be partitioned by these besides their columns. They follow from `date`, and readers never see them.
+BY_YEAR, BY_MONTH = "date_year", "date_month"
+_CALENDAR_FOLDERS = {BY_YEAR: F.year, BY_MONTH: month_number}
 
 
 class StoredTable(TypedDict):
@@ -40,6 +47,7 @@ class StoredTable(TypedDict):
     base: str
     folders: list[str]
     partition_by: list[str]
+    sort_by: list[str]
 
 
 class Warehouse:
@@ -87,7 +95,7 @@ class Warehouse:
         rows = reader.option("basePath", table["base"]).parquet(*folders)
         return rows.select(*map(quoted, schema.names))
 
-    def partitions(self, name: str) -> set[int]:
+    def partitions(self, name: str) -> set[int | None]:
         """The values that the first, integer partition column of a table has, without reading it."""
         return set(map(_partition, self.tables[name]["folders"]))
 
@@ -147,9 +155,9 @@ class Warehouse:
         return self._extend(name, rows, [path for path in table["folders"] if _partition(path) not in values])
 
     def compact(self, name: str) -> int:
-        """Rewrite a table that many appends have left in small files. Returns its number of rows."""
-        partition_by = self.tables[name]["partition_by"]
-        return self.replace(name, self.read(name).hint("rebalance", *partition_by), partition_by)
+        """Rewrite a table that lies in many small files, keeping its folders and order. Returns its number of rows."""
+        partition_by, sort_by = self.tables[name]["partition_by"], self.tables[name].get("sort_by", ())
+        return self.replace(name, gathered(self.read(name), partition_by), partition_by, sort_by)
 
     def drop(self, name: str) -> None:
         """Forget a table, if there is one. Its files stay."""
@@ -189,7 +197,7 @@ class Warehouse:
         unknown = [column for column in rows.columns if column not in schema.names]
         if unknown:
             raise ValueError(f"{name} has no column {', '.join(unknown)}")
-        added, written = self._write(name, rows.to(schema), table["partition_by"], ())
+        added, written = self._write(name, rows.to(schema), table["partition_by"], table.get("sort_by", ()))
         self.commit({name: {**table, "folders": kept_folders + (added["folders"] if written else [])}})
         return written
 
@@ -201,16 +209,19 @@ class Warehouse:
         base = f"{self.root}/{name}"
         path = f"{base}/{_WRITE_ID}=w{uuid.uuid4().hex}"
         observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
+        counted = _with_folders(rows, partition_by).observe(observation, F.count("*").alias("rows"))
+        writer = counted.write
         if sort_by:
-            counted = counted.sortWithinPartitions(*partition_by, *sort_by)
-        counted.write.parquet(path, partitionBy=list(partition_by))
+            writer = counted.sortWithinPartitions(*partition_by, *sort_by).write.options(**_SORTED_FILES)
+        writer.parquet(path, partitionBy=list(partition_by))
         folders = [path]
         if partition_by:
             entries = Folder(self.spark, path).names()
             folders = [f"{path}/{entry}" for entry in entries if entry.startswith(f"{partition_by[0]}=")]
         schema = rows.schema.toNullable().jsonValue()
-        table = StoredTable(schema=schema, base=base, folders=folders, partition_by=list(partition_by))
+        table = StoredTable(
+            schema=schema, base=base, folders=folders, partition_by=list(partition_by), sort_by=list(sort_by)
+        )
         written = observation.get["rows"]
         log.info("Wrote %d rows for %s", written, name)
         return table, written
@@ -235,6 +246,15 @@ class _Draft(Warehouse):
         return _merged(self._parent._state(), **self.changes)
 
 
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that each folder is written by as few tasks as its size allows."""
+    return _with_folders(rows, partition_by).hint("rebalance", *partition_by).drop(*_CALENDAR_FOLDERS)
+
+
+def _with_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: key("date") for name, key in _CALENDAR_FOLDERS.items() if name in partition_by})
+
+
 def _as_sql(table: StoredTable) -> str:
     folders = table["folders"]
     if table["partition_by"]:
@@ -245,8 +265,9 @@ def _as_sql(table: StoredTable) -> str:
     return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{quoted(folder)}" for folder in folders)
 
 
-def _partition(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _partition(folder: str) -> int | None:
+    value = folder.rpartition("=")[2]
+    return None if value == "__HIVE_DEFAULT_PARTITION__" else int(value)
 
 
 def _merged(state: dict[str, dict], tables: Mapping | None, notes: Mapping | None) -> dict[str, dict]:

@@ -1,6 +1,7 @@
 """Wide panels, with one row per region and one column per month, in the publisher's CSV layout."""
 
 import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -45,10 +46,11 @@ class CsvSource:
         Fields that a short record lacks are null. A file with another header, or a record with too many fields,
         fails the read, where Spark by default would put its values under the wrong months.
         """
-        options = {**_DIALECT, "enforceSchema": False, "multiLine": self.multiline}
-        header = spark.read.csv(self.path, **options).schema
+        # With column pruning, the parser would count only the fields that the query selects.
+        options = {**_DIALECT, "enforceSchema": False, "columnPruning": False, "multiLine": self.multiline}
+        header = spark.read.options(**options).csv(self.path).schema
         schema = StructType([*header, StructField(_MALFORMED, StringType())])
-        rows = spark.read.csv(self.path, schema, columnNameOfCorruptRecord=_MALFORMED, **options)
+        rows = spark.read.options(**options).csv(self.path, schema, columnNameOfCorruptRecord=_MALFORMED)
         overlong = F.array_size(csv_fields(rows[_MALFORMED])) > len(header)
         complaint = F.format_string("The record that starts with %s has more fields than the header", rows[0])
         return rows.where(F.when(overlong, F.raise_error(complaint)).otherwise(True)).drop(_MALFORMED)
@@ -60,24 +62,26 @@ def write_csv(panel: DataFrame, path: str) -> CsvSource:
     return CsvSource(path, multiline=True)
 
 
-def with_source_headers(panel: DataFrame) -> DataFrame:
+def with_source_headers(panel: DataFrame, headers: Mapping[str, str] = SOURCE_HEADERS) -> DataFrame:
     """Head a stored panel as the publisher does: `RegionID` for region_id, `2000-01-31` for m_2000_01_31."""
-    return panel.toDF(
-        *[SOURCE_HEADERS.get(name) or _STORED_MONTH.sub(r"\1-\2-\3", name) for name in panel.columns]
-    )
+    return panel.toDF(*[headers.get(name) or _STORED_MONTH.sub(r"\1-\2-\3", name) for name in panel.columns])
 
 
-def read_panel(spark: SparkSession, data_dir: str, metric: Metric) -> DataFrame:
+def read_panel(
+    spark: SparkSession, data_dir: str, metric: Metric, headers: Mapping[str, str] = SOURCE_HEADERS
+) -> DataFrame:
     """A metric's stored panel under its source headers."""
-    return with_source_headers(read_table(spark, data_dir, metric.panel_table))
+    return with_source_headers(read_table(spark, data_dir, metric.panel_table), headers)
 
 
-def land_panels(spark: SparkSession, data_dir: str) -> list[CsvSource]:
-    """Land the stored home value and rent panels as the CSV sources that the load jobs start from."""
+def land_panels(
+    spark: SparkSession, data_dir: str, metrics: Sequence[Metric] = METRICS, headers: Mapping[str, str] = SOURCE_HEADERS
+) -> list[CsvSource]:
+    """Land the metrics' stored panels as the CSV sources that the load jobs start from."""
     landing = scratch_folder(spark, "landing")
 
     def land(metric: Metric) -> CsvSource:
-        panel = use_all_cores(read_panel(spark, data_dir, metric))
+        panel = use_all_cores(read_panel(spark, data_dir, metric, headers))
         return write_csv(panel, f"{landing}/{metric.name}")
 
-    return concurrently(spark, *[partial(land, metric) for metric in METRICS])
+    return concurrently(spark, *[partial(land, metric) for metric in metrics])

@@ -1,6 +1,6 @@
 """Price-to-rent ratios and growth, kept current from the feed of updates.
 
-Each job keeps a ledger of the winning update of every value, and from it corrects the rows a batch touches.
+Each job keeps a ledger of the winning update of every value, and corrects the rows whose winners a batch changes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from rooftree.functions.money import price_to_rent, relative_change
 from rooftree.metrics import HOME, RENT
 from rooftree.operators.layers import ROW_KEY, complete_rows
 from rooftree.operators.versions import PRECEDENCE, VALUE_KEY, valid_updates
-from rooftree.plans.merging import Batch, merge_latest, read_years, replace_touched, spanning_years
+from rooftree.plans.merging import Batch, merge_winners, replace_touched, spanning_months, winning_versions
 from rooftree.sources.warehouse import Warehouse
 
 STREAMED_RATIOS = "streamed_ratios"
@@ -24,10 +24,10 @@ def update_ratios(warehouse: Warehouse, updates: DataFrame) -> None:
         return F.max(F.when(F.col("metric") == metric, F.col(column)))
 
     ledger = f"{STREAMED_RATIOS}_ledger"
-    batch = Batch.of(valid_updates(updates).select(*VALUE_KEY, *PRECEDENCE, "state_name", "amount"))
-    with warehouse.draft() as draft:
-        merge_latest(draft, ledger, batch)
-        standing = batch.touched(complete_rows(read_years(draft, ledger, batch.years), "amount"), ROW_KEY)
+    versions = valid_updates(updates).select(*VALUE_KEY, *PRECEDENCE, "state_name", "amount")
+    with warehouse.draft() as draft, winning_versions(draft, ledger, versions) as batch:
+        merge_winners(draft, ledger, batch)
+        standing = batch.touched(complete_rows(draft.read(ledger, batch.months), "amount"), ROW_KEY)
         aligned = standing.groupBy(*ROW_KEY).agg(
             of_metric(HOME.name, "state_name").alias("state"),
             of_metric(HOME.name, "amount").alias("home_value"),
@@ -44,17 +44,17 @@ def update_growth(warehouse: Warehouse, updates: DataFrame, home: DataFrame) ->
     """
     ledger = f"{STREAMED_GROWTH}_ledger"
     homes = valid_updates(updates).where(F.col("metric") == HOME.name)
-    batch = Batch.of(homes.select("region_id", F.last_day("date").alias("date"), *PRECEDENCE, "amount"))
-    reach = Batch(
-        batch.rows.select("region_id", F.explode(F.array("date", _a_year_later())).alias("date")),
-        batch.years | {year + 1 for year in batch.years},
-        2 * batch.most_rows,
-    )
-    earlier_years = {year - 1 for year in reach.years}
-    with warehouse.draft() as draft:
-        merge_latest(draft, ledger, batch, ROW_KEY)
-        earlier = _earlier_values(read_years(draft, ledger, earlier_years), spanning_years(home, earlier_years))
-        current = read_years(draft, ledger, reach.years).select(*ROW_KEY, F.col("amount").alias("home_value"))
+    versions = homes.select("region_id", F.last_day("date").alias("date"), *PRECEDENCE, "amount")
+    with warehouse.draft() as draft, winning_versions(draft, ledger, versions, ROW_KEY) as batch:
+        merge_winners(draft, ledger, batch, ROW_KEY)
+        reach = Batch(
+            batch.rows.select("region_id", F.explode(F.array("date", _a_year_later())).alias("date")),
+            batch.months | {month + 12 for month in batch.months},
+            2 * batch.most_rows,
+        )
+        earlier_months = {month - 12 for month in reach.months}
+        earlier = _earlier_values(draft.read(ledger, earlier_months), spanning_months(home, earlier_months))
+        current = draft.read(ledger, reach.months).select(*ROW_KEY, F.col("amount").alias("home_value"))
         aligned = reach.touched(current.dropna(), ROW_KEY).join(reach.touched(earlier, ROW_KEY), list(ROW_KEY), "left")
         growth = aligned.withColumn("home_value_yoy", relative_change("home_value", "home_value_last_year"))
         replace_touched(draft, STREAMED_GROWTH, reach, ROW_KEY, growth)

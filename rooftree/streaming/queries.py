@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.plans import incremental
-from rooftree.plans.merging import read_years
 from rooftree.sources.tables import read_histories, read_table
 from rooftree.sources.warehouse import Warehouse
 from rooftree.streaming import feeds, ingest, measures, monitoring
@@ -26,13 +25,13 @@ def stream_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_to_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep price-to-rent ratios current while home values and rents arrive separately and are revised."""
     warehouse = _replay(spark, data_dir, "value_updates", measures.update_ratios)
-    return read_years(warehouse, measures.STREAMED_RATIOS)
+    return warehouse.read(measures.STREAMED_RATIOS)
 
 
 def stream_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the year-over-year growth of streamed months current, against the history and its revisions."""
     step = partial(measures.update_growth, home=read_table(spark, data_dir, "home_history"))
-    return read_years(_replay(spark, data_dir, "value_updates", step), measures.STREAMED_GROWTH)
+    return _replay(spark, data_dir, "value_updates", step).read(measures.STREAMED_GROWTH)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:

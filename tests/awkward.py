@@ -67,6 +67,7 @@ def write_tables(folder, empty=False):
         "value_updates": _updates(chance),
         "region_directory": _directory(),
         "market_events": _events(),
+        "release_archive": _releases(),
     }
     for name, table in tables.items():
         pq.write_table(table.slice(0, 0) if empty else table, folder / f"{name}.parquet")
@@ -251,3 +252,32 @@ def _events():
         [6, "in the empty state", "", dt.date(2020, 1, 1)],
     ]
     return _table(["event_id", "event_name", "state_name", "start_date"], rows)
+
+
+def _releases():
+    """Releases on the first of each month. The third and fourth each lose a tenth of what the one before had."""
+
+    def rows(metric, regions=10, months=10):
+        dates = [month_end(2024, month + 1) for month in range(months)]
+        return [[region, 1, "x" * 255, "zip", "AA", date, _money(0), metric] for region in range(regions) for date in dates]
+
+    def changed(**columns):
+        return [columns.get(name, value) for name, value in zip(names, rows("home")[0])]
+
+    names = [*ID_COLUMNS, "date", "amount", "metric"]
+    rule_breakers = [
+        *[changed(amount=_money(5))] * 2,
+        changed(metric="rent"),
+        *[changed(region_id=None)] * 2,
+        changed(date=None, region_name="🏠" * 256, state_name="AA "),
+        changed(date=dt.date(2024, 1, 1), region_name="🏠" * 255, region_type="t" * 51),
+    ]
+    releases = [
+        [*rows("home"), changed(metric="rent", state_name=None)],
+        [*rows("home"), *rows("rent"), changed(metric="Home", region_id=None, amount=_money(-1))],
+        [*rows("home", regions=9), *rows("rent", months=9), *rule_breakers],
+        [*rows("home"), *rows("rent", months=8)],
+        [*rows("home"), *rows("rent"), changed(region_id=77, state_name=None, amount=_money(-1))],
+    ]
+    dated = [[*row, dt.date(2025, month, 1)] for month, release in enumerate(releases, 1) for row in release]
+    return _table([*names, "released_on"], dated)

@@ -27,17 +27,22 @@ def tight_spark(spark):
     return session_with(spark, TIGHT_LIMITS)
 
 
+class DataFolders(dict):
+    """Looks the provided samples up only when a test asks for one, and skips that test if there are none."""
+
+    def __missing__(self, name):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return str(Path(os.environ["TEST_DATA_DIR"], {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}[name]))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Data folders by name: the provided samples, tables full of edge cases, and tables without rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(samples / "sf0.001"),
-        "medium": str(samples / "sf0.01"),
-        "large": str(samples / "sf0.1"),
-        "awkward": awkward.write_tables(tmp_path_factory.mktemp("awkward")),
-        "empty": awkward.write_tables(tmp_path_factory.mktemp("empty"), empty=True),
-    }
+    """Data folders by name: tables full of edge cases, tables without rows, and the provided samples."""
+    return DataFolders(
+        awkward=awkward.write_tables(tmp_path_factory.mktemp("awkward")),
+        empty=awkward.write_tables(tmp_path_factory.mktemp("empty"), empty=True),
+    )
 
 
 @pytest.fixture

@@ -4,7 +4,7 @@ import pytest
 
 from rooftree.cli import main
 from rooftree.metrics import HOME, RENT, TIME_SERIES_MART
-from rooftree.plans import incremental, landing
+from rooftree.plans import incremental, landing, publish
 from rooftree.streaming import ingest, monitoring
 
 
@@ -44,6 +44,19 @@ def test_an_unsound_release_fails_the_command_and_stays_unpublished(spark, run,
     assert spark.table(f"housing.{RENT.raw_table}").count() == 5
 
 
+def test_a_shrunken_release_and_one_that_breaks_a_raw_rule_are_held_back(run, sources, release, warehouse):
+    gate = *sources, "--raw-rules", "--least-coverage", 0.9, 0.9, "--candidate"
+    assert run("refresh", *gate, 1) == 0
+    published, lines = warehouse.tables, release[1].read_text().splitlines()
+    for candidate, rents in ((2, lines[:-1]), (3, [*lines, lines[-1]])):
+        release[1].write_text("\n".join(rents))
+        assert run("refresh", *gate, candidate) == 1
+    held, failed = (publish.candidate_warehouse(warehouse, number).notes[publish.DECISION_NOTE] for number in (2, 3))
+    assert (held["outcome"], held["coverage"]["rent"], held["live_coverage"]["rent"]) == ("held", [2, 2], [3, 2])
+    assert failed["failed_checks"] == [["unique_key", RENT.raw_table, "region_id, date"]]
+    assert warehouse.tables == published
+
+
 def test_a_landing_folder_is_loaded_whole_or_as_it_grows(run, warehouse, tmp_path):
     folder = tmp_path / "landing"
     for day, text in enumerate(["RegionID,2020-01\n1,5", "2020-02,RegionID\n6,1\n7,2", "RegionID,2020-01\n1,5"]):

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 from rooftree.catalog import QUERIES
 from rooftree.definitions import sql_definitions
-from rooftree.metrics import HOME, METRICS
+from rooftree.functions.months import month_number_of
+from rooftree.metrics import HOME, METRICS, RENT
 from rooftree.plans import incremental
-from rooftree.plans.merging import read_years
 from rooftree.runtime.session import BROADCAST_ROWS
 from rooftree.sources.tables import read_histories, read_table
-from tests.support import assert_same_rows, bag, run_sql, session_with
+from tests.support import assert_same_rows, bag, month_end, run_sql, session_with
 
 MAINTAINED = (incremental.CURRENT_VALUES, incremental.CURRENT_TIME_SERIES, incremental.CURRENT_GROWTH)
 
@@ -28,14 +28,28 @@ def loaded(spark, warehouse, data_dirs):
     return warehouse
 
 
+def three_years(spark, metric):
+    """Two regions from January 2020 on."""
+    date, value = "add_months(date'2020-01-31', int(id / 2)) AS date", f"100::decimal(12,2) AS {metric.value_column}"
+    return spark.range(72).selectExpr("id % 2 AS region_id", "'AA' AS state_name", date, value)
+
+
+def revision(spark, number, region=1):
+    """An update of a home value of March 2021. Greater numbers are published later."""
+    return spark.sql(
+        f"""SELECT {number}L AS update_id, {region}L AS region_id, 'AA' AS state_name, 'home' AS metric,
+            date'2021-03-31' AS date, {number}::decimal(12,2) AS amount, timestamp_seconds({number}) AS published_at"""
+    )
+
+
 def test_late_and_repeated_batches_change_nothing(loaded, updates, data_dirs):
     newer = F.month("published_at") > 7
     for batch in (updates.where(newer), updates.where(~newer), updates.where(newer)):
         incremental.apply_updates(loaded, batch)
     stored = {
         "upsert_updates": incremental.standing_values(loaded),
-        "incremental_mart_time_series": read_years(loaded, incremental.CURRENT_TIME_SERIES),
-        "incremental_mart_growth": read_years(loaded, incremental.CURRENT_GROWTH),
+        "incremental_mart_time_series": loaded.read(incremental.CURRENT_TIME_SERIES),
+        "incremental_mart_growth": loaded.read(incremental.CURRENT_GROWTH),
     }
     for name, table in stored.items():
         assert_same_rows(table.toArrow(), run_sql(sql_definitions()[name], data_dirs["awkward"]))
@@ -50,17 +64,43 @@ def test_a_small_batch_merges_into_a_large_table(spark, data_dirs):
     assert_same_rows(merged.toArrow(), run_sql(sql_definitions()["upsert_updates"], data_dirs["awkward"]))
 
 
-def test_earlier_years_keep_their_files_and_a_failed_batch_keeps_all(loaded, updates):
+def test_a_failed_batch_keeps_all_files(loaded, updates):
     incremental.apply_updates(loaded, updates.limit(0))
     started = loaded.tables
     with pytest.raises(PySparkException, match="lost"):
         incremental.apply_updates(loaded, updates.withColumn("amount", F.coalesce("amount", F.raise_error("lost"))))
     assert loaded.tables == started
 
-    incremental.apply_updates(loaded, updates.where(F.year("date") == 2024))
-    for name in MAINTAINED:
-        replaced = set(started[name]["folders"]) - set(loaded.tables[name]["folders"])
-        assert [folder[-4:] for folder in replaced] == ["2024"]
+
+def test_a_batch_rewrites_only_the_months_that_it_changes(spark, warehouse):
+    for metric in METRICS:
+        warehouse.replace(metric.raw_table, three_years(spark, metric))
+    incremental.apply_updates(warehouse, revision(spark, 5).limit(0))
+
+    def rewritten_by(batch):
+        before = warehouse.tables
+        incremental.apply_updates(warehouse, batch)
+        replaced = (set(before[name]["folders"]) ^ set(warehouse.tables[name]["folders"]) for name in MAINTAINED)
+        return [{int(folder.rpartition("=")[2]) for folder in folders} for folders in replaced]
+
+    march = month_number_of(month_end(2021, 3))
+    assert rewritten_by(revision(spark, 5)) == [{march}, {march}, {march, march + 12}]
+    settled = warehouse.tables
+    incremental.apply_updates(warehouse, revision(spark, 5).union(revision(spark, 4)))
+    assert warehouse.tables == settled
+
+
+@pytest.mark.parametrize("streamed_before_the_load", [False, True])
+def test_the_first_batch_keeps_what_was_streamed(spark, warehouse, streamed_before_the_load):
+    warehouse.replace(HOME.raw_table, three_years(spark, HOME))
+    steps = [
+        lambda: warehouse.replace(RENT.raw_table, three_years(spark, RENT)),
+        lambda: incremental.merge_updates(warehouse, revision(spark, 5)),
+    ]
+    for step in reversed(steps) if streamed_before_the_load else steps:
+        step()
+    incremental.apply_updates(warehouse, revision(spark, 6, region=0))
+    assert bag(incremental.standing_values(warehouse).select("update_id")) == {(5,): 1, (6,): 1, (None,): 142}
 
 
 def test_a_full_reload_supersedes_the_updates_before_it(loaded, updates):
@@ -68,4 +108,4 @@ def test_a_full_reload_supersedes_the_updates_before_it(loaded, updates):
     loaded.replace(HOME.raw_table, loaded.read(HOME.raw_table))
     incremental.apply_updates(loaded, updates.where("region_id = 1 AND metric = 'rent'"))
     assert incremental.standing_values(loaded).where("metric = 'home' AND update_id IS NOT NULL").isEmpty()
-    assert read_years(loaded, incremental.CURRENT_TIME_SERIES, [2025]).isEmpty()
+    assert loaded.read(incremental.CURRENT_TIME_SERIES).where("year(date) = 2025").isEmpty()

@@ -8,10 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rooftree.operators.graphs import ancestor_paths, connected_components
+from rooftree.operators.joins import balanced_left_join
+from rooftree.operators.layers import time_series_mart
 from rooftree.operators.medians import aggregate_with_medians
 from rooftree.operators.ordering import in_sequence, rank_descending, with_position
-from rooftree.operators.skew import HotKeys, balanced_left_join, lookup_join
+from rooftree.operators.skew import HotKeys, lookup_join
+from rooftree.plans.sql_layer import EXAMPLE_LAYER, build_sql_layer, read_statements
 from rooftree.runtime.session import BROADCAST_ROWS, HOT_KEY_ROWS, small_table
+from rooftree.sources.warehouse import Warehouse
 from tests.support import TIGHT_LIMITS, bag, executed_plan, session_with
 
 
@@ -71,6 +75,27 @@ def test_rows_pair_up_exactly_once_on_whichever_side_keys_are_hot(tight_spark, l
     assert bag(balanced_left_join(left, right, ["key", "day"])) == bag(left.join(right, ["key", "day"], "left"))
 
 
+@pytest.mark.parametrize("values", [1, 4000], ids=["copies", "different"])
+def test_a_key_that_multiplies_is_spread_at_the_default_limits(spark, tmp_path, values):
+    session = session_with(spark, {})
+    for table, column in (("home_history", "home_value"), ("rent_history", "rent_value")):
+        session.range(4010, numPartitions=1).selectExpr(
+            "greatest(id, 3999) AS region_id",
+            "'Alpha' AS region_name",
+            "'AA' AS state_name",
+            "date'2020-01-31' AS date",
+            f"(id % {values})::decimal(12,2) AS {column}",
+        ).createOrReplaceTempView(table)
+    *earlier, mart, _ = read_statements(EXAMPLE_LAYER)
+    build_sql_layer(Warehouse(session, str(tmp_path)), earlier)
+
+    built = time_series_mart(session.table("stg_home_values"), session.table("stg_rents"))
+    for rows in (built, session.sql(mart.query)):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4000 * 4000 + 10
+        assert max(sizes) < sum(sizes) / 4
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark):
     session = session_with(spark, {BROADCAST_ROWS.key: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert "Broadcast" in executed_plan(lookup_join(session.range(99), session.range(10), ["id"]))

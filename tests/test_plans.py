@@ -1,12 +1,18 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from rooftree.catalog import QUERIES
-from rooftree.metrics import RENT
+from rooftree.metrics import METRICS, RENT
+from rooftree.operators.deliveries import Deliveries
+from rooftree.operators.joins import HeavyKeys
 from rooftree.operators.reshape import panel_cells, raw_rows
+from rooftree.operators.skew import HotKeys
+from rooftree.plans import layers
+from rooftree.sources.tables import read_histories, read_table
 from rooftree.sources.wide_csv import read_panel
 from tests.support import executed_plan, session_with
 
@@ -53,3 +59,26 @@ def test_a_panel_with_enough_splits_is_loaded_without_a_shuffle(spark, data_dirs
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "100"})
     plan = executed_plan(raw_rows(panel_cells(read_panel(session, data_dirs["awkward"], RENT)), "rent_value"))
     assert shuffles(plan) == 0 and "Python" not in plan
+
+
+def test_the_report_reads_each_history_once_and_joins_nothing(plan_of):
+    plan = plan_of("dq_report")
+    assert (plan.count("FileScan"), shuffles(plan)) == (2, 3)
+    assert "Join" not in plan and "Window" not in plan
+
+
+def test_both_marts_are_planned_from_one_count(spark, warehouse, data_dirs, monkeypatch):
+    for metric, history in zip(METRICS, read_histories(spark, data_dirs["awkward"])):
+        warehouse.replace(metric.raw_table, history)
+        layers.build_staging(warehouse, history, metric)
+    count_heavy, count_hot = Mock(wraps=HeavyKeys.of), Mock(wraps=HotKeys.of)
+    monkeypatch.setattr(HeavyKeys, "of", count_heavy)
+    monkeypatch.setattr(HotKeys, "of", count_hot)
+    assert [shuffles(executed_plan(mart)) for mart in layers.planned_marts(warehouse).values()] == [2, 1]
+    assert (count_heavy.call_count, count_hot.call_count) == (1, 0)
+
+
+def test_values_and_faults_share_one_split_of_the_delivered_files(spark, data_dirs):
+    with Deliveries.stored(read_table(spark, data_dirs["awkward"], "landed_files")) as deliveries:
+        for plan in map(executed_plan, (deliveries.values(), deliveries.faults())):
+            assert shuffles(plan) == 0 and "csv_text" not in plan

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from rooftree.functions.headers import HeaderRules
 from rooftree.metrics import HOME, LAYER_TABLES, RENT, TIME_SERIES_MART
 from rooftree.operators.reshape import HeaderError
 from rooftree.plans import layers, publish
@@ -127,7 +128,7 @@ def test_only_sound_candidates_go_live(spark, warehouse, refresh, release):
         offered = publish.candidate_warehouse(warehouse, candidate)
         layers.load_raw_layer(offered, refresh.home.read(spark), refresh.rent.read(spark))
         layers.rebuild_from_raw(offered)
-        return [(row.check_name, row.table_name) for row in publish.publish_if_sound(warehouse, candidate)]
+        return [(row.check_name, row.table_name) for row in publish.offer(warehouse, candidate).failed_checks]
 
     assert offer(1) == []
     published = warehouse.tables
@@ -136,3 +137,37 @@ def test_only_sound_candidates_go_live(spark, warehouse, refresh, release):
     assert (publish.live_candidate(warehouse), warehouse.tables) == (1, published)
     assert bag(warehouse.read(TIME_SERIES_MART)) == EXPECTED_MART
     assert publish.candidate_warehouse(warehouse, 2).read(layers.REPORT_TABLE).count() == 28
+
+
+def test_an_edit_of_the_same_size_inside_a_source_folder_restarts_the_refresh(refresh, release, tmp_path):
+    (tmp_path / "homes").mkdir()
+    part = tmp_path / "homes" / "part.csv"
+    part.write_text(release[0].read_text())
+    refresh = replace(refresh, home=CsvSource(str(part.parent)))
+    with pytest.raises(RefreshStopped):
+        replace(refresh, on_table=raising_at(HOME.staging_table, RefreshStopped())).run()
+    edit(part, "240000", "940000")
+    refresh.run()
+    assert refresh.warehouse.read(TIME_SERIES_MART).where("home_value = 940000").count() == 1
+
+
+def test_named_ids_get_a_misleading_header_through_and_can_be_kept(refresh, release):
+    edit(release[0], "RegionType", "Area-Code")
+    with pytest.raises(HeaderError, match="Area-Code"):
+        refresh.run()
+    ids = ("RegionID", "SizeRank", "RegionName", "Area-Code", "StateName")
+    replace(refresh, home_rules=HeaderRules(ids, keep_extra_ids=True)).run()
+    assert bag(refresh.warehouse.read(HOME.raw_table).select("region_type", "area_code")) == {(None, "state"): 7}
+    assert bag(refresh.warehouse.read(TIME_SERIES_MART)) == EXPECTED_MART
+
+
+def test_an_extra_id_cannot_take_the_name_of_a_raw_column(spark, warehouse):
+    panel = spark.sql("SELECT '1' AS RegionID, 'today' AS Date, '5' AS `2020-01-31`")
+    with pytest.raises(HeaderError, match="name date is taken"):
+        layers.load_raw(warehouse, panel, HOME, HeaderRules(keep_extra_ids=True))
+
+
+@pytest.mark.parametrize(("offered", "allowed"), [((7, 9), True), ((6, 10), False), ((100, 8), False)])
+def test_drift_limits_are_compared_exactly(offered, allowed):
+    limit = publish.DriftLimit(least_regions=0.07)
+    assert limit.allows(publish.Coverage(*offered), publish.Coverage(100, 10)) == allowed

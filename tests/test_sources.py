@@ -12,15 +12,23 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.money import from_cents
 from rooftree.functions.months import month_end
-from rooftree.metrics import HOME
+from rooftree.metrics import HOME, METRICS, RENT
 from rooftree.operators import reshape
 from rooftree.operators.layers import stage
 from rooftree.operators.series import monthly_home_values
 from rooftree.sources.database import URL_SETTING, Database
-from rooftree.sources.layout import FolderGrid, look_up, replace_clustered, replace_gridded
+from rooftree.sources.layout import (
+    FolderGrid,
+    latest_date,
+    look_up,
+    look_up_dates,
+    replace_clustered,
+    replace_gridded,
+    replace_raw,
+)
+from rooftree.sources.queries import scan_metric_sources
 from rooftree.sources.snapshots import read_snapshot, write_snapshot
 from rooftree.sources.tables import read_table
-from rooftree.sources.warehouse import Warehouse
 from rooftree.sources.wide_csv import CsvSource, read_panel, write_csv
 from tests.support import bag, scan_metric, session_with
 
@@ -53,6 +61,20 @@ def test_short_records_are_padded_but_overlong_ones_are_refused(spark, tmp_path)
         CsvSource(str(tmp_path / "long.csv")).read(spark).collect()
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("columns", [["RegionID", "StateName"], ["2020-01-31"], []])
+def test_an_overlong_record_is_refused_whatever_is_selected(spark, tmp_path, columns, multiline):
+    (tmp_path / "long.csv").write_text("RegionID,RegionName,StateName,2020-01-31\n7,Alpha, X,AA,100\n")
+    with pytest.raises(PySparkException, match="starts with 7 has more fields"):
+        CsvSource(str(tmp_path), multiline).read(spark).select(*columns).collect()
+
+
+def test_one_source_can_be_scanned_alone_with_all_its_cells(spark, data_dirs):
+    cells = scan_metric_sources(spark, data_dirs["awkward"], [RENT])
+    assert bag(cells.select("metric")) == {("rent",): 6 * read_panel(spark, data_dirs["awkward"], RENT).count()}
+    assert cells.columns[-3:] == ["Metro", "date", "cell"]
+
+
 def test_an_exported_panel_loads_as_the_same_monthly_values(spark, history, tmp_path):
     monthly = monthly_home_values(history)
     source = write_csv(reshape.pivot_months(monthly).repartition(3), str(tmp_path / "export"))
@@ -89,27 +111,40 @@ def test_lookups_equal_filters_on_the_source_and_open_few_files(history, warehou
     assert 0 < scan_metric(found, "numFiles") <= stored_files / 3
 
 
-def test_plain_filters_on_a_clustered_table_skip_most_rows(spark, warehouse):
-    rows = spark.range(400_000, numPartitions=1).selectExpr(
-        "id AS region_id", "string(id % 50) AS state", "add_months(date'2000-01-31', int(id % 299)) AS date"
-    )
-    replace_clustered(warehouse, "homes", rows, source=rows)
-    one_state = warehouse.read("homes").where("state = '7'")
-    assert len(one_state.collect()) == 8_000
-    assert scan_metric(one_state, "numOutputRows") <= 40_000
+@pytest.mark.parametrize("metric", METRICS, ids=lambda metric: metric.name)
+def test_plain_filters_on_a_clustered_table_skip_most_rows_also_after_compacting(spark, warehouse, data_dirs, metric):
+    staged = stage(read_table(spark, data_dirs["large"], f"{metric.name}_history"), metric.value_column)
+    for write in (lambda: replace_clustered(warehouse, "staged", staged), lambda: warehouse.compact("staged")):
+        stored_rows = write()
+        for condition in ("date = '2024-06-30'", "date = '2024-06-30' AND state = 'QV'"):
+            found = warehouse.read("staged").where(condition)
+            assert bag(found) == bag(staged.where(condition))
+            assert 0 < scan_metric(found, "numOutputRows") < stored_rows / 10
 
 
-def test_plain_filters_on_a_large_clustered_table_open_only_their_dates(tight_spark, tmp_path):
-    warehouse = Warehouse(tight_spark, str(tmp_path))
-    rows = tight_spark.range(200, numPartitions=1).selectExpr(
-        "id AS region_id", "add_months(date'2000-01-31', int(id % 20)) AS date", "if(id < 100, '', 'AA') AS state"
+def test_a_view_of_a_clustered_table_has_its_own_columns_and_skips_other_years(spark, warehouse):
+    rows = spark.range(240, numPartitions=1).selectExpr(
+        "id AS region_id", "add_months(date'2000-01-31', int(id % 120)) AS date", "if(id < 120, '', 'AA') AS state"
     )
-    replace_clustered(warehouse, "homes", rows, source=rows)
+    replace_clustered(warehouse, "homes", rows)
     warehouse.expose("clustered", "homes")
     condition = "state = '' AND date BETWEEN '2000-03-01' AND '2000-04-30'"
-    found = tight_spark.table("clustered.homes").where(condition)
+    found = spark.table("clustered.homes").where(condition)
     assert bag(found) == bag(rows.where(condition))
+    assert scan_metric(found, "numOutputRows") == 24
+
+
+def test_a_raw_table_keeps_undated_rows_and_is_looked_up_by_year(history, warehouse):
+    replace_raw(warehouse, "raw", history)
+    assert bag(warehouse.read("raw")) == bag(history)
+    assert latest_date(warehouse, "raw") == dt.date(2024, 12, 31)
+
+    days = dt.date(2019, 7, 1), dt.date(2020, 6, 30)
+    found = look_up_dates(warehouse, "raw", *days, state="AA")
+    assert bag(found) == bag(history.where(history.date.between(*days) & (history.state_name == "AA")))
     assert scan_metric(found, "numFiles") == 2
+    filtered = warehouse.read("raw").where("date BETWEEN '2020-01-01' AND '2020-12-31'")
+    assert len(filtered.collect()) == scan_metric(filtered, "numOutputRows")
 
 
 class TestDatabase:
@@ -137,6 +172,25 @@ class TestDatabase:
             database.append("t", spark.sql("SELECT 4 AS d"))
         assert set(bag(database.read("t"))) == {(1, 2, 3), (10, None, 30)}
 
+    def test_an_append_that_cannot_look_at_the_table_fails_and_keeps_its_rows(self, spark, database):
+        database.replace("t", spark.range(3))
+        database._execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '1')")
+        with database._connect() as other:
+            other.createStatement().execute("ALTER TABLE t ADD COLUMN pending INT")
+            with pytest.raises(Py4JJavaError, match="lock could not be obtained"):
+                database.has_table("t")
+            with pytest.raises(Py4JJavaError, match="lock could not be obtained"):
+                database.append("t", spark.range(1))
+        assert database.read("t").count() == 3
+
+    def test_an_append_never_drops_a_table_that_it_took_for_absent(self, spark, database, monkeypatch):
+        database.replace("t", spark.range(3))
+        has_table, wrong_answers = database.has_table, [False]
+        monkeypatch.setattr(database, "has_table", lambda name: wrong_answers.pop() if wrong_answers else has_table(name))
+        with pytest.raises(Py4JJavaError, match="already exists"):
+            database.append("t", spark.range(1))
+        assert database.read("t").count() == 3
+
     def test_rows_inserted_twice_by_a_rerun_task_are_not_published(self, spark, database, monkeypatch):
         write, reruns = DataFrameWriter.jdbc, [spark.range(2)]
 
