@@ -60,7 +60,9 @@ class Template:
         pattern = f"(?s){re.escape(self.turn_start)}([^\\n]*)\\n(.*?){re.escape(self.turn_end)}\\n"
         roles, texts = (F.regexp_extract_all(formatted, F.lit(pattern), group) for group in (1, 2))
         return F.zip_with(
-            roles, texts, lambda role, text: F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+            roles, texts, lambda role, text: F.struct(
+                self.unescape(role).alias("role"), self.unescape(text).alias("text")
+            )
         )
 
     @property
@@ -129,7 +131,9 @@ def read_windows(windows: DataFrame, template: Template = Template()) -> DataFra
     """Undo the formatting: add each window's own `turns`, and the `loss_text` under its mask."""
     text = F.col("text")
     own = F.filter(template.parse(text), lambda _, position: position >= F.col("n_repeated"))
-    masked = F.transform("loss_spans", lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start)))
+    masked = F.transform(
+        "loss_spans", lambda span: template.unescape(text.substr(span.start + 1, span.end - span.start))
+    )
     return windows.withColumns({"turns": own, "loss_text": F.array_join(masked, "")})
 
 
@@ -155,7 +159,9 @@ def _placed_turns(turns: DataFrame, template: Template, count_tokens: Callable[[
         .select("conv_id", "band", F.array_compact(F.array(F.when(role == "system", piece))).alias("system"))
     )
     placed = with_offsets(rows, ["conv_id"], "band", order, {"position": F.lit(1), "start": F.col("tokens")})
-    return placed.join(systems, ["conv_id", "band"]).select("conv_id", "position", "start", "system", piece.alias("piece"))
+    return placed.join(systems, ["conv_id", "band"]).select(
+        "conv_id", "position", "start", "system", piece.alias("piece")
+    )
 
 
 def _spans(placed: DataFrame, budget: int, history: int) -> DataFrame:

@@ -6,6 +6,8 @@ partitioned by size, and each partition's sketches are longer than the number of
 lack. No leak can therefore slip through, and the few candidates are verified on the shingles' own text.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and the width positive")
     texts = identified_texts(docs)
-    both_forms = _shingles(width, lambda *words: F.struct(_phrase(*words).alias("shingle"), F.xxhash64(*words).alias("hash")))
+    both_forms = _shingles(width, _phrase_and_hash)
     item_shingles = materialize(items.dropna(subset="item_id").select("item_id", F.inline(both_forms)).distinct())
     candidates = materialize(_candidates(texts, materialize(_sketches(item_shingles, threshold)), width))
     return _verified(candidates, texts, item_shingles.drop("hash"), width).where(F.col("containment") >= threshold)
@@ -42,7 +44,7 @@ def drop_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width:
     return lookup_join(docs, leaking, ["doc_id"], "left_anti")
 
 
-def _shingles(width: int, combine) -> Column:
+def _shingles(width: int, combine: Callable[..., Column]) -> Column:
     return shingles(words_of(F.lower("text"), _WORD), width, combine)
 
 
@@ -50,6 +52,10 @@ def _phrase(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
+def _phrase_and_hash(*words: Column) -> Column:
+    return F.struct(_phrase(*words).alias("shingle"), F.xxhash64(*words).alias("hash"))
+
+
 def _sketches(item_shingles: DataFrame, threshold: float) -> DataFrame:
     """One row per `hash` in an item's sketch, with the `least_hits` on that sketch that any leak must have."""
     items = item_shingles.groupBy("item_id").agg(

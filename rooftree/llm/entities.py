@@ -98,7 +98,9 @@ def as_edits(spans: Column, replacement: Callable[[Column], Column] = placeholde
         rests = F.transform(ordered, lambda span, n: span.withField("start", F.greatest(span.start, reached[n])))
         return F.transform(
             F.filter(rests, lambda span: span.start < span.end),
-            lambda span: F.struct(span.start.alias("start"), span.end.alias("end"), replacement(span).alias("replacement")),
+            lambda span: F.struct(
+                span.start.alias("start"), span.end.alias("end"), replacement(span).alias("replacement")
+            ),
         )
 
     return let(

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A word is whatever stands between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Gives the code points of a text from a start up to an end, as far as the text has them.
+Excerpt = Callable[[Column, Column], Column]
+
 _STRETCH = 256
 
 
@@ -73,8 +76,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = operat
     )
 
 
-def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
-    """`body(excerpt)`, where `excerpt(start, end)` gives those code points of the text, as far as it has them.
+def with_excerpts(text: Column, body: Callable[[Excerpt], Column]) -> Column:
+    """`body(excerpt)`, where each excerpt costs only its own length.
 
     `substring` walks a text from its beginning, so many excerpts of a long text would take quadratic time.
     """
@@ -91,7 +94,7 @@ def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Colum
 def edited(text: Column, edits: Column) -> Column:
     """The text after edits (`start`, `end`, `replacement`) that are in order and don't overlap."""
 
-    def rewrite(bound: Column, excerpt: Callable[[Column, Column], Column]) -> Column:
+    def rewrite(bound: Column, excerpt: Excerpt) -> Column:
         def up_to_end_of(edit: Column, number: Column) -> Column:
             return F.concat(excerpt(F.zeroifnull(F.get(bound, number - 1).end), edit.start), edit.replacement)
 

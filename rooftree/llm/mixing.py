@@ -48,7 +48,9 @@ class Mix:
         """Each document with its source's figures and the words `taken` from it, repeats counted."""
         taken = self.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         documents = lookup_join(self.sizes, self.targets, ["source_key"]).join(taken, "doc_id", "left")
-        return documents.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source")
+        return documents.select(
+            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
+        )
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs` once for each `epoch` that takes them, with their first `shard` and the words `taken`.

@@ -5,14 +5,14 @@ after "call". Patterns and identifiers form a graph, on which confidence flows b
 the identifiers it finds, and an identifier as good as its best pattern. See Agichtein and Gravano, "Snowball" (2000).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.entities import PERSONAL_DATA, SECRET, Recognizer, as_edits, has_digit, recognized_spans
-from rooftree.llm.expressions import edited, let, shingles, with_excerpts, words_of
+from rooftree.llm.expressions import Excerpt, edited, let, shingles, with_excerpts, words_of
 from rooftree.llm.frames import identified_texts
 from rooftree.operators.skew import lookup_join
 from rooftree.runtime.scratch import materialize
@@ -47,7 +47,7 @@ class Extraction:
         # Nothing can be looked up for a row without an id, so it loses what is recognized by form.
         by_form = F.transform(recognized_spans("row.text"), lambda span: span.dropFields("value"))
         edits = as_edits(F.when(F.col("doc_id").isNull(), by_form).otherwise(F.col("finds")))
-        return rows.select(F.col("row").withField("text", edited(F.col("row.text"), edits)).alias("row")).select("row.*")
+        return rows.withColumn("row", F.col("row").withField("text", edited(F.col("row.text"), edits))).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -83,11 +83,8 @@ class Bootstrap:
             if (n_known := known.count()) == n_before:
                 break
         discovered = lookup_join(mentions.where(~is_seed).drop("kind"), known, ["value"], lookup_rows=n_known)
-        spans = [
-            found.select("doc_id", "kind", "start", "end", "confidence", F.lit(found is seeds).alias("seed"))
-            for found in (seeds, discovered)
-        ]
-        return Extraction(spans[0].unionByName(spans[1]).distinct(), patterns)
+        finds = seeds.withColumn("seed", F.lit(True)).unionByName(discovered.withColumn("seed", F.lit(False)))
+        return Extraction(finds.select("doc_id", "kind", "start", "end", "confidence", "seed").distinct(), patterns)
 
     def _mentions(self, docs: DataFrame) -> DataFrame:
         """Seeds, and candidates in the text that the seeds leave, each with the text `before` and `after` it."""
@@ -98,7 +95,7 @@ class Bootstrap:
             return F.concat(seeds, let(edited(text, blanks), _CANDIDATE.spans))
 
         def with_contexts(spans: Column) -> Column:
-            def mention(span: Column, excerpt) -> Column:
+            def mention(span: Column, excerpt: Excerpt) -> Column:
                 before = excerpt(span.start - _CONTEXT_CHARS, span.start)
                 return span.withField("before", before).withField("after", excerpt(span.end, span.end + _CONTEXT_CHARS))
 
@@ -136,7 +133,7 @@ def _wordings() -> Column:
     def tokens(context: str) -> Column:
         return words_of(F.regexp_replace(F.lower(context), "[0-9]+", "0"), r"\p{L}+|\S")
 
-    def near(outwards: Column, width: int, write) -> Column:
+    def near(outwards: Column, width: int, write: Callable[..., Column]) -> Column:
         patterns = shingles(F.slice(outwards, 1, _FAR_PLACES + width), width, write)
         return F.transform(patterns, lambda pattern, n: F.struct(pattern.alias("pattern"), n.alias("distance")))
 

@@ -67,6 +67,7 @@ class PrefixFreeParse:
     def occurrences(self, doc_ids: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Parse texts, a slice at a time however long they are: the occurrences, and their triggers' full hashes."""
         all_bytes, bounds = _flat(texts)
+        longest = 2 * self.depth - self.trigger_bytes
         for base in range(0, len(all_bytes) - self.depth + 1, SLICE_BYTES):
             data = all_bytes[base : base + SLICE_BYTES + self.depth - 1]
             at = self.triggers(data)
@@ -77,7 +78,7 @@ class PrefixFreeParse:
 
             triggers = _fingerprints(data, at, np.full(len(at), self.trigger_bytes), self.trigger_bytes)
             found = np.zeros(len(at), dtype=OCCURRENCE)
-            found["content"] = _fingerprints(data, first, last - first + self.depth, 2 * self.depth - self.trigger_bytes)
+            found["content"] = _fingerprints(data, first, last - first + self.depth, longest)
             found["trigger"], found["lead"], found["windows"] = triggers >> 32, at - first, last - first + 1
             found["doc_id"], found["start"] = doc_ids[text], base + first - bounds[text]
             yield found, triggers
@@ -111,12 +112,12 @@ class PrefixFreeParse:
 
 
 def triage(occurrences: np.ndarray, triggers: np.ndarray) -> np.ndarray:
-    """Raise the occurrences' states to what they show about each other, and pick a spokesman for each trigger.
+    """Raise the occurrences' states to what they show about each other, and pick a delegate for each trigger.
 
-    Applying this again to the spokesmen of many batches gives each the state it would get among all occurrences, or
+    Applying this again to the delegates of many batches gives each the state it would get among all occurrences, or
     CONTESTED. So a phrase that fills the corpus sends only one occurrence per batch to the task of its trigger.
     """
-    speaks = np.ones(len(occurrences), dtype=bool)
+    delegates = np.ones(len(occurrences), dtype=bool)
     by_trigger = np.flatnonzero(occurrences["state"] != REPEAT)
     by_trigger = by_trigger[np.argsort(triggers[by_trigger])]
     starts = run_starts(triggers[by_trigger])
@@ -127,8 +128,8 @@ def triage(occurrences: np.ndarray, triggers: np.ndarray) -> np.ndarray:
     repeat = rivals["doc_id"] > over_runs(np.minimum, rivals["doc_id"], starts | run_starts(rivals["content"]))
     contested = over_runs(np.logical_or, (rivals["state"] == CONTESTED) | ~(repeat | starts), starts)
     occurrences["state"][shared] = np.select([repeat, contested], [REPEAT, CONTESTED], UNIQUE)
-    speaks[shared] = starts
-    return speaks
+    delegates[shared] = starts
+    return delegates
 
 
 def _flat(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

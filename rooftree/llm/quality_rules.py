@@ -108,7 +108,9 @@ class RuleLearner:
         rule = []
         while len(rule) < self.max_conditions and bad[covered].any() and not bad[covered].all():
             options = [
-                option for name, values in examples.items() for option in _best_cuts(name, values[covered], bad[covered])
+                option for name, values in examples.items() for option in _best_cuts(
+                    name, values[covered], bad[covered]
+                )
             ]
             gain, condition = max(options, key=lambda option: option[0], default=(0, None))
             if gain <= 0:

@@ -42,8 +42,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, sort_rows: int = 20_000) -
     texts = identified_texts(docs).withColumn("text", F.col("text").cast("binary"))
     shared = materialize_and_release(_shared_occurrences(texts, parse))
     contested = materialize_and_release(_with_bytes(shared.where("NOT repeat"), texts))
-    ranges = shared.where("repeat").select("doc_id", "start", "end").union(_repeated_windows(contested, parse, sort_rows))
-    return _cut(texts, ranges)
+    settled = shared.where("repeat").select("doc_id", "start", "end")
+    return _cut(texts, settled.union(_repeated_windows(contested, parse, sort_rows)))
 
 
 def _shared_occurrences(texts: DataFrame, parse: PrefixFreeParse) -> DataFrame:
@@ -54,7 +54,7 @@ def _shared_occurrences(texts: DataFrame, parse: PrefixFreeParse) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found, triggers in parse.occurrences(batch["doc_id"].to_numpy(), batch["text"]):
-                # Only a trigger's spokesman must meet those of other batches. The rest are spread evenly.
+                # Only a trigger's delegate must meet those of other batches. The rest are spread evenly.
                 aside = np.where(triage(found, triggers), 0, found["doc_id"] + found["start"]).astype(np.uint64)
                 buckets = ((triggers + aside) % n_buckets).astype(np.min_scalar_type(n_buckets))
                 order = np.argsort(buckets, kind="stable")
@@ -70,7 +70,9 @@ def _shared_occurrences(texts: DataFrame, parse: PrefixFreeParse) -> DataFrame:
         found = found[found["state"] != UNIQUE]
         end = found["start"] + found["windows"] + (parse.depth - 1)
         columns = [found["doc_id"], found["start"], end, found["lead"].astype(np.int32), found["state"] == REPEAT]
-        return pa.table([np.ascontiguousarray(column) for column in columns], ["doc_id", "start", "end", "lead", "repeat"])
+        return pa.table(
+            [np.ascontiguousarray(column) for column in columns], ["doc_id", "start", "end", "lead", "repeat"]
+        )
 
     dealt = texts.mapInArrow(deal, "bucket long, packed binary")
     return dealt.groupBy("bucket").applyInArrow(meet, "doc_id long, start int, end int, lead int, repeat boolean")
@@ -112,7 +114,9 @@ def _judge_windows(part: pa.Table, parse: PrefixFreeParse) -> pa.Table:
 
     def ranges(owners: np.ndarray, first: np.ndarray, last: np.ndarray, survivors: list) -> pa.Table:
         start, end = (starts[owners] + first).astype(np.int32), (starts[owners] + last + parse.depth).astype(np.int32)
-        return pa.table({"doc_id": doc_ids[owners], "start": start, "end": end, "survivor": pa.array(survivors, pa.binary())})
+        return pa.table(
+            {"doc_id": doc_ids[owners], "start": start, "end": end, "survivor": pa.array(survivors, pa.binary())}
+        )
 
     # The windows of one occurrence all overlap, so its first and last repeated ones span the others.
     first, last = np.full(len(part), parse.depth), np.full(len(part), -1)
@@ -129,8 +133,10 @@ def _cut(texts: DataFrame, ranges: DataFrame) -> DataFrame:
 
     @F.arrow_udf(f"struct<removed: {_RANGES}, kept: binary>")
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        cuts = (_without(text.as_py(), own.values.to_numpy()) if own.is_valid else None for text, own in zip(texts, marks))
-        return pa.array(list(cuts), result)
+        cuts = [
+            _without(text.as_py(), own.values.to_numpy()) if own.is_valid else None for text, own in zip(texts, marks)
+        ]
+        return pa.array(cuts, result)
 
     mark = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     marks = ranges.groupBy("doc_id").agg(F.collect_list(mark).alias("marks"))

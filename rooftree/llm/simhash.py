@@ -54,7 +54,9 @@ def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
     return identified_texts(docs).select("doc_id", simhash(F.col("text").cast("binary")).alias("fingerprint"))
 
 
-def group_fingerprints(prints: DataFrame, max_distance: int = 4, key_bytes: int = 3, tile_rows: int = 1024) -> DataFrame:
+def group_fingerprints(
+    prints: DataFrame, max_distance: int = 4, key_bytes: int = 3, tile_rows: int = 1024
+) -> DataFrame:
     """Add the `component_id`: the smallest `doc_id` reachable in steps of at most `max_distance` differing bits.
 
     `key_bytes` is the number of byte positions per index list, and `tile_rows` the length from which a list is cut.

@@ -115,7 +115,9 @@ class TokenCounter:
         def update(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             measure = self._measurer()
             for jobs in batches:
-                yield pa.array([_apply_edits(measure, **job.as_py()) if job.is_valid else None for job in jobs], updated)
+                yield pa.array(
+                    [_apply_edits(measure, **job.as_py()) if job.is_valid else None for job in jobs], updated
+                )
 
         usable = F.sort_array(F.filter(edits, lambda edit: edit.start.isNotNull() & edit.end.isNotNull()))
         rows = counted.select(F.struct("*").alias("row"), usable.alias("edits"))

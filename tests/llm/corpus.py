@@ -18,8 +18,12 @@ def prose(seed, n_words):
 
 def documents(spark, texts):
     """A frame from {doc_id: text} or from such pairs, with extra columns whose names the operators use too."""
-    rows = [(doc_id, text, "x", 1, 2.0, "y", 3) for doc_id, text in (texts.items() if isinstance(texts, dict) else texts)]
-    return small_table(spark, rows, "doc_id long, text string, words string, start int, score double, row string, kept int")
+    rows = [
+        (doc_id, text, "x", 1, 2.0, "y", 3) for doc_id, text in (texts.items() if isinstance(texts, dict) else texts)
+    ]
+    return small_table(
+        spark, rows, "doc_id long, text string, words string, start int, score double, row string, kept int"
+    )
 
 
 def by_id(frame, key="doc_id"):

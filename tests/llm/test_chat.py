@@ -39,7 +39,8 @@ def test_windows_keep_the_budget_and_hold_every_turn_once(spark):
     draw, expected = random.Random(1), {}
     for conv_id, n_turns in enumerate([1, 2, 9, 40, 40, 3000]):
         roles = ["system"] * (conv_id % 2) + [draw.choice(["user", "assistant", "tool"]) for _ in range(n_turns)]
-        expected[conv_id] = [(role, prose(draw.random(), draw.choice([0, 3, 10, 25, 60, 130]) // (1 + 9 * (role == "system")))) for role in roles]
+        lengths = [7 if role == "system" else draw.choice([0, 3, 10, 25, 60, 130]) for role in roles]
+        expected[conv_id] = [(role, prose(draw.random(), length)) for role, length in zip(roles, lengths)]
     rows = [(conv_id, 3 * n - 50, *turn) for conv_id, turns in expected.items() for n, turn in enumerate(turns)]
     draw.shuffle(rows)
 
@@ -60,7 +61,10 @@ def test_control_strings_are_escaped_reversibly(spark, template):
     draw = random.Random(2)
     controls = [template.turn_start, template.turn_end, *template.reserved]
     parts = [*controls, "&#60;", "&#38;", "&#10;", "&#", "&", "#", "<", "[", "\n", "\\", "$1", "😀", "|im_end|>"]
-    rows = [(n, 0, "".join(draw.choices(parts, k=2)) if n % 2 else "assistant", "".join(draw.choices(parts, k=6))) for n in range(300)]
+    rows = [
+        (n, 0, "".join(draw.choices(parts, k=2)) if n % 2 else "assistant", "".join(draw.choices(parts, k=6)))
+        for n in range(300)
+    ]
     for (_, _, role, text), window in zip(rows, windows_of(spark, rows, template), strict=True):
         assert list(map(tuple, window.turns)) == [(role, text)]
         assert window.loss_text == (text if role == "assistant" else "")
@@ -69,7 +73,9 @@ def test_control_strings_are_escaped_reversibly(spark, template):
 
 def test_nulls_ties_repeats_and_long_turns(spark):
     long = prose(3, 40_000)
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows = [
+        (1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")
+    ]
     rows += [(None, 0, "user", "lost"), (2, 0, "system", long), (2, 1, "assistant", long)]
     odd, system, answer = windows_of(spark, rows)
     assert list(map(tuple, odd.turns)) == [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]

@@ -38,7 +38,8 @@ def test_no_partial_leak_slips_through_the_sketches(tight_spark, threshold):
         for item_id, item in items.items()
         if (share := len(shingles(text) & shingles(item)) / len(shingles(item))) >= threshold
     }
-    assert bag(find_leaks(documents(tight_spark, texts), small_table(tight_spark, items.items(), ITEMS), threshold)) == expected
+    benchmark = small_table(tight_spark, items.items(), ITEMS)
+    assert bag(find_leaks(documents(tight_spark, texts), benchmark, threshold)) == expected
 
 
 def test_a_reformatted_item_is_found_at_the_end_of_a_long_text(spark):

@@ -22,7 +22,9 @@ def test_family_phrases_match_a_plain_search(spark, corpus_dir):
             if words[start : start + len(phrase.split())] == phrase.split()
         ]
         starts, labels, row = [start for start, _ in places], {label for _, label in places}, result[doc_id]
-        expected = len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels))
+        expected = len(words), len(places), min(
+            starts, default=None
+        ), max(starts, default=None), ",".join(sorted(labels))
         assert row[1:6] == expected
         assert labels <= set(row.labels.split(",")) and 0 <= row.score <= 1
     assert any(row.labels != row.base_labels for row in result.values())

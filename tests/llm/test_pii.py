@@ -62,7 +62,10 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_and_on_to_new_patterns(t
     docs = documents(tight_spark, texts)
 
     def discovered(extraction):
-        return [(span.kind, texts[span.doc_id][span.start : span.end]) for span in extraction.spans.where("NOT seed").collect()]
+        return [
+            (span.kind, texts[span.doc_id][span.start : span.end])
+            for span in extraction.spans.where("NOT seed").collect()
+        ]
 
     first = [("phone", f"555-02{n:02}") for n in [*range(9), *range(9), 1]]
     assert sorted(discovered(Bootstrap(iterations=1).extract(docs))) == sorted(first)

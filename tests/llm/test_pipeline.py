@@ -40,7 +40,10 @@ def unruly_dir(corpus_dir, tmp_path_factory):
     for name in CLASHING:
         docs = docs.append_column(name, pa.array(["own"] * len(docs)))
     pq.write_table(docs, folder / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": [1, 1, 2, None], "quality": [1, 0, None, 0], "toxic": [0, None, 0, 1]}), folder / "labels.parquet")
+    pq.write_table(
+        pa.table({"doc_id": [1, 1, 2, None], "quality": [1, 0, None, 0], "toxic": [0, None, 0, 1]}),
+        folder / "labels.parquet",
+    )
     pq.write_table(pq.read_table(f"{corpus_dir}/benchmark.parquet"), folder / "benchmark.parquet")
     return str(folder)
 
@@ -76,15 +79,21 @@ def test_each_stage_catches_its_own_case_and_leaves_the_others(spark, data_dirs)
         -6: prose(5, 50),
     }
     docs = read_table(spark, data_dir, "documents")
-    docs = docs.union(small_table(spark, [(key, text, "en", "src0", len(text)) for key, text in texts.items()], docs.schema))
+    docs = docs.union(
+        small_table(spark, [(key, text, "en", "src0", len(text)) for key, text in texts.items()], docs.schema)
+    )
     left = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = materialize(stage(spark, docs, data_dir))
         assert result.dtypes == docs.dtypes
         docs = result
         left.append(by_id(docs.where("doc_id < 0")))
-    assert [sorted(rows, reverse=True) for rows in left] == [[-2, -3, -4, -5, -6], [-3, -4, -5, -6], [-3, -5, -6], [-3, -5, -6]]
-    assert {key: row.text for key, row in left[-1].items()} == {-3: texts[-3], -5: f"<EMAIL> {prose(4, 50)}", -6: texts[-6]}
+    assert [sorted(rows, reverse=True) for rows in left] == [
+        [-2, -3, -4, -5, -6], [-3, -4, -5, -6], [-3, -5, -6], [-3, -5, -6]
+    ]
+    assert {key: row.text for key, row in left[-1].items()} == {
+        -3: texts[-3], -5: f"<EMAIL> {prose(4, 50)}", -6: texts[-6]
+    }
 
     mixed = corpus_pipeline.mix_to_weights(spark, docs, data_dir).collect()
     assert all(row.n_chars == len(row.text) for row in mixed)

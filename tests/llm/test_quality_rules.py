@@ -46,8 +46,17 @@ def test_covering_recovers_conjunctions_despite_noise():
 
 
 def test_the_first_rule_that_holds_decides(spark):
-    rules = DecisionList([[Condition("n_symbols", True, 1.5), Condition("n_words", False, 30.0)], [Condition("n_symbols", True, 0.5)]])
+    rules = DecisionList(
+        [[Condition("n_symbols", True, 1.5), Condition("n_words", False, 30.0)], [Condition("n_symbols", True, 0.5)]]
+    )
     five = "a b c d e"
-    texts = [prose(1, 9), prose(1, 10), f"{prose(1, 10)} ##", f"{prose(1, 40)} ##", f"{five} {prose(1, 40)} {five}", f"{five} {prose(1, 39)} {five}"]
+    texts = [
+        prose(1, 9),
+        prose(1, 10),
+        f"{prose(1, 10)} ##",
+        f"{prose(1, 40)} ##",
+        f"{five} {prose(1, 40)} {five}",
+        f"{five} {prose(1, 39)} {five}",
+    ]
     verdicts = rules.apply(text_statistics(documents(spark, enumerate(texts)))).orderBy("doc_id")
     assert [row.rule for row in verdicts.collect()] == [0, None, 1, 2, None, 0]

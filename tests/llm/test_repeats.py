@@ -14,7 +14,9 @@ from rooftree.llm.repeats import remove_repeats
 from tests.llm.corpus import by_id, documents, prose, stored_texts
 from tests.support import session_with
 
-repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"b", b"ab" * 9, b"\xff" * 20, b"a long, stock phrase"])).map(b"".join)
+repetitive_bytes = st.lists(
+    st.sampled_from([b"\0", b"a", b"b", b"ab" * 9, b"\xff" * 20, b"a long, stock phrase"])
+).map(b"".join)
 
 
 def by_brute_force(texts, window=50):
@@ -52,7 +54,13 @@ def test_dictionary_and_parse_combine_into_the_order_of_all_windows(texts, depth
 def test_the_query_matches_brute_force(spark, corpus_dir):
     texts = stored_texts(corpus_dir)
     expected = {
-        key: (key, len(texts[key].encode()), len(texts[key].encode()) - len(kept), len(ranges), hashlib.sha256(kept).hexdigest())
+        key: (
+            key,
+            len(texts[key].encode()),
+            len(texts[key].encode()) - len(kept),
+            len(ranges),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for key, (ranges, kept) in by_brute_force(texts).items()
     }
     assert by_id(queries.repeated_passages(spark, corpus_dir)) == expected

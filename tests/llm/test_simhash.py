@@ -50,7 +50,9 @@ def test_chains_and_crowds_lose_no_link(tight_spark, distance, key_bytes, tile_r
         values += [start := draw.getrandbits(64), moved(start, step)]
     prints = dict(zip(draw.sample(range(-5000, 5000), len(values)), values))
     signed = [(doc_id, (value + 2**63) % 2**64 - 2**63) for doc_id, value in prints.items()]
-    grouped = group_fingerprints(small_table(tight_spark, signed, "doc_id long, fingerprint long"), distance, key_bytes, tile_rows)
+    grouped = group_fingerprints(
+        small_table(tight_spark, signed, "doc_id long, fingerprint long"), distance, key_bytes, tile_rows
+    )
     assert {row.doc_id: row.component_id for row in grouped.collect()} == plain_components(prints, distance)
 
 

@@ -20,7 +20,9 @@ EDITS = "array<struct<start: int, end: int, replacement: string>>"
 
 @pytest.fixture(scope="module")
 def whole_count():
-    encoding = tiktoken.Encoding("whole", pat_str=PRE_TOKEN, mergeable_ranks=TokenCounter.from_file().ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "whole", pat_str=PRE_TOKEN, mergeable_ranks=TokenCounter.from_file().ranks, special_tokens={}
+    )
     return lambda text: len(encoding.encode_ordinary(text))
 
 
