@@ -212,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add("refresh", _refresh, sources, stored)
     refresh.add_argument("--retry-wait", type=float, default=Refresh.retry_wait, help="seconds before a retry")
     refresh.add_argument("--candidate", type=int, help="build apart under this number, and publish only if sound")
-    refresh.add_argument("--raw-rules", action="store_true", help="also fail on null or repeated keys and overlong text")
+    refresh.add_argument("--raw-rules", action="store_true", help="also fail on null or repeated keys and long text")
     refresh.add_argument(
         "--least-coverage",
         nargs=2,

@@ -65,7 +65,9 @@ def both_marts(homes: DataFrame, rents: DataFrame, heavy_regions: HeavyKeys) ->
     """
     home_rows = {region: rows for region, (rows, _) in heavy_regions.sizes.items()}
     hot_regions = HotKeys.from_sizes(homes.sparkSession, heavy_regions.columns, home_rows)
-    return {TIME_SERIES_MART: time_series_mart(homes, rents, heavy_regions), GROWTH_MART: growth_mart(homes, hot_regions)}
+    return {
+        TIME_SERIES_MART: time_series_mart(homes, rents, heavy_regions), GROWTH_MART: growth_mart(homes, hot_regions)
+    }
 
 
 def derive_layers(raw_homes: DataFrame, raw_rents: DataFrame) -> dict[str, DataFrame]:

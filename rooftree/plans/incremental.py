@@ -99,7 +99,8 @@ def start_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame) ->
     values, heavy = stack_histories(home, rent), HeavyKeys.of(home, rent, "region_id")
     most_rows = {region: max(homes, 1) * max(rents, 1) for region, (homes, rents) in heavy.sizes.items()}
     mart = time_series_mart(_staged(values, HOME), _staged(values, RENT), heavy)
-    return _start_mart(warehouse, CURRENT_TIME_SERIES, mart, HotKeys.from_sizes(warehouse.spark, heavy.columns, most_rows))
+    hot_regions = HotKeys.from_sizes(warehouse.spark, heavy.columns, most_rows)
+    return _start_mart(warehouse, CURRENT_TIME_SERIES, mart, hot_regions)
 
 
 def update_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame, updates: DataFrame) -> None:

@@ -22,7 +22,8 @@ WITH RECURSIVE staged AS (
     LEFT JOIN shrunk ON shrunk.released_on = turns.released_on AND against = offers.live_release
 ), marts AS (
     SELECT released_on AS live_release, count(*) AS live_rows
-    FROM (FROM staged WHERE metric = 'home') LEFT JOIN (FROM staged WHERE metric = 'rent') USING (released_on, region_id, date)
+    FROM (FROM staged WHERE metric = 'home')
+    LEFT JOIN (FROM staged WHERE metric = 'rent') USING (released_on, region_id, date)
     GROUP BY ALL
 )
 SELECT offers.released_on, own.metric, own.regions AS region_count, own.months AS month_count,

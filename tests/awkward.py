@@ -259,7 +259,9 @@ def _releases():
 
     def rows(metric, regions=10, months=10):
         dates = [month_end(2024, month + 1) for month in range(months)]
-        return [[region, 1, "x" * 255, "zip", "AA", date, _money(0), metric] for region in range(regions) for date in dates]
+        return [
+            [region, 1, "x" * 255, "zip", "AA", date, _money(0), metric] for region in range(regions) for date in dates
+        ]
 
     def changed(**columns):
         return [columns.get(name, value) for name, value in zip(names, rows("home")[0])]

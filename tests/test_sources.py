@@ -186,7 +186,9 @@ class TestDatabase:
     def test_an_append_never_drops_a_table_that_it_took_for_absent(self, spark, database, monkeypatch):
         database.replace("t", spark.range(3))
         has_table, wrong_answers = database.has_table, [False]
-        monkeypatch.setattr(database, "has_table", lambda name: wrong_answers.pop() if wrong_answers else has_table(name))
+        monkeypatch.setattr(
+            database, "has_table", lambda name: wrong_answers.pop() if wrong_answers else has_table(name)
+        )
         with pytest.raises(Py4JJavaError, match="already exists"):
             database.append("t", spark.range(1))
         assert database.read("t").count() == 3

@@ -21,7 +21,9 @@ def m(number):
 
 
 def example(*expected, home=(), rent=(), directory=(), **others):
-    return Example({"home_history": home, "rent_history": rent, "region_directory": directory, **others}, list(expected))
+    return Example(
+        {"home_history": home, "rent_history": rent, "region_directory": directory, **others}, list(expected)
+    )
 
 
 def series(region, values, **columns):
@@ -162,7 +164,9 @@ GEOGRAPHY = {
         (2, m(13), 1, 75, 125, 0.6, 0.5, 0.25, 0.25),
         (3, m(13), 1, 250, 125, 2, None, 0.25, None),
         home=panel({1: 100, 13: 125}, {1: 50, 2: 50, 13: 75}, {13: 250}, {13: 1}),
-        directory=listed(2, metro_id=1) + listed(3, metro_id=1, region_type="city") + listed(4, metro_id=1, region_type="county"),
+        directory=listed(2, metro_id=1) + listed(3, metro_id=1, region_type="city") + listed(
+            4, metro_id=1, region_type="county"
+        ),
     ),
     "local_vs_state": example(
         (1, m(13), "AA", "zip", 0.1, 0.25, -0.15, 2),
@@ -186,7 +190,10 @@ GEOGRAPHY = {
         (5, 4, 1, "zip", False),
         (7, 6, 1, "zip", False),
         directory=listed(1, region_type="metro")
-        + [listed(region, parent_id=parent)[0] for region, parent in {2: 1, 3: 2, 4: 5, 5: 4, 6: 404, 7: 6, 8: 8}.items()],
+        + [
+            listed(region, parent_id=parent)[0]
+            for region, parent in {2: 1, 3: 2, 4: 5, 5: 4, 6: 404, 7: 6, 8: 8}.items()
+        ],
     ),
     "hierarchy_rollup": example(
         (1, m(1), 2, 20, 30, 1.5),
@@ -384,7 +391,9 @@ AUDITS = {
         (1, 1, "Old", None, "AA", m(1), m(6), 2),
         (1, 2, None, None, "BB", m(6), m(7), 1),
         (1, 3, "Old", None, "AA", m(7), None, 1),
-        home=series(1, {1: None, 5: 1, 6: 1}, region_name="Old") + series(1, {5: 1}) + series(1, {6: 1}, state_name="BB"),
+        home=series(
+            1, {1: None, 5: 1, 6: 1}, region_name="Old"
+        ) + series(1, {5: 1}) + series(1, {6: 1}, state_name="BB"),
         rent=series(1, {1: 1}, state_name="ZZ") + series(1, {7: 1}, region_name="Old"),
     ),
 }
@@ -427,7 +436,9 @@ REVISIONS = {
         ("home", m(1), 3, 2, -0.1, 0.7 / 3, 0.5),
         value_updates=[
             update(number, amount, at(2), region=region)
-            for number, (region, amount) in enumerate([(1, 10), (1, 12), (1, 0), (2, 10), (2, 5), (3, 10), (3, 99), (3, 10)])
+            for number, (region, amount) in enumerate(
+                [(1, 10), (1, 12), (1, 0), (2, 10), (2, 5), (3, 10), (3, 99), (3, 10)]
+            )
         ],
     ),
 }
