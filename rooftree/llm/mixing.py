@@ -6,7 +6,7 @@ every shard has whole-number quotas close to the weights. A source then fills it
 documents in a seeded order, drawn anew for each epoch.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +65,12 @@ class Mix:
         return docs.drop("epoch", "shard", "taken").join(uses.hint("merge"), "doc_id").withColumn("text", text)
 
 
+def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weigher:
+    """Give the named sources their weights, and all others, the null source among them, the same."""
+    by_name = F.map_from_arrays(F.lit(list(weights)), F.lit([float(weight) for weight in weights.values()]))
+    return lambda sources: sources.withColumn("weight", F.coalesce(by_name[F.col("source")], F.lit(others)))
+
+
 def repeating_weights(pattern: Sequence[float]) -> Weigher:
     """Deal the weights out in turn to the sources, by code point and with the null source last."""
 
@@ -101,6 +107,11 @@ def mix_sources(
     return Mix(sizes.drop("source"), targets, seats, pieces)
 
 
+def standard_mix(docs: DataFrame) -> Mix:
+    """One and a half times the corpus, from sources weighted 5, 2 and 1 in turn, with at most two epochs of each."""
+    return mix_sources(docs, repeating_weights([5, 2, 1]), volume=1.5, max_epochs=2)
+
+
 def _document_sizes(docs: DataFrame) -> DataFrame:
     measured = docs.select("doc_id", count_of("text").alias("size"), F.col("source").cast("string"))
     longest = measured.dropna(subset="doc_id").groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row"))

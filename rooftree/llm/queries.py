@@ -1,12 +1,13 @@
-"""The operators applied to the tables of a data folder: `documents`, `labels` and `benchmark`."""
+"""The operators applied to the tables of a data folder: `documents`, `labels`, `benchmark` and `conversations`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.llm.chat import format_windows
 from rooftree.llm.decontamination import find_leaks
 from rooftree.llm.entities import PERSONAL_DATA, as_edits, recognized_spans
 from rooftree.llm.licenses import FAMILY_NOTICES, LicenseIndex
-from rooftree.llm.mixing import Mix, mix_sources, repeating_weights
+from rooftree.llm.mixing import standard_mix
 from rooftree.llm.pii import Bootstrap
 from rooftree.llm.quality_rules import judge_quality
 from rooftree.llm.repeats import remove_repeats
@@ -16,9 +17,9 @@ from rooftree.llm.toxicity import ToxicityLearner
 from rooftree.sources.tables import read_table
 
 
-def standard_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, from sources weighted 5, 2 and 1 in turn, with at most two epochs of each."""
-    return mix_sources(docs, repeating_weights([5, 2, 1]), volume=1.5, max_epochs=2)
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as formatted windows of at most 1,024 tokens, each with its loss mask."""
+    return format_windows(read_table(spark, data_dir, "conversations"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from fractions import Fraction
 import pytest
 
 from rooftree.llm import queries
-from rooftree.llm.mixing import mix_sources, repeating_weights
+from rooftree.llm.mixing import mix_sources, named_weights, repeating_weights
 from rooftree.runtime.session import small_table
 from tests.llm.corpus import by_id, prose, stored, words
 from tests.support import bag
@@ -42,10 +42,10 @@ def test_sources_reach_their_capped_targets(spark, corpus_dir):
 
 
 def test_seats_go_to_the_highest_quotients_and_hold_equal_blocks(spark):
-    rows = [(n, prose(n, 20 + n % 7), "abcd"[n % 4]) for n in range(400)]
+    rows = [(n, prose(n, 20 + n % 7), "abcaad-"[n % 7]) for n in range(400)]
     weights = dict(zip("abcd", [531, 243, 227, 9]))
     mix = mix_sources(
-        small_table(spark, rows, SCHEMA), repeating_weights(list(weights.values())), 0.6, block_words=2, shard_blocks=7
+        small_table(spark, rows, SCHEMA), named_weights(weights), 0.6, block_words=2, shard_blocks=7
     )
     seats, won = mix.seats.orderBy("seat").collect(), Counter()
     assert len(seats) == round(0.6 * sum(len(words(text)) for _, text, _ in rows) / 2)
@@ -53,7 +53,7 @@ def test_seats_go_to_the_highest_quotients_and_hold_equal_blocks(spark):
         winner = max(weights, key=lambda source: Fraction(weights[source], 2 * won[source] + 1))
         assert tuple(seat) == (number, f"+{winner}", won[winner], number // 7)
         won[winner] += 1
-    assert bag(mix.quotas().where("shard = 0")) == Counter([(0, "a", 3), (0, "b", 2), (0, "c", 2)])
+    assert bag(mix.quotas().where("shard = 0")) == Counter([(0, "a", 4), (0, "b", 2), (0, "c", 1)])
     assert {size for _, size in mix.pieces.groupBy("seat").sum("n_words").collect()} == {2}
 
 

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from rooftree.llm import queries
+from rooftree.llm.__main__ import main
 from rooftree.runtime.scratch import materialize
 from rooftree.runtime.session import small_table
 from rooftree.sources.tables import read_table
@@ -99,3 +100,9 @@ def test_each_stage_catches_its_own_case_and_leaves_the_others(spark, data_dirs)
     assert all(row.n_chars == len(row.text) for row in mixed)
     words_before = sum(len(row.text.split()) for row in docs.collect())
     assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * words_before, rel=0.005)
+
+
+def test_the_command_line_writes_a_query(spark, data_dirs, tmp_path):
+    main(["chat_windows", "--data", data_dirs["small"], "--output", str(tmp_path / "windows.parquet")])
+    conversations = {row["conv_id"] for row in stored(data_dirs["small"], "conversations")}
+    assert {row["conv_id"] for row in stored(tmp_path, "windows")} == conversations
