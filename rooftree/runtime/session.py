@@ -24,6 +24,8 @@ _SQL_DEFAULTS = {
     # These tables pack many rows into few bytes, so small files and shuffles are still worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A table has at most a few hundred folders, which a few tasks list sooner than one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
 }
 
 

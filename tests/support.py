@@ -19,6 +19,7 @@ FAST_START = {
     "spark.default.parallelism": "3",
     "spark.buffer.pageSize": "2m",
     "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
