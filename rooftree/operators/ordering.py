@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rooftree.operators.skew import HotKeys, large_groups, lookup_join
 from rooftree.runtime.scratch import materialize
-from rooftree.runtime.session import small_table
 
 # New columns, each with its source column and how many rows back to look. A negative number looks ahead.
 Lags = Mapping[str, tuple[str, int]]
@@ -29,9 +28,9 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     )
     sizes = sorted(ranges.groupBy("_range").agg(F.count("*"), F.min(name)).collect())
     starts = accumulate((size for _, size, _ in sizes), initial=0)
-    shifts = [(number, start - first_id) for (number, _, first_id), start in zip(sizes, starts)]
-    shift = F.broadcast(small_table(rows.sparkSession, shifts, "_range int, _shift bigint"))
-    return ranges.join(shift, "_range").select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+    shifts = {number: start - first_id for (number, _, first_id), start in zip(sizes, starts)}
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return ranges.select(*rows.columns, (F.col(name) + F.expr(f"array({listed})[_range]")).alias(name))
 
 
 def in_sequence(
