@@ -57,9 +57,14 @@ def _phrase_and_hash(*words: Column) -> Column:
 
 
 def _sketches(item_shingles: DataFrame, threshold: float) -> DataFrame:
-    """One row per `hash` in an item's sketch, with the `least_hits` on that sketch that any leak must have."""
-    items = item_shingles.groupBy("item_id").agg(
-        F.count("*").alias("n_shingles"), F.sort_array(F.collect_set("hash")).alias("hashes")
+    """One row per `hash` in an item's sketch, with the `least_hits` on that sketch that any leak must have.
+
+    Shingles that items share come last. A prompt common to thousands would pair them all with each text that has it.
+    """
+    shared = item_shingles.groupBy("hash").agg(F.count("*").alias("sharers")).where("sharers > 1")
+    ranked = F.sort_array(F.collect_set(F.struct(F.zeroifnull("sharers"), "hash")))["hash"]
+    items = lookup_join(item_shingles, shared, ["hash"], "left").groupBy("item_id").agg(
+        F.count("*").alias("n_shingles"), ranked.alias("hashes")
     )
 
     def may_lack(size: Column) -> Column:
