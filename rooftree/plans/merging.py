@@ -4,13 +4,14 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rooftree.functions.months import month_end, month_number
 from rooftree.operators.skew import NO_HOT_KEYS, HotKeys, lookup_join
-from rooftree.operators.versions import PRECEDENCE, VALUE_KEY, latest_versions
+from rooftree.operators.versions import VALUE_KEY, latest_versions
 from rooftree.runtime.scratch import materialized
+from rooftree.runtime.session import BROADCAST_ROWS
 from rooftree.sources.warehouse import BY_MONTH, Warehouse, gathered
 
 
@@ -41,7 +42,9 @@ class Batch:
         return self._join(table, keys, "left_anti")
 
     def _join(self, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        own_keys = self.rows.select(*keys).distinct()
+        own_keys = self.rows.select(*keys)
+        if self.most_rows > BROADCAST_ROWS.of(table.sparkSession):
+            own_keys = own_keys.distinct()
         return lookup_join(table, own_keys, keys, how, self.most_rows, self.hot_regions).select(*table.columns)
 
 
@@ -72,14 +75,16 @@ def winning_versions(
     warehouse: Warehouse, name: str, versions: DataFrame, keys: Sequence[str] = VALUE_KEY
 ) -> Iterator[Batch]:
     """For the length of a block, the versions that beat the others of their key, both offered and stored."""
-    winners = latest_versions(versions, keys)
+    # `_stored` is the first column, so that a stored version beats its own copy.
+    contenders = versions.select(F.lit(False).alias("_stored"), "*")
     if name in warehouse.tables:
-        offered, held = Batch.of(versions), [f"_held_{column}" for column in PRECEDENCE]
-        stored = warehouse.read(name, offered.months).select(*keys, *PRECEDENCE).toDF(*keys, *held)
-        contests = winners.join(offered.touched(stored, keys).hint("merge"), list(keys), "left")
-        winners = contests.where(F.struct(*PRECEDENCE) > F.struct(*held)).select(*versions.columns)
-    with materialized(winners) as rows:
-        yield Batch.of(rows)
+        offered = Batch.of(versions)
+        holders = offered.touched(warehouse.read(name, offered.months), keys)
+        contenders = contenders.unionByName(holders.withColumn("_stored", F.lit(True)))
+    winners, seen = latest_versions(contenders, keys).where("NOT _stored").drop("_stored"), Observation()
+    months = F.collect_set(month_number("date")).alias("months")
+    with materialized(winners.observe(seen, months, F.count("*").alias("rows"))) as rows:
+        yield Batch(rows, set(seen.get["months"]), seen.get["rows"])
 
 
 def merge_winners(warehouse: Warehouse, name: str, winners: Batch, keys: Sequence[str] = VALUE_KEY) -> None:
