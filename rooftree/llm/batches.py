@@ -30,3 +30,40 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 def over_runs(reduction: np.ufunc, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each element, the reduction of the values in its run."""
     return reduction.reduceat(values, np.flatnonzero(starts))[np.cumsum(starts) - 1]
+
+
+def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings end to end, without copying, and the bounds between them."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64, count=len(strings) + 1, offset=8 * strings.offset)
+    return np.frombuffer(data or b"", dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def pack_records(records: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """One binary value for each run of that many records, so that a shuffle moves few rows.
+
+    A value holds its records' first bytes, then their second bytes and so on, which compresses far better.
+    """
+    packed, width = np.empty(records.nbytes, dtype=np.uint8), records.itemsize
+    for plane, places in zip(records.view(np.uint8).reshape(-1, width).T, _plane_places(sizes, width)):
+        packed[places] = plane
+    bounds = np.append(0, np.cumsum(sizes) * width).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(packed)])
+
+
+def unpack_records(values: pa.Array, kind: np.dtype) -> np.ndarray:
+    packed, bounds = flat_bytes(values)
+    records, width = np.empty(len(packed) // kind.itemsize, dtype=kind), kind.itemsize
+    sizes = np.diff(bounds) // width
+    for plane, places in zip(records.view(np.uint8).reshape(-1, width).T, _plane_places(sizes, width)):
+        plane[:] = packed[places]
+    return records
+
+
+def _plane_places(sizes: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    strides = np.repeat(sizes, sizes)
+    places = np.arange(len(strides)) + np.repeat(np.cumsum(sizes) - sizes, sizes) * (width - 1)
+    for _ in range(width):
+        yield places
+        places = places + strides

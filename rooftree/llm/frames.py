@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftree.llm.expressions import or_empty
+from rooftree.operators.skew import SLICES_PER_PARTITION
 from rooftree.runtime.scratch import materialize
 from rooftree.runtime.session import shuffle_partitions
 
@@ -33,8 +34,8 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
-    """Enough buckets that each stays small at any size of the data, and that every shuffle partition has work."""
-    return max(amount // per_bucket + 1, 2 * shuffle_partitions(spark))
+    """Enough buckets that each stays small at any size of the data, and that they even out over the partitions."""
+    return max(amount // per_bucket + 1, SLICES_PER_PARTITION * shuffle_partitions(spark))
 
 
 def materialize_and_release(frame: DataFrame) -> DataFrame:

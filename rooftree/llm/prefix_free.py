@@ -14,10 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from rooftree.llm.batches import SLICE_BYTES, over_runs, run_starts
+from rooftree.llm.batches import SLICE_BYTES, flat_bytes, over_runs, run_starts
 
-# What is known of an occurrence: no other has its trigger, it must be compared suffix by suffix, or an earlier
-# document has all of it.
+# What is known of an occurrence: no earlier document has its trigger, it must be compared suffix by suffix, or an
+# earlier document has all of it.
 UNIQUE, CONTESTED, REPEAT = 0, 1, 2
 # `lead` counts the phrase's bytes before its trigger. `trigger` and `content` are fingerprints.
 OCCURRENCE = np.dtype(
@@ -32,6 +32,8 @@ OCCURRENCE = np.dtype(
     ]
 )
 
+# A trigger that one text repeats more often than this is CONTESTED too, rather than sending them all as delegates.
+_MOST_DELEGATES = 64
 _GRAM = 4
 # Odd multipliers with well-mixed bits, from the golden ratio.
 _MIX_32, _MIX_64 = np.uint32(0x9E3779B1), np.uint64(0x9E3779B97F4A7C15)
@@ -66,7 +68,7 @@ class PrefixFreeParse:
 
     def occurrences(self, doc_ids: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Parse texts, a slice at a time however long they are: the occurrences, and their triggers' full hashes."""
-        all_bytes, bounds = _flat(texts)
+        all_bytes, bounds = flat_bytes(texts)
         longest = 2 * self.depth - self.trigger_bytes
         for base in range(0, len(all_bytes) - self.depth + 1, SLICE_BYTES):
             data = all_bytes[base : base + SLICE_BYTES + self.depth - 1]
@@ -88,7 +90,7 @@ class PrefixFreeParse:
 
         For each window in order, returns its occurrence, its offset there, and whether it differs from the one before.
         """
-        data, bounds = _flat(strings)
+        data, bounds = flat_bytes(strings)
         starts, ends = bounds[:-1], bounds[1:]
         phrase_ends = starts + leads + self.trigger_bytes
 
@@ -112,7 +114,7 @@ class PrefixFreeParse:
 
 
 def triage(occurrences: np.ndarray, triggers: np.ndarray) -> np.ndarray:
-    """Raise the occurrences' states to what they show about each other, and pick a delegate for each trigger.
+    """Raise the occurrences' states to what they show about each other, and pick delegates for each trigger.
 
     Applying this again to the delegates of many batches gives each the state it would get among all occurrences, or
     CONTESTED. So a phrase that fills the corpus sends only one occurrence per batch to the task of its trigger.
@@ -125,21 +127,16 @@ def triage(occurrences: np.ndarray, triggers: np.ndarray) -> np.ndarray:
     shared = shared[np.lexsort((occurrences["doc_id"][shared], occurrences["content"][shared], triggers[shared]))]
 
     rivals, starts = occurrences[shared], run_starts(triggers[shared])
-    repeat = rivals["doc_id"] > over_runs(np.minimum, rivals["doc_id"], starts | run_starts(rivals["content"]))
-    contested = over_runs(np.logical_or, (rivals["state"] == CONTESTED) | ~(repeat | starts), starts)
-    occurrences["state"][shared] = np.select([repeat, contested], [REPEAT, CONTESTED], UNIQUE)
-    delegates[shared] = starts
+    doc_ids = rivals["doc_id"]
+    repeat = doc_ids > over_runs(np.minimum, doc_ids, starts | run_starts(rivals["content"]))
+    in_later_text = ~repeat & (doc_ids > over_runs(np.minimum, doc_ids, starts))
+    too_many = over_runs(np.add, (~repeat).astype(np.int32), starts) > _MOST_DELEGATES
+    contested = too_many | over_runs(np.logical_or, in_later_text | (rivals["state"] == CONTESTED), starts)
+    occurrences["state"][shared] = states = np.select([repeat, contested], [REPEAT, CONTESTED], UNIQUE)
+    delegates[shared] = starts | (states == UNIQUE)
     return delegates
 
 
-def _flat(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings end to end, without copying, and the bounds between them."""
-    strings = strings.cast(pa.large_binary())
-    _, offsets, data = strings.buffers()
-    bounds = np.frombuffer(offsets, dtype=np.int64, count=len(strings) + 1, offset=8 * strings.offset)
-    return np.frombuffer(data or b"", dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
 def _overlapping(data: np.ndarray, kind: str) -> np.ndarray:
     """A view of the integers that start at every byte."""
     return np.ndarray(len(data) - np.dtype(kind).itemsize + 1, kind, data, strides=1)

@@ -4,7 +4,7 @@ The suffix array of the corpus is never in one place. Equal windows share a trig
 trigger, and each task sorts its own part:
 
 1. The texts are parsed, and occurrences travel as fingerprints. A phrase that recurs with the same sequel is settled
-   whole, and one whose trigger is unique needs no sorting. On repetitive text, little is left.
+   whole, and one whose trigger no other text has needs no sorting. On repetitive text, little is left.
 2. The remaining occurrences fetch their bytes. The suffix order of their dictionary and that of the parse are combined,
    and each run of equal windows keeps those of its first document.
 3. The marked ranges are cut from the texts.
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.batches import over_runs, run_starts
+from rooftree.llm.batches import over_runs, pack_records, run_starts, unpack_records
 from rooftree.llm.expressions import let
 from rooftree.llm.frames import bucket_count, identified_texts, materialize_and_release
 from rooftree.llm.prefix_free import OCCURRENCE, REPEAT, UNIQUE, PrefixFreeParse, triage
@@ -54,18 +54,16 @@ def _shared_occurrences(texts: DataFrame, parse: PrefixFreeParse) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for found, triggers in parse.occurrences(batch["doc_id"].to_numpy(), batch["text"]):
-                # Only a trigger's delegate must meet those of other batches. The rest are spread evenly.
+                # Only a trigger's delegates must meet those of other batches. The rest are spread evenly.
                 aside = np.where(triage(found, triggers), 0, found["doc_id"] + found["start"]).astype(np.uint64)
                 buckets = ((triggers + aside) % n_buckets).astype(np.min_scalar_type(n_buckets))
                 order = np.argsort(buckets, kind="stable")
                 firsts = np.flatnonzero(run_starts(buckets[order]))
-                bounds = (np.append(firsts, len(order)) * OCCURRENCE.itemsize).astype(np.int32)
-                buffers = [None, pa.py_buffer(bounds), pa.py_buffer(found.take(order).tobytes())]
-                packed = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+                packed = pack_records(found.take(order), np.diff(firsts, append=len(order)))
                 yield pa.record_batch({"bucket": buckets[order[firsts]].astype(np.int64), "packed": packed})
 
     def meet(bucket: pa.Table) -> pa.Table:
-        found = np.frombuffer(bytearray().join(bucket["packed"].to_pylist()), dtype=OCCURRENCE)
+        found = unpack_records(bucket["packed"].combine_chunks(), OCCURRENCE)
         triage(found, found["trigger"])
         found = found[found["state"] != UNIQUE]
         end = found["start"] + found["windows"] + (parse.depth - 1)
