@@ -2,6 +2,9 @@
 
 Prefix sums of the turns' tokens cut a conversation into spans of whole turns. A window holds the system turn, a
 little history from the span before, and its own span. Only its own span bears loss, so no answer is learned twice.
+
+An ordinary conversation is shuffled once. A very long one is sorted by many tasks and cut into sections, each of
+which is handed the system turn and the history from the section before.
 """
 
 import re
@@ -12,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.llm.expressions import count_of, let, or_empty, running, total
-from rooftree.llm.frames import with_offsets
+from rooftree.operators.ordering import with_position
+from rooftree.operators.skew import lookup_join
+from rooftree.runtime.scratch import materialize
 
-# Turn numbers that differ only in these low bits are summed up by one task.
-_BAND_BITS = 10
+_SECTION = ["conv_id", "section"]
+_TURN_ORDER = ["unnumbered", "turn", "piece"]
+_SORT_KEY_CHARS = 64
 # The two markers, the role and two line breaks.
 _FRAME_TOKENS = 5
 
@@ -91,12 +97,14 @@ def format_windows(
     history: int = 256,
     template: Template = Template(),
     count_tokens: Callable[[Column], Column] = estimated_tokens,
+    section_turns: int = 1024,
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text` as windows of at most `budget` tokens.
 
     A window has its `conv_id`, the position of its `first_turn` that is no repeat, the formatted `text`, `n_tokens`,
     `n_repeated` (the leading turns that an earlier window holds too) and `loss_spans` (code points, end exclusive).
     An opening system turn is repeated in every window, followed by up to `history` tokens of turns as room permits.
+    A span also ends where a section of `section_turns` turns does.
 
     No turn is cut: one that doesn't fit beside the system turn gets a window of its own, marked `over_budget`.
     Turns go by number, null last, then by role and text; repeated rows are turns of their own. A null role or text
@@ -104,27 +112,25 @@ def format_windows(
     """
     if not 0 <= history < budget:
         raise ValueError("The history must be shorter than the budget, and not negative")
-    spans = _spans(_placed_turns(turns, template, count_tokens), budget, history)
-    handed_on = spans.select(
-        "conv_id",
-        (F.col("first_turn") + F.size("own")).alias("first_turn"),
-        F.filter("own", lambda turn: ~turn.pinned & (turn.start >= F.col("end") - history)).alias("history"),
+    rows = _as_pieces(turns, template, count_tokens)
+    long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > section_turns))
+    short_rows = lookup_join(rows, long, ["conv_id"], "left_anti").withColumn("section", F.lit(0))
+    long_rows = _in_sections(lookup_join(rows, long, ["conv_id"], "left_semi"), section_turns)
+
+    # What long conversations hand from section to section: the system turn, and the tail of the span before.
+    openers = long_rows.where("position = 0").select("conv_id", _as_system().alias("system"))
+    systems = long_rows.where("position = section").select(*_SECTION).join(openers, "conv_id")
+    tails = _spans(long_rows, systems, budget, history).select(
+        "conv_id", (F.col("first_turn") + F.size("own")).alias("section"), F.col("tail").alias("handed_on")
     )
-    room = budget - total(F.col("system.tokens"))
-    fitting = F.filter("history", lambda turn: turn.start >= F.col("end") - room)
-    repeated = F.when(F.col("first_turn") > 0, F.concat("system", fitting["piece"])).otherwise(F.array())
-    windows = spans.join(handed_on, ["conv_id", "first_turn"], "left").withColumn("repeated", repeated)
 
-    pieces = F.concat("repeated", "own.piece")
-    written = F.transform(pieces, lambda piece: F.concat(piece.header, piece.body, F.lit(template.footer)))
-    return windows.select(
-        "conv_id",
-        "first_turn",
-        F.array_join(written, "").alias("text"),
-        total(pieces["tokens"]).alias("n_tokens"),
-        F.size("repeated").alias("n_repeated"),
-        _loss_spans(pieces, F.size("repeated"), len(template.footer)).alias("loss_spans"),
-    ).withColumn("over_budget", F.col("n_tokens") > budget)
+    all_rows = short_rows.unionByName(long_rows.drop("position"))
+    spans = _spans(all_rows, systems, budget, history).join(tails.hint("merge"), _SECTION, "left")
+    earlier = F.coalesce(F.lag("tail").over(Window.partitionBy(*_SECTION).orderBy("first_turn")), "handed_on")
+    fitting = F.filter("earlier", lambda turn: turn.distance <= F.col("spare_tokens"))["piece"]
+    repeated = F.when(F.col("first_turn") > 0, F.concat("system", fitting)).otherwise(F.array())
+    windows = spans.withColumn("earlier", earlier).withColumn("repeated", repeated)
+    return _written(windows, template).withColumn("over_budget", F.col("n_tokens") > budget)
 
 
 def read_windows(windows: DataFrame, template: Template = Template()) -> DataFrame:
@@ -137,87 +143,121 @@ def read_windows(windows: DataFrame, template: Template = Template()) -> DataFra
     return windows.withColumns({"turns": own, "loss_text": F.array_join(masked, "")})
 
 
-def _placed_turns(turns: DataFrame, template: Template, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each turn's escaped `piece`, its `position`, the tokens before its `start`, and any opening `system` piece."""
-    role, body, number = or_empty("role"), template.escape(or_empty("text")), F.col("turn").cast("long")
-    rows = turns.where(F.col("conv_id").isNotNull()).select(
+def conversation_digests(windows: DataFrame, template: Template = Template()) -> DataFrame:
+    """An audit of formatted windows: per conversation, counts and SHA-256 digests of what can be read back.
+
+    `turns_sha256` covers each turn's role and text, both followed by a line break, and `loss_sha256` the text under
+    the mask. SHA-256 can't be computed in parts, so this audit, unlike the formatting, holds a conversation in one row.
+    """
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    part = F.struct("first_turn", F.array_join(lines, "").alias("transcript"), "loss_text")
+    conversations = read_windows(windows, template).groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss_text")).alias("loss_chars"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+        F.sort_array(F.collect_list(part)).alias("parts"),
+    )
+    return conversations.select(
         "conv_id",
-        F.coalesce(F.shiftright(number, _BAND_BITS), F.lit(2**63 - 1)).alias("band"),
-        number.alias("turn"),
-        role.alias("role"),
-        or_empty("text").alias("text"),
-        (count_tokens(body) + _FRAME_TOKENS).cast("long").alias("tokens"),
+        "n_turns",
+        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2(F.array_join("parts.loss_text", ""), 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_windows",
     )
-    order = ["turn", "role", "text"]
+
+
+def _as_pieces(turns: DataFrame, template: Template, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Each turn as a `piece`: its role, its text and the tokens that it will have when written."""
+    role, text, number = or_empty("role"), or_empty("text"), F.col("turn").cast("long")
     piece = F.struct(
-        template.header(role).alias("header"), body.alias("body"), "tokens", (role == "assistant").alias("target")
+        role.alias("role"), text.alias("text"), (count_tokens(template.escape(text)) + _FRAME_TOKENS).alias("tokens")
     )
-    openers = rows.groupBy("conv_id", "band").agg(F.min(F.struct(*order, "tokens")).alias("opener"))
-    systems = (
-        openers.withColumn("opener", F.first("opener").over(Window.partitionBy("conv_id").orderBy("band")))
-        .select("conv_id", "band", "opener.*")
-        .select("conv_id", "band", F.array_compact(F.array(F.when(role == "system", piece))).alias("system"))
+    return turns.dropna(subset="conv_id").select(
+        "conv_id", number.isNull().alias("unnumbered"), number.alias("turn"), piece.alias("piece")
     )
-    placed = with_offsets(rows, ["conv_id"], "band", order, {"position": F.lit(1), "start": F.col("tokens")})
-    return placed.join(systems, ["conv_id", "band"]).select(
-        "conv_id", "position", "start", "system", piece.alias("piece")
+
+
+def _in_sections(rows: DataFrame, section_turns: int) -> DataFrame:
+    """Add each turn's `position`, and that of the first turn of its `section`, however turn numbers tie or skip.
+
+    Spark gathers a sample of the sort keys in one place, so here a text is stood in for by its beginning and its hash.
+    """
+    text = F.col("piece.text")
+    key = F.struct("unnumbered", "turn", "piece.role", text.substr(1, _SORT_KEY_CHARS), F.xxhash64(text))
+    placed = with_position(rows.withColumn("key", key), ["conv_id", "key"], "place")
+    starts = placed.groupBy("conv_id").agg(F.min("place").alias("first_place"))
+    position = F.col("place") - F.col("first_place")
+    return lookup_join(placed, starts, ["conv_id"]).select(
+        *rows.columns, position.alias("position"), (position - position % section_turns).alias("section")
     )
 
 
-def _spans(placed: DataFrame, budget: int, history: int) -> DataFrame:
-    """Gather the turns that start within one stride of tokens, so a span never has more turns than the budget.
+def _spans(rows: DataFrame, systems: DataFrame, budget: int, history: int) -> DataFrame:
+    """Gather the turns that start within one stride of tokens as a span's `own`, and its last ones as its `tail`.
 
-    The last of them may run on into the room kept for history; if that is not enough, it forms its own span.
-    The first span needs no history, so its stride is that much longer.
+    A span's last turn may run on into the room kept for history; if that is not enough, it forms its own span.
+    A conversation's first span needs no history, so its stride is that much longer.
     """
-    system_tokens = total(F.col("system.tokens"))
-    room, start = budget - system_tokens, F.col("start") - system_tokens
+    in_order = Window.partitionBy(*_SECTION).orderBy(*_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    tokens, system_tokens = F.col("piece.tokens"), total(F.col("system.tokens"))
+    placed = rows.join(systems.hint("merge"), _SECTION, "left").withColumns(
+        {
+            "position": F.col("section") + F.count("*").over(in_order) - 1,
+            "start": F.sum(tokens).over(in_order) - tokens,
+            "system": F.coalesce("system", F.first(_as_system()).over(in_order)),
+        }
+    )
+    room = budget - system_tokens
     stride = F.greatest(room - history, F.lit(1))
-    cell = F.greatest(F.floor((start - (room - stride)) / stride), F.lit(0))
-    cell_start = F.when(cell > 0, room + (cell - 1) * stride).otherwise(0)
-    overflows = start + F.col("piece.tokens") > cell_start + room
-    pinned = (F.col("position") < F.size("system")).alias("pinned")
-    return placed.groupBy("conv_id", cell.alias("cell"), overflows.alias("overflows")).agg(
+    head_start = F.when(F.col("section") == 0, budget - stride).otherwise(0)
+    cell = F.greatest(F.floor((F.col("start") - head_start) / stride), F.lit(0))
+    limit = F.when((F.col("section") == 0) & (cell == 0), budget).otherwise(head_start + cell * stride + room)
+    spans = placed.groupBy(*_SECTION, cell.alias("cell"), (F.col("start") + tokens > limit).alias("overflows")).agg(
         F.min("position").alias("first_turn"),
-        F.max(F.col("start") + F.col("piece.tokens")).alias("end"),
+        F.max(F.col("start") + tokens).alias("end"),
+        (F.first(room) - F.sum(tokens)).alias("spare_tokens"),
         F.first("system").alias("system"),
-        F.sort_array(F.collect_list(F.struct("position", "start", pinned, "piece"))).alias("own"),
+        F.sort_array(F.collect_list(F.struct("position", "start", "piece"))).alias("own"),
+    )
+    from_end = F.transform("own", lambda turn: turn.withField("distance", F.col("end") - turn.start))
+    tail = F.filter(from_end, lambda turn: (turn.distance <= history) & (turn.position >= F.size("system")))
+    return spans.withColumn("tail", tail)
+
+
+def _as_system() -> Column:
+    """The turn's piece if it has the system's role, or an empty array."""
+    return F.array_compact(F.array(F.when(F.col("piece.role") == "system", F.col("piece"))))
+
+
+def _written(windows: DataFrame, template: Template) -> DataFrame:
+    def escaped(piece: Column) -> Column:
+        return piece.withField("header", template.header(piece.role)).withField("body", template.escape(piece.text))
+
+    windows = windows.withColumn("pieces", F.transform(F.concat("repeated", "own.piece"), escaped))
+    pieces = F.col("pieces")
+    written = F.transform(pieces, lambda piece: F.concat(piece.header, piece.body, F.lit(template.footer)))
+    return windows.select(
+        "conv_id",
+        "first_turn",
+        F.array_join(written, "").alias("text"),
+        total(pieces["tokens"]).alias("n_tokens"),
+        F.size("repeated").alias("n_repeated"),
+        _loss_spans(pieces, F.size("repeated"), len(template.footer)).alias("loss_spans"),
     )
 
 
 def _loss_spans(pieces: Column, n_repeated: Column, footer_chars: int) -> Column:
     def span(starts: Column, piece: Column, position: Column) -> Column:
         start, end = starts[position] + F.length(piece.header), starts[position + 1] - footer_chars
-        return F.when(piece.target & (position >= n_repeated), F.struct(start.alias("start"), end.alias("end")))
+        return F.when(
+            (piece.role == "assistant") & (position >= n_repeated), F.struct(start.alias("start"), end.alias("end"))
+        )
 
     lengths = F.transform(pieces, lambda piece: F.length(piece.header) + F.length(piece.body) + footer_chars)
     return let(
         running(lengths),
         lambda starts: F.array_compact(F.transform(pieces, lambda piece, position: span(starts, piece, position))),
     )
-
-
-def conversation_digests(windows: DataFrame, template: Template = Template()) -> DataFrame:
-    """An audit of formatted windows: per conversation, counts and SHA-256 digests of what can be read back.
-
-    `turns_sha256` covers each turn's role and text, both followed by a line break, and `loss_sha256` the text under
-    the mask. SHA-256 can't be computed in parts, so this audit, unlike the formatting, holds a conversation in one row.
-    """
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    part = F.struct("first_turn", F.array_join(lines, "").alias("transcript"), "loss_text")
-    conversations = read_windows(windows, template).groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("loss_text")).alias("loss_chars"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count("*").alias("n_windows"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-    )
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-        "loss_chars",
-        F.sha2(F.array_join("parts.loss_text", ""), 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_windows",
-    )

@@ -1,14 +1,17 @@
 """All conversations here are made up for the tests."""
 
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rooftree.llm.chat import Template, conversation_digests, format_windows, read_windows
 from rooftree.llm.expressions import count_of
 from rooftree.runtime.session import small_table
 from tests.llm.corpus import prose
+from tests.support import session_with
 
 SCHEMA = "conv_id long, turn long, role string, text string, tokens string"
 
@@ -35,7 +38,8 @@ def test_a_window_keeps_the_system_turn_and_masks_the_repeated_answer(spark):
     assert "t2 b c d e" in repeating.text and repeating.loss_spans == []
 
 
-def test_windows_keep_the_budget_and_hold_every_turn_once(spark):
+@pytest.mark.parametrize("section_turns", [1024, 7])
+def test_windows_keep_the_budget_and_hold_every_turn_once(spark, section_turns):
     draw, expected = random.Random(1), {}
     for conv_id, n_turns in enumerate([1, 2, 9, 40, 40, 3000]):
         roles = ["system"] * (conv_id % 2) + [draw.choice(["user", "assistant", "tool"]) for _ in range(n_turns)]
@@ -45,7 +49,7 @@ def test_windows_keep_the_budget_and_hold_every_turn_once(spark):
     draw.shuffle(rows)
 
     turns, losses = defaultdict(list), defaultdict(str)
-    for window in windows_of(spark, rows, budget=120, history=40, count_tokens=count_of):
+    for window in windows_of(spark, rows, budget=120, history=40, count_tokens=count_of, section_turns=section_turns):
         assert window.first_turn == len(turns[window.conv_id])
         assert window.text.startswith("<|im_start|>system\n") == bool(window.conv_id % 2)
         assert window.over_budget == (window.n_tokens > 120)
@@ -82,6 +86,27 @@ def test_nulls_ties_repeats_and_long_turns(spark):
     assert system.over_budget and answer.over_budget and answer.loss_text == long
 
 
+def test_history_and_system_turn_cross_the_borders_of_sections(tight_spark):
+    rows = [(1, n, "assistant" if n else "system", f"t{n}") for n in range(9)]
+    windows = windows_of(tight_spark, rows, budget=100, history=12, count_tokens=count_of, section_turns=3)
+    assert [" ".join(re.findall(r"t\d", window.text)) for window in windows] == [
+        "t0 t1 t2",
+        "t0 t1 t2 t3 t4 t5",
+        "t0 t4 t5 t6 t7 t8",
+    ]
+    assert [window.loss_text for window in windows] == ["t1t2", "t3t4t5", "t6t7t8"]
+
+
+def test_a_huge_conversation_is_shared_between_tasks_even_if_its_turns_tie(spark):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = session.range(6000).selectExpr(
+        "1L AS conv_id", "0 AS turn", "'assistant' AS role", "string(id % 2) AS text"
+    )
+    windows = read_windows(format_windows(turns, section_turns=50)).withColumn("task", F.spark_partition_id()).collect()
+    assert "".join(window.loss_text for window in sorted(windows)) == "0" * 3000 + "1" * 3000
+    assert max(Counter(window.task for window in windows).values()) < len(windows) / 4
+
+
 def test_no_turns_give_no_windows(spark):
     assert conversation_digests(format_windows(small_table(spark, [], SCHEMA))).collect() == []
 
