@@ -65,19 +65,19 @@ def group_fingerprints(
     if not 0 <= max_distance < 8 or key_bytes < 1:
         raise ValueError("Only distances from 0 to 7 guarantee a shared byte, and a list needs at least one")
     prints = materialize(prints.select("doc_id", "fingerprint"))
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    n_nodes = nodes.count()
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
     masks = index_masks(8 - max_distance, key_bytes)
-    buckets = bucket_count(prints.sparkSession, n_nodes * len(masks), _POSTINGS_PER_BUCKET)
+    buckets = bucket_count(prints.sparkSession, nodes.count() * len(masks), _POSTINGS_PER_BUCKET)
     links = (
         _tiled_postings(nodes, masks, tile_rows)
         .groupBy(F.pmod("tile", buckets))
         .applyInArrow(lambda postings: _spanning_links(postings, max_distance), "node long, root long")
     )
-    components = nodes.join(connected_components(links), "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
-    )
-    return lookup_join(prints, components, ["fingerprint"], lookup_rows=n_nodes).select(*prints.columns, "component_id")
+    # Most documents are alone in their component, and need no row in the lookup.
+    grouped = nodes.join(connected_components(links), "node", "left").where("copies > 1 OR root IS NOT NULL")
+    components = materialize(grouped.select("fingerprint", F.coalesce("root", "node").alias("component_id")))
+    labelled = lookup_join(prints, components, ["fingerprint"], "left")
+    return labelled.select(*prints.columns, F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:
