@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.llm.frames import bounded_sample
 from rooftree.llm.text_statistics import text_statistics
 from rooftree.runtime.scratch import materialize
 
@@ -84,7 +85,7 @@ class RuleLearner:
         verdicts = labels.groupBy("doc_id").agg((F.max("quality") == 0).alias("bad")).dropna()
         features = F.array(*(F.expr(feature).cast("double") for feature in FEATURES)).alias("features")
         labelled = statistics.where(~F.expr(BASE_RULE)).select("doc_id", features).join(verdicts, "doc_id")
-        sample = labelled.orderBy(F.xxhash64("doc_id"), "features").limit(self.max_examples).collect()
+        sample = bounded_sample(labelled, self.max_examples).collect()
         values = np.array([row.features for row in sample]).reshape(-1, len(FEATURES))
         return self.cover(dict(zip(FEATURES, values.T)), np.array([row.bad for row in sample], dtype=bool))
 
