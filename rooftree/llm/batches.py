@@ -6,10 +6,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays are many times the size of their text, so a task takes up this much of it at a time.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send texts a few megabytes at a time.
+
+    Its default batches of 64 MB are held outside the heap, on both sides, by every running task.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, str(2 * SLICE_BYTES)))
+
 
 def small_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The same texts, with null as empty, in slices of about `SLICE_BYTES`. No text is split."""

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.batches import small_slices
+from rooftree.llm.batches import prefer_small_batches, small_slices
 
 # The letters that each sign may stand for: leetspeak, a starred vowel, and Cyrillic look-alikes.
 STAND_INS = {
@@ -67,6 +67,7 @@ class Restorer:
     @classmethod
     def fit(cls, docs: DataFrame, smoothing: float = 5.0) -> "Restorer":
         """Count the character n-grams in the unsuspected words of every `text`, and interpolate their orders."""
+        prefer_small_batches(docs.sparkSession)
         by_task = docs.select("text").mapInArrow(_count_grams, "gram int, n long")
         totals = by_task.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros(_CONTEXTS * _SYMBOLS)

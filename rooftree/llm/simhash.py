@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.batches import small_slices
+from rooftree.llm.batches import prefer_small_batches, small_slices
 from rooftree.llm.frames import bucket_count, identified_texts
 from rooftree.operators.graphs import connected_components
 from rooftree.operators.skew import lookup_join
@@ -51,6 +51,7 @@ def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
         for texts in small_slices(batches):
             yield pa.array([fingerprint(text, width) for text in texts.to_pylist()], pa.int64())
 
+    prefer_small_batches(docs.sparkSession)
     return identified_texts(docs).select("doc_id", simhash(F.col("text").cast("binary")).alias("fingerprint"))
 
 
