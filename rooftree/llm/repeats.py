@@ -24,16 +24,17 @@ from rooftree.llm.prefix_free import OCCURRENCE, REPEAT, UNIQUE, PrefixFreeParse
 from rooftree.operators.skew import lookup_join
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
+_SORTED_PER_BUCKET = 20_000
 _RANGES = "array<struct<start: int, end: int>>"
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, sort_rows: int = 20_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, trigger_rows: int = 1000) -> DataFrame:
     """Remove each byte covered by `window` bytes that also stand in a document with a smaller `doc_id`.
 
     Returns `doc_id`, `n_bytes` of the UTF-8 text, the maximal `removed` ranges, and the bytes that are `kept`, which
     may begin or end amid a character. Windows never cross documents and are judged on the input. Whole occurrences are
-    identified by 96-bit fingerprints, and everything else by its bytes. A task sorts about `sort_rows` occurrences
-    at a time; a trigger with more is split.
+    identified by 96-bit fingerprints, and everything else by its bytes. A trigger with more than `trigger_rows`
+    occurrences to sort is split between tasks, with the same result.
 
     A null text is empty. Rows that share an id take nothing from each other and lose the same ranges. Rows without
     an id are left out.
@@ -43,7 +44,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, sort_rows: int = 20_000) -
     shared = materialize_and_release(_shared_occurrences(texts, parse))
     contested = materialize_and_release(_with_bytes(shared.where("NOT repeat"), texts))
     settled = shared.where("repeat").select("doc_id", "start", "end")
-    return _cut(texts, settled.union(_repeated_windows(contested, parse, sort_rows)))
+    return _cut(texts, settled.union(_repeated_windows(contested, parse, trigger_rows)))
 
 
 def _shared_occurrences(texts: DataFrame, parse: PrefixFreeParse) -> DataFrame:
@@ -86,13 +87,14 @@ def _with_bytes(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.where(F.length("bytes") == F.col("end") - F.col("start")).drop("end")
 
 
-def _repeated_windows(contested: DataFrame, parse: PrefixFreeParse, sort_rows: int) -> DataFrame:
+def _repeated_windows(contested: DataFrame, parse: PrefixFreeParse, trigger_rows: int) -> DataFrame:
     """Ranges that cover the repeated windows. What survives in the slices of a split trigger meets once more."""
     keyed = contested.withColumn("trigger", F.xxhash64(F.substring("bytes", F.col("lead") + 1, parse.trigger_bytes)))
-    sizes = keyed.groupBy("trigger").agg(F.ceil(F.count("*") / sort_rows).alias("slices"))
+    sizes = keyed.groupBy("trigger").agg(F.ceil(F.count("*") / trigger_rows).alias("slices"))
     sliced = lookup_join(keyed, materialize_and_release(sizes.where("slices > 1")), ["trigger"], "left")
     own_slice = F.pmod(F.xxhash64("doc_id", "start"), "slices")
-    bucket = F.pmod(F.xxhash64("trigger", own_slice), bucket_count(keyed.sparkSession, contested.count(), sort_rows))
+    n_buckets = bucket_count(keyed.sparkSession, contested.count(), _SORTED_PER_BUCKET)
+    bucket = F.pmod(F.xxhash64("trigger", own_slice), n_buckets)
     judged = materialize_and_release(
         sliced.select(*contested.columns, F.col("slices").isNotNull().alias("split"), bucket.alias("bucket"))
         .groupBy("bucket")

@@ -66,8 +66,8 @@ def test_the_query_matches_brute_force(spark, corpus_dir):
     assert by_id(queries.repeated_passages(spark, corpus_dir)) == expected
 
 
-@pytest.mark.parametrize(("window", "sort_rows", "batch_rows"), [(50, 20_000, 1000), (50, 25, 7), (17, 25, 1)])
-def test_fragments_near_the_window_length_under_hot_triggers(spark, window, sort_rows, batch_rows):
+@pytest.mark.parametrize(("window", "trigger_rows", "batch_rows"), [(50, 20_000, 1000), (50, 25, 7), (17, 25, 1)])
+def test_fragments_near_the_window_length_under_hot_triggers(spark, window, trigger_rows, batch_rows):
     draw, stock = random.Random(window), prose(5, 25)
 
     def fragment():
@@ -75,7 +75,7 @@ def test_fragments_near_the_window_length_under_hot_triggers(spark, window, sort
 
     texts = {draw.randint(-(2**62), 2**62): "".join(fragment() for _ in range(draw.randrange(5))) for _ in range(200)}
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
-    assert outcome(remove_repeats(documents(session, texts), window, sort_rows)) == by_brute_force(texts, window)
+    assert outcome(remove_repeats(documents(session, texts), window, trigger_rows)) == by_brute_force(texts, window)
 
 
 def test_a_repeat_is_found_across_the_slices_of_a_huge_text(spark):
