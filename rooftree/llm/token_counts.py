@@ -149,16 +149,24 @@ class TokenCounter:
 
 
 def _apply_edits(measure: Callable[[str], list[Leaf]], text: str, tree: dict, edits: list[dict]) -> dict:
-    """Work from the last edit to the first, so that the positions of those still to come stay true."""
+    """Work from the last edit to the first, so that the positions of those still to come stay true.
+
+    The text is held as its original up to `base`, the `stretch` in work, and the `finished` pieces beyond the last
+    region, which no earlier edit can reach. So an edit copies its surroundings, and not the whole text.
+    """
     segments, untouched, encoded_chars = SegmentTree(**tree), len(text), 0
+    base, stretch, finished = len(text), "", []
     for edit in sorted(edits, key=lambda each: (each["start"], each["end"]))[::-1]:
         start = min(max(edit["start"], 0), untouched)
         end = min(max(edit["end"], start), untouched)
         # One character of context on either side keeps the cuts at the region's ends safe.
         (first, region_start), (last, last_start) = segments.locate(start - 1), segments.locate(end)
         region_end = last_start + segments.chars[last]
-        region = text[region_start:start] + (edit["replacement"] or "") + text[end:region_end]
-        segments = segments.splice(first, last, measure(region))
-        text, untouched = text[:region_start] + region + text[region_end:], start
+        base, stretch = min(base, region_start), text[region_start:base] + stretch
+        finished.append(stretch[region_end - base :])
+        stretch = stretch[: start - base] + (edit["replacement"] or "") + stretch[end - base : region_end - base]
+        region = stretch[region_start - base :]
+        segments, untouched = segments.splice(first, last, measure(region)), start
         encoded_chars += len(region)
-    return {"text": text, "tree": vars(segments), "encoded_chars": encoded_chars}
+    edited = "".join([text[:base], stretch, *reversed(finished)])
+    return {"text": edited, "tree": vars(segments), "encoded_chars": encoded_chars}

@@ -69,6 +69,15 @@ def test_an_edit_encodes_only_its_surroundings(spark, whole_count):
     assert 0 < row.encoded_chars < 1100
 
 
+def test_thousands_of_edits_in_one_long_text(spark, whole_count):
+    text, counter = prose(2, 100_000), TokenCounter.from_file()
+    starts = range(0, len(text), 100)
+    edits = [(start, start + 9, "<GAP>") for start in starts]
+    [row] = edit(spark, counter, counter.count(documents(spark, {1: text})), {1: edits}).collect()
+    expected = "".join(f"<GAP>{text[start + 9 : start + 100]}" for start in starts)
+    assert (row.text, row.n_tokens) == (expected, whole_count(expected))
+
+
 def test_odd_edits(spark):
     counter = TokenCounter.from_file()
     edits = {
