@@ -26,6 +26,8 @@ from rooftree.runtime.scratch import materialize
 _SEED = 42
 _SHINGLES_PER_VOTE = 1 << 15
 _POSTINGS_PER_BUCKET = 250_000
+# How many fingerprints may share an average list by chance.
+_CHANCE_LIST_ROWS = 256
 
 
 def fingerprint(text: bytes, width: int) -> int:
@@ -56,19 +58,21 @@ def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = 4, key_bytes: int = 3, tile_rows: int = 1024
+    prints: DataFrame, max_distance: int = 4, key_bytes: int | None = None, tile_rows: int = 1024
 ) -> DataFrame:
     """Add the `component_id`: the smallest `doc_id` reachable in steps of at most `max_distance` differing bits.
 
-    `key_bytes` is the number of byte positions per index list, and `tile_rows` the length from which a list is cut.
-    Both steer only the cost. Texts without words are linked like any others, and repeated rows each get their row.
+    `key_bytes` is the number of byte positions per index list, by default `key_bytes_for` the corpus, and `tile_rows`
+    the length from which a list is cut. Both steer only the cost. Texts without words are linked like any others, and
+    repeated rows each get their row.
     """
-    if not 0 <= max_distance < 8 or key_bytes < 1:
+    if not 0 <= max_distance < 8 or (key_bytes is not None and key_bytes < 1):
         raise ValueError("Only distances from 0 to 7 guarantee a shared byte, and a list needs at least one")
     prints = materialize(prints.select("doc_id", "fingerprint"))
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    masks = index_masks(8 - max_distance, key_bytes)
-    buckets = bucket_count(prints.sparkSession, nodes.count() * len(masks), _POSTINGS_PER_BUCKET)
+    n_nodes = nodes.count()
+    masks = index_masks(8 - max_distance, key_bytes or key_bytes_for(n_nodes))
+    buckets = bucket_count(prints.sparkSession, n_nodes * len(masks), _POSTINGS_PER_BUCKET)
     links = (
         _tiled_postings(nodes, masks, tile_rows)
         .groupBy(F.pmod("tile", buckets))
@@ -88,6 +92,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 4, max_distance: int = 4)
     return lookup_join(docs, copies, ["doc_id"], "left_anti")
 
 
+def key_bytes_for(n_fingerprints: int) -> int:
+    """The fewest byte positions per list, from three up, that keep the lists of unrelated fingerprints short.
+
+    One more position takes a few times the postings, but makes the lists 256 times shorter. That pays from some
+    billions of fingerprints, where comparisons within three-byte lists would outgrow all other work.
+    """
+    return next(n_bytes for n_bytes in range(3, 9) if n_fingerprints <= _CHANCE_LIST_ROWS * 256**n_bytes)
+
+
 def index_masks(least_shared: int, key_bytes: int) -> list[int]:
     """Bit masks of few sets of byte positions, such that any `least_shared` positions include one of the sets."""
     choices = [set(positions) for positions in combinations(range(8), min(key_bytes, least_shared))]

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from rooftree.llm import queries
-from rooftree.llm.simhash import group_fingerprints, index_masks
+from rooftree.llm.simhash import group_fingerprints, index_masks, key_bytes_for
 from rooftree.runtime.session import small_table
 from tests.llm.corpus import by_id, stored_texts, words
 
@@ -36,7 +36,7 @@ def test_the_query_matches_brute_force(spark, corpus_dir):
     assert by_id(queries.near_duplicates(spark, corpus_dir)) == expected
 
 
-@pytest.mark.parametrize(("distance", "key_bytes", "tile_rows"), [(4, 3, 8), (4, 1, 1024), (2, 4, 16)])
+@pytest.mark.parametrize(("distance", "key_bytes", "tile_rows"), [(4, 3, 8), (4, 1, 1024), (4, 4, 64), (2, 4, 16)])
 def test_chains_and_crowds_lose_no_link(tight_spark, distance, key_bytes, tile_rows):
     draw = random.Random(9)
 
@@ -56,8 +56,13 @@ def test_chains_and_crowds_lose_no_link(tight_spark, distance, key_bytes, tile_r
     assert {row.doc_id: row.component_id for row in grouped.collect()} == plain_components(prints, distance)
 
 
+def test_keys_grow_with_the_corpus_so_that_lists_stay_short():
+    assert [key_bytes_for(n) for n in (0, 10**6, 2**32, 2**32 + 1, 10**11)] == [3, 3, 3, 4, 4]
+
+
+@pytest.mark.parametrize("key_bytes", [3, 4, 5])
 @pytest.mark.parametrize("least_shared", range(1, 9))
-def test_any_shared_bytes_include_an_indexed_set(least_shared):
-    masks = [mask % 2**64 for mask in index_masks(least_shared, 3)]
+def test_any_shared_bytes_include_an_indexed_set(least_shared, key_bytes):
+    masks = [mask % 2**64 for mask in index_masks(least_shared, key_bytes)]
     for positions in combinations(range(8), least_shared):
         assert any(mask & ~sum(255 << 8 * position for position in positions) == 0 for mask in masks)
