@@ -29,6 +29,11 @@ SEPARATORS = " *-./_"
 # The channel's log probabilities: of an altered character, of a letter written twice for once, which ordinary
 # spelling explains more often, and of each character in a code that is no word at all.
 _ALTERED, _DOUBLED, _VERBATIM = -1.0, -7.0, -5.0
+# The log probability that a stand-in next to letters is meant as written, where it isn't that of an altered character.
+# To the model these signs all just end a word, so the channel has to say how seldom each of them does.
+_AS_WRITTEN = {"!": 0.0, "$": -7.0, "+": -3.0}
+# Only stretches up to this length are remembered once decoded, which bounds the memory of a task.
+_CACHED_CHARS, _CACHED_STRETCHES = 64, 100_000
 # A doubled letter is suspect if the corpus doubles it less often than this.
 _RARE_DOUBLE = 0.002
 
@@ -89,7 +94,11 @@ class Restorer:
 
     def restore_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         suspect = _suspect_pattern(self._rarely_doubled())
-        decode = functools.lru_cache(maxsize=100_000)(self.decode)
+        remembered = functools.lru_cache(maxsize=_CACHED_STRETCHES)(self.decode)
+
+        def decode(stretch: str) -> str:
+            return remembered(stretch) if len(stretch) <= _CACHED_CHARS else self.decode(stretch)
+
         for texts in small_slices(batches):
             yield _replace_matches(pc.utf8_lower(texts), suspect, decode)
 
@@ -132,8 +141,7 @@ class Restorer:
 def _lattice(observed: str) -> Iterator[list[tuple[str, bytes, float]]]:
     """For each character, and then for the end, its readings with their symbols and channel scores."""
     for position, character in enumerate(observed):
-        # Next to letters, a sign other than the exclamation mark is no likelier to be meant than to be a disguise.
-        literal = _ALTERED if character in STAND_INS and character != "!" else 0.0
+        literal = _AS_WRITTEN.get(character, _ALTERED) if character in STAND_INS else 0.0
         options = [(character, _symbols(character.encode()), literal)]
         options += [(letter, _symbols(letter.encode()), _ALTERED) for letter in STAND_INS.get(character, "")]
         if character in SEPARATORS:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rooftree.llm import queries
+from rooftree.llm.deobfuscation import Restorer
 from rooftree.llm.toxicity import ToxicityLearner
 from rooftree.runtime.session import small_table
 from tests.llm.corpus import by_id, documents, prose, stored
@@ -44,6 +45,11 @@ def test_disguises_are_undone(spark, model):
     assert restored == [f"bade {word} kale" for word in DISGUISES.values()]
 
 
+def test_signs_at_the_end_are_restored_even_where_a_word_could_end_before_them(spark):
+    restorer = Restorer.fit(documents(spark, {1: "kohle " * 200 + "worthless " * 10 + "radio " * 50 + "idiot " * 20}))
+    assert [restorer.decode(word) for word in ("w0rthl3$$", "1d10+", "kohle!")] == ["worthless", "idiot", "kohle!"]
+
+
 def test_plain_text_numbers_and_codes_are_left_alone(spark, model):
     texts = [prose(1, 50), "in 2024, 1 2 3 and 3.14", "9f8c7d6e5f4c3d2f1c0d9f", "😀 日本語"]
     assert applied(spark, model.restorer.restored, [*texts, None]) == [*texts, ""]
