@@ -108,12 +108,8 @@ class RuleLearner:
     def _grow(self, examples: Examples, bad: np.ndarray, covered: np.ndarray) -> Rule:
         rule = []
         while len(rule) < self.max_conditions and bad[covered].any() and not bad[covered].all():
-            options = [
-                option for name, values in examples.items() for option in _best_cuts(
-                    name, values[covered], bad[covered]
-                )
-            ]
-            gain, condition = max(options, key=lambda option: option[0], default=(0, None))
+            cuts = [cut for name in examples for cut in _best_cuts(name, examples[name][covered], bad[covered])]
+            gain, condition = max(cuts, key=lambda cut: cut[0], default=(0, None))
             if gain <= 0:
                 break
             rule.append(condition)
