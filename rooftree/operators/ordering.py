@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.operators.skew import HotKeys, large_groups, lookup_join
+from rooftree.operators.skew import HotKeys, large_groups, lookup_join, salted_join
 from rooftree.runtime.scratch import materialize
 
 # New columns, each with its source column and how many rows back to look. A negative number looks ahead.
@@ -97,7 +97,8 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def _rank_in_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[str], band: Column) -> DataFrame:
     """Ties are counted first. One window then sees a band's distinct values, and the other a group's bands."""
-    ties = rows.groupBy(*keys, *order).agg(F.count("*").alias("_tied")).withColumn("_band", band)
+    tie = [*keys, *order]
+    ties = materialize(rows.groupBy(*tie).agg(F.count("*").alias("_tied"))).withColumn("_band", band)
     in_band = Window.partitionBy(*keys, "_band").orderBy(*map(F.desc, order))
     values = ties.withColumn("_above_in_band", F.sum("_tied").over(in_band) - F.col("_tied"))
 
@@ -110,6 +111,5 @@ def _rank_in_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[str], b
         F.sum("_size").over(group).alias("group_size"),
     )
     rank = F.col("_above_band") + F.col("_above_in_band") + 1
-    ranks = values.join(bands, [*keys, "_band"]).select(*keys, *order, rank.alias("rank"), "group_size")
-    # Only tied rows share a key here, and adaptive execution splits a tie that is too large for one task.
-    return rows.join(ranks, [*keys, *order])
+    ranks = values.join(bands, [*keys, "_band"]).select(*tie, rank.alias("rank"), "group_size")
+    return salted_join(rows, ranks, tie, "inner", HotKeys.from_counts(ties, tie, "_tied"))

@@ -28,8 +28,14 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> "HotKeys":
-        largest = large_groups(rows, columns).orderBy(F.desc("_rows")).limit(MOST_HOT_KEYS).collect()
-        return cls.from_sizes(rows.sparkSession, columns, {tuple(key): size for *key, size in largest})
+        return cls.from_counts(large_groups(rows, columns), columns, "_rows")
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, columns: Sequence[str], count: str) -> "HotKeys":
+        """From a table with one row per key, whose column `count` has that key's number of rows."""
+        large = counts.where(F.col(count) > HOT_KEY_ROWS.of(counts.sparkSession)).select(*columns, count)
+        largest = large.orderBy(F.desc(count)).limit(MOST_HOT_KEYS).collect()
+        return cls.from_sizes(counts.sparkSession, columns, {tuple(key): size for *key, size in largest})
 
     @classmethod
     def from_sizes(cls, spark: SparkSession, columns: Sequence[str], sizes: Mapping[tuple, int]) -> "HotKeys":

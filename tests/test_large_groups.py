@@ -125,6 +125,10 @@ def test_ranks_in_bands_equal_a_window(cluster):
     assert bag(rank_descending(rows, ["key"], ["value"], F.floor(F.col("value") / 3))) == bag(expected)
 
 
+def test_a_huge_tie_is_ranked_by_many_tasks(cluster):
+    assert largest_share(rank_descending(skewed(cluster, "1"), ["key"], ["value"], F.col("value"))) < 0.25
+
+
 def test_medians_of_large_and_small_groups_are_exact(cluster):
     rows = cluster.range(60_001, numPartitions=7).selectExpr(
         "CASE WHEN id < 40 THEN id % 9 WHEN id <= 20040 THEN 10 ELSE 11 END AS key",
