@@ -12,7 +12,7 @@ from rooftree.catalog import QUERIES
 from rooftree.functions.headers import HeaderRules
 from rooftree.metrics import HOME, LAYER_TABLES, METRICS, RENT
 from rooftree.plans import incremental, landing, layers, publish
-from rooftree.plans.refresh import Refresh
+from rooftree.plans.refresh import Refresh, refresh_status
 from rooftree.plans.sql_layer import build_sql_layer, read_statements
 from rooftree.quality.checks import QualityError, enforce
 from rooftree.quality.suites import LAYER_SUITE, RAW_RULES
@@ -58,6 +58,19 @@ def _refresh(args: argparse.Namespace) -> None:
     live = _warehouse(args)
     target = live if args.candidate is None else publish.candidate_warehouse(live, args.candidate)
     Refresh(target, *_sources(args), retry_wait=args.retry_wait, **_header_rules(args)).run()
+    _pass_gate(args, live, target)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Offer a candidate that is already built: an earlier one to roll back, or a held one that proved sound."""
+    live = _warehouse(args)
+    target = publish.candidate_warehouse(live, args.candidate)
+    if refresh_status(target) in (None, "unfinished"):
+        raise SystemExit(f"There is no finished candidate {args.candidate} in {live.root}")
+    _pass_gate(args, live, target)
+
+
+def _pass_gate(args: argparse.Namespace, live: Warehouse, target: Warehouse) -> None:
     added_checks, decision = RAW_RULES if args.raw_rules else (), None
     if args.candidate is not None:
         drift = publish.DriftLimit(*args.least_coverage) if args.least_coverage else None
@@ -190,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    stored, sources, folder, updates, stream = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    stored, sources, gate, folder, updates, stream = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     stored.add_argument("--warehouse", required=True, help="the location of the stored tables")
     sources.add_argument("--home", required=True, help="the wide CSV file or folder of home values")
     sources.add_argument("--rent", required=True, help="the wide CSV file or folder of rents")
@@ -198,6 +211,15 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--home-id", nargs="+", default=[], help="the home source's ids; all other headers are months")
     sources.add_argument("--rent-id", nargs="+", default=[], help="the rent source's ids; all other headers are months")
     sources.add_argument("--keep-extra-ids", action="store_true", help="keep further id columns in the raw tables")
+    gate.add_argument("--raw-rules", action="store_true", help="also fail on null or repeated keys and long text")
+    gate.add_argument(
+        "--least-coverage",
+        nargs=2,
+        type=float,
+        metavar=("REGIONS", "MONTHS"),
+        help="hold the candidate back below these shares of the live regions and months, such as 0.9 0.9",
+    )
+    gate.add_argument("--database", help="a catalog database in which to expose the tables if they are sound")
     folder.add_argument("--landing", required=True, help="the folder of delivered CSV files")
     folder.add_argument("--metric", required=True, choices=[metric.name for metric in METRICS])
     updates.add_argument("--updates", required=True, help="the Parquet files of updates")
@@ -209,18 +231,10 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    refresh = add("refresh", _refresh, sources, stored)
+    refresh = add("refresh", _refresh, sources, stored, gate)
     refresh.add_argument("--retry-wait", type=float, default=Refresh.retry_wait, help="seconds before a retry")
     refresh.add_argument("--candidate", type=int, help="build apart under this number, and publish only if sound")
-    refresh.add_argument("--raw-rules", action="store_true", help="also fail on null or repeated keys and long text")
-    refresh.add_argument(
-        "--least-coverage",
-        nargs=2,
-        type=float,
-        metavar=("REGIONS", "MONTHS"),
-        help="hold the candidate back below these shares of the live regions and months, such as 0.9 0.9",
-    )
-    refresh.add_argument("--database", help="a catalog database in which to expose the tables if they are sound")
+    add("publish", _publish, stored, gate).add_argument("candidate", type=int, help="the number it was built under")
     add("load-raw", _load_raw, sources, stored)
     add("rebuild", _rebuild, stored)
     add("check", _check, stored)

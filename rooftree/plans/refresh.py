@@ -90,8 +90,7 @@ class Refresh:
 
     @property
     def status(self) -> str | None:
-        """`succeeded`, `failed` (a check), `unfinished`, or None before the first run."""
-        return self.warehouse.notes.get(_RUN_NOTE, {}).get("status")
+        return refresh_status(self.warehouse)
 
     def task_summary(self) -> DataFrame:
         """For each task of a finished refresh, the run that finished it and the rows its tables hold."""
@@ -160,6 +159,11 @@ class Refresh:
                 job()
 
 
+def refresh_status(warehouse: Warehouse) -> str | None:
+    """How the last refresh stands: `succeeded`, `failed` (a check), `unfinished`, or None before the first run."""
+    return warehouse.notes.get(_RUN_NOTE, {}).get("status")
+
+
 def _branch(metric: Metric, source: CsvSource, rules: HeaderRules) -> list[Task]:
     def extract(warehouse: Warehouse) -> Writer:
         return lambda table: warehouse.replace(table, source.read(warehouse.spark))

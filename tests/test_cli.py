@@ -57,6 +57,24 @@ def test_a_shrunken_release_and_one_that_breaks_a_raw_rule_are_held_back(run, so
     assert warehouse.tables == published
 
 
+def test_a_held_release_can_be_published_and_rolled_back(spark, run, sources, release, warehouse):
+    def live_state():
+        return publish.live_candidate(warehouse), spark.table(f"reviewed.{RENT.raw_table}").count()
+
+    assert run("refresh", *sources, "--candidate", 1) == 0
+    first_mart = warehouse.tables[TIME_SERIES_MART]
+    release[1].write_text("\n".join(release[1].read_text().splitlines()[:-1]))
+    assert run("refresh", *sources, "--candidate", 2, "--least-coverage", 0.9, 0.9) == 1
+
+    assert run("publish", 2, "--database", "reviewed") == 0
+    assert live_state() == (2, 4)
+    assert run("publish", 1, "--database", "reviewed") == 0
+    with pytest.raises(SystemExit, match="no finished candidate 3"):
+        run("publish", 3)
+    assert live_state() == (1, 5)
+    assert warehouse.tables[TIME_SERIES_MART] == first_mart
+
+
 def test_a_landing_folder_is_loaded_whole_or_as_it_grows(run, warehouse, tmp_path):
     folder = tmp_path / "landing"
     for day, text in enumerate(["RegionID,2020-01\n1,5", "2020-02,RegionID\n6,1\n7,2", "RegionID,2020-01\n1,5"]):
