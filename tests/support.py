@@ -13,9 +13,13 @@ import pyarrow.compute as pc
 from rooftree.runtime.session import BLOCK_REGIONS, BROADCAST_ROWS, CHUNK_LINES, HOT_KEY_ROWS, small_table
 
 # The tests run thousands of tiny jobs, which gain nothing from many tasks, large buffers or compiling anew.
+# Without its native library, Hadoop starts a `chmod` for each local file, and VFORK is the quickest way to do that.
 FAST_START = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:InitialRAMPercentage=10 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": (
+        "-XX:InitialRAMPercentage=10 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=VFORK"
+    ),
     "spark.default.parallelism": "3",
     "spark.buffer.pageSize": "2m",
     "spark.shuffle.sort.bypassMergeThreshold": "0",
