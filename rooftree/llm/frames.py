@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftree.llm.expressions import or_empty
-from rooftree.operators.skew import SLICES_PER_PARTITION
+from rooftree.operators.skew import SLICES_PER_PARTITION, lookup_join
 from rooftree.runtime.scratch import materialize
 from rooftree.runtime.session import shuffle_partitions
 
+# Refers to a text even where an id was given to several.
+TEXT_KEY = ["doc_id", "text_hash"]
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -19,6 +22,27 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """`identified_texts` with their whole `TEXT_KEY`."""
+    return identified_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Each row's `TEXT_KEY`, and all its columns in the struct `row`, where their names can't clash."""
+    return docs.select("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"), F.struct("*").alias("row"))
+
+
+def one_row_each(rows: DataFrame, repeated: DataFrame, *ranks: Column) -> DataFrame:
+    """Unpack `keyed_rows`, keeping for each key in `repeated` only the greatest by `ranks`, and then by content.
+
+    No other row is shuffled, and each task reduces its own repeats first.
+    """
+    keys, n_keys = repeated.columns, repeated.count()
+    greatest = F.max_by("row", F.struct(*ranks, F.col("row").cast("string"))).alias("row")
+    reduced = lookup_join(rows, repeated, keys, "left_semi", n_keys).groupBy(*keys).agg(greatest)
+    return lookup_join(rows, repeated, keys, "left_anti", n_keys).select("row.*").union(reduced.select("row.*"))
+
+
 def literal_table(spark: SparkSession, records: Sequence[Mapping], fields: str) -> DataFrame:
     """A few, possibly nested, records of parameters as a constant in the plan."""
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")))

@@ -88,7 +88,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.collect_list(entries))["written"], ",")
 
     counts = {f"n_{kind}": F.count_if(F.col("seed") & (F.col("kind") == kind)) for kind in base_kinds}
-    found = bootstrap.extract(docs).spans.groupBy("doc_id").agg(
+    found = bootstrap.extract(docs).spans.drop("text_hash").distinct().groupBy("doc_id").agg(
         *(count.alias(name) for name, count in counts.items()),
         listed(F.when(F.col("seed") & F.col("kind").isin(base_kinds), entry)).alias("base"),
         listed(entry).alias("spans"),
@@ -99,7 +99,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over four-word shingles, and its group under links of at most four differing bits."""
-    grouped = group_fingerprints(fingerprints(read_table(spark, data_dir, "documents")))
+    grouped = group_fingerprints(fingerprints(read_table(spark, data_dir, "documents")).drop("text_hash"))
     return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.batches import prefer_small_batches, small_slices
-from rooftree.llm.frames import bucket_count, identified_texts
+from rooftree.llm.frames import TEXT_KEY, bucket_count, keyed_rows, keyed_texts, one_row_each
 from rooftree.operators.graphs import connected_components
 from rooftree.operators.skew import lookup_join
 from rooftree.runtime.scratch import materialize
@@ -46,7 +46,7 @@ def fingerprint(text: bytes, width: int) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
-    """`doc_id` and `fingerprint`, as a signed long, of each row that has an id."""
+    """`doc_id`, `text_hash` and `fingerprint`, as a signed long, of each row that has an id."""
 
     @F.arrow_udf("long")
     def simhash(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -54,7 +54,7 @@ def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
             yield pa.array([fingerprint(text, width) for text in texts.to_pylist()], pa.int64())
 
     prefer_small_batches(docs.sparkSession)
-    return identified_texts(docs).select("doc_id", simhash(F.col("text").cast("binary")).alias("fingerprint"))
+    return keyed_texts(docs).select(*TEXT_KEY, simhash(F.col("text").cast("binary")).alias("fingerprint"))
 
 
 def group_fingerprints(
@@ -68,7 +68,7 @@ def group_fingerprints(
     """
     if not 0 <= max_distance < 8 or (key_bytes is not None and key_bytes < 1):
         raise ValueError("Only distances from 0 to 7 guarantee a shared byte, and a list needs at least one")
-    prints = materialize(prints.select("doc_id", "fingerprint"))
+    prints = materialize(prints.drop("component_id"))
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
     n_nodes = nodes.count()
     masks = index_masks(8 - max_distance, key_bytes or key_bytes_for(n_nodes))
@@ -86,10 +86,16 @@ def group_fingerprints(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:
-    """The rows of `docs`, unchanged, that have the smallest id of their component, or no id."""
+    """One row of each component, unchanged: the one with the smallest id. Rows without an id all stay.
+
+    A repeated row stays once. Different texts that share an id are each judged by their own fingerprint, and so
+    they all stay if that id is the smallest of their component.
+    """
     grouped = group_fingerprints(fingerprints(docs, width), max_distance)
-    copies = materialize(grouped.where("doc_id != component_id").select("doc_id"))
-    return lookup_join(docs, copies, ["doc_id"], "left_anti")
+    tallies = grouped.groupBy(*TEXT_KEY, (F.col("doc_id") == F.col("component_id")).alias("leads")).count()
+    surplus = materialize(tallies.where("NOT leads OR count > 1"))
+    leaders = lookup_join(keyed_rows(docs), surplus.where("NOT leads").select(*TEXT_KEY), TEXT_KEY, "left_anti")
+    return one_row_each(leaders, surplus.where("leads").select(*TEXT_KEY))
 
 
 def key_bytes_for(n_fingerprints: int) -> int:

@@ -6,9 +6,10 @@ import pytest
 import xxhash
 
 from rooftree.llm import queries
-from rooftree.llm.simhash import group_fingerprints, index_masks, key_bytes_for
+from rooftree.llm.simhash import drop_near_duplicates, group_fingerprints, index_masks, key_bytes_for
 from rooftree.runtime.session import small_table
-from tests.llm.corpus import by_id, stored_texts, words
+from tests.llm.corpus import by_id, prose, stored_texts, words
+from tests.support import bag
 
 
 def plain_fingerprint(text):
@@ -66,3 +67,12 @@ def test_any_shared_bytes_include_an_indexed_set(least_shared, key_bytes):
     masks = [mask % 2**64 for mask in index_masks(least_shared, key_bytes)]
     for positions in combinations(range(8), least_shared):
         assert any(mask & ~sum(255 << 8 * position for position in positions) == 0 for mask in masks)
+
+
+def test_one_row_of_each_group_stays_when_rows_and_ids_repeat(spark):
+    first, second, third = (prose(seed, 60) for seed in range(3))
+    rows = [(1, first, "a")] * 30 + [(1, first, "b"), (2, first, "a"), (2, second, "a"), (3, second, "a")]
+    rows += [(4, None, "a"), (4, None, "a"), (None, third, "a")]
+    docs = small_table(spark, rows, "doc_id long, text string, text_hash string")
+    kept = [(1, first, "b"), (2, second, "a"), (4, None, "a"), (None, third, "a")]
+    assert bag(drop_near_duplicates(docs)) == dict.fromkeys(kept, 1)
