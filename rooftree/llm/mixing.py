@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.expressions import WORD, count_of, words_of
-from rooftree.llm.frames import with_offsets
+from rooftree.llm.frames import keyed_rows, one_row_each, with_offsets
 from rooftree.operators.ordering import with_position
 from rooftree.operators.skew import lookup_join
 from rooftree.runtime.scratch import materialize
@@ -31,7 +31,7 @@ class Mix:
     """A mix as tables, which refer to a source by its `source_key`."""
 
     sizes: DataFrame
-    """Each `doc_id` with its `size` in words."""
+    """Each `doc_id` with its `size` in words, and the `n_rows` that have this id."""
     targets: DataFrame
     """Each `source` with its `source_size`, `weight` and `target` in words."""
     seats: DataFrame
@@ -56,13 +56,16 @@ class Mix:
         """The rows of `docs` once for each `epoch` that takes them, with their first `shard` and the words `taken`.
 
         These three replace columns of the same names. The text in which a source's last block ends is cut there.
+        Of rows that share an id, only the one that was measured is used.
         """
+        repeated = self.sizes.where("n_rows > 1").select("doc_id")
+        measured = one_row_each(keyed_rows(docs), repeated, count_of("row.text"), F.col("row.source").cast("string"))
         uses = self.pieces.groupBy("doc_id", "epoch").agg(
             F.min("shard").alias("shard"), F.sum("n_words").alias("taken")
         )
         spaced_words = words_of("text", rf"\G\s*+{WORD}(?:\s++\z)?")
         text = F.array_join(F.slice(spaced_words, 1, F.col("taken").cast("int")), "")
-        return docs.drop("epoch", "shard", "taken").join(uses.hint("merge"), "doc_id").withColumn("text", text)
+        return measured.drop("epoch", "shard", "taken").join(uses.hint("merge"), "doc_id").withColumn("text", text)
 
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weigher:
@@ -114,10 +117,12 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 def _document_sizes(docs: DataFrame) -> DataFrame:
     measured = docs.select("doc_id", count_of("text").alias("size"), F.col("source").cast("string"))
-    longest = measured.dropna(subset="doc_id").groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("row"))
+    longest = measured.dropna(subset="doc_id").groupBy("doc_id").agg(
+        F.max(F.struct("size", "source")).alias("row"), F.count("*").alias("n_rows")
+    )
     # A key that is never null, so that it joins, and that sorts the null source last.
     key = F.coalesce(F.concat(F.lit("+"), "row.source"), F.lit("-"))
-    return longest.select("doc_id", "row.*", key.alias("source_key"))
+    return longest.select("doc_id", "row.*", "n_rows", key.alias("source_key"))
 
 
 def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFrame:

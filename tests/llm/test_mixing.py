@@ -76,3 +76,10 @@ def test_mixed_documents_hold_the_words_taken(spark):
         uses[row.epoch].append((row.taken, row.text == texts[row.doc_id]))
     assert sorted(uses[0]) == [(9, True)] * 10
     assert sorted(uses[1]) == [(4, False)] + [(9, True)] * 4
+
+
+def test_rows_that_share_an_id_enter_the_mix_once_as_the_longest(tight_spark):
+    rows = [(1, "a b c d", "web")] * 30 + [(2, "z", "web"), (2, "e f g", "web"), (2, None, None), (3, "h", "web")]
+    docs = small_table(tight_spark, rows, SCHEMA)
+    mixed = mix_sources(docs, repeating_weights([1]), block_words=1).documents(docs)
+    assert bag(mixed.select("doc_id", "text", "taken")) == Counter([(1, "a b c d", 4), (2, "e f g", 3), (3, "h", 1)])
