@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.entities import PERSONAL_DATA, SECRET, Recognizer, as_edits, has_digit, recognized_spans
 from rooftree.llm.expressions import Excerpt, edited, let, shingles, with_excerpts, words_of
-from rooftree.llm.frames import identified_texts
+from rooftree.llm.frames import TEXT_KEY, keyed_rows, keyed_texts
 from rooftree.operators.skew import lookup_join
 from rooftree.runtime.scratch import materialize
 
@@ -33,17 +33,17 @@ _FAR_PLACES = 3
 @dataclass(frozen=True)
 class Extraction:
     spans: DataFrame
-    """`doc_id`, `kind`, `start`, `end` and `confidence` of each find, and whether it is a `seed`."""
+    """`doc_id`, `kind`, `start`, `end` and `confidence` of each find, whether it is a `seed`, and its `text_hash`."""
     patterns: DataFrame
     """Each trusted `pattern` with its `kind` and `confidence`."""
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """All rows and columns of `docs`, with each find replaced by a placeholder such as `<EMAIL>`.
 
-        A text without finds stays as it is, also if null. Rows that share an id get the edits of all of them.
+        A text without finds stays as it is, also if null. Texts that share an id lose only their own finds.
         """
-        finds = self.spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "kind")).alias("finds"))
-        rows = docs.select("doc_id", F.struct("*").alias("row")).join(finds, "doc_id", "left")
+        finds = self.spans.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "end", "kind")).alias("finds"))
+        rows = keyed_rows(docs).join(finds, TEXT_KEY, "left")
         # Nothing can be looked up for a row without an id, so it loses what is recognized by form.
         by_form = F.transform(recognized_spans("row.text"), lambda span: span.dropFields("value"))
         edits = as_edits(F.when(F.col("doc_id").isNull(), by_form).otherwise(F.col("finds")))
@@ -84,7 +84,8 @@ class Bootstrap:
                 break
         discovered = lookup_join(mentions.where(~is_seed).drop("kind"), known, ["value"], lookup_rows=n_known)
         finds = seeds.withColumn("seed", F.lit(True)).unionByName(discovered.withColumn("seed", F.lit(False)))
-        return Extraction(finds.select("doc_id", "kind", "start", "end", "confidence", "seed").distinct(), patterns)
+        spans = finds.select("doc_id", "kind", "start", "end", "confidence", "seed", "text_hash")
+        return Extraction(spans.distinct(), patterns)
 
     def _mentions(self, docs: DataFrame) -> DataFrame:
         """Seeds, and candidates in the text that the seeds leave, each with the text `before` and `after` it."""
@@ -103,7 +104,7 @@ class Bootstrap:
             return F.when(F.size(spans) > 0, mentions)
 
         mentions = let(let(recognized_spans(text, self.seeds), with_candidates), with_contexts)
-        return identified_texts(docs).select("doc_id", F.inline(mentions))
+        return keyed_texts(docs).select(*TEXT_KEY, F.inline(mentions))
 
     def _edges(self, mentions: DataFrame) -> DataFrame:
         """Each telling `pattern` with each `value` that it finds, once however often, and with their number."""

@@ -7,7 +7,9 @@ import re
 from rooftree.llm import queries
 from rooftree.llm.entities import recognized_spans
 from rooftree.llm.pii import Bootstrap
+from rooftree.runtime.session import small_table
 from tests.llm.corpus import by_id, documents, prose, stored_texts
+from tests.support import bag
 
 
 def digits(value):
@@ -93,3 +95,11 @@ def test_redaction_replaces_the_finds_and_nothing_else(spark):
     redacted = Bootstrap().extract(docs).redact(docs)
     assert redacted.dtypes == docs.dtypes
     assert {row.doc_id: row.text for row in redacted.collect()} == {key[0]: text for key, text in expected.items()}
+
+
+def test_texts_that_share_an_id_lose_only_their_own_finds(spark):
+    # The addresses are made up for the test.
+    texts = ["ann@example.org wrote this", "write to bob@example.org", "nothing personal stands here", None]
+    docs = small_table(spark, [(1, text, "own") for text in texts * 2], "doc_id long, text string, text_hash string")
+    redacted = ["<EMAIL> wrote this", "write to <EMAIL>", *texts[2:]]
+    assert bag(Bootstrap().extract(docs).redact(docs)) == {(1, text, "own"): 2 for text in redacted}
