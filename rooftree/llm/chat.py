@@ -104,7 +104,7 @@ def format_windows(
     A window has its `conv_id`, the position of its `first_turn` that is no repeat, the formatted `text`, `n_tokens`,
     `n_repeated` (the leading turns that an earlier window holds too) and `loss_spans` (code points, end exclusive).
     An opening system turn is repeated in every window, followed by up to `history` tokens of turns as room permits.
-    A span also ends where a section of `section_turns` turns does.
+    A conversation of over `section_turns` turns is `sectioned`, and a span then also ends where its `section` does.
 
     No turn is cut: one that doesn't fit beside the system turn gets a window of its own, marked `over_budget`.
     Turns go by number, null last, then by role and text; repeated rows are turns of their own. A null role or text
@@ -114,7 +114,9 @@ def format_windows(
         raise ValueError("The history must be shorter than the budget, and not negative")
     rows = _as_pieces(turns, template, count_tokens)
     long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > section_turns))
-    short_rows = lookup_join(rows, long, ["conv_id"], "left_anti").withColumn("section", F.lit(0))
+    short_rows = lookup_join(rows, long, ["conv_id"], "left_anti").withColumns(
+        {"section": F.lit(0), "sectioned": F.lit(False)}
+    )
     long_rows = _in_sections(lookup_join(rows, long, ["conv_id"], "left_semi"), section_turns)
 
     # What long conversations hand from section to section: the system turn, and the tail of the span before.
@@ -147,23 +149,37 @@ def conversation_digests(windows: DataFrame, template: Template = Template()) ->
     """An audit of formatted windows: per conversation, counts and SHA-256 digests of what can be read back.
 
     `turns_sha256` covers each turn's role and text, both followed by a line break, and `loss_sha256` the text under
-    the mask. SHA-256 can't be computed in parts, so this audit, unlike the formatting, holds a conversation in one row.
+    the mask. An ordinary conversation is digested in the task that formatted it, so its text isn't shuffled again.
+    SHA-256 can't be computed in parts, so this audit, unlike the formatting, brings a long one's sections together.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    part = F.struct("first_turn", F.array_join(lines, "").alias("transcript"), "loss_text")
-    conversations = read_windows(windows, template).groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length("loss_text")).alias("loss_chars"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count("*").alias("n_windows"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-    )
-    return conversations.select(
+    texts = {"transcript": F.array_join(lines, ""), "loss": F.col("loss_text")}
+    counts = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length("loss_text"),
+        "formatted_chars": F.length("text"),
+        "n_windows": F.lit(1),
+    }
+
+    def combined(parts: DataFrame, keys: list[str], complete: Column) -> DataFrame:
+        """Add up the counts and join the texts. Those that this makes `complete` give way to their digests."""
+        groups = parts.groupBy(*keys, "sectioned").agg(
+            F.min("first_turn").alias("first_turn"),
+            F.sort_array(F.collect_list(F.struct("first_turn", *texts))).alias("parts"),
+            *(F.sum(name).alias(name) for name in counts),
+        )
+        joined = {name: F.array_join(F.col("parts")[name], "") for name in texts}
+        return groups.withColumns(
+            {name: F.when(complete, F.sha2(text, 256)).otherwise(text) for name, text in joined.items()}
+        )
+
+    sections = combined(read_windows(windows, template).withColumns(texts | counts), _SECTION, ~F.col("sectioned"))
+    return combined(sections, ["conv_id"], F.col("sectioned")).select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
+        F.col("transcript").alias("turns_sha256"),
         "loss_chars",
-        F.sha2(F.array_join("parts.loss_text", ""), 256).alias("loss_sha256"),
+        F.col("loss").alias("loss_sha256"),
         "formatted_chars",
         "n_windows",
     )
@@ -191,7 +207,10 @@ def _in_sections(rows: DataFrame, section_turns: int) -> DataFrame:
     starts = placed.groupBy("conv_id").agg(F.min("place").alias("first_place"))
     position = F.col("place") - F.col("first_place")
     return lookup_join(placed, starts, ["conv_id"]).select(
-        *rows.columns, position.alias("position"), (position - position % section_turns).alias("section")
+        *rows.columns,
+        position.alias("position"),
+        (position - position % section_turns).alias("section"),
+        F.lit(True).alias("sectioned"),
     )
 
 
@@ -215,7 +234,8 @@ def _spans(rows: DataFrame, systems: DataFrame, budget: int, history: int) -> Da
     head_start = F.when(F.col("section") == 0, budget - stride).otherwise(0)
     cell = F.greatest(F.floor((F.col("start") - head_start) / stride), F.lit(0))
     limit = F.when((F.col("section") == 0) & (cell == 0), budget).otherwise(head_start + cell * stride + room)
-    spans = placed.groupBy(*_SECTION, cell.alias("cell"), (F.col("start") + tokens > limit).alias("overflows")).agg(
+    overflows = F.col("start") + tokens > limit
+    spans = placed.groupBy(*_SECTION, "sectioned", cell.alias("cell"), overflows.alias("overflows")).agg(
         F.min("position").alias("first_turn"),
         F.max(F.col("start") + tokens).alias("end"),
         (F.first(room) - F.sum(tokens)).alias("spare_tokens"),
@@ -246,6 +266,8 @@ def _written(windows: DataFrame, template: Template) -> DataFrame:
         total(pieces["tokens"]).alias("n_tokens"),
         F.size("repeated").alias("n_repeated"),
         _loss_spans(pieces, F.size("repeated"), len(template.footer)).alias("loss_spans"),
+        "section",
+        "sectioned",
     )
 
 

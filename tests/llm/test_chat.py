@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +115,17 @@ def test_no_turns_give_no_windows(spark):
 def test_a_control_string_may_not_look_like_an_entity():
     with pytest.raises(ValueError, match="entity"):
         Template(reserved=("#60",))
+
+
+def test_digests_are_the_same_for_whole_and_sectioned_conversations(spark):
+    roles = ["system", *["user", "assistant"] * 6]
+    talks = {size: [(role, prose(size + n, 9)) for n, role in enumerate(roles[:size])] for size in (1, 4, 5, 13)}
+    rows = [(conv_id, n, *turn, "clash") for conv_id, turns in talks.items() for n, turn in enumerate(turns)]
+    windows = format_windows(small_table(spark, rows, SCHEMA), 50, 15, count_tokens=count_of, section_turns=4)
+    digests = {row.conv_id: row for row in conversation_digests(windows).collect()}
+    assert digests.keys() == talks.keys()
+    for conv_id, turns in talks.items():
+        transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss, row = "".join(text for role, text in turns if role == "assistant"), digests[conv_id]
+        assert (row.n_turns, row.turns_sha256) == (len(turns), sha256(transcript.encode()).hexdigest())
+        assert (row.loss_chars, row.loss_sha256) == (len(loss), sha256(loss.encode()).hexdigest())
