@@ -53,8 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(args: argparse.Namespace) -> None:
     """Run or resume the monthly refresh, from two wide CSV sources to checked marts."""
-    if args.candidate is None and (args.raw_rules or args.least_coverage):
-        raise SystemExit("Only a --candidate can be held back by --raw-rules or --least-coverage")
+    if args.candidate is None and (args.raw_rules or args.least_coverage or args.most_revised):
+        raise SystemExit("Only a --candidate can be held back by --raw-rules, --least-coverage or --most-revised")
     live = _warehouse(args)
     target = live if args.candidate is None else publish.candidate_warehouse(live, args.candidate)
     Refresh(target, *_sources(args), retry_wait=args.retry_wait, **_header_rules(args)).run()
@@ -74,11 +74,14 @@ def _pass_gate(args: argparse.Namespace, live: Warehouse, target: Warehouse) ->
     added_checks, decision = RAW_RULES if args.raw_rules else (), None
     if args.candidate is not None:
         drift = publish.DriftLimit(*args.least_coverage) if args.least_coverage else None
-        decision = publish.offer(live, args.candidate, added_checks, drift)
+        revision = publish.RevisionLimit(*args.most_revised) if args.most_revised else None
+        decision = publish.offer(live, args.candidate, added_checks, drift, revision)
     _print(target.read(layers.REPORT_TABLE))
     enforce(target.read(layers.REPORT_TABLE), (*LAYER_SUITE, *added_checks))
     if decision and decision.outcome == "held":
-        raise QualityError(f"Held back: the release has {decision.coverage}, the live one {decision.live_coverage}")
+        figures = {"has": decision.coverage, "would replace": decision.live_coverage, "revises": decision.revisions}
+        reasons = ", ".join(f"{verb} {found}" for verb, found in figures.items() if found)
+        raise QualityError(f"Held back: the release {reasons}")
     if args.database:
         live.expose(args.database, *LAYER_TABLES)
 
@@ -219,6 +222,13 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("REGIONS", "MONTHS"),
         help="hold the candidate back below these shares of the live regions and months, such as 0.9 0.9",
     )
+    gate.add_argument(
+        "--most-revised",
+        nargs=2,
+        type=float,
+        metavar=("PERCENT", "SHARE"),
+        help="hold the candidate back if over this share of the live values move by over this percent, such as 10 0.05",
+    )
     gate.add_argument("--database", help="a catalog database in which to expose the tables if they are sound")
     folder.add_argument("--landing", required=True, help="the folder of delivered CSV files")
     folder.add_argument("--metric", required=True, choices=[metric.name for metric in METRICS])

@@ -199,6 +199,11 @@ def release_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.replay_with_drift_limit(Warehouse.scratch(spark), read_table(spark, data_dir, "release_archive"))
 
 
+def release_revision_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the archived releases in turn; hold back any that moves over 5% of a metric's live values by over 10%."""
+    return releases.replay_with_revision_limit(Warehouse.scratch(spark), read_table(spark, data_dir, "release_archive"))
+
+
 def release_rule_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the archived releases in turn; hold back any that breaks the raw tables' key and length rules."""
     return releases.replay_with_raw_rules(Warehouse.scratch(spark), read_table(spark, data_dir, "release_archive"))

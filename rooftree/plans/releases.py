@@ -36,6 +36,21 @@ def replay_with_drift_limit(
     return small_table(live.spark, rows, schema)
 
 
+def replay_with_revision_limit(
+    live: Warehouse, archive: DataFrame, limit: publish.RevisionLimit = publish.RevisionLimit()
+) -> DataFrame:
+    """Per release and metric: the live values that it shares and moves far, the decision, and what is then live."""
+    days, rows = _build_candidates(live, archive), []
+    for candidate, day in days.items():
+        decision = publish.offer(live, candidate, revision=limit)
+        afterwards = decision.outcome, days.get(publish.live_candidate(live))
+        rows += [(day, metric, *revised, *afterwards) for metric, revised in decision.revisions.items()]
+    schema = (
+        "released_on date, metric string, shared_values bigint, moved_values bigint, decision string, live_release date"
+    )
+    return small_table(live.spark, rows, schema)
+
+
 def replay_with_raw_rules(live: Warehouse, archive: DataFrame) -> DataFrame:
     """Per release: how often it breaks the raw tables' key and length rules, and what is live afterwards."""
     days, rows = _build_candidates(live, archive), []

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from rooftree.cli import main
 from rooftree.functions.headers import HeaderRules
 from rooftree.metrics import HOME, LAYER_TABLES, RENT, TIME_SERIES_MART
 from rooftree.operators.reshape import HeaderError
@@ -139,6 +140,25 @@ def test_only_sound_candidates_go_live(spark, warehouse, refresh, release):
     assert publish.candidate_warehouse(warehouse, 2).read(layers.REPORT_TABLE).count() == 28
 
 
+def test_a_candidate_that_moves_too_many_live_values_is_held(spark, warehouse, refresh, release):
+    def build(candidate):
+        replace(refresh, warehouse=publish.candidate_warehouse(warehouse, candidate)).run()
+
+    def offer(candidate, most_moved):
+        decision = publish.offer(warehouse, candidate, revision=publish.RevisionLimit(10, most_moved))
+        return decision.outcome, decision.revisions, publish.live_candidate(warehouse)
+
+    build(1)
+    assert offer(1, 0) == ("published", {"home": (0, 0), "rent": (0, 0)}, 1)
+    # One value rises by exactly a tenth, which is not far, and one falls by a cent more than that.
+    edit(release[0], "240000", "264000")
+    edit(release[0], "120000", "107999.99")
+    build(2)
+    assert main(["publish", "2", "--warehouse", warehouse.root, "--most-revised", "10", "0.19"]) == 1
+    assert bag(warehouse.read(TIME_SERIES_MART)) == EXPECTED_MART
+    assert offer(2, 0.2) == ("published", {"home": (5, 1), "rent": (5, 0)}, 2)
+
+
 def test_an_edit_of_the_same_size_inside_a_source_folder_restarts_the_refresh(refresh, release, tmp_path):
     (tmp_path / "homes").mkdir()
     part = tmp_path / "homes" / "part.csv"
