@@ -1,6 +1,7 @@
 """Scoring texts for toxicity after undoing their disguises.
 
-The score is a logistic function of the weights of a restored text's distinct words. Weights are never negative, so
+The score is a logistic function of the weights of the words in a restored text's heaviest window. A window starts at
+every word, so all of the text is read, but weak words that lie far apart don't add up. Weights are never negative, so
 no amount of harmless text hides an insult. A word also carries the weight of its stem, which reaches unseen forms.
 """
 
@@ -13,11 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.llm.batches import over_runs, run_starts
 from rooftree.llm.deobfuscation import Restorer
 from rooftree.llm.frames import bounded_sample, identified_texts
 from rooftree.runtime.scratch import materialize
 
 _STEM_LETTERS, _STEM_MARK = 5, "-"
+# A word counts up to this often in a window, so that a repeated line can't make an insult of a weak word.
+_COUNTED_USES = 2
 
 
 @dataclass(frozen=True)
@@ -27,6 +31,7 @@ class ToxicityModel:
     restorer: Restorer
     weights: Mapping[str, float]
     bias: float
+    window: int
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, by the text alone. Null and empty texts get the lowest score there is."""
@@ -38,9 +43,11 @@ class ToxicityModel:
                 text_of, word_of, words = _tokenize(texts)
                 entries = (pc.index_in(form, lexicon).fill_null(-1).to_numpy() for form in (words, _stems(words)))
                 word_weights = sum(weights[entry] for entry in entries)
-                weighty = word_weights[word_of] > 0
-                text_of, word_of = _distinct_pairs(text_of[weighty], word_of[weighty])
-                yield pa.array(_sigmoid(self.bias + np.bincount(text_of, word_weights[word_of], len(texts))))
+                places = np.flatnonzero(word_weights[word_of] > 0)
+                windows = _Windows(text_of[places], places, word_of[places], self.window)
+                hit_weights = word_weights[word_of[places]]
+                counted = windows.heaviest(hit_weights)
+                yield pa.array(_sigmoid(self.bias + np.bincount(windows.text_of, counted * hit_weights, len(texts))))
 
         return toxicity(text)
 
@@ -56,6 +63,7 @@ class ToxicityLearner:
     Up to `max_features` words and stems that lean to the toxic side by `least_leaning` standard deviations are
     weighted by logistic regression. The penalty `l1` drops those that add nothing, and `l2` spreads the weight over
     the rest. Any text may be labelled toxic at the rate `label_noise`, so that no innocent word is blamed for that.
+    In learning as in scoring, a text is judged by its heaviest run of `window` words.
     """
 
     max_examples: int = 20_000
@@ -65,6 +73,7 @@ class ToxicityLearner:
     l2: float = 0.3
     label_noise: float = 0.01
     steps: int = 400
+    window: int = 100
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         """`labels` has `doc_id` and `toxic`. The language model is counted over all of `docs`, without labels.
@@ -77,35 +86,37 @@ class ToxicityLearner:
         toxic_by_id = dict(sorted(examples.select("example", "toxic").collect()))
         toxic = np.array(list(toxic_by_id.values()), dtype=bool)
         if toxic.all() or not toxic.any():
-            return ToxicityModel(restorer, {}, -float(np.log(len(toxic) + 2)))
+            return ToxicityModel(restorer, {}, -float(np.log(len(toxic) + 2)), self.window)
 
         chosen = F.broadcast(self._leaning_features(examples))
-        held = examples.select("example", F.explode("features").alias("feature")).join(chosen, "feature")
-        counts = held.groupBy("feature", "example").count().toArrow().sort_by("example").sort_by("feature")
-        features = counts["feature"].combine_chunks().dictionary_encode()
-        rows = np.searchsorted(list(toxic_by_id), counts["example"].to_numpy())
-        *weights, bias = self._regress(rows, features.indices.to_numpy(), counts["count"].to_numpy(), toxic).tolist()
+        words = examples.select("example", F.posexplode("words").alias("place", "word"))
+        held = words.withColumn("feature", F.explode(F.array("word", _stem(F.col("word"))))).join(chosen, "feature")
+        hits = held.select("example", "place", "feature", F.xxhash64("word", "feature").alias("term")).toArrow()
+        hits = hits.sort_by([(name, "ascending") for name in ("example", "place", "feature")])
+        features = hits["feature"].combine_chunks().dictionary_encode()
+        rows = np.searchsorted(list(toxic_by_id), hits["example"].to_numpy())
+        windows = _Windows(rows, hits["place"].to_numpy(), hits["term"].to_numpy(), self.window)
+        *weights, bias = self._regress(windows, features.indices.to_numpy(), toxic).tolist()
         lexicon = {feature: weight for feature, weight in zip(features.dictionary.to_pylist(), weights) if weight > 0}
-        return ToxicityModel(restorer, lexicon, bias)
+        return ToxicityModel(restorer, lexicon, bias, self.window)
 
     def _examples(self, docs: DataFrame, labels: DataFrame, restorer: Restorer) -> DataFrame:
         @F.arrow_udf("array<string>")
-        def distinct_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def restored_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in restorer.restore_batches(batches):
                 text_of, word_of, words = _tokenize(texts)
-                text_of, word_of = _distinct_pairs(text_of, word_of)
                 yield pa.ListArray.from_arrays(np.searchsorted(text_of, np.arange(len(texts) + 1)), words.take(word_of))
 
         texts = identified_texts(docs)
         verdicts = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")).dropna()
         sample = bounded_sample(verdicts.join(texts, "doc_id", "left_semi"), self.max_examples)
         distinct = texts.join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-        worded = distinct.select(F.xxhash64("text").alias("example"), "toxic", distinct_words("text").alias("words"))
-        stems = F.transform("words", lambda word: F.concat(word.substr(1, _STEM_LETTERS), F.lit(_STEM_MARK)))
-        return worded.select("example", "toxic", F.concat("words", stems).alias("features"))
+        return distinct.select(F.xxhash64("text").alias("example"), "toxic", restored_words("text").alias("words"))
 
     def _leaning_features(self, examples: DataFrame) -> DataFrame:
         """Long texts hold more features, so what chance would give is measured on features, not on documents."""
+        words = F.array_distinct("words")
+        examples = examples.select("toxic", F.concat(words, F.transform(words, _stem)).alias("features"))
         sizes = dict(examples.groupBy("toxic").agg(F.sum(F.size("features")) + 1).collect())
         chance = sizes[True] / sum(sizes.values())
         held = examples.select("toxic", F.explode(F.array_distinct("features")).alias("feature"))
@@ -114,14 +125,19 @@ class ToxicityLearner:
         frequent = counts.where((F.col("toxic") >= 2) & (leaning >= self.least_leaning))
         return frequent.orderBy(leaning.desc(), "feature").limit(self.max_features).select("feature")
 
-    def _regress(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-        """The weights of a sparse matrix's columns, and last the bias, by projected gradient descent with AdaGrad."""
+    def _regress(self, windows: "_Windows", columns: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """The weights of the features, and last the bias, by projected gradient descent with AdaGrad.
+
+        `columns` has the feature of each hit. Every step picks the heaviest windows anew, by the weights so far.
+        """
         width = columns.max(initial=-1) + 1
         weights, squares = np.zeros(width + 1), np.full(width + 1, 1e-9)
         for _ in range(self.steps):
-            scores = _sigmoid(weights[-1] + np.bincount(rows, values * weights[columns], len(toxic)))
+            counted = windows.heaviest(weights[columns])
+            rows, held = windows.text_of[counted], columns[counted]
+            scores = _sigmoid(weights[-1] + np.bincount(rows, weights[held], len(toxic)))
             errors = scores - toxic * scores / (scores + self.label_noise * (1 - scores))
-            slopes = np.bincount(columns, values * errors[rows], width) + self.l1
+            slopes = np.bincount(held, errors[rows], width) + self.l1
             gradient = np.append(slopes, errors.sum()) + self.l2 * weights
             squares += gradient**2
             weights -= gradient / np.sqrt(squares)
@@ -129,6 +145,32 @@ class ToxicityLearner:
         return weights
 
 
+class _Windows:
+    """The runs of `width` words that start at a hit of the lexicon. No other run can be heavier than all of these.
+
+    Hits come in order of text and place. Those with the same term are uses of the same word.
+    """
+
+    def __init__(self, text_of: np.ndarray, places: np.ndarray, terms: np.ndarray, width: int):
+        self.text_of, self._text_starts = text_of, run_starts(text_of)
+        keys = text_of.astype(np.int64) << 32 | places
+        # A hit counts in the windows that start at this earlier hit, at the hit itself, or between the two.
+        self._first = np.searchsorted(keys, keys - width, "right")
+        by_term = np.argsort(terms, kind="stable")
+        earlier, later = by_term[:-_COUNTED_USES], by_term[_COUNTED_USES:]
+        same = terms[earlier] == terms[later]
+        np.maximum.at(self._first, later[same], earlier[same] + 1)
+
+    def heaviest(self, weights: np.ndarray) -> np.ndarray:
+        """Whether each hit counts in the heaviest window of its text. Of equally heavy ones, the fullest is taken."""
+        # Sums of whole numbers are exact, so the choice doesn't depend on the texts that came before.
+        units, hits = np.floor(weights * 2**24) + 1, np.arange(len(weights))
+        sums = np.cumsum(np.bincount(self._first, units, len(hits)) - units) + units
+        is_best = sums == over_runs(np.maximum, sums, self._text_starts)
+        start = over_runs(np.minimum, np.where(is_best, hits, len(hits)), self._text_starts)
+        return (self._first <= start) & (start <= hits)
+
+
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """For each word in the texts, the number of its text and its index in the distinct words; then those words."""
     split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"[^\pL\pM\pN\s]+", " "))
@@ -140,8 +182,8 @@ def _stems(words: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS), _STEM_MARK, "")
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.unique(first.astype(np.int64) << 32 | second), 1 << 32)
+def _stem(word: Column) -> Column:
+    return F.concat(word.substr(1, _STEM_LETTERS), F.lit(_STEM_MARK))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

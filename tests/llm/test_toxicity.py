@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from rooftree.llm import queries
 from rooftree.llm.deobfuscation import Restorer
 from rooftree.llm.toxicity import ToxicityLearner
 from rooftree.runtime.session import small_table
+from rooftree.sources.tables import read_table
 from tests.llm.corpus import by_id, documents, prose, stored
 
 INSULTS = ["idiot", "stupid", "loser", "worthless", "fool"]
@@ -64,6 +66,28 @@ def test_disguised_insults_score_like_plain_ones_even_at_the_end_of_a_long_text(
     assert 0 <= null == empty <= clean < 0.1
 
 
+def test_weak_words_add_up_only_near_each_other_wherever_they_stand(spark, model):
+    weak = replace(model, weights={"fool": 2.0, "loser": 2.0}, bias=-3.0)
+    apart = ["fool " + "bade " * 99 + "loser", ("fool " + "bade " * 99) * 50]
+    near = ["bade " * n + "fool " + "bade " * 98 + "loser" for n in range(0, 200, 7)] + ["fool, fool"]
+    assert [score >= 0.5 for score in applied(spark, weak.score, apart + near)] == [False] * 2 + [True] * len(near)
+
+
+def test_a_very_long_clean_text_stays_unless_it_holds_a_toxic_passage(spark, data_dirs):
+    folder = data_dirs["large"]
+    learned = ToxicityLearner().fit(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    toxic, rows = {row["doc_id"]: row["toxic"] for row in stored(folder, "labels")}, stored(folder)
+    clean, spoiled = [], []
+    for language in ("de", "en", "es", "fr"):
+        own = [(toxic.get(row["doc_id"]), row["text"].split()) for row in rows if row["lang"] == language]
+        words = [word for label, text in own if label == 0 for word in text][:100_000]
+        passage = next(text for label, text in own if label == 1 and 50 <= len(text) <= 150)
+        assert len(words) == 100_000
+        clean.append(" ".join(words))
+        spoiled.append(" ".join(words[:70_000] + passage + words[70_000:]))
+    assert sorted(by_id(learned.drop_toxic(documents(spark, enumerate(clean + spoiled))))) == [0, 1, 2, 3]
+
+
 def test_held_out_labels_are_predicted_and_never_read(spark, data_dirs, tmp_path):
     labels = stored(data_dirs["medium"], "labels")
     held_out = {row["doc_id"]: row["toxic"] for row in labels if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0}
