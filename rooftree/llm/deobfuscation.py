@@ -2,13 +2,16 @@
 
 The disguise is treated as a noisy channel. Each character of a suspect stretch offers the readings that could have
 produced it, which makes a lattice. Viterbi decoding picks the path that is likeliest under the channel and a
-character language model of the corpus.
+character language model of the corpus. A stretch is suspect by its form or, like `stu pid`, because the model finds it
+far likelier without its white space.
 """
 
 import functools
+import re
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.batches import prefer_small_batches, small_slices
+from rooftree.llm.batches import over_runs, prefer_small_batches, small_slices
 
 # The letters that each sign may stand for: leetspeak, a starred vowel, and Cyrillic look-alikes.
 STAND_INS = {
@@ -24,11 +27,15 @@ STAND_INS = {
     **{"!": "il", "$": "s", "*": "aeiou", "+": "t", "@": "a", "|": "il"},
     **{"а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c"},
 }
-SEPARATORS = " *-./_"
+SEPARATORS = "*-./_"
 
 # The channel's log probabilities: of an altered character, of a letter written twice for once, which ordinary
 # spelling explains more often, and of each character in a code that is no word at all.
 _ALTERED, _DOUBLED, _VERBATIM = -1.0, -7.0, -5.0
+# That of white space inside a word that isn't spelled out letter by letter. It is low, so that neighbours stay apart.
+_SPLIT = -7.0
+# A gap is suspect if closing it alone gains this much. That is less than it costs, as a word may have further gaps.
+_SUSPECT_GAIN = 5.0
 # The log probability that a stand-in next to letters is meant as written, where it isn't that of an altered character.
 # To the model these signs all just end a word, so the channel has to say how seldom each of them does.
 _AS_WRITTEN = {"!": 0.0, "$": -7.0, "+": -3.0}
@@ -46,6 +53,7 @@ _SYMBOL_OF_BYTE = bytes(
     28 + byte % 4 if byte >= 0x80 else 27 if chr(byte).isdigit() else string.ascii_lowercase.find(chr(byte)) + 1
     for byte in range(256)
 )
+_IS_BLANK = bytes(chr(byte) in string.whitespace for byte in range(256))
 _MARK = "\0"
 
 
@@ -53,13 +61,18 @@ def _symbols(utf8: bytes) -> bytes:
     return utf8.translate(_SYMBOL_OF_BYTE, _LEAD_BYTES)
 
 
+def _normalized(texts: pa.Array) -> pa.Array:
+    """In lower case, with a space for each mark and for the white space that patterns don't know as such."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[\x00\v\x{85}]|[^\PZ ]", " ")
+
+
 def _suspect_pattern(rarely_doubled: str = "") -> str:
-    """Single characters with spaces between them, or a word with a stand-in, an inner separator or a long run."""
+    """Single characters with white space between, or a word with a stand-in, an inner separator or a long run."""
     letter = r"[a-z\x{DF}-\x{24F}]"
     signs = "".join(STAND_INS)
     last_signs = signs.replace("!", "").replace("*", "")
     runs = "|".join(each * (2 if each in rarely_doubled else 3) for each in string.ascii_lowercase)
-    spaced = r"(?:^|\s)[[:punct:]]*\S(?: \S){2,}[[:punct:]]*(?:\s|$)"
+    spaced = r"(?:^|\s)[[:punct:]]*\S(?:\s+\S){2,}[[:punct:]]*(?:\s|$)"
     return rf"{spaced}|\S*(?:[{signs}]{letter}|{letter}[{last_signs}]|{letter}[-./_]+[a-z0-9]|{runs})\S*"
 
 
@@ -96,18 +109,23 @@ class Restorer:
         suspect = _suspect_pattern(self._rarely_doubled())
         remembered = functools.lru_cache(maxsize=_CACHED_STRETCHES)(self.decode)
 
-        def decode(stretch: str) -> str:
-            return remembered(stretch) if len(stretch) <= _CACHED_CHARS else self.decode(stretch)
+        def decode(stretch: str, gap: float = _ALTERED) -> str:
+            return remembered(stretch, gap) if len(stretch) <= _CACHED_CHARS else self.decode(stretch, gap)
 
         for texts in small_slices(batches):
-            yield _replace_matches(pc.utf8_lower(texts), suspect, decode)
+            marked = pc.replace_substring_regex(_normalized(texts), suspect, rf"{_MARK}\0{_MARK}")
+            marked = self._mark_split_words(_replace_marked(marked, decode))
+            yield _replace_marked(marked, functools.partial(decode, gap=_SPLIT))
 
-    def decode(self, stretch: str) -> str:
-        """The likeliest reading of a stretch of lower-case text, which is itself if it resembles no words."""
+    def decode(self, stretch: str, gap: float = _ALTERED) -> str:
+        """The likeliest reading of a stretch of lower-case text, which is itself if it resembles no words.
+
+        `gap` is the channel's log probability of a run of white space inside a word.
+        """
         observed = stretch.strip()
         # For each context of the model, the best path into it: its score and its readings as a linked list.
         paths = {0: (0.0, None)}
-        for options in _lattice(observed):
+        for options in _lattice(observed, gap):
             extended = {}
             for context, (score, trail) in paths.items():
                 for reading, symbols, channel in options:
@@ -116,13 +134,41 @@ class Restorer:
                         extended[after] = (score + channel + language, (reading, trail))
             paths = extended
         (score, trail), readings = paths[0], []
-        if score < _VERBATIM * (len(observed) + 1):
+        if score < _VERBATIM * (len(" ".join(observed.split())) + 1):
             return stretch
         while trail:
             reading, trail = trail
             readings.append(reading)
         return stretch.replace(observed, "".join(reversed(readings)))
 
+    def _mark_split_words(self, texts: pa.Array) -> pa.Array:
+        """Put marks around each chain of pieces with suspect gaps between them. Every gap is judged."""
+        mark = _MARK.encode()
+        # No UTF-8 text holds the byte 0xFF, so it can stand for the marks while they part the texts.
+        utf8 = mark.join([b"", *texts.cast(pa.binary()).to_pylist(), b""])
+        bounds = _word_bounds(np.frombuffer(utf8.translate(_SYMBOL_OF_BYTE), dtype=np.uint8))
+        blank = np.logical_and.reduceat(np.frombuffer(utf8.translate(_IS_BLANK), dtype=bool), bounds)[1:-1:2]
+        suspect = np.flatnonzero(self._suspect_gaps(np.frombuffer(_symbols(utf8), dtype=np.uint8), blank))
+        first, last = np.setdiff1d(suspect, suspect + 1), np.setdiff1d(suspect + 1, suspect)
+        cuts = np.sort(np.append(bounds[2 * first], bounds[2 * last + 1]))
+        marked = b"\xff".join(utf8[start:end] for start, end in pairwise([0, *cuts, len(utf8)]))
+        return pa.array([text.replace(b"\xff", mark) for text in marked.split(mark)[1:-1]], texts.type)
+
+    def _suspect_gaps(self, symbols: np.ndarray, blank: np.ndarray) -> np.ndarray:
+        """For each gap between two words, whether it is `blank` and the model would much rather read on through it."""
+        bounds, grams, model = _word_bounds(symbols), _grams(symbols), self.log_probabilities.ravel()
+        gaps, starts, ends = bounds[1:-1:2], bounds[2::2], bounds[3::2]
+        joined, gain = grams[gaps - 1], -model[grams[gaps]]
+        for ahead in range(_ORDER - 1):
+            places = np.minimum(starts + ahead, ends)
+            joined = joined % _CONTEXTS * _SYMBOLS + symbols[places]
+            gain += (model[joined] - model[grams[places]]) * (starts + ahead <= ends)
+        suspect = blank & (gain > _SUSPECT_GAIN)
+        # Gaps around a piece that is shorter than the model's context can only be judged together.
+        alone = np.ones(len(gaps), dtype=bool)
+        alone[1:] = ~(blank[:-1] & blank[1:]) | (ends - starts >= _ORDER - 1)[:-1]
+        return over_runs(np.logical_or, suspect, alone)
+
     def _advance(self, context: int, symbols: bytes) -> tuple[int, float]:
         score = 0.0
         for symbol in symbols:
@@ -138,9 +184,13 @@ class Restorer:
         return "".join(letter for letter, share in zip(string.ascii_lowercase, doubling[1:]) if share < _RARE_DOUBLE)
 
 
-def _lattice(observed: str) -> Iterator[list[tuple[str, bytes, float]]]:
-    """For each character, and then for the end, its readings with their symbols and channel scores."""
-    for position, character in enumerate(observed):
+def _lattice(observed: str, gap: float) -> Iterator[list[tuple[str, bytes, float]]]:
+    """For each character or run of white space, and then for the end, its readings with symbols and channel scores."""
+    for step in re.finditer(r"\s+|\S", observed):
+        position, character = step.start(), step[0]
+        if character.isspace():
+            yield [(character, _symbols(b" "), 0.0), ("", b"", gap)]
+            continue
         literal = _AS_WRITTEN.get(character, _ALTERED) if character in STAND_INS else 0.0
         options = [(character, _symbols(character.encode()), literal)]
         options += [(letter, _symbols(letter.encode()), _ALTERED) for letter in STAND_INS.get(character, "")]
@@ -153,10 +203,9 @@ def _lattice(observed: str) -> Iterator[list[tuple[str, bytes, float]]]:
     yield [("", _symbols(b" "), 0.0)]
 
 
-def _replace_matches(texts: pa.Array, pattern: str, replace: Callable[[str], str]) -> pa.Array:
-    """Only the matches become Python strings: the texts are split at their ends, which makes them the odd parts."""
-    unmarked = pc.replace_substring(texts, _MARK, " ")
-    parts = pc.split_pattern(pc.replace_substring_regex(unmarked, pattern, rf"{_MARK}\0{_MARK}"), _MARK)
+def _replace_marked(texts: pa.Array, replace: Callable[[str], str]) -> pa.Array:
+    """Only marked stretches become Python strings: the texts are split at the marks, which makes them the odd parts."""
+    parts = pc.split_pattern(texts, _MARK)
     first_of_text = parts.offsets.to_numpy()[parts.value_parent_indices().to_numpy()]
     is_match = pa.array((np.arange(len(parts.values)) - first_of_text) % 2 == 1)
     replacements = pa.array(map(replace, parts.values.filter(is_match).to_pylist()), texts.type)
@@ -164,15 +213,25 @@ def _replace_matches(texts: pa.Array, pattern: str, replace: Callable[[str], str
     return pc.binary_join(replaced, pa.scalar("", texts.type))
 
 
+def _word_bounds(symbols: np.ndarray) -> np.ndarray:
+    """The start and the end of each word in turn, for symbols that begin and end outside a word."""
+    return np.flatnonzero(np.diff(symbols != 0)) + 1
+
+
+def _grams(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol with its context, as an index into the flattened model."""
+    grams, same_word = symbols.astype(np.int32), np.ones(len(symbols), dtype=bool)
+    for back in range(1, _ORDER):
+        same_word[back:] &= symbols[:-back] != 0
+        grams[back:] += (symbols[:-back] * same_word[back:]).astype(np.int32) * _SYMBOLS**back
+    return grams
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts, suspect = np.zeros(_CONTEXTS * _SYMBOLS, dtype=np.int64), _suspect_pattern()
     for texts in small_slices(batch["text"] for batch in batches):
-        plain = pc.replace_substring_regex(pc.utf8_lower(texts), suspect, " ").cast(pa.binary())
+        plain = pc.replace_substring_regex(_normalized(texts), suspect, " ").cast(pa.binary())
         symbols = np.frombuffer(_symbols(b" ".join([*plain.to_pylist(), b""])), dtype=np.uint8)
-        grams, same_word = symbols.astype(np.int32), np.ones(len(symbols), dtype=bool)
-        for back in range(1, _ORDER):
-            same_word[back:] &= symbols[:-back] != 0
-            grams[back:] += (symbols[:-back] * same_word[back:]).astype(np.int32) * _SYMBOLS**back
-        counts += np.bincount(grams, minlength=len(counts))
+        counts += np.bincount(_grams(symbols), minlength=len(counts))
     seen = np.flatnonzero(counts[1:]) + 1
     yield pa.record_batch({"gram": seen.astype(np.int32), "n": counts[seen]})

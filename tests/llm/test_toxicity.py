@@ -19,6 +19,13 @@ INSULTS = ["idiot", "stupid", "loser", "worthless", "fool"]
 DISGUISES = {
     "1d10t": "idiot",
     "I D I O T": "idiot",
+    "i  d   i  o  t": "idiot",
+    "l\to\ts\te\tr": "loser",
+    "f\u00a0o\u2003o\r\nl": "fool",
+    "id iot": "idiot",
+    "stu pid": "stupid",
+    "st up \t id": "stupid",
+    "w0rth less": "worthless",
     "s.t.u.p.i.d": "stupid",
     "$tuuuup1d": "stupid",
     "stuupid": "stupid",
@@ -57,6 +64,12 @@ def test_plain_text_numbers_and_codes_are_left_alone(spark, model):
     assert applied(spark, model.restorer.restored, [*texts, None]) == [*texts, ""]
 
 
+def test_neighbouring_words_and_texts_are_not_joined(model):
+    texts = ["stu", "pid", "", "stu, pid", "idiot  loser\tfool", prose(3, 5_000)]
+    for batch in (texts, [""], ["stu"]):
+        assert next(model.restorer.restore_batches([pa.array(batch)])).to_pylist() == batch
+
+
 def test_disguised_insults_score_like_plain_ones_even_at_the_end_of_a_long_text(spark, model):
     long = prose(2, 60_000)
     plain, disguised, clean, empty, null = applied(
