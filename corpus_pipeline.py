@@ -27,7 +27,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of `benchmark`. Texts of under five words stay."""
+    """Drop the documents that hold an item of `benchmark`. Texts without words stay."""
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -6,16 +6,21 @@ partitioned by size, and each partition's sketches are longer than the number of
 lack. No leak can therefore slip through, and the few candidates are verified on the shingles' own text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.expressions import shingles, words_of
+from rooftree.llm.expressions import let, shingles, words_of
 from rooftree.llm.frames import identified_texts
 from rooftree.operators.skew import lookup_join
 from rooftree.runtime.scratch import materialize
 
+# Thai, Lao, Myanmar, Khmer, kana and Han are written without spaces, so each of their characters counts as a word.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{31F0}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
 # Case and punctuation are ignored, so that reformatting doesn't hide a leak.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A sketch has this many hashes beyond those that may be missing, so that one stock phrase makes no candidate.
@@ -25,17 +30,18 @@ _SPARE_HASHES = 3
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The pairs in which a document holds at least `threshold` of an item's distinct shingles of `width` words.
 
-    `items` has `item_id` and `text`. The result has `doc_id`, `item_id` and the exact `containment`. A text with
-    fewer than `width` words, or none, has no shingle and matches nothing. Rows that share an id count as one text
-    with the shingles of all, and rows without an id are left out.
+    `items` has `item_id` and `text`. The result has `doc_id`, `item_id` and the exact `containment`. An item with
+    fewer than `width` words is one shingle, which a document must hold whole. A text without words matches nothing.
+    Rows that share an id count as one text with the shingles of all, and rows without an id are left out.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and the width positive")
     texts = identified_texts(docs)
-    both_forms = _shingles(width, _phrase_and_hash)
-    item_shingles = materialize(items.dropna(subset="item_id").select("item_id", F.inline(both_forms)).distinct())
-    candidates = materialize(_candidates(texts, materialize(_sketches(item_shingles, threshold)), width))
-    return _verified(candidates, texts, item_shingles.drop("hash"), width).where(F.col("containment") >= threshold)
+    sized = materialize(items.dropna(subset="item_id").select("item_id", F.inline(_item_shingles(width))).distinct())
+    widths = sorted(row.width for row in sized.select("width").distinct().collect()) or [width]
+    candidates = materialize(_candidates(texts, materialize(_sketches(sized, threshold)), widths))
+    verified = _verified(candidates, texts, sized.select("item_id", "shingle"), widths)
+    return verified.where(F.col("containment") >= threshold)
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -44,16 +50,29 @@ def drop_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width:
     return lookup_join(docs, leaking, ["doc_id"], "left_anti")
 
 
-def _shingles(width: int, combine: Callable[..., Column]) -> Column:
-    return shingles(words_of(F.lower("text"), _WORD), width, combine)
+def _words() -> Column:
+    return words_of(F.regexp_replace(F.lower("text"), f"[{_UNSPACED}]", " $0 "), _WORD)
+
+
+def _item_shingles(width: int) -> Column:
+    def of(words: Column) -> Column:
+        whole = (F.when(F.size(words) == size, shingles(words, size, _described)) for size in range(1, width))
+        return F.coalesce(*whole, shingles(words, width, _described))
+
+    return let(_words(), of)
+
+
+def _shingles(widths: Sequence[int], combine: Callable[..., Column]) -> Column:
+    return let(_words(), lambda words: F.concat(*(shingles(words, width, combine) for width in widths)))
 
 
 def _phrase(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
-def _phrase_and_hash(*words: Column) -> Column:
-    return F.struct(_phrase(*words).alias("shingle"), F.xxhash64(*words).alias("hash"))
+def _described(*words: Column) -> Column:
+    width = F.lit(len(words))
+    return F.struct(_phrase(*words).alias("shingle"), F.xxhash64(*words).alias("hash"), width.alias("width"))
 
 
 def _sketches(item_shingles: DataFrame, threshold: float) -> DataFrame:
@@ -76,15 +95,15 @@ def _sketches(item_shingles: DataFrame, threshold: float) -> DataFrame:
     return items.select("item_id", "n_shingles", least_hits.alias("least_hits"), F.explode(sketch).alias("hash"))
 
 
-def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    probes = texts.select("doc_id", F.explode(F.array_distinct(_shingles(width, F.xxhash64))).alias("hash"))
+def _candidates(texts: DataFrame, sketches: DataFrame, widths: Sequence[int]) -> DataFrame:
+    probes = texts.select("doc_id", F.explode(F.array_distinct(_shingles(widths, F.xxhash64))).alias("hash"))
     hits = lookup_join(probes, sketches, ["hash"]).groupBy("doc_id", "item_id", "n_shingles", "least_hits").count()
     return hits.where(F.col("count") >= F.col("least_hits")).select("doc_id", "item_id", "n_shingles")
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, item_shingles: DataFrame, width: int) -> DataFrame:
+def _verified(candidates: DataFrame, texts: DataFrame, item_shingles: DataFrame, widths: Sequence[int]) -> DataFrame:
     suspects = lookup_join(texts, candidates.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    held = suspects.select("doc_id", F.explode(_shingles(width, _phrase)).alias("shingle"))
+    held = suspects.select("doc_id", F.explode(_shingles(widths, _phrase)).alias("shingle"))
     held = lookup_join(held, item_shingles.select("shingle").distinct(), ["shingle"], "left_semi")
     wanted = lookup_join(candidates, item_shingles, ["item_id"])
     shared = wanted.join(held, ["doc_id", "shingle"], "left_semi").groupBy("doc_id", "item_id", "n_shingles").count()

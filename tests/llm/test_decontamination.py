@@ -42,6 +42,14 @@ def test_no_partial_leak_slips_through_the_sketches(tight_spark, threshold):
     assert bag(find_leaks(documents(tight_spark, texts), benchmark, threshold)) == expected
 
 
+def test_short_items_and_items_without_spaces_are_found_whole(spark):
+    items = {1: "Bade kale?", 2: "zéno", 3: "fi go hu ka", 4: "法国的首都是哪里", 5: "แมวกินปลา", 6: "?!", 7: prose(1, 9)}
+    texts = ["bade, KALE", "mi zéno fi go hu ka le", "请问法国的首都是哪里呢", "วันนี้แมวกินปลาทู", f"mi {items[7]}"]
+    texts += ["kale bade mi kale", "zénomi fi go hu", "法国的天气", "?!", None]
+    found = find_leaks(documents(spark, enumerate(texts)), small_table(spark, items.items(), ITEMS))
+    assert bag(found) == {(*pair, 1.0): 1 for pair in [(0, 1), (1, 2), (1, 3), (2, 4), (3, 5), (4, 7)]}
+
+
 def test_a_reformatted_item_is_found_at_the_end_of_a_long_text(spark):
     item = prose(1, 12)
     docs = documents(spark, {1: f"{prose(2, 60_000)}\n{item.upper().replace(' ', '! | ')}", 2: prose(3, 100)})
