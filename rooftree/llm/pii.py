@@ -8,7 +8,7 @@ the identifiers it finds, and an identifier as good as its best pattern. See Agi
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.llm.entities import PERSONAL_DATA, SECRET, Recognizer, as_edits, has_digit, recognized_spans
@@ -52,9 +52,10 @@ class Extraction:
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern is trusted if it finds `least_support` different known identifiers, if their confidences average
-    `least_confidence` over all that it finds, and if its wording is `least_lift` times as frequent right beside an
-    identifier as a few words off. The last rule keeps out words that are merely common.
+    """A pattern is trusted if it finds `least_support` different known identifiers of a kind, if their confidences
+    average `least_confidence` over the known ones of all kinds that it finds, and if its wording is `least_lift` times
+    as frequent right beside an identifier as a few words off. The last rule keeps out words that are merely common.
+    Values that are still unknown speak neither for a pattern nor against it.
     """
 
     seeds: Sequence[Recognizer] = (*PERSONAL_DATA, SECRET)
@@ -107,7 +108,7 @@ class Bootstrap:
         return keyed_texts(docs).select(*TEXT_KEY, F.inline(mentions))
 
     def _edges(self, mentions: DataFrame) -> DataFrame:
-        """Each telling `pattern` with each `value` that it finds, once however often, and with their number."""
+        """Each telling `pattern` with each `value` that it finds, once however often."""
         sightings = mentions.select("value", F.inline(_wordings())).distinct()
         beside, far = F.count_if(F.col("distance") == 0), F.count_if(F.col("distance") > 0)
         tallies = sightings.groupBy("pattern").agg(
@@ -115,13 +116,14 @@ class Bootstrap:
         )
         telling = tallies.where((F.col("n_values") >= self.least_support) & (F.col("lift") >= self.least_lift))
         edges = lookup_join(sightings.where("distance = 0"), materialize(telling), ["pattern"])
-        return edges.select("pattern", "value", "n_values")
+        return edges.select("pattern", "value")
 
     def _trusted_patterns(self, known_edges: DataFrame) -> DataFrame:
-        confidence = F.sum("confidence") / (F.max("n_values") + 1)
-        scored = known_edges.groupBy("pattern", "kind").agg(
-            F.round(confidence, 9).alias("confidence"), F.count("*").alias("support")
+        by_kind = known_edges.groupBy("pattern", "kind").agg(
+            F.sum("confidence").alias("confidence"), F.count("*").alias("support")
         )
+        n_known = F.sum("support").over(Window.partitionBy("pattern"))
+        scored = by_kind.withColumn("confidence", F.round(F.col("confidence") / (n_known + 1), 9))
         trusted = (F.col("support") >= self.least_support) & (F.col("confidence") >= self.least_confidence)
         return scored.where(trusted).drop("support")
 

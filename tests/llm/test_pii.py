@@ -76,6 +76,14 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_and_on_to_new_patterns(t
     assert {row.pattern for row in extraction.patterns.collect()} == {"call <number>", "pager <number>"}
 
 
+def test_only_known_values_of_another_kind_speak_against_a_pattern(spark):
+    lines = [f"call +1 202 555 01{n:02}" for n in range(40)] + [f"call 555-02{n:02}" for n in range(30)]
+    lines += [f"see {value}" for n in range(10) for value in (f"+1 303 555 01{n:02}", f"10.0.0.{n}")] + ["see 555-0400"]
+    docs = documents(spark, {n: f"{prose(n, 9)} {line} {prose(-n, 9)}" for n, line in enumerate(lines)})
+    found = Bootstrap().extract(docs).spans.where("NOT seed").select("doc_id", "kind")
+    assert bag(found) == {(doc_id, "phone"): 1 for doc_id in range(40, 70)}
+
+
 def test_a_merely_common_word_is_no_pattern(spark):
     texts = {n: f"the {prose(n, 1)} the 10.0.0.{n} {prose(-n, 5)}" for n in range(60)} | {99: "and the 12345678 too"}
     assert Bootstrap().extract(documents(spark, texts)).spans.where("NOT seed").collect() == []
