@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from rooftree.sources.warehouse import Warehouse
 
 EXAMPLE_LAYER = Path(__file__).with_name("example_layer")
@@ -47,8 +49,14 @@ def build_sql_layer(warehouse: Warehouse, statements: Iterable[Statement]) -> di
     written = {}
     for number, statement in enumerate(statements, start=1):
         try:
-            written[statement.table] = warehouse.replace(statement.table, warehouse.spark.sql(statement.query))
+            query = _with_settings(warehouse.spark, statement.query)
+            written[statement.table] = warehouse.replace(statement.table, warehouse.spark.sql(query))
         except Exception as error:
             raise StatementError(f"Statement {number}, for table {statement.table}, failed: {error}") from error
         warehouse.register(statement.table)
     return written
+
+
+def _with_settings(spark: SparkSession, query: str) -> str:
+    """Fill in each `${spark.sql...}`. Spark's own substitution fails on a setting that was left at its default."""
+    return re.sub(r"\$\{(spark\.sql\.[\w.]+)\}", lambda setting: spark.conf.get(setting[1]) or "", query)

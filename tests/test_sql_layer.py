@@ -2,8 +2,10 @@
 
 import pytest
 
+from rooftree.catalog import QUERIES
+from rooftree.definitions import sql_definitions
 from rooftree.plans.sql_layer import Statement, StatementError, build_sql_layer, read_statements
-from tests.support import bag
+from tests.support import assert_same_rows, bag, run_sql
 
 
 def test_files_run_in_numeric_order_and_semicolons_end_nothing_early(warehouse, tmp_path):
@@ -32,3 +34,10 @@ def test_misnamed_or_missing_files_are_errors(tmp_path):
     (tmp_path / "unnumbered.sql").write_text("SELECT 1")
     with pytest.raises(ValueError, match="should be named"):
         read_statements(tmp_path)
+
+
+def test_the_example_layer_runs_with_shuffle_partitions_left_at_their_default(spark, data_dirs):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    summary = QUERIES["sql_layer"](session, data_dirs["awkward"])
+    assert_same_rows(summary.toArrow(), run_sql(sql_definitions()["sql_layer"], data_dirs["awkward"]))
