@@ -16,6 +16,7 @@ from rooftree.functions.headers import quoted
 from rooftree.functions.money import from_cents, relative_change, to_cents
 from rooftree.functions.months import month_end, month_number
 from rooftree.metrics import HOME, RENT
+from rooftree.operators.skew import spread, task_count
 
 
 def observations(history: DataFrame, value_column: str, metric: Column | str) -> DataFrame:
@@ -78,7 +79,8 @@ def _greatest_per_month(observed: DataFrame, keys: Sequence[str], amounts: Seque
     """Reduce to one row per series and month, partitioned by region for the windows and joins that follow.
 
     The twelve months of a year travel side by side in one row. As a raw table keeps each region's months
-    together, that leaves both shuffles a twelfth of the rows.
+    together, that leaves both shuffles a twelfth of the rows. It also hides from Spark how many rows a task will hold,
+    so the number of tasks follows from the size of the input.
     """
     slots = {slot: {name: quoted(f"{name}_{slot}") for name in amounts} for slot in range(12)}
     greatest = [
@@ -89,7 +91,8 @@ def _greatest_per_month(observed: DataFrame, keys: Sequence[str], amounts: Seque
     slotted = observed.withColumn("slot", F.pmod("month", F.lit(12)))
     years = slotted.groupBy(*keys, (slotted.month - slotted.slot).alias("january")).agg(*greatest)
     rows = ", ".join(f"january + {slot}, {', '.join(columns.values())}" for slot, columns in slots.items())
-    months = years.repartition("region_id").select(*keys, F.expr(f"stack(12, {rows})").alias("month", *amounts))
+    by_region = spread(years, task_count(observed, weight=4), "region_id")
+    months = by_region.select(*keys, F.expr(f"stack(12, {rows})").alias("month", *amounts))
     return months.where(F.coalesce(*amounts).isNotNull())
 
 

@@ -4,10 +4,11 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.runtime.session import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions, small_table
+from rooftree.runtime.files import estimated_bytes
+from rooftree.runtime.session import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_BYTES, shuffle_partitions, small_table
 
 # Bounds what is collected and broadcast. Any further key holds under a ten-thousandth of the rows, and
 # takes the ordinary route with the same result.
@@ -100,6 +101,22 @@ def use_all_cores(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores)
 
 
+def task_count(rows: DataFrame, weight: int = 1) -> int | None:
+    """How many tasks the files behind a frame call for, or None if one for each core is enough.
+
+    Adaptive execution sizes tasks by compressed bytes, and these tables take up to fifty times that in a sort or an
+    aggregate. `weight` asks for that many times the tasks, for work that holds each row several times over.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(weight * estimated_bytes(spark, rows.inputFiles()) / TASK_BYTES.of(spark))
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
+def spread(rows: DataFrame, tasks: int | None, *keys: Column | str) -> DataFrame:
+    """Shuffle by keys to a `task_count`, which adaptive execution then leaves as it is."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

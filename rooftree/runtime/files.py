@@ -2,11 +2,13 @@
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_MOST_SIZED_FILES = 64
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store, reached with the session's Hadoop settings."""
@@ -76,3 +78,12 @@ class Folder:
 
     def _child(self, name: str):
         return self._new_path(self._location, name)
+
+
+def estimated_bytes(spark: SparkSession, uris: Sequence[str]) -> int:
+    """The files' total size. Each costs a request, so that of many is estimated from an evenly spaced choice."""
+    new_path, new_uri = (getattr(spark._jvm, name) for name in ("org.apache.hadoop.fs.Path", "java.net.URI"))
+    settings = spark._jsc.hadoopConfiguration()
+    paths = [new_path(new_uri(uri)) for uri in sorted(uris)[:: 1 + len(uris) // _MOST_SIZED_FILES]]
+    sizes = [path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths]
+    return sum(sizes) * len(uris) // max(len(sizes), 1)

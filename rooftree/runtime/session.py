@@ -44,6 +44,8 @@ class Limit:
 HOT_KEY_ROWS = Limit("spark.rooftree.hotKeyRows", 100_000)
 # A lookup table is broadcast only if it was counted and has at most this many rows.
 BROADCAST_ROWS = Limit("spark.rooftree.broadcastRows", 500_000)
+# How many bytes of stored input one task takes on after a shuffle.
+TASK_BYTES = Limit("spark.rooftree.taskBytes", 16_000_000)
 # How many regions one task holds as a matrix when regions are compared with each other.
 BLOCK_REGIONS = Limit("spark.rooftree.blockRegions", 1024)
 # How many lines of a delivered file are parsed together.
