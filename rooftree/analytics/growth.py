@@ -34,8 +34,9 @@ def rank_by_growth(monthly: DataFrame, directory: DataFrame) -> DataFrame:
     """Each region's rank by yearly growth among all regions of its type, per metric and month."""
     growths = _typed_growths(with_yearly_growth(monthly, "metric"), directory.select("region_id", "region_type"))
     stored = materialize(growths.select("metric", "region_id", "month", "region_type", "cents", "year_ago"))
-    band = F.floor(F.log1p("coarse") * _BANDS_PER_LOG_UNIT)
-    ranked = rank_descending(_with_exact_order(stored), ["month", "metric", "region_type"], ["coarse", "fine"], band)
+    coarse, fine = quotient_sort_key("cents", "year_ago")
+    band = F.floor(F.log1p(coarse) * _BANDS_PER_LOG_UNIT)
+    ranked = rank_descending(stored, ["month", "metric", "region_type"], [coarse, fine], band)
     return ranked.select(
         "metric",
         "region_id",

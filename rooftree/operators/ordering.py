@@ -81,7 +81,7 @@ def _by_position(
     return result.drop("_group", "_position", "_start")
 
 
-def rank_descending(rows: DataFrame, keys: Sequence[str], order: Sequence[str], band: Column) -> DataFrame:
+def rank_descending(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], band: Column) -> DataFrame:
     """Add each row's `rank` within its group, highest first and shared by ties, and the `group_size`.
 
     Large groups are ranked in bands: `band` cuts the order into a bounded number of narrow ranges, and must
@@ -89,27 +89,41 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     so it should be a stored table.
     """
     if large_groups(rows, keys).count():
-        return _rank_in_bands(rows, keys, order, band)
+        return _rank_in_bands(rows.withColumn("_band", band), keys, order).select(*rows.columns, "rank", "group_size")
+    return _rank_by_window(rows, keys, order).withColumn("group_size", F.count("*").over(Window.partitionBy(*keys)))
+
+
+def _rank_by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The shuffle comes first, so that a computed order doesn't travel with the rows."""
     group = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns({"rank": F.rank().over(group).cast("long"), "group_size": F.count("*").over(whole_group)})
-
-
-def _rank_in_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[str], band: Column) -> DataFrame:
-    """Ties are counted first. One window then sees a band's distinct values, and the other a group's bands."""
-    tie = [*keys, *order]
-    ties = materialize(rows.groupBy(*tie).agg(F.count("*").alias("_tied"))).withColumn("_band", band)
-    in_band = Window.partitionBy(*keys, "_band").orderBy(*map(F.desc, order))
-    values = ties.withColumn("_above_in_band", F.sum("_tied").over(in_band) - F.col("_tied"))
-
-    group = Window.partitionBy(*keys)
-    bands = ties.groupBy(*keys, "_band").agg(F.sum("_tied").alias("_size"))
-    bands = bands.select(
-        *keys,
-        "_band",
-        (F.sum("_size").over(group.orderBy(F.desc("_band"))) - F.col("_size")).alias("_above_band"),
-        F.sum("_size").over(group).alias("group_size"),
-    )
-    rank = F.col("_above_band") + F.col("_above_in_band") + 1
-    ranks = values.join(bands, [*keys, "_band"]).select(*tie, rank.alias("rank"), "group_size")
-    return salted_join(rows, ranks, tie, "inner", HotKeys.from_counts(ties, tie, "_tied"))
+    return rows.repartition(*keys).withColumn("rank", F.rank().over(group).cast("long"))
+
+
+def _rank_in_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """A rank is that within the `_band` plus the sizes of the bands above, which takes one shuffle of the rows."""
+    band, group = [*keys, "_band"], Window.partitionBy(*keys)
+    above = F.sum("_size").over(group.orderBy(F.desc("_band"))) - F.col("_size")
+    sizes = rows.groupBy(*band).agg(F.count("*").alias("_size"))
+    bands = materialize(sizes.withColumns({"_above_band": above, "group_size": F.sum("_size").over(group)}))
+
+    def by_window(ordinary: DataFrame) -> DataFrame:
+        ranked = _rank_by_window(ordinary, band, order).join(bands.hint("merge"), band)
+        return ranked.withColumn("rank", F.col("_above_band") + F.col("rank"))
+
+    crowded = HotKeys.from_counts(bands, band, "_size")
+    if not crowded:
+        return by_window(rows)
+    marked = crowded.with_slice_count(rows)
+    by_ties = _rank_by_ties(marked.where("_slices IS NOT NULL").drop("_slices"), band, order, bands)
+    return by_window(marked.where("_slices IS NULL")).select(*by_ties.columns).union(by_ties)
+
+
+def _rank_by_ties(rows: DataFrame, band: Sequence[str], order: Sequence[Column | str], bands: DataFrame) -> DataFrame:
+    """For bands too large for one task. Ties are counted first, so the window sees only a band's distinct values."""
+    names = [f"_order_{number}" for number in range(len(order))]
+    rows, tie = rows.select("*", *order).toDF(*rows.columns, *names), [*band, *names]
+    ties = materialize(rows.groupBy(*tie).agg(F.count("*").alias("_tied")))
+    in_band = Window.partitionBy(*band).orderBy(*map(F.desc, names))
+    rank = F.col("_above_band") + F.sum("_tied").over(in_band) - F.col("_tied") + 1
+    ranks = ties.join(bands, band).select(*tie, rank.alias("rank"), "group_size")
+    return salted_join(rows, ranks, tie, "inner", HotKeys.from_counts(ties, tie, "_tied")).drop(*names)

@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from rooftree.catalog import QUERIES
+from rooftree.operators.ordering import rank_descending
 from rooftree.runtime.session import HOT_KEY_ROWS, TASK_BYTES
 from tests.support import assert_same_rows, bag, executed_plan, session_with
 
@@ -48,3 +51,11 @@ def test_tasks_follow_the_size_of_the_input_and_change_no_row(spark, small_tasks
     result = QUERIES[name](small_tasks, data_dir)
     assert stated_tasks(result) > 10
     assert_same_rows(result.toArrow(), QUERIES[name](spark, data_dir).toArrow())
+
+
+def test_ranking_in_bands_shuffles_the_rows_once(spark):
+    session = session_with(spark, {HOT_KEY_ROWS.key: "200"})
+    rows, group = session.range(900).selectExpr("id % 2 AS key", "id % 301 AS value"), Window.partitionBy("key")
+    ranked = rank_descending(rows, ["key"], ["value"], F.floor(F.col("value") / 10))
+    assert executed_plan(ranked).count("- Exchange ") == 2
+    assert bag(ranked) == bag(rows.select("*", F.rank().over(group.orderBy(F.desc("value"))), F.count("*").over(group)))
