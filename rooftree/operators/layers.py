@@ -11,6 +11,8 @@ from rooftree.operators.skew import HotKeys
 
 # What is meant to identify a row in every layer, though nothing enforces it.
 ROW_KEY = ("region_id", "date")
+# How many rows the growth mart looks back.
+GROWTH_LAG = 12
 # The order of a region's rows. All but the date only break ties, so that input order never matters.
 _GROWTH_ORDER = ("date", "home_value", "state", "region_name")
 
@@ -49,13 +51,16 @@ def with_twelfth_earlier(homes: DataFrame, hot_regions: HotKeys | None = None) -
     order = [name for name in _GROWTH_ORDER if name in homes.columns]
     if hot_regions is None:
         hot_regions = HotKeys.of(homes, "region_id")
-    return in_sequence(homes, ["region_id"], order, hot_regions, {"home_value_last_year": ("home_value", 12)})
+    return in_sequence(homes, ["region_id"], order, hot_regions, {"home_value_last_year": ("home_value", GROWTH_LAG)})
 
 
 def growth_mart(homes: DataFrame, hot_regions: HotKeys | None = None) -> DataFrame:
     """Home value, the value twelve rows earlier and the growth between them, per region and month."""
-    growth = relative_change("home_value", "home_value_last_year")
-    return with_twelfth_earlier(homes, hot_regions).withColumn("home_value_yoy", growth)
+    return with_growth(with_twelfth_earlier(homes, hot_regions))
+
+
+def with_growth(lagged: DataFrame) -> DataFrame:
+    return lagged.withColumn("home_value_yoy", relative_change("home_value", "home_value_last_year"))
 
 
 def both_marts(homes: DataFrame, rents: DataFrame, heavy_regions: HeavyKeys) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ Each job applies a batch in one commit. Batches may come in any order, overlap,
 each mart a ledger keeps the winning update of every value, and only updates that beat it change anything.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 from rooftree.functions.months import month_number
 from rooftree.metrics import HOME, METRICS, RENT, Metric
 from rooftree.operators.joins import HeavyKeys
-from rooftree.operators.layers import ROW_KEY, complete_rows, growth_mart, time_series_mart
-from rooftree.operators.skew import HotKeys
-from rooftree.operators.unions import stack_histories
+from rooftree.operators.layers import (
+    GROWTH_LAG,
+    ROW_KEY,
+    complete_rows,
+    growth_mart,
+    time_series_mart,
+    with_growth,
+)
+from rooftree.operators.skew import HotKeys, lookup_join
+from rooftree.operators.unions import stack_histories, union_all
 from rooftree.operators.versions import PRECEDENCE, VALUE_KEY, invalid_updates, latest_versions, valid_updates
 from rooftree.plans.merging import (
     Batch,
@@ -36,6 +43,9 @@ UPDATE_QUARANTINE = "update_quarantine"
 CURRENT_TIME_SERIES = "current_time_series"
 CURRENT_GROWTH = "current_growth"
 
+# Enough months for all but the sparsest regions to have the rows that the growth mart looks back over.
+_LEAD_IN_MONTHS = 18
+
 
 def apply_updates(warehouse: Warehouse, updates: DataFrame) -> None:
     """Apply a batch to the current values and both current marts, starting them from the raw tables if new."""
@@ -124,27 +134,42 @@ def update_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame, u
 def start_growth(warehouse: Warehouse, home: DataFrame) -> int:
     """Store the growth mart of the history, as the start for `update_growth`."""
     homes, hot_regions = _staged(stack_histories(home), HOME), HotKeys.of(home, "region_id")
-    return _start_mart(warehouse, CURRENT_GROWTH, growth_mart(homes, hot_regions), hot_regions)
+    return _start_mart(warehouse, CURRENT_GROWTH, growth_mart(homes, hot_regions), hot_regions, with_growth)
 
 
 def update_growth(warehouse: Warehouse, updates: DataFrame) -> None:
     """Recompute the mart for the regions in which a batch changes a winning update.
 
-    The lag counts rows, so gaps and repeats decide which later months a change reaches. The months to rewrite are
-    therefore found by comparing. The mart holds every staged row, so the history isn't needed again.
+    The lag counts rows, so gaps and repeats decide which later months a change reaches. Those beyond the batch's
+    own are found by comparing. The mart holds every staged row, so the history isn't needed again.
     """
     homes, region = updates.where(updates.metric == HOME.name), ["region_id"]
     with warehouse.draft() as draft, _entered_in_ledger(draft, CURRENT_GROWTH, homes) as batch:
         if not batch.months:
             return
-        in_reach = month_number("date") >= min(batch.months)
-        with materialized(batch.touched(draft.read(CURRENT_GROWTH), region)) as before:
-            changed = _staged(batch.rows, HOME)
-            unchanged = batch.untouched(before.select(*changed.columns), ROW_KEY)
-            with materialized(growth_mart(unchanged.unionByName(changed), batch.hot_regions).where(in_reach)) as after:
-                reach = replace(batch, months=_differing_months(before.where(in_reach), after))
-                rewritten = after.where(month_number("date").isin(list(reach.months)))
-                replace_touched(draft, CURRENT_GROWTH, reach, region, rewritten)
+        ids = batch.rows.select(*region).distinct()
+        regions = replace(batch, rows=ids, most_rows=ids.count())
+        month, first = month_number("date"), min(batch.months)
+        later_months = {stored for stored in draft.partitions(CURRENT_GROWTH) if stored > first} - batch.months
+        later, changed = draft.read(CURRENT_GROWTH, later_months), _staged(batch.rows, HOME)
+        beside = batch.untouched(draft.read(CURRENT_GROWTH, batch.months), ROW_KEY)
+        unchanged = union_all([_lead_in(draft, regions), beside, later]).select(*changed.columns)
+        recomputed = growth_mart(regions.touched(unchanged, region).unionByName(changed), batch.hot_regions)
+        with materialized(recomputed.where(month >= first)) as after:
+            reached = _differing_months(regions.touched(later, region), after.where(month.isin(list(later_months))))
+            reach = replace(regions, months=batch.months | reached)
+            replace_touched(draft, CURRENT_GROWTH, reach, region, after.where(month.isin(list(reach.months))))
+
+
+def _lead_in(draft: Warehouse, regions: Batch) -> DataFrame:
+    """Rows of the growth mart before a batch's first month, among them all that its regions can look back to."""
+    first = min(regions.months)
+    start = first - _LEAD_IN_MONTHS
+    recent = draft.read(CURRENT_GROWTH, range(start, first))
+    older = draft.read(CURRENT_GROWTH, {month for month in draft.partitions(CURRENT_GROWTH) if month < start})
+    covered = recent.groupBy("region_id").count().where(F.col("count") >= GROWTH_LAG)
+    sparse = regions.rows.join(covered, "region_id", "left_anti")
+    return recent.unionByName(lookup_join(older, sparse, ["region_id"], "left_semi", hot=regions.hot_regions))
 
 
 def _differing_months(before: DataFrame, after: DataFrame) -> set[int]:
@@ -162,12 +187,18 @@ def _note_new_load(draft: Warehouse, follower: str) -> bool:
     return is_new
 
 
-def _start_mart(warehouse: Warehouse, mart: str, rows: DataFrame, hot_regions: HotKeys) -> int:
+def _start_mart(
+    warehouse: Warehouse,
+    mart: str,
+    rows: DataFrame,
+    hot_regions: HotKeys,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+) -> int:
     """An update leaves one row for its key, so no region turns hot later, and no batch has to count them again."""
     with warehouse.draft() as draft:
         draft.drop(_ledger(mart))
         draft.commit(notes={_hot_note(mart): list(hot_regions.slices.items())})
-        return replace_by_month(draft, mart, rows)
+        return replace_by_month(draft, mart, rows, derive)
 
 
 @contextmanager

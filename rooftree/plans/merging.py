@@ -1,6 +1,6 @@
 """Changing stored tables by key. They have a folder per month, and only months in which a row changes are rewritten."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -56,9 +56,15 @@ def spanning_months(history: DataFrame, months: Collection[int]) -> DataFrame:
     return history.where((history.date > before) & (history.date <= last))
 
 
-def replace_by_month(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
-    """Replace a whole table by rows with non-null dates, giving each month files of a good size."""
-    return warehouse.replace(name, gathered(rows, [BY_MONTH]), [BY_MONTH])
+def replace_by_month(
+    warehouse: Warehouse, name: str, rows: DataFrame, derive: Callable[[DataFrame], DataFrame] | None = None
+) -> int:
+    """Replace a whole table by rows with non-null dates, giving each month files of a good size.
+
+    The columns that `derive` sets from the others are computed after the shuffle, and so stay out of it.
+    """
+    by_month = gathered(rows, [BY_MONTH])
+    return warehouse.replace(name, derive(by_month) if derive else by_month, [BY_MONTH])
 
 
 def replace_touched(warehouse: Warehouse, name: str, batch: Batch, keys: Sequence[str], rows: DataFrame) -> None:

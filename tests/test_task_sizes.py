@@ -1,14 +1,18 @@
 """Larger tables get more tasks rather than larger ones, and shuffles and files carry no more than they must."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rooftree.catalog import QUERIES
+from rooftree.operators.layers import growth_mart, stage
 from rooftree.operators.ordering import rank_descending
+from rooftree.plans import incremental
 from rooftree.runtime.session import HOT_KEY_ROWS, TASK_BYTES
+from rooftree.sources.tables import read_histories
 from tests.support import assert_same_rows, bag, executed_plan, session_with
 
 BY_REGION = [
@@ -59,3 +63,20 @@ def test_ranking_in_bands_shuffles_the_rows_once(spark):
     ranked = rank_descending(rows, ["key"], ["value"], F.floor(F.col("value") / 10))
     assert executed_plan(ranked).count("- Exchange ") == 2
     assert bag(ranked) == bag(rows.select("*", F.rank().over(group.orderBy(F.desc("value"))), F.count("*").over(group)))
+
+
+def test_a_growth_update_goes_far_back_only_for_sparse_regions(spark, warehouse, data_dir, monkeypatch):
+    home, _ = read_histories(spark, data_dir)
+    home = home.where("region_id = 0 OR (region_id = 1 AND month(date) % 3 = 0)")
+    updates = spark.sql(
+        """SELECT id AS update_id, id AS region_id, 'AA' AS state_name, 'home' AS metric, date'2019-06-30' AS date,
+           NULL::decimal(12,2) AS amount, timestamp_seconds(1) AS published_at FROM range(2)"""
+    )
+    incremental.start_growth(warehouse, home)
+    recompute = Mock(wraps=growth_mart)
+    monkeypatch.setattr(incremental, "growth_mart", lambda rows, hot: recompute(rows.localCheckpoint(), hot))
+    incremental.update_growth(warehouse, updates)
+
+    assert bag(recompute.call_args.args[0].select("region_id")) == {(0,): 18 + 6, (1,): 19}
+    remaining = stage(home.where("date != '2019-06-30'"), "home_value").drop("region_name")
+    assert bag(warehouse.read(incremental.CURRENT_GROWTH)) == bag(growth_mart(remaining))
