@@ -1,6 +1,7 @@
 """Larger tables get more tasks rather than larger ones, and shuffles and files carry no more than they must."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -80,3 +81,11 @@ def test_a_growth_update_goes_far_back_only_for_sparse_regions(spark, warehouse,
     assert bag(recompute.call_args.args[0].select("region_id")) == {(0,): 18 + 6, (1,): 19}
     remaining = stage(home.where("date != '2019-06-30'"), "home_value").drop("region_name")
     assert bag(warehouse.read(incremental.CURRENT_GROWTH)) == bag(growth_mart(remaining))
+
+
+def test_stored_tables_take_less_room_than_default_parquet(spark, warehouse, tmp_path):
+    rows = spark.range(50_000, numPartitions=1).selectExpr("id AS region_id", "'Region ' || id AS region_name")
+    rows.write.parquet(str(tmp_path / "default"))
+    assert bag(warehouse.store("regions", rows)) == bag(rows)
+    (stored,), (default,) = (Path(tmp_path, folder).rglob("*.parquet") for folder in ("warehouse", "default"))
+    assert stored.stat().st_size < default.stat().st_size / 2
