@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rooftree.catalog import QUERIES
 from rooftree.operators.layers import growth_mart, stage
 from rooftree.operators.ordering import rank_descending
+from rooftree.operators.reshape import pivot_months
+from rooftree.operators.series import monthly_home_values
 from rooftree.plans import incremental
 from rooftree.runtime.session import HOT_KEY_ROWS, TASK_BYTES
 from rooftree.sources.tables import read_histories
@@ -89,3 +91,9 @@ def test_stored_tables_take_less_room_than_default_parquet(spark, warehouse, tmp
     assert bag(warehouse.store("regions", rows)) == bag(rows)
     (stored,), (default,) = (Path(tmp_path, folder).rglob("*.parquet") for folder in ("warehouse", "default"))
     assert stored.stat().st_size < default.stat().st_size / 2
+
+
+def test_a_large_panel_is_pivoted_by_many_tasks(spark, small_tasks, data_dir):
+    few, many = (pivot_months(monthly_home_values(read_histories(each, data_dir)[0])) for each in (spark, small_tasks))
+    assert stated_tasks(many) > 10
+    assert bag(many) == bag(few)
