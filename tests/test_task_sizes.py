@@ -21,6 +21,7 @@ from tests.support import assert_same_rows, bag, executed_plan, session_with
 BY_REGION = [
     "hierarchy_rollup",
     "market_phases",
+    "growth_top_bottom",
 ]
 
 
