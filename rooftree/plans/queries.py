@@ -65,13 +65,8 @@ def refresh_with_own_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     sources = land_panels(spark, data_dir, headers=SOURCE_HEADERS | {"metro": "Area-Code"})
     Refresh(warehouse, *sources, home_rules=home_rules, rent_rules=rent_rules).run()
-    stored = union_labelled("table_name", {name: warehouse.read(name) for name in LAYER_TABLES}, fill_missing=True)
-    return stored.groupBy("table_name", "region_id", "area_code", "county_name").agg(
-        F.count("*").alias("row_count"),
-        F.min("date").alias("min_date"),
-        F.max("date").alias("max_date"),
-        F.sum(F.coalesce(HOME.value_column, RENT.value_column)).cast("decimal(38,2)").alias("value_sum"),
-    )
+    described = {name: _describe_regions(warehouse.read(name)) for name in LAYER_TABLES}
+    return union_labelled("table_name", described, fill_missing=True)
 
 
 def extract_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,6 +297,18 @@ def _load_raw(spark: SparkSession, data_dir: str, metric: Metric) -> DataFrame:
     return _by_name(warehouse, metric.raw_table)
 
 
+def _describe_regions(table: DataFrame) -> DataFrame:
+    """Grouping by only the ids that a table has leaves most tables a single number as their key."""
+    ids = [name for name in ("region_id", "area_code", "county_name") if name in table.columns]
+    value = HOME.value_column if HOME.value_column in table.columns else RENT.value_column
+    return table.groupBy(*ids).agg(
+        F.count("*").alias("row_count"),
+        F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+        F.sum(value).cast("decimal(38,2)").alias("value_sum"),
+    )
+
+
 def _two_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     updates = read_table(spark, data_dir, "value_updates")
     early = updates.received_at < utc_midnight(F.lit(SECOND_BATCH_FROM))

@@ -14,6 +14,7 @@ from rooftree.operators.ordering import rank_descending
 from rooftree.operators.reshape import pivot_months
 from rooftree.operators.series import monthly_home_values
 from rooftree.plans import incremental
+from rooftree.plans.queries import _describe_regions
 from rooftree.runtime.session import HOT_KEY_ROWS, TASK_BYTES
 from rooftree.sources.tables import read_histories
 from tests.support import assert_same_rows, bag, executed_plan, session_with
@@ -99,3 +100,9 @@ def test_a_large_panel_is_pivoted_by_many_tasks(spark, small_tasks, data_dir):
     few, many = (pivot_months(monthly_home_values(read_histories(each, data_dir)[0])) for each in (spark, small_tasks))
     assert stated_tasks(many) > 10
     assert bag(many) == bag(few)
+
+
+def test_a_table_is_described_by_the_ids_that_it_has(spark, data_dir):
+    _, rent = read_histories(spark, data_dir)
+    expected = rent.groupBy("region_id").agg(F.count("*"), F.min("date"), F.max("date"), F.sum("rent_value"))
+    assert bag(_describe_regions(rent)) == bag(expected)
