@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.operators.skew import HotKeys, large_groups, lookup_join, salted_join
+from rooftree.operators.skew import HotKeys, large_groups, lookup_join, salted_join, spread, task_count
 from rooftree.runtime.scratch import materialize
 
 # New columns, each with its source column and how many rows back to look. A negative number looks ahead.
@@ -61,7 +61,7 @@ def _by_window(
     added = {name: F.lag(source, back).over(window) for name, (source, back) in lags.items()}
     if row_number:
         added[row_number] = F.row_number().over(window).cast("long")
-    return rows.withColumns(added)
+    return spread(rows, task_count(rows), *keys).withColumns(added)
 
 
 def _by_position(

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from rooftree.functions.headers import BY_NAME, HeaderRules
-from rooftree.metrics import GROWTH_MART, HOME, LAYER_TABLES, RENT, TIME_SERIES_MART, Metric
+from rooftree.metrics import GROWTH_MART, HOME, LAYER_TABLES, METRICS, RENT, TIME_SERIES_MART, Metric
 from rooftree.operators.joins import HeavyKeys
 from rooftree.operators.layers import both_marts, growth_mart, stage, time_series_mart
 from rooftree.operators.reshape import panel_cells, raw_rows, unreadable_cells
 from rooftree.quality.checks import Check, run_checks
 from rooftree.quality.suites import LAYER_SUITE
 from rooftree.runtime.session import concurrently
-from rooftree.sources.layout import replace_clustered, replace_raw
+from rooftree.sources.layout import read_in_pieces, replace_clustered, replace_raw
 from rooftree.sources.warehouse import Warehouse
 
 REPORT_TABLE = "dq_report"
@@ -61,26 +61,30 @@ def build_staging_layer(warehouse: Warehouse, home: DataFrame, rent: DataFrame)
 
 def build_time_series_mart(warehouse: Warehouse) -> int:
     """Replace the price-to-rent mart from the two staging tables. Returns the rows written."""
-    homes, rents = warehouse.read(HOME.staging_table), warehouse.read(RENT.staging_table)
+    homes, rents = _staged(warehouse, HOME), _staged(warehouse, RENT)
     return replace_clustered(warehouse, TIME_SERIES_MART, time_series_mart(homes, rents))
 
 
 def build_growth_mart(warehouse: Warehouse) -> int:
     """Replace the growth mart from the staging table of home values. Returns the rows written."""
-    homes = warehouse.read(HOME.staging_table)
+    homes = _staged(warehouse, HOME)
     return replace_clustered(warehouse, GROWTH_MART, growth_mart(homes))
 
 
 def planned_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The rows of both marts, over the stored staging tables. The regions are counted once for both."""
     heavy_regions = HeavyKeys.of(warehouse.read(HOME.raw_table), warehouse.read(RENT.raw_table), "region_id")
-    return both_marts(warehouse.read(HOME.staging_table), warehouse.read(RENT.staging_table), heavy_regions)
+    return both_marts(_staged(warehouse, HOME), _staged(warehouse, RENT), heavy_regions)
+
+
+def _staged(warehouse: Warehouse, metric: Metric) -> DataFrame:
+    return read_in_pieces(warehouse, metric.staging_table, "region_id")
 
 
 def rebuild_from_raw(warehouse: Warehouse) -> None:
     """Replace both staging tables and both marts together, from the stored raw tables."""
     with warehouse.draft() as draft:
-        build_staging_layer(draft, draft.read(HOME.raw_table), draft.read(RENT.raw_table))
+        build_staging_layer(draft, *[read_in_pieces(draft, metric.raw_table) for metric in METRICS])
         concurrently(draft.spark, *[partial(replace_clustered, draft, *mart) for mart in planned_marts(draft).items()])
 
 

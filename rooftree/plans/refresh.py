@@ -25,7 +25,7 @@ from rooftree.quality.checks import failures
 from rooftree.quality.suites import LAYER_SUITE
 from rooftree.runtime.files import Folder
 from rooftree.runtime.session import concurrently
-from rooftree.sources.layout import replace_clustered
+from rooftree.sources.layout import read_in_pieces, replace_clustered
 from rooftree.sources.warehouse import Warehouse
 from rooftree.sources.wide_csv import CsvSource
 
@@ -179,7 +179,11 @@ def _branch(metric: Metric, source: CsvSource, rules: HeaderRules) -> list[Task]
 
 def _staging_writer(warehouse: Warehouse) -> Writer:
     metrics = {metric.staging_table: metric for metric in METRICS}
-    return lambda table: layers.build_staging(warehouse, warehouse.read(metrics[table].raw_table), metrics[table])
+
+    def write(table: str) -> int:
+        return layers.build_staging(warehouse, read_in_pieces(warehouse, metrics[table].raw_table), metrics[table])
+
+    return write
 
 
 def _mart_writer(warehouse: Warehouse) -> Writer:

@@ -1,11 +1,14 @@
 """File layouts that do for Parquet what indexes on (state, date) and on date do for a database."""
 
 import datetime as dt
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.operators.skew import task_count
+from rooftree.operators.unions import union_all
 from rooftree.sources.warehouse import BY_YEAR, Warehouse, gathered
 
 _FOLDER_COLUMNS = ("state_bucket", "period")
@@ -29,6 +32,22 @@ def replace_clustered(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
     return warehouse.replace(name, rows, [BY_YEAR], sort_by=("date", "state", "region_id"))
 
 
+def read_in_pieces(warehouse: Warehouse, name: str, *order: str) -> DataFrame:
+    """A whole layer table, in tasks whose rows can be sorted in memory.
+
+    Spark shares each scan out among all cores, so a large table is scanned a few years at a time. Its tasks then
+    also sort their rows by `order`: rows that are alike take far fewer bytes in a shuffle if they are neighbours.
+    """
+    whole = warehouse.read(name)
+    tasks = task_count(whole, weight=4)
+    if not tasks or warehouse.tables[name]["partition_by"] != [BY_YEAR]:
+        return whole
+    years = sorted(warehouse.partitions(name), key=str)
+    pieces = min(math.ceil(tasks / warehouse.spark.sparkContext.defaultParallelism), len(years))
+    scans = [warehouse.read(name, years[first::pieces]) for first in range(pieces)]
+    return union_all(scan.sortWithinPartitions(*order) if order else scan for scan in scans)
+
+
 def look_up_dates(
     warehouse: Warehouse, name: str, first_date: dt.date, last_date: dt.date, state: str | None = None
 ) -> DataFrame:

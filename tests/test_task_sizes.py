@@ -16,7 +16,9 @@ from rooftree.operators.series import monthly_home_values
 from rooftree.plans import incremental
 from rooftree.plans.queries import _describe_regions
 from rooftree.runtime.session import HOT_KEY_ROWS, TASK_BYTES
+from rooftree.sources import layout
 from rooftree.sources.tables import read_histories
+from rooftree.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, bag, executed_plan, session_with
 
 BY_REGION = [
@@ -106,3 +108,14 @@ def test_a_table_is_described_by_the_ids_that_it_has(spark, data_dir):
     _, rent = read_histories(spark, data_dir)
     expected = rent.groupBy("region_id").agg(F.count("*"), F.min("date"), F.max("date"), F.sum("rent_value"))
     assert bag(_describe_regions(rent)) == bag(expected)
+
+
+def test_a_large_layer_table_is_read_whole_in_small_sorted_tasks(small_tasks, data_dir, tmp_path):
+    warehouse, (home, _) = Warehouse(small_tasks, str(tmp_path / "a b%")), read_histories(small_tasks, data_dir)
+    home = home.withColumn("date", F.when(home.region_id > 0, home.date))
+    layout.replace_clustered(warehouse, "homes", home.withColumnRenamed("state_name", "state"))
+    pieces = layout.read_in_pieces(warehouse, "homes", "region_id")
+    assert bag(pieces) == bag(home)
+    placed = pieces.select(F.spark_partition_id(), "region_id").collect()
+    assert placed == sorted(placed)
+    assert len({task for task, _ in placed}) > warehouse.read("homes").rdd.getNumPartitions()
