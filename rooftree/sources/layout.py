@@ -90,7 +90,12 @@ def replace_gridded(warehouse: Warehouse, name: str, rows: DataFrame, grid: Fold
     placed = rows.withColumns(
         {"state_bucket": grid.state_bucket(F.col("state")), "period": grid.period(F.col("date"))}
     )
-    spread = placed.hint("rebalance", *_FOLDER_COLUMNS)
+    if tasks := task_count(rows, weight=2):
+        # The split that a row came from lets a range end amid equal rows.
+        marked = placed.withColumn("_split", F.spark_partition_id())
+        spread = marked.repartitionByRange(tasks, *_FOLDER_COLUMNS, *_ROW_ORDER, "_split").drop("_split")
+    else:
+        spread = placed.hint("rebalance", *_FOLDER_COLUMNS)
     with warehouse.draft() as draft:
         draft.commit(notes={f"grid.{name}": asdict(grid)})
         return draft.replace(name, spread, _FOLDER_COLUMNS, sort_by=_ROW_ORDER)

@@ -119,3 +119,10 @@ def test_a_large_layer_table_is_read_whole_in_small_sorted_tasks(small_tasks, da
     placed = pieces.select(F.spark_partition_id(), "region_id").collect()
     assert placed == sorted(placed)
     assert len({task for task, _ in placed}) > warehouse.read("homes").rdd.getNumPartitions()
+
+
+def test_a_large_state_is_sorted_by_many_tasks(small_tasks, data_dir, tmp_path):
+    warehouse, (home, _) = Warehouse(small_tasks, str(tmp_path)), read_histories(small_tasks, data_dir)
+    layout.replace_gridded(warehouse, "homes", stage(home, "home_value"))
+    assert bag(layout.look_up(warehouse, "homes", "AA")) == bag(stage(home, "home_value"))
+    assert max(bag(warehouse.read("homes").select(F.input_file_name())).values()) < 3600 / 4
