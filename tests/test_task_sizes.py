@@ -25,6 +25,7 @@ BY_REGION = [
     "hierarchy_rollup",
     "market_phases",
     "growth_top_bottom",
+    "drawdown_recovery",
 ]
 
 
