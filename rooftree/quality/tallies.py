@@ -1,11 +1,11 @@
-"""The standard report on all six layers, from one pass over the raw tables and without building the others.
+"""The standard report on all six layers, from tallies of the raw tables and without building the others.
 
 The suite only asks whether a state or value is null, whether a value is negative, and for dates. So rows are tallied
 by these traits, and the price-to-rent mart's tallies are products of those of its keys. A key that would multiply
 into billions of rows costs one multiplication.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rooftree.metrics import GROWTH_MART, HOME, LAYER_TABLES, METRICS, RENT, TIME_SERIES_MART, Metric
 from rooftree.operators.layers import ROW_KEY
-from rooftree.operators.unions import stack_histories
+from rooftree.operators.skew import HotKeys, spread, task_count
+from rooftree.operators.unions import stack_histories, union_all
 from rooftree.quality.checks import COPIES, Check
 from rooftree.quality.suites import LAYER_SUITE
 from rooftree.runtime.session import small_table
@@ -38,10 +39,10 @@ def layer_report(home: DataFrame, rent: DataFrame, checks: Sequence[Check] = LAY
 def _layer_tallies(home: DataFrame, rent: DataFrame) -> DataFrame:
     """A few stand-in rows per `layer` and date, each with the number of rows that are like it."""
     kinds = {kind: f"n{number}" for number, kind in enumerate(product(METRICS, _STATES, _VALUES))}
-    counts = [
-        F.expr(f"count_if(metric = '{metric.name}' AND {_STATES[state]} AND {_VALUES[value]}) AS {name}")
+    conditions = {
+        name: f"metric = '{metric.name}' AND {_STATES[state]} AND {_VALUES[value]}"
         for (metric, state, value), name in kinds.items()
-    ]
+    }
 
     def staged(metric: Metric, value: str) -> str:
         return f"if(date IS NULL, 0, {kinds[metric, _ANY_STATE, value]})"
@@ -61,6 +62,21 @@ def _layer_tallies(home: DataFrame, rent: DataFrame) -> DataFrame:
         f"int({home_value}) AS home_value, int({rent_value}) AS rent_value, sum({copies}) AS {COPIES})"
         for (layer, state, home_value, rent_value), copies in stand_ins.items()
     )
-    by_key = stack_histories(home, rent).groupBy(*ROW_KEY).agg(*counts)
+    by_key = _count_by_key(stack_histories(home, rent), conditions)
     by_date = by_key.groupBy("date").agg(F.expr(f"array({rows}) AS rows"))
     return by_date.select("date", F.inline_outer("rows")).where(F.col(COPIES) > 0)
+
+
+def _count_by_key(values: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+    """Per region and date, how many rows meet each of the conditions, which exclude one another.
+
+    Keys hardly repeat, so counting before the shuffle would hold a whole split in memory and save nothing. It is
+    done only for hot regions.
+    """
+    cases = " ".join(f"WHEN {condition} THEN {kind}" for kind, condition in enumerate(conditions.values()))
+    kinds = values.select(*ROW_KEY, F.expr(f"CASE {cases} END AS kind"))
+    counts = [F.expr(f"count_if(kind = {kind}) AS {name}") for kind, name in enumerate(conditions)]
+    hot = HotKeys.of(values, "region_id")
+    ordinary, *others = hot.split(kinds) if hot else [kinds]
+    parts = [spread(ordinary, task_count(values, weight=4), "region_id"), *others]
+    return union_all(part.groupBy(*ROW_KEY).agg(*counts) for part in parts)

@@ -26,6 +26,7 @@ BY_REGION = [
     "market_phases",
     "growth_top_bottom",
     "drawdown_recovery",
+    "dq_date_range",
 ]
 
 
@@ -127,3 +128,9 @@ def test_a_large_state_is_sorted_by_many_tasks(small_tasks, data_dir, tmp_path):
     layout.replace_gridded(warehouse, "homes", stage(home, "home_value"))
     assert bag(layout.look_up(warehouse, "homes", "AA")) == bag(stage(home, "home_value"))
     assert max(bag(warehouse.read("homes").select(F.input_file_name())).values()) < 3600 / 4
+
+
+def test_hot_regions_are_tallied_before_the_shuffle_to_the_same_report(spark, data_dir):
+    report = QUERIES["dq_report"](session_with(spark, {HOT_KEY_ROWS.key: "100"}), data_dir)
+    assert re.search(r"hashpartitioning\(region_id#\w+, date#", executed_plan(report))
+    assert bag(report) == bag(QUERIES["dq_report"](spark, data_dir))
