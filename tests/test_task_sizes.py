@@ -27,6 +27,7 @@ BY_REGION = [
     "growth_top_bottom",
     "drawdown_recovery",
     "dq_date_range",
+    "dq_min_value",
 ]
 
 
