@@ -28,6 +28,7 @@ BY_REGION = [
     "drawdown_recovery",
     "dq_date_range",
     "dq_min_value",
+    "dq_non_empty",
 ]
 
 
