@@ -29,6 +29,7 @@ BY_REGION = [
     "dq_date_range",
     "dq_min_value",
     "dq_non_empty",
+    "dq_null_counts",
 ]
 
 
