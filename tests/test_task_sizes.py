@@ -30,6 +30,7 @@ BY_REGION = [
     "dq_min_value",
     "dq_non_empty",
     "dq_null_counts",
+    "dq_report",
 ]
 
 
