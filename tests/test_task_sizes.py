@@ -31,6 +31,7 @@ BY_REGION = [
     "dq_non_empty",
     "dq_null_counts",
     "dq_report",
+    "dq_row_counts",
 ]
 
 
