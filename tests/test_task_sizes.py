@@ -32,6 +32,7 @@ BY_REGION = [
     "dq_null_counts",
     "dq_report",
     "dq_row_counts",
+    "trend_cycle",
 ]
 
 
