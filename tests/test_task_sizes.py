@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rooftree.catalog import QUERIES
+from rooftree.operators.joins import balanced_left_join
 from rooftree.operators.layers import growth_mart, stage
 from rooftree.operators.ordering import rank_descending
 from rooftree.operators.reshape import pivot_months
@@ -140,3 +141,13 @@ def test_hot_regions_are_tallied_before_the_shuffle_to_the_same_report(spark, da
     report = QUERIES["dq_report"](session_with(spark, {HOT_KEY_ROWS.key: "100"}), data_dir)
     assert re.search(r"hashpartitioning\(region_id#\w+, date#", executed_plan(report))
     assert bag(report) == bag(QUERIES["dq_report"](spark, data_dir))
+
+
+@pytest.mark.parametrize("hot_key_rows", ["100000", "1000", "10"], ids=["ordinary", "suspect", "heavy"])
+def test_a_join_in_blocks_equals_a_plain_join(spark, hot_key_rows):
+    session = session_with(spark, {HOT_KEY_ROWS.key: hot_key_rows})
+    keys = "if(id < 12, 10 + id % 4, nullif(id % 3, 2)) AS key", "date'2020-01-31' + int(nullif(id % 7, 3) * 90) AS day"
+    left, right = session.range(150).selectExpr(*keys, "id AS a"), session.range(4, 100).selectExpr(*keys, "id AS b")
+    joined = balanced_left_join(left, right, ["key", "day"], block=F.year)
+    assert re.search(r"hashpartitioning\(key#\w+, year\(day#", executed_plan(joined))
+    assert bag(joined) == bag(left.join(right, ["key", "day"], "left"))
