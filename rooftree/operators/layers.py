@@ -39,7 +39,10 @@ def align_rents(homes: DataFrame, rents: DataFrame, heavy_regions: HeavyKeys | N
 
 def time_series_mart(homes: DataFrame, rents: DataFrame, heavy_regions: HeavyKeys | None = None) -> DataFrame:
     """Home value, rent and price-to-rent ratio per region and month."""
-    aligned = align_rents(homes, rents, heavy_regions)
+    return with_ratio(align_rents(homes, rents, heavy_regions))
+
+
+def with_ratio(aligned: DataFrame) -> DataFrame:
     return aligned.withColumn("price_to_rent_ratio", price_to_rent("home_value", "rent_value"))
 
 

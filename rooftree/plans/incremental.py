@@ -21,6 +21,7 @@ from rooftree.operators.layers import (
     growth_mart,
     time_series_mart,
     with_growth,
+    with_ratio,
 )
 from rooftree.operators.skew import HotKeys, lookup_join
 from rooftree.operators.unions import stack_histories, union_all
@@ -110,7 +111,7 @@ def start_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame) ->
     most_rows = {region: max(homes, 1) * max(rents, 1) for region, (homes, rents) in heavy.sizes.items()}
     mart = time_series_mart(_staged(values, HOME), _staged(values, RENT), heavy)
     hot_regions = HotKeys.from_sizes(warehouse.spark, heavy.columns, most_rows)
-    return _start_mart(warehouse, CURRENT_TIME_SERIES, mart, hot_regions)
+    return _start_mart(warehouse, CURRENT_TIME_SERIES, mart, hot_regions, with_ratio)
 
 
 def update_time_series(warehouse: Warehouse, home: DataFrame, rent: DataFrame, updates: DataFrame) -> None:

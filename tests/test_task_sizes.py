@@ -151,3 +151,11 @@ def test_a_join_in_blocks_equals_a_plain_join(spark, hot_key_rows):
     joined = balanced_left_join(left, right, ["key", "day"], block=F.year)
     assert re.search(r"hashpartitioning\(key#\w+, year\(day#", executed_plan(joined))
     assert bag(joined) == bag(left.join(right, ["key", "day"], "left"))
+
+
+def test_the_starting_ratios_are_computed_after_the_last_shuffle(spark, warehouse, data_dir, monkeypatch):
+    replace = Mock()
+    monkeypatch.setattr(Warehouse, "replace", replace)
+    incremental.start_time_series(warehouse, *read_histories(spark, data_dir))
+    after, _, before = executed_plan(replace.call_args.args[1]).partition("- Exchange ")
+    assert "AS price_to_rent_ratio" in after and "price_to_rent_ratio" not in before
